@@ -87,12 +87,11 @@ def running_totals(
         .select(*keys, *(F.sum(name).over(earlier).alias(name) for name in sums))
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return lookup(ranged, reusable(offsets), keys, nulls_match=True).withColumns(
-        {
-            name: F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far)
-            for name, value in sums.items()
-        }
-    )
+    totals = {
+        name: F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far) for name, value in sums.items()
+    }
+    shifted = lookup(ranged, reusable(offsets), keys, nulls_match=True)
+    return shifted.withColumns(totals).drop("_range")
 
 
 def list_heads(readers: DataFrame, ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:

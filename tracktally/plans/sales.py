@@ -50,8 +50,9 @@ def catalog(store: Store) -> DataFrame:
 
 def invoiced_lines(store: Store, *invoice_columns: str) -> DataFrame:
     """The lines whose invoice exists, with their ``revenue`` and the given invoice columns."""
-    lines = store["invoice_line"].withColumn("revenue", line_revenue())
-    return lookup(lines, store["invoice"].select("invoice_id", *invoice_columns), "invoice_id")
+    invoices = store["invoice"].select("invoice_id", *invoice_columns)
+    lines = lookup(store["invoice_line"], invoices, "invoice_id")
+    return lines.withColumn("revenue", line_revenue())
 
 
 def with_tracks(lines: DataFrame, store: Store, tracks: DataFrame) -> DataFrame:

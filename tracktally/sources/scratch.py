@@ -6,9 +6,7 @@ whatever reads them next is planned from their true size.
 
 import tempfile
 import uuid
-from functools import lru_cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tracktally.sources.folder import Folder
@@ -16,20 +14,25 @@ from tracktally.sources.sizes import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A fresh location that every executor can reach and that ends with the application."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return Folder(spark, _application_folder(spark.sparkContext, shared)) / uuid.uuid4().hex
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single machine may fall back on its own disk."""
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
 
 
-@lru_cache(maxsize=None)
-def _application_folder(context: SparkContext, shared: str | None) -> str:
-    if not shared:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Folder(SparkSession.active(), shared).make_temporary("tracktally").path
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A fresh location that every executor can reach and that ends with the application."""
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, key[1]).make_temporary("tracktally").path
+    return Folder(spark, _application_folders[key]) / uuid.uuid4().hex
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
