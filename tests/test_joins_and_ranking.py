@@ -5,14 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows, session_settings
+from tracktally.operators.charts import Charts
 from tracktally.operators.dedup import cascade_delete, keep_first, keep_last
 from tracktally.operators.joins import join_on, lookup
-from tracktally.operators.ranking import (
-    list_heads,
-    running_totals,
-    share_of_total,
-    top_n_per_group,
-)
+from tracktally.operators.ranking import running_totals, share_of_total, top_n_per_group
 
 
 @pytest.fixture
@@ -109,8 +105,22 @@ def test_shares_within_groups(spark):
     )
 
 
-def test_each_reader_gets_its_depth_of_the_list(spark):
-    readers = frame(spark, "reader int, depth bigint", [(1, 0), (2, 3), (3, 1025), (4, 9000)])
-    ranked = spark.range(1, 3001).toDF("position")
-    heads = list_heads(readers, ranked).groupBy("reader").agg(F.count("*"), F.max("position"))
-    assert_same_rows(heads, [(2, 3, 3), (3, 1025, 1025), (4, 3000, 3000)])
+def test_readers_find_their_first_unowned_entries_however_deep(spark):
+    everything = set(range(300))
+    has = {
+        "nothing": set(),
+        "a few": {0, 2, 250},
+        "exactly a page": set(range(64)),
+        "all but scattered ones": everything - {5, 130, 131, 298, 299},
+        "all but one": everything - {200},
+        "all": everything,
+    }
+    owned = frame(spark, "reader string, id bigint", [(r, i) for r in has for i in has[r]])
+    readers = frame(spark, "reader string", [(reader,) for reader in has])
+    found = Charts(spark.range(300), "id", order=[]).first_unowned(readers, owned, "reader", 4)
+
+    found = rows(found.select("reader", "id"))
+    for reader, items in has.items():
+        offered = sorted(item for name, item in found if name == reader)
+        assert offered[:4] == sorted(everything - items)[:4]
+        assert not items.intersection(offered)

@@ -76,14 +76,14 @@ def refresh_monthly_sales(
     log = StoredTable(spark, output / "monthly_sales_change_log")
     arrived = changes.accepted(changes.with_status(store["invoice_change"]))
     winners = materialize(changes.winning_changes(_with_stored(arrived, log)))
-    before = changes.apply_changes(invoices, log.read()) if log.exists() else invoices
-    after = changes.apply_changes(invoices, winners)
-
-    touched = _differing_months(
-        *(invoice_months(state.join(winners, "invoice_id", "left_semi")) for state in (before, after))
-    )
-    months = invoice_months(after).where(month_label().isin(touched))
-    fresh = materialize(sales_by_month(months, lines))
+    before = invoices.join(winners, "invoice_id", "left_semi")
+    if log.exists():
+        before = changes.apply_changes(before, log.read())
+    after = winners.where(changes.sets_row())
+    touched = _differing_months(invoice_months(before), invoice_months(after))
+
+    months = invoice_months(changes.apply_changes(invoices, winners))
+    fresh = materialize(sales_by_month(months.where(month_label().isin(touched)), lines))
     stale = _differing_months(report.read(touched), fresh)
     if stale:
         report.replace_partitions(fresh.where(month_label().isin(stale)), month_label(), stale)

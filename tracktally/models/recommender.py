@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally.models.history import holdout_cutoff, until
+from tracktally.operators.charts import Charts
 from tracktally.operators.joins import lookup
-from tracktally.operators.ranking import first_per_group, list_heads, running_totals
+from tracktally.operators.ranking import first_per_group
 from tracktally.plans.buyers import purchases
 from tracktally.plans.sales import invoiced_lines, with_tracks
 from tracktally.sources.scratch import materialize
@@ -37,32 +38,26 @@ def recommend_tracks(bought: DataFrame, k: int) -> DataFrame:
     """
     owned = materialize(bought.select("customer_id", "track_id", "album_id").distinct())
     tracks = materialize(owned.groupBy("track_id", "album_id").agg(F.count("*").alias("buyers")))
-    crowd_pull = _CROWD_WEIGHT / max(owned.count(), 1)
-    depth = F.col("count") + k
-
-    everyone = owned.groupBy("customer_id").count()
-    everyone = everyone.select("customer_id", depth.alias("depth"), F.lit(crowd_pull).alias("pull"))
+    most_bought = [F.desc("buyers")]
+    crowd_pull = F.lit(_CROWD_WEIGHT / max(owned.count(), 1))
+
+    album_sales = tracks.groupBy("album_id").agg(F.sum("buyers").alias("sales"))
+    fans = owned.groupBy("customer_id", "album_id").count()
+    fans = materialize(
+        lookup(fans, album_sales, "album_id", keys_like=owned).select(
+            "customer_id", "album_id", (F.col("count") / F.col("sales") + crowd_pull).alias("pull")
+        )
+    )
+    by_album = Charts(tracks.dropna(), "track_id", most_bought, by=["album_id"])
+    from_albums = by_album.first_unowned(fans, owned, "customer_id", k)
 
-    albums = tracks.groupBy("album_id").agg(F.count("*").alias("sold"), F.sum("buyers").alias("sales"))
-    fans = materialize(owned.groupBy("customer_id", "album_id").count())
-    fans = lookup(fans, albums, "album_id").where(F.col("count") < F.col("sold")).select(
-        "customer_id",
-        "album_id",
-        F.least(depth, "sold").alias("depth"),
-        (F.col("count") / F.col("sales") + crowd_pull).alias("pull"),
+    everyone = materialize(owned.select("customer_id").distinct()).withColumn("pull", crowd_pull)
+    overall = Charts(tracks, "track_id", most_bought)
+    from_crowd = overall.first_unowned(everyone, owned, "customer_id", k).join(
+        fans, ["customer_id", "album_id"], "left_anti"
     )
-    candidates = (
-        _scored_heads(everyone, tracks, by=[])
-        .unionByName(_scored_heads(fans, tracks, by=["album_id"]))
-        .groupBy("customer_id", "track_id")
-        .agg(F.max("score").alias("score"))
-        .join(owned, ["customer_id", "track_id"], "left_anti")
+    candidates = from_albums.unionByName(from_crowd).select(
+        "customer_id", "track_id", (F.col("pull") * F.col("buyers")).alias("score")
     )
     best = first_per_group(candidates, ["customer_id"], [F.desc("score"), "track_id"], k)
     return best.select("customer_id", "ranking", "track_id")
-
-
-def _scored_heads(readers: DataFrame, tracks: DataFrame, by: list[str]) -> DataFrame:
-    charts = running_totals(tracks, [F.desc("buyers"), "track_id"], {"position": F.lit(1)}, by)
-    score = F.col("pull") * F.col("buyers")
-    return list_heads(readers, charts, by).select("customer_id", "track_id", score.alias("score"))

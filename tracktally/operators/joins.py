@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracktally.sources.sizes import input_bytes, is_small
 
-# Hot keys are looked for in about this much of the input. The choice only affects speed.
-_PROBE_BYTES = 1 << 20
+# Hot keys are looked for in about this much input per shuffle partition. Which keys are found
+# affects only the balance of a join, never its result.
+_PROBE_BYTES = 8 << 10
 _MAX_HOT_KEYS = 1000
 
+# Iterative operators join the same frame again and again; it is probed once.
+_probed: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame,
@@ -83,8 +88,11 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
     """Hashes of the keys that would each fill over half of an average shuffle partition."""
-    fraction = min(1.0, _PROBE_BYTES / max(input_bytes(rows), 1))
-    probe = rows.select(*keys).sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
-    counts = probe.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
-    total = max((count for _, count in counts), default=0)
-    return [key for key, count in counts if key is not None and count * 2 * partitions > total]
+    known, question = _probed.setdefault(rows, {}), (partitions, *keys)
+    if question not in known:
+        fraction = min(1.0, _PROBE_BYTES * partitions / max(input_bytes(rows), 1))
+        probe = rows.select(*keys).sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
+        counts = dict(probe.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS))
+        total = counts.pop(None, 0)
+        known[question] = [key for key, count in counts.items() if count * 2 * partitions > total]
+    return known[question]

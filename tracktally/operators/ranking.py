@@ -9,8 +9,6 @@ from tracktally.functions.arithmetic import money_sum, percent
 from tracktally.operators.joins import lookup
 from tracktally.sources.scratch import materialize, reusable
 
-_RANKS_PER_ROW = 1024
-
 
 def first_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int
@@ -36,16 +34,30 @@ def top_n_per_group(
     their value up.
     """
     df = reusable(df)
+    if n == 1:
+        ranked = df.groupBy(*by).agg(_best(measure, ascending), F.lit(1).alias("ranking"))
+    else:
+        ranked = _ranked_values(df, by, measure, n, ascending)
+    return lookup(df, reusable(ranked), [*by, measure], nulls_match=True)
+
+
+def _best(measure: str, ascending: bool) -> Column:
+    lowest = F.when(F.count(measure) == F.count("*"), F.min(measure))
+    return (lowest if ascending else F.max(measure)).alias(measure)
+
+
+def _ranked_values(
+    df: DataFrame, by: Sequence[str], measure: str, n: int, ascending: bool
+) -> DataFrame:
     best_first = F.asc_nulls_first(measure) if ascending else F.desc_nulls_last(measure)
     values = df.groupBy(*by, measure).agg(F.count("*").alias("_tied"))
     up_to_here = F.sum("_tied").over(Window.partitionBy(*by).orderBy(best_first))
-    ranked = (
+    return (
         first_per_group(values, by, [best_first], n)
         .select(*by, measure, (up_to_here - F.col("_tied") + 1).alias("ranking"))
         .where(F.col("ranking") <= n)
         .withColumn("ranking", F.col("ranking").cast("int"))
     )
-    return lookup(df, reusable(ranked), [*by, measure], nulls_match=True)
 
 
 def share_of_total(
@@ -92,22 +104,3 @@ def running_totals(
     }
     shifted = lookup(ranged, reusable(offsets), keys, nulls_match=True)
     return shifted.withColumns(totals).drop("_range")
-
-
-def list_heads(readers: DataFrame, ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each reader the entries of a ranked list whose ``position`` is at most its ``depth``.
-
-    ``by`` says which list a reader reads. This is how "the best n that it does not have yet" is
-    found without pairing every reader with every entry: they lie within its first n + owned.
-    A deep reader's positions are spread over tasks.
-    """
-    starts = F.sequence(F.lit(1), F.col("depth"), F.lit(_RANKS_PER_ROW))
-    stretch = F.sequence("_start", F.least("depth", F.col("_start") + (_RANKS_PER_ROW - 1)))
-    positions = (
-        readers.where(F.col("depth") > 0)
-        .withColumn("_start", F.explode(starts))
-        .repartition(*readers.columns, "_start")
-        .withColumn("position", F.explode(stretch))
-        .drop("_start", "depth")
-    )
-    return lookup(positions, ranked, [*by, "position"])

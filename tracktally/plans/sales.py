@@ -113,8 +113,8 @@ def invoice_months(invoices: DataFrame) -> DataFrame:
 
 def month_label() -> Column:
     """The partition of a stored monthly report that a row belongs to."""
-    label = F.format_string("%04d-%02d", *MONTH)
-    return F.when(F.col("purchase_year").isNull(), "undated").otherwise(label)
+    year, month = (F.col(name).cast("string") for name in MONTH)
+    return F.coalesce(F.concat(year, F.lit("-"), F.lpad(month, 2, "0")), F.lit("undated"))
 
 
 def sales_by_month(months: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 
 
 def input_bytes(df: DataFrame) -> int:
-    """The stored size of all tables under ``df``, before any filter or column pruning.
+    """The stored size of the distinct tables under ``df``, before any filter or column pruning.
 
     Spark's own estimate multiplies the sizes of joined tables, so it cannot tell that a join of
     small tables on their keys is small. A source of unknown size counts as huge.
     """
-    scans = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(i).computeStats().sizeInBytes()) for i in range(scans.size()))
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    tables = {scan.semanticHash(): scan for scan in scans}
+    return sum(int(table.computeStats().sizeInBytes()) for table in tables.values())
 
 
 def is_small(df: DataFrame) -> bool:
