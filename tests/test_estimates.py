@@ -1,8 +1,12 @@
 """The sketch-based reports against exact counts."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 
-from tests.support import database, rows
+from tests.support import database, frame, rows
+from tracktally.operators.frequent import frequent_ids
 from tracktally.plans.shared_sql import GENRE_LINES, PURCHASES
 from tracktally.reports import estimates
 
@@ -80,6 +84,16 @@ def test_best_sellers(spark, folder):
         assert best_left_out <= exact[track] + 2 * error
 
 
+def test_few_counters_undercount_by_a_bounded_amount(spark):
+    ids = np.random.default_rng(0).zipf(1.3, 60_000).tolist()
+    df = frame(spark, "id bigint", [(value,) for value in [*ids, None]]).repartition(2)
+    found = dict(rows(frequent_ids(df, "id", counters=50)))
+
+    assert 50 <= len(found) <= 100
+    for value, count in Counter(ids).items():
+        assert count - len(ids) / 50 < found.get(value, 0) <= count
+
+
 def test_genre_audience_overlap(spark, folder):
     sql = f"""
     WITH audiences AS (

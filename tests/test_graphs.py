@@ -105,7 +105,7 @@ def test_planted_communities_survive_noise_and_a_bulk_order(spark):
     baskets += [rng.sample(range(60), 2) for _ in range(60)]
     baskets += [range(60), [99]]
     data = [(number, item) for number, items in enumerate(baskets) for item in items]
-    found = basket_communities(frame(spark, "basket bigint, item bigint", data))
+    found = basket_communities(frame(spark, "basket bigint, item bigint", data), bulk_size=32)
     expected = [(item, circle[0], 12) for circle in circles for item in circle]
     assert_same_rows(found, [*expected, (99, 99, 1)])
 
@@ -122,7 +122,7 @@ def test_artist_communities_cover_all_artists_and_are_denser_than_chance(spark,
         inside += weight * (community[a] == community[b])
         volume[community[a]] += weight
     total = volume.total()
-    assert inside / total - sum((part / total) ** 2 for part in volume.values()) > 0.15
+    assert inside / total - sum((part / total) ** 2 for part in volume.values()) > 0.24
 
 
 @pytest.mark.parametrize("report", [artist_influence_rank, artist_communities])

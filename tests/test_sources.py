@@ -56,6 +56,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_its_own_tables(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(outside).inputFiles()
+    assert not any(Path(file.removeprefix("file:")).exists() for file in inside)
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

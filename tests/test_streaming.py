@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import stores
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows
 from tracktally import StoredTable
 from tracktally.streaming import (
     charts,
@@ -19,6 +19,7 @@ from tracktally.streaming import (
     revenue,
     revenue_sql,
 )
+from tracktally.streaming.id_ranges import within_id_spans
 from tracktally.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(batch_bytes=1)
@@ -66,7 +67,7 @@ def inbox(tmp_path):
 
 @each_stream
 @pytest.mark.parametrize("store", ["sample", "empty"])
-def test_in_one_batch(spark, request, store, job, sql, last_table):
+def test_in_one_batch(spark, request, as_if_large, store, job, sql, last_table):
     folder = request.getfixturevalue(store)
     assert_matches_sql(job(spark, folder), folder, sql)
 
@@ -136,3 +137,12 @@ def test_a_batch_of_new_invoices_leaves_older_files_alone(spark, inbox, tmp_path
         lines.stream_dedup_invoice_lines(spark, inbox.folder, tmp_path / "out")
     table = StoredTable(spark, tmp_path / "out" / "distinct_lines")
     assert table.version(1).folders.items() < table.version(2).folders.items()
+
+
+def test_id_spans_hold_every_id_and_skip_the_wide_gaps(spark):
+    rng = random.Random(6)
+    ids = [*(rng.randrange(-(10**9), 10**9) for _ in range(200)), 10**10, None]
+    batch = frame(spark, "id bigint", [(value,) for value in ids])
+    near = within_id_spans(batch, "id")
+    assert batch.where(near).count() == 201
+    assert spark.range(2 * 10**9, 10**10, 10**8).where(near).isEmpty()

@@ -5,11 +5,12 @@ to the neighbouring community that gains the most, the communities then become t
 smaller network, and so on while modularity rises. Here the nodes move in parallel.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracktally.operators.joins import lookup
 from tracktally.operators.pairs import (
+    BULK_SIZE,
     basket_pairs,
     both_directions,
     count_pairs,
@@ -18,7 +19,7 @@ from tracktally.operators.pairs import (
 from tracktally.sources.scratch import materialize, reusable
 
 
-def basket_communities(members: DataFrame, bulk_size: int = 32) -> DataFrame:
+def basket_communities(members: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
     """Give each ``item`` of distinct (basket, item) rows its community's lowest item and size.
 
     Two items are linked by the number of baskets that hold both. A basket of more than
@@ -33,86 +34,114 @@ def basket_communities(members: DataFrame, bulk_size: int = 32) -> DataFrame:
         pairs = pairs.unionByName(spokes.where(F.col("item") != F.col("item2")))
     found = modularity_communities(count_pairs(pairs).toDF("node", "node2", "weight"))
 
-    items = members.select(F.col("item").alias("node")).distinct().join(found, "node", "left")
-    items = reusable(items.withColumn("community", F.coalesce("community", "node")))
-    labels = items.groupBy("community").agg(F.min("node").alias("label"), F.count("*").alias("size"))
-    return lookup(items, labels, "community").select(F.col("node").alias("item"), "label", "size")
+    items = members.select("item").distinct().join(found.toDF("item", "community"), "item", "left")
+    items = reusable(items.withColumn("community", F.coalesce("community", "item")))
+    labels = items.groupBy("community").agg(F.min("item"), F.count("*"))
+    return lookup(items, labels.toDF("community", "label", "size"), "community").drop("community")
 
 
-def modularity_communities(links: DataFrame, sweeps: int = 4, min_gain: float = 1e-3) -> DataFrame:
+def modularity_communities(links: DataFrame, sweeps: int = 3, min_gain: float = 0.002) -> DataFrame:
     """Assign each ``node`` of the undirected ``(node, node2, weight)`` links a ``community``.
 
-    Each level takes ``sweeps`` passes of moves. The search ends with the first level that raises
-    modularity by less than ``min_gain``.
+    Each level takes up to ``sweeps`` passes of moves. The search ends with the first level that
+    raises modularity by less than ``min_gain``.
     """
     edges = materialize(both_directions(links, "node", "node2"))
-    total = edges.agg(F.sum("weight")).first()[0]
-    assigned = edges.select("node", F.col("node").alias("community")).distinct()
+    nodes = _lone_nodes(edges)
+    assigned = nodes.select("node", "community")
+    total = nodes.agg(F.sum("strength")).first()[0]
     if not total:
         return assigned
 
-    quality = _modularity(edges, total)
+    quality = _modularity(nodes, total)
     while True:
-        merged = _move_nodes(edges, total, sweeps)
+        merged = _move_nodes(nodes.drop("inner"), edges, total, sweeps)
         edges = materialize(_contract(edges, merged))
-        gain = _modularity(edges, total) - quality
+        nodes = _lone_nodes(edges)
+        gain = _modularity(nodes, total) - quality
         if gain > 0:
-            renaming = merged.toDF("community", "merged")
-            renamed = lookup(assigned, renaming, "community").select("node", "merged")
-            assigned = materialize(renamed.toDF("node", "community"))
+            renamed = lookup(assigned, merged.toDF("community", "merged"), "community")
+            assigned = materialize(renamed.select("node", F.col("merged").alias("community")))
         if gain < min_gain:
             return assigned
         quality += gain
 
 
-def _modularity(edges: DataFrame, total: float) -> float:
-    """Modularity with every node as a community, whose inner weight is that of its self-loop."""
-    inner = F.sum(F.when(F.col("node") == F.col("node2"), F.col("weight")).otherwise(0))
-    terms = edges.groupBy("node").agg((inner / total - (F.sum("weight") / total) ** 2).alias("q"))
-    return terms.agg(F.sum("q")).first()[0]
+def _lone_nodes(edges: DataFrame) -> DataFrame:
+    """Every node as a community of its own, with all its weight and that of its self-loop."""
+    loop = F.when(F.col("node") == F.col("node2"), F.col("weight")).otherwise(0)
+    nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(loop).alias("inner"))
+    return materialize(nodes.withColumn("community", F.col("node")))
 
 
-def _move_nodes(edges: DataFrame, total: float, sweeps: int) -> DataFrame:
-    nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-    nodes = materialize(nodes.withColumn("community", F.col("node")))
+def _modularity(lone_nodes: DataFrame, total: float) -> float:
+    term = F.col("inner") / total - (F.col("strength") / total) ** 2
+    return lone_nodes.agg(F.sum(term)).first()[0]
+
+
+def _move_nodes(nodes: DataFrame, edges: DataFrame, total: float, sweeps: int) -> DataFrame:
     for sweep in range(sweeps):
-        nodes = materialize(_sweep(nodes, edges, total, downwards=sweep % 2 == 0))
+        wishes = materialize(_best_moves(_options(nodes, edges), total, downwards=sweep % 2 == 0))
+        if wishes.isEmpty():
+            break
+        moved = nodes.join(_admitted(wishes, total), "node", "left")
+        nodes = materialize(
+            moved.withColumn("community", F.coalesce("target", "community")).drop("target")
+        )
     return nodes.select("node", "community")
 
 
-def _sweep(nodes: DataFrame, edges: DataFrame, total: float, downwards: bool) -> DataFrame:
-    """Move every node to its best community, among those with lower ids or those with higher.
-
-    Allowing one direction at a time keeps two nodes from swapping places forever.
-    """
-    homes = nodes.select(F.col("node").alias("node2"), F.col("community").alias("option"))
-    outward = lookup(edges.where(F.col("node") != F.col("node2")), homes, "node2")
-    staying = nodes.select("node", F.col("community").alias("option"), F.lit(0).alias("weight"))
-    options = (
-        outward.select("node", "option", "weight")
-        .unionByName(staying)
-        .groupBy("node", "option")
+def _options(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """A node's ``weight`` towards its own and each neighbouring community, and their volumes."""
+    volumes = nodes.groupBy("community").agg(F.sum("strength").alias("own_volume"))
+    nodes = reusable(lookup(nodes, volumes, "community"))
+    homes = nodes.select("node", "community", "own_volume").toDF("node2", "option", "volume")
+    outward = lookup(edges, homes, "node2").where(F.col("node") != F.col("node2")).drop("node2")
+    staying = homes.withColumnRenamed("node2", "node").withColumn("weight", F.lit(0))
+    weights = (
+        outward.unionByName(staying)
+        .groupBy("node", "option", "volume")
         .agg(F.sum("weight").alias("weight"))
     )
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(
-        F.sum("strength").alias("volume")
-    )
-    options = lookup(options, volumes, "option", keys_like=homes)
-    options = lookup(options, nodes, "node", keys_like=edges)
+    return lookup(weights, nodes, "node", keys_like=edges)
 
-    option, own = F.col("option"), F.col("community")
-    preference = F.struct(_gain(total), option == own, -option)
+
+def _best_moves(options: DataFrame, total: float, downwards: bool) -> DataFrame:
+    """Each node's best ``target`` and its ``advantage`` over staying, where there is one.
+
+    Two nodes must not swap places. So a lone node may only join a larger community, and any other
+    may only move to lower ids in one sweep and to higher ones in the next.
+    """
+    option, own, strength = F.col("option"), F.col("community"), F.col("strength")
+    volume, own_volume = F.col("volume"), F.col("own_volume")
+    is_larger = (volume > own_volume) | ((volume == own_volume) & (option < own))
+    in_direction = option < own if downwards else option > own
+    allowed = F.when(own_volume == strength, is_larger).otherwise(in_direction)
+
+    # The weight towards a community's other nodes, less what a random network would give.
+    others = F.when(option == own, volume - strength).otherwise(volume)
+    gain = F.col("weight") - strength * (others / total)
+    advantage = F.max(F.when(allowed, gain)) - F.max(F.when(option == own, gain))
+    target = F.max_by(option, F.when(allowed, F.struct(gain, option)))
     return (
-        options.where(option <= own if downwards else option >= own)
-        .groupBy("node", "strength")
-        .agg(F.max_by("option", preference).alias("community"))
+        options.groupBy("node", "strength")
+        .agg(target.alias("target"), advantage.alias("advantage"))
+        .where(F.col("advantage") > 0)
     )
 
 
-def _gain(total: float) -> Column:
-    """A node's weight towards a community, less what a random network would give it."""
-    own_part = F.when(F.col("option") == F.col("community"), F.col("strength")).otherwise(0)
-    return F.col("weight") - F.col("strength") * ((F.col("volume") - own_part) / total)
+def _admitted(wishes: DataFrame, total: float) -> DataFrame:
+    """The moves to make now, so that a rush into one community does not overfill it.
+
+    A node moves if it would still gain were all the others to come too, or else if it gains at
+    least as much for its strength as they do on average.
+    """
+    keenness = F.col("advantage") / F.col("strength")
+    average = F.least(F.sum("advantage") / F.sum("strength"), F.max(keenness))
+    rushes = wishes.groupBy("target").agg(F.sum("strength").alias("rush"), average.alias("average"))
+    crowding = (F.col("rush") - F.col("strength")) / total
+    admitted = lookup(wishes, rushes, "target").where(keenness >= F.least(crowding, "average"))
+    return admitted.select("node", "target")
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally.functions.dates import month_start, plus_months
+from tracktally.operators.frequent import frequent_ids
 from tracktally.operators.pairs import array_pairs
 from tracktally.plans.buyers import purchases
 from tracktally.plans.sales import genre_tracks, invoiced_lines, with_tracks
@@ -16,6 +17,8 @@ _LOG_REGISTERS = 14
 # A percentile's rank is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 2000
 
+_TRACK_COUNTERS = 100_000
+
 
 def approx_buyer_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Invoices and estimated distinct buyers per market and month, with all their totals.
@@ -78,10 +81,9 @@ def approx_invoice_percentiles(spark: SparkSession, source: Source) -> DataFrame
 
 
 def approx_best_sellers(spark: SparkSession, source: Source, k: int = 100) -> DataFrame:
-    """The ``k`` tracks on the most lines worldwide."""
-    lines = Store.open(spark, source)["invoice_line"].where(F.col("track_id").isNotNull())
-    counts = lines.groupBy("track_id").agg(F.count("*").alias("line_count"))
-    return counts.orderBy(F.desc("line_count"), "track_id").limit(k)
+    """The ``k`` tracks on the most lines worldwide; a count is off by under 0.001% of all lines."""
+    counts = frequent_ids(Store.open(spark, source)["invoice_line"], "track_id", _TRACK_COUNTERS)
+    return counts.toDF("track_id", "line_count").orderBy(F.desc("line_count"), "track_id").limit(k)
 
 
 def approx_genre_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:

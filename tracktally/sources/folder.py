@@ -54,16 +54,22 @@ class Folder:
         if not file_system.rename(draft, target):
             raise OSError(f"could not publish {self.path}/{name}")
 
-    def make_temporary(self, prefix: str) -> "Folder":
-        """Create a new, uniquely named subfolder that is removed when the application ends."""
-        created = self / f"{prefix}-{uuid.uuid4().hex}"
-        file_system = self._file_system()
-        file_system.mkdirs(created._location())
-        file_system.deleteOnExit(created._location())
-        return created
-
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     def _file_system(self):
         return self._location().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Folder):
+    """A new, uniquely named subfolder. Since this run made it, this run may also remove it."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, parent / f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system().mkdirs(self._location())
+
+    def remove(self) -> None:
+        self._file_system().delete(self._location(), True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system().deleteOnExit(self._location())

@@ -6,15 +6,19 @@ whatever reads them next is planned from their true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracktally.sources.folder import Folder
+from tracktally.sources.folder import Folder, OwnFolder
 from tracktally.sources.sizes import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +32,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A fresh location that every executor can reach and that ends with the application."""
-    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    """A fresh location that every executor can reach.
+
+    It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+    """
+    return Folder(spark, _scope.get() or _application_folder(spark)) / uuid.uuid4().hex
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that this thread made inside it.
+
+    DataFrames that read them cannot be used afterwards.
+    """
+    folder = OwnFolder(Folder(spark, _application_folder(spark)), "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
-        _application_folders[key] = Folder(spark, key[1]).make_temporary("tracktally").path
-    return Folder(spark, _application_folders[key]) / uuid.uuid4().hex
+        folder = OwnFolder(Folder(spark, shared), "tracktally")
+        folder.remove_at_exit()
+        _application_folders[key] = folder.path
+    return _application_folders[key]
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:

@@ -12,8 +12,9 @@ from tracktally.plans.co_purchases import basket_contents
 from tracktally.plans.sales import invoiced_lines, sum_revenue
 from tracktally.sources.scratch import materialize, output_folder
 from tracktally.sources.store import Source, Store
-from tracktally.streaming.runner import CATCH_UP, Pace, consume, table_stream
-from tracktally.streaming.running_table import RunningTable, id_range
+from tracktally.streaming.id_ranges import id_range
+from tracktally.streaming.runner import CATCH_UP, Pace, batch_store, consume, table_stream
+from tracktally.streaming.running_table import RunningTable
 
 
 def stream_weekly_track_chart(
@@ -46,7 +47,7 @@ def stream_weekly_track_chart(
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         sold = (
-            invoiced_lines(store.replacing(invoice_line=lines), "billing_country", "invoice_date")
+            invoiced_lines(batch_store(store, lines), "billing_country", "invoice_date")
             .where((F.col("billing_country") == market) & F.col("invoice_date").isNotNull())
             .withColumn("week_start", week_start("invoice_date"))
         )
@@ -88,7 +89,7 @@ def stream_genre_pairs(
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         arrived = materialize(
-            basket_contents(store.replacing(invoice_line=lines))
+            basket_contents(batch_store(store, lines))
             .groupBy("invoice_id")
             .agg(F.collect_set("genre_id").alias("arrived"))
         )

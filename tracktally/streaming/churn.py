@@ -8,8 +8,9 @@ from tracktally.functions.dates import plus_months
 from tracktally.operators.joins import union_all
 from tracktally.sources.scratch import materialize, output_folder
 from tracktally.sources.store import Source, Store
+from tracktally.streaming.id_ranges import id_range
 from tracktally.streaming.runner import CATCH_UP, Pace, consume, table_stream
-from tracktally.streaming.running_table import RunningTable, id_range
+from tracktally.streaming.running_table import RunningTable
 
 
 def stream_churn_status(

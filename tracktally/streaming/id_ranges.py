@@ -1,0 +1,35 @@
+"""Ranges of ids, by which a micro-batch reads and rewrites only its part of a large table."""
+
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_IDS_PER_RANGE_LOG2 = 24
+_RANGE_PARTITIONS = 4096
+_MAX_SPANS = 32
+
+
+def id_range(column: str) -> Column:
+    """Partition label that keeps nearby ids together, so a batch of recent ids touches few files.
+
+    The ranges wrap around, which bounds the number of partitions however sparse the ids are.
+    """
+    ranges = F.shiftright(F.coalesce(column, F.lit(0)), _IDS_PER_RANGE_LOG2)
+    return F.pmod(ranges, F.lit(_RANGE_PARTITIONS))
+
+
+def within_id_spans(df: DataFrame, column: str) -> Column:
+    """A short filter that every id in ``df`` passes and that leaves out its widest gaps."""
+    bounds = df.dropna(subset=column).groupBy(id_range(column)).agg(F.min(column), F.max(column))
+    spans: list[list[int]] = []
+    for low, high in sorted(row[1:] for row in bounds.collect()):
+        if spans and low <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], high)
+        else:
+            spans.append([low, high])
+        if len(spans) > _MAX_SPANS:
+            closest = min(range(1, len(spans)), key=lambda i: spans[i][0] - spans[i - 1][1])
+            spans[closest - 1][1] = spans.pop(closest)[1]
+    return reduce(operator.or_, (F.col(column).between(*span) for span in spans), F.lit(False))

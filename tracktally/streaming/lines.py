@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tracktally.plans.sales import LINE_IDENTITY, line_revenue
 from tracktally.sources.scratch import output_folder
 from tracktally.sources.store import Source, Store
+from tracktally.streaming.id_ranges import id_range
 from tracktally.streaming.runner import CATCH_UP, Pace, consume, table_stream
-from tracktally.streaming.running_table import RunningTable, id_range
+from tracktally.streaming.running_table import RunningTable
 
 
 def stream_dedup_invoice_lines(

@@ -8,8 +8,9 @@ from tracktally.plans import changes
 from tracktally.plans.sales import LOCATION, MONTH, invoice_months, invoice_sales
 from tracktally.sources.scratch import materialize, output_folder, reusable
 from tracktally.sources.store import Source, Store
-from tracktally.streaming.runner import CATCH_UP, Pace, consume, table_stream
-from tracktally.streaming.running_table import RunningTable, id_range
+from tracktally.streaming.id_ranges import id_range
+from tracktally.streaming.runner import CATCH_UP, Pace, batch_store, consume, table_stream
+from tracktally.streaming.running_table import RunningTable
 
 _LOCATION_COLUMNS = "billing_country string, billing_state string, billing_city string"
 _LOCATION_PARTITIONS = 8
@@ -62,7 +63,8 @@ def stream_monthly_sales(
     )
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        sales = materialize(invoice_sales(lines).join(invoice_months(store["invoice"]), "invoice_id"))
+        invoices = invoice_months(batch_store(store, lines)["invoice"])
+        sales = materialize(invoice_sales(lines).join(invoices, "invoice_id"))
         known = counted.before(batch_id, near=sales).withColumn("known", F.lit(True))
         additions = (
             sales.join(known, "invoice_id", "left")

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 
 from tracktally.sources.folder import Folder
 from tracktally.sources.schemas import SCHEMAS
+from tracktally.sources.scratch import scratch_scope
+from tracktally.sources.sizes import is_small
 from tracktally.sources.store import SchemaError, Store
+from tracktally.streaming.id_ranges import within_id_spans
 
 
 @dataclass(frozen=True)
@@ -32,24 +35,42 @@ def table_stream(store: Store, name: str, pace: Pace) -> DataFrame:
         return store[name]
     if store.folder is None or not store.folder.contains(f"{name}.parquet"):
         raise SchemaError(f"there is no {name}.parquet to read as a stream")
-    reader = store.spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that turns up with a timestamp over a week old.
+    reader = store.spark.readStream.options(maxBytesPerTrigger=pace.batch_bytes, maxFileAge="36500d")
     # Spark streams a lone file only if it is named by a pattern, hence the braces.
     files = store.folder / f"{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", pace.batch_bytes).parquet(files.path)
+    return reader.schema(SCHEMAS[name]).parquet(files.path)
+
+
+def batch_store(store: Store, lines: DataFrame) -> Store:
+    """The store as a micro-batch of lines sees it: only those, and only the invoices near theirs.
+
+    Invoice ids grow with time, so the filter lets Parquet skip most of a large invoice table.
+    """
+    invoices = store["invoice"]
+    if not is_small(invoices):
+        invoices = invoices.where(within_id_spans(lines, "invoice_id"))
+    return store.replacing(invoice_line=lines, invoice=invoices)
 
 
 def consume(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output: Folder, pace: Pace
 ) -> None:
     """Call ``apply_batch(rows, batch_id)`` for every micro-batch not yet recorded in ``output``."""
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    query = (
+
+    def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(output.spark):
+            apply_batch(rows, batch_id)
+
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (output / "progress").path)
-        .foreachBatch(apply_batch)
-        .trigger(**trigger)
-        .start()
+        .foreachBatch(apply_and_tidy)
     )
+    if pace.poll_interval:
+        query = writer.trigger(processingTime=pace.poll_interval).start()
+    else:
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -16,18 +16,6 @@ from tracktally.sources.folder import Folder
 from tracktally.sources.scratch import materialize
 from tracktally.sources.stored_table import StoredTable, partition_labels
 
-_IDS_PER_RANGE_LOG2 = 24
-_RANGE_PARTITIONS = 4096
-
-
-def id_range(column: str) -> Column:
-    """Partition label that keeps nearby ids together, so a batch of recent ids touches few files.
-
-    The ranges wrap around, which bounds the number of partitions however sparse the ids are.
-    """
-    ranges = F.shiftright(F.coalesce(column, F.lit(0)), _IDS_PER_RANGE_LOG2)
-    return F.pmod(ranges, F.lit(_RANGE_PARTITIONS))
-
 
 class RunningTable:
     """A keyed table of which a batch rewrites only the partitions that it has rows for.
