@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone whose clocks have skipped midnight, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Havana",
+        # Makes any query fail that joins without a condition.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # The tests run the same small plans over and over, so their compiled code is kept.

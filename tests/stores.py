@@ -73,7 +73,7 @@ ODD_TEXTS = [
     "NULL",
     "\\N",
     "Café",
-    "Café",
+    "Cafe\u0301",
     " cafe ",
     '"',
     '""',
@@ -81,8 +81,11 @@ ODD_TEXTS = [
     "back\\slash\\",
     "two\nlines",
     "two\r\nlines\r",
+    "\r",
+    "\n",
     "#tab\there",
-    "﻿marked",
+    "nul\x00 and \u2028\x85",
+    "\ufeffmarked",
     "夜の道 🎵",
 ]
 
@@ -104,7 +107,8 @@ def awkward(seed: int = 0) -> Tables:
 
     def moment():
         day = rng.choice(["01-01", "01-30", "01-31", "02-28", "03-01", "03-14", "11-30", "12-31"])
-        day = rng.choice([f"{rng.choice([2018, 2019, 2020, 2021, 2023])}-{day}"] * 9 + ["2020-02-29"])
+        year = rng.choice([2018, 2019, 2020, 2021, 2023])
+        day = rng.choice([f"{year}-{day}"] * 9 + ["2020-02-29"])
         return maybe(f"{day} {rng.choice(['00:00:00', '00:30:00', '12:00:00', '23:59:59'])}")
 
     def amount():

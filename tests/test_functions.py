@@ -86,7 +86,7 @@ def test_strict_parsing(spark, data_type, good, bad):
 def test_folding_ignores_only_case_accents_and_outer_spaces(spark):
     expected = {
         " CAFÉ ": "cafe",
-        "Café": "cafe",
+        "Cafe\u0301": "cafe",
         "İstanbul": "istanbul",
         "Straße": "straße",
         "a  b\t": "a  b\t",

@@ -28,7 +28,8 @@ def components(nodes, links) -> dict[int, frozenset]:
 def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
     rng = random.Random(5)
     chain = rng.sample(range(-50, 150), 200)
-    links = [*pairwise(chain), *((400, leaf) for leaf in range(200, 300)), (500, 500), (7, 8), (8, 7)]
+    star = [(400, leaf) for leaf in range(200, 300)]
+    links = [*pairwise(chain), *star, (500, 500), (7, 8), (8, 7)]
     nodes = sorted({600, *(node for link in links for node in link)})
     labelled = label_components(
         frame(spark, "node bigint", [(node,) for node in nodes]),

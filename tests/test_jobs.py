@@ -177,7 +177,7 @@ def test_release_years_outlast_later_runs(spark, corner_shop, tmp_path):
 
 
 @pytest.mark.parametrize("build, size", [(sales_fact_table, 14), (customer_value_table, 4)])
-def test_building_a_wide_table_again_replaces_it(spark, awkward, corner_shop, tmp_path, build, size):
+def test_rebuilding_a_wide_table_replaces_it(spark, awkward, corner_shop, tmp_path, build, size):
     build(spark, awkward, tmp_path)
     assert build(spark, corner_shop, tmp_path).count() == size
 
@@ -228,7 +228,7 @@ class TestCorrections:
 
         report = StoredTable(spark, tmp_path / "monthly_sales")
         moved = report.version(0).folders.items() ^ report.version(1).folders.items()
-        assert {label for label, _ in moved} == {"2019-01", "2019-03", "2020-04", "2021-03", "undated"}
+        assert dict(moved).keys() == {"2019-01", "2019-03", "2020-04", "2021-03", "undated"}
         before = files_in(report.folder)
         refresh_monthly_sales(spark, shop, shop)
         assert files_in(report.folder) == before

@@ -15,11 +15,12 @@ from tracktally.models.customers import (
     churn_risk_factors,
     clv_forecast,
     customer_habit_clusters,
+    customer_outlook,
 )
 from tracktally.models.forecast import country_revenue_forecast
 from tracktally.models.genres import genre_imputation
 from tracktally.models.recommender import track_recommender
-from tracktally.models.similar_tracks import similar_track_embeddings
+from tracktally.models.similar_tracks import similar_track_embeddings, track_vectors
 from tracktally.operators.neighbours import nearest_neighbours
 from tracktally.plans.shared_sql import LATEST_DATE, PURCHASES
 
@@ -83,6 +84,20 @@ def test_predicted_spending_beats_repeating_last_year(spark, sample):
     assert result.predicted_spend.rank().corr(result.actual_spend.rank()) >= 0.6
 
 
+def test_the_outlook_is_the_tested_model_applied_on_the_last_day(spark, sample):
+    store = Store(spark, sample)
+    ((cutoff,),) = database(sample).execute(f"SELECT {CUTOFF}").fetchall()
+    known_then = store["invoice"].where(F.to_date("invoice_date") <= cutoff)
+    a_year_ago = store.replacing(invoice=known_then)
+    outlook = by_customer(customer_outlook(spark, a_year_ago))
+
+    tested = by_customer(churn_prediction(spark, store))
+    tested = tested.join(by_customer(clv_forecast(spark, store)))
+    predictions = ["churn_probability", "predicted_spend"]
+    pd.testing.assert_frame_equal(outlook[predictions], tested[predictions], rtol=1e-4)
+    assert outlook.revenue_at_risk.between(0, outlook.last_year_spend.astype(float).clip(0)).all()
+
+
 def test_habit_clusters_are_compact(spark, sample):
     result = by_customer(customer_habit_clusters(spark, sample))
     sql = f"""
@@ -221,6 +236,21 @@ def test_a_track_never_sees_its_own_genre(spark, tmp_path, labels, predicted, al
     assert [row.predicted_genre_id for row in result.collect()] == predicted
 
 
+def test_tracks_in_the_same_company_get_the_same_unit_vector(spark, tmp_path):
+    sold = [(1, 101), (1, 102), (1, 102), (2, 105), (2, 999), (None, 105), (None, 106)]
+    shop = stores.write(
+        tmp_path,
+        stores.CORNER_SHOP,
+        invoice_line=[(number, *line, "1.00", 1) for number, line in enumerate(sold)],
+        playlist_track=[(1, 103), (1, 104)],
+    )
+    vectors = dict(rows(track_vectors(spark, shop)))
+    assert vectors.keys() == {101, 102, 103, 104}
+    assert np.dot(vectors[101], vectors[102]) == pytest.approx(1)
+    assert np.dot(vectors[103], vectors[104]) == pytest.approx(1)
+    assert np.dot(vectors[101], vectors[103]) < 0.6
+
+
 def test_similar_tracks_often_share_an_album_that_the_model_never_saw(spark, sample):
     album = dict(database(sample).execute("SELECT track_id, album_id FROM track").fetchall())
     result = similar_track_embeddings(spark, sample).toPandas()
@@ -265,6 +295,7 @@ def test_estimates_stay_finite_on_thin_and_odd_data(spark, request, store, model
         churn_risk_factors,
         clv_forecast,
         customer_habit_clusters,
+        customer_outlook,
         country_revenue_forecast,
         genre_imputation,
         track_recommender,

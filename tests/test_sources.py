@@ -14,6 +14,7 @@ from tracktally.sources import scratch
 from tracktally.sources.schemas import INTEGER, TEXT
 from tracktally.sources.sizes import input_bytes
 from tracktally.sources.store import SchemaError, SharingStore
+from tracktally.sources.stored_table import READABLE_VERSIONS
 
 
 def test_a_check_names_every_problem(spark, tmp_path):
@@ -105,6 +106,17 @@ class TestStoredTable:
         expired = [(table.folder / before[name]).path for name in ("0", "1")]
         assert table.superseded_folders(keep_versions=1) == expired
 
+    def test_a_writer_expires_only_its_own_unused_files(self, spark, table):
+        label = F.col("id") % 2
+        StoredTable(spark, table.folder).replace_partitions(spark.range(1), label)
+        table.replace_partitions(spark.range(1, 2), label)
+        for _ in range(READABLE_VERSIONS + 1):
+            table.replace_partitions(spark.range(2, 3), label)
+
+        assert_same_rows(table.read(), [(1,), (2,)])
+        assert rows(table.read(number=0)) == [(0,)]
+        assert not table.folder.contains(table.version(2).folders["0"])
+
     def test_a_column_is_added_once_and_without_rewriting(self, spark, table):
         table.replace(spark.range(1))
         folders = table.version().folders

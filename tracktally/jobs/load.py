@@ -79,9 +79,10 @@ def _summary(name: str, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
         return sum((F.coalesce(total, F.lit(0)) for total in per_column), F.lit(0).cast("long"))
 
     texts = [field.name for field in loaded.schema if field.dataType == TEXT]
+    nulls = [F.count_if(F.isnull(column)) for column in loaded.columns]
     measured = loaded.agg(
         F.count("*").alias("rows_loaded"),
-        grand_total([F.count_if(F.isnull(column)) for column in loaded.columns]).alias("null_cells"),
+        grand_total(nulls).alias("null_cells"),
         grand_total([F.sum(F.length(column)) for column in texts]).alias("text_chars"),
     )
     return measured.select(

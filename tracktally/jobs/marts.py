@@ -16,7 +16,7 @@ from tracktally.sources.stored_table import StoredTable
 def sales_fact_table(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return ``sales_fact``: each catalogued line with its invoice and catalog details."""
+    """Store and return ``sales_fact``: each catalogued line with invoice and catalog details."""
     store = Store.open(spark, source)
     albums = lookup(store["album"], names(store, "artist"), "artist_id")
     tracks = store["track"].withColumnRenamed("name", "track_name")

@@ -1,12 +1,13 @@
 """Who will stop buying, why, what the others will spend, and which kinds of customer there are.
 
-The predictions are made as of a year before the latest invoice. They are learned from the year
-before that, so the outcome returned beside each one is a fair test of it.
+A prediction as of some day is learned from the year before that day. `customer_outlook` predicts
+as of the latest invoice. The others do so a year earlier, so that they can return what then
+happened as a fair test.
 """
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally.defaults import HOME_MARKET
@@ -23,17 +24,17 @@ from tracktally.plans.buyers import purchases
 from tracktally.sources.scratch import reusable
 from tracktally.sources.store import Source, Store
 
+# With this many invoices in a year, an account's own spending counts as much as the model.
+_CREDIBLE_INVOICES = 100
+
 
 def churn_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """The chance that each recently active customer buys nothing for a year, and if they did so."""
     store = Store.open(spark, source)
     cutoff = holdout_cutoff(store)
-    features = habit_features()
-    examples = _recently_active(training_snapshot(purchases(store), cutoff))
-    model = fit_logistic(examples, features, F.col("churned"))
-    return _recently_active(customer_snapshot(purchases(store), cutoff)).select(
-        "customer_id", "churned", model.probability(features).alias("churn_probability")
-    )
+    probability = _churn_probability(training_snapshot(purchases(store), cutoff))
+    customers = _recently_active(customer_snapshot(purchases(store), cutoff))
+    return customers.select("customer_id", "churned", probability.alias("churn_probability"))
 
 
 def churn_risk_factors(spark: SparkSession, source: Source, market: str = HOME_MARKET) -> DataFrame:
@@ -59,34 +60,68 @@ def churn_risk_factors(spark: SparkSession, source: Source, market: str = HOME_M
 
 
 def clv_forecast(spark: SparkSession, source: Source) -> DataFrame:
-    """Each customer's predicted spending over a year, beside that year's and the previous one's.
-
-    Most customers spend nothing and a few a great deal, so the prediction has two parts: the
-    chance of spending at all, times the typical amount of such customers when they do.
-    """
+    """Each customer's predicted spending in a year, beside that year's and the previous one's."""
     store = Store.open(spark, source)
     cutoff = holdout_cutoff(store)
-    features = habit_features()
-    examples = reusable(training_snapshot(purchases(store), cutoff))
-    spends = F.col("later_spend") > 0
-    chance = fit_logistic(examples, features, spends)
-    log_amount = fit_ridge(examples.where(spends), features, F.log("later_spend"))
+    spend = _predicted_spend(reusable(training_snapshot(purchases(store), cutoff)))
     return customer_snapshot(purchases(store), cutoff).select(
         "customer_id",
         "last_year_spend",
         F.col("later_spend").alias("actual_spend"),
-        (chance.probability(features) * F.exp(log_amount.score(features))).alias("predicted_spend"),
+        spend.alias("predicted_spend"),
     )
 
 
+def customer_outlook(spark: SparkSession, source: Source) -> DataFrame:
+    """For the year ahead: each active customer's chance of buying nothing, and likely spending.
+
+    ``revenue_at_risk`` is last year's spending times that chance, to decide whom to contact first.
+    """
+    store = Store.open(spark, source)
+    today = as_of_date(store)
+    examples = reusable(training_snapshot(purchases(store), today))
+    outlook = _recently_active(customer_snapshot(purchases(store), today)).select(
+        "customer_id",
+        "last_year_spend",
+        _churn_probability(examples).alias("churn_probability"),
+        _predicted_spend(examples).alias("predicted_spend"),
+    )
+    return outlook.withColumn("revenue_at_risk", F.col("churn_probability") * _spent_last_year())
+
+
 def customer_habit_clusters(spark: SparkSession, source: Source, k: int = 4) -> DataFrame:
     """Sort customers into ``k`` learned segments by recency, invoice count and order value."""
     store = Store.open(spark, source)
     traits = ["recency_days", "invoices", "avg_amount"]
-    customers = customer_snapshot(purchases(store), as_of_date(store)).select("customer_id", *traits)
+    snapshot = customer_snapshot(purchases(store), as_of_date(store))
+    customers = snapshot.select("customer_id", *traits)
     return assign_clusters(customers, [F.log1p(trait) for trait in traits], k, "segment")
 
 
+def _churn_probability(examples: DataFrame) -> Column:
+    """Learn from one snapshot an expression that scores another."""
+    features = habit_features()
+    model = fit_logistic(_recently_active(examples), features, F.col("churned"))
+    return model.probability(features)
+
+
+def _predicted_spend(examples: DataFrame) -> Column:
+    """Learn the chance of spending at all, times the typical amount of those who do.
+
+    Two parts are needed because most customers spend nothing and a few a great deal. An account
+    that buys all the time has no peers to learn from, and is predicted by its own last year.
+    """
+    features, spends = habit_features(), F.col("later_spend") > 0
+    chance = fit_logistic(examples, features, spends).probability(features)
+    log_amount = fit_ridge(examples.where(spends), features, F.log("later_spend")).score(features)
+    trust = F.col("last_year_invoices") / (F.col("last_year_invoices") + _CREDIBLE_INVOICES)
+    return (1 - trust) * chance * F.exp(log_amount) + trust * _spent_last_year()
+
+
+def _spent_last_year() -> Column:
+    return F.greatest(F.col("last_year_spend").cast("double"), F.lit(0.0))
+
+
 def _recently_active(snapshot: DataFrame) -> DataFrame:
     """The customers who bought in the year before the cutoff, and whether they then ``churned``."""
     churned = (F.col("later_invoices") == 0).cast("int")

@@ -78,7 +78,8 @@ def _seasonal_factors(history: DataFrame) -> DataFrame:
     return (
         months.withColumn("line", months.agg(line).scalar())
         .groupBy("season")
-        .agg(F.sum("total").alias("total"), F.sum(trend).alias("trend"), F.count("*").alias("years"))
+        .agg(F.sum("total"), F.sum(trend), F.count("*"))
+        .toDF("season", "total", "trend", "years")
         .where((F.col("years") >= 2) & (F.col("total") > 0) & (F.col("trend") > 0))
         .select("season", (F.col("total") / F.col("trend")).alias("factor"))
     )

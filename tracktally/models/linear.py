@@ -19,10 +19,11 @@ class LinearModel:
 
     intercept: float
     coefficients: Sequence[float] = ()
+    highest_score: float = math.inf
 
     def score(self, features: Sequence[Column]) -> Column:
         terms = (weight * feature for weight, feature in zip(self.coefficients, features))
-        return sum(terms, F.lit(self.intercept))
+        return F.least(sum(terms, F.lit(self.intercept)), F.lit(self.highest_score))
 
     def probability(self, features: Sequence[Column]) -> Column:
         return 1 / (1 + F.exp(-self.score(features)))
@@ -44,15 +45,15 @@ def fit_logistic(df: DataFrame, features: Sequence[Column], outcome: Column) ->
 
 
 def fit_ridge(df: DataFrame, features: Sequence[Column], target: Column) -> LinearModel:
-    """Least squares with a light penalty. Unless the target varies, the model is its one value."""
+    """Least squares with a light penalty. It never scores above the highest target it has seen."""
     examples = _examples(df, features, target)
     rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return LinearModel(lowest or 0.0)
     model = LinearRegression(regParam=1 / rows, standardization=False).fit(examples)
-    return LinearModel(model.intercept, model.coefficients.toArray().tolist())
+    return LinearModel(model.intercept, model.coefficients.toArray().tolist(), highest)
 
 
 def _examples(df: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    stored = materialize(df.select(F.array(*features).alias("x"), label.cast("double").alias("label")))
+    stored = materialize(df.select(F.array(*features), label.cast("double")).toDF("x", "label"))
     return stored.select(array_to_vector("x").alias("features"), "label")

@@ -46,7 +46,8 @@ class Charts:
             .agg(F.collect_set("position").alias("taken"))
         )
         used_up = taken.where(F.size("taken") > page_size - k)
-        turned = lookup(used_up.select(*reading, (F.col("page") + 1).alias("page")), readers, reading)
+        next_pages = used_up.select(*reading, (F.col("page") + 1).alias("page"))
+        turned = lookup(next_pages, readers, reading)
         first_pages = readers.withColumn("page", F.lit(0))
         opened = join_on(first_pages.unionByName(turned), taken, [reader, *page], "left")
         return (

@@ -92,7 +92,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int
     if question not in known:
         fraction = min(1.0, _PROBE_BYTES * partitions / max(input_bytes(rows), 1))
         probe = rows.select(*keys).sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
-        counts = dict(probe.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS))
+        # The rollup's grand total comes first, under a null key.
+        commonest = probe.rollup("key").count().orderBy(F.desc("count"), "key")
+        counts = dict(commonest.take(_MAX_HOT_KEYS))
         total = counts.pop(None, 0)
         known[question] = [key for key, count in counts.items() if count * 2 * partitions > total]
     return known[question]

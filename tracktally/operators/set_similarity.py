@@ -68,7 +68,8 @@ def family_links(members: DataFrame, threshold: Fraction, crowd: int = CROWD) ->
         meetings = lookup(larger, smaller, "item")
     else:
         spokes = lookup(prefixes, hubs, "item").select("owner", "size", "owner2", "size2")
-        spokes = materialize(_verified(spokes.distinct(), sets, threshold).select("owner", "owner2"))
+        spokes = _verified(spokes.distinct(), sets, threshold)
+        spokes = materialize(spokes.select("owner", "owner2"))
         links.append(spokes)
         meetings = _meetings_across(component_roots(spokes), prefixes, threshold)
     links.append(_verified(_candidates(meetings, threshold), sets, threshold))

@@ -26,7 +26,7 @@ def line_revenue() -> Column:
 
 
 def names(store: Store, table: str) -> DataFrame:
-    """A catalog table's id and name, as ``<table>_id`` and ``<table>_name`` (``title`` if album)."""
+    """A catalog table's ``<table>_id`` and ``<table>_name``; for albums, the ``title``."""
     name = F.col("title") if table == "album" else F.col("name").alias(f"{table}_name")
     return store[table].select(f"{table}_id", name)
 

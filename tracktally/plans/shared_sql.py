@@ -101,6 +101,11 @@ BUYERS = f"""(
     FROM habits LEFT JOIN {LIFETIMES} USING (customer_id)
 )"""
 
+MEAN_HABITS = f"""
+    {rounded_mean("frequency", 4)} AS frequency,
+    {rounded_mean("avg_basket_size")} AS avg_basket_size,
+    {rounded_mean("avg_amount")} AS avg_amount"""
+
 CHECKED_CHANGES = """(
     SELECT *, CASE
         WHEN op IS NULL OR op NOT IN ('I', 'U', 'D') THEN 'bad_op'

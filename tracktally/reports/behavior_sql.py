@@ -1,6 +1,14 @@
 """What the buying behavior reports must return, in DuckDB SQL."""
 
-from tracktally.plans.shared_sql import BASKETS, PURCHASES, TIMELINE, rounded, rounded_mean, tenure
+from tracktally.plans.shared_sql import (
+    BASKETS,
+    MEAN_HABITS,
+    PURCHASES,
+    TIMELINE,
+    rounded,
+    rounded_mean,
+    tenure,
+)
 
 _STAGED = f"""(
     SELECT *, min(invoice_date) OVER (PARTITION BY customer_id) AS first_purchase,
@@ -20,6 +28,11 @@ SELECT customer_id, classify, {rounded("count(*)", tenure("invoice_date::DATE"),
 FROM {_STAGED} GROUP BY customer_id, classify
 """
 
+LIFECYCLE_SUMMARY = f"""
+SELECT classify, count(*) AS customers, {MEAN_HABITS}
+FROM ({NEW_VS_OLD_BEHAVIOR}) WHERE customer_id IS NOT NULL GROUP BY classify
+"""
+
 REGIONAL_BEHAVIOR = f"""
 SELECT billing_country, count(customer_id) AS total_customers,
        {rounded_mean("pace", 3)} AS country_freq, {rounded_mean("basket")} AS country_basket,

@@ -8,6 +8,7 @@ from tracktally.plans.shared_sql import (
     PURCHASES,
     TIMELINE,
     rounded,
+    rounded_mean,
 )
 
 _YEARS = """(
@@ -25,6 +26,14 @@ FROM {LIFETIMES} JOIN invoice USING (customer_id) WHERE first_churn_date IS NOT
 GROUP BY customer_id, first_churn_date
 """
 
+WIN_BACK_BY_YEAR = f"""
+SELECT year(first_churn_date)::INT AS year, count(*) AS churned_customers,
+       count(return_date) AS returned_customers,
+       {rounded("100 * count(return_date)", "count(*)")} AS return_percent,
+       {rounded_mean("return_date - first_churn_date")} AS mean_days_to_return
+FROM ({FIRST_CHURN_DATES}) GROUP BY year
+"""
+
 ACTIVE_BASE_BY_YEAR = f"""
 SELECT year, count(*) FILTER ({_IS_ACTIVE}) AS active_customers,
        count(*) FILTER (year(first_date) = year) AS new_customers,

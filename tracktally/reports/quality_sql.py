@@ -32,6 +32,19 @@ ORPHAN_KEY_AUDIT = " UNION ALL ".join(
     for child, key, parent in FOREIGN_KEYS
 )
 
+REVENUE_LOST_TO_BROKEN_LINKS = f"""
+SELECT CASE WHEN invoice.invoice_id IS NULL THEN 'invoice'
+            WHEN track.track_id IS NULL THEN 'track'
+            WHEN genre.genre_id IS NULL THEN 'genre'
+            WHEN album.album_id IS NULL THEN 'album'
+            WHEN artist.artist_id IS NULL THEN 'artist'
+            ELSE 'nothing' END AS missing,
+       count(*) AS lines, sum(revenue) AS revenue
+FROM {PRICED_LINES} LEFT JOIN invoice USING (invoice_id) LEFT JOIN track USING (track_id)
+LEFT JOIN genre USING (genre_id) LEFT JOIN album USING (album_id) LEFT JOIN artist USING (artist_id)
+GROUP BY ALL
+"""
+
 INVOICE_TOTAL_RECONCILIATION = f"""
 WITH billed AS (SELECT invoice_id, sum(revenue) AS line_revenue FROM {PRICED_LINES} GROUP BY ALL),
 once AS (

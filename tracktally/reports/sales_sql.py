@@ -37,6 +37,12 @@ GENRE_SHARE = f"""
 SELECT genre_name, {rounded("100 * genre_revenue", "whole")} AS genre_percent FROM {_HOME_GENRES}
 """
 
+ARTIST_SHARE = f"""
+SELECT artist_id, artist_name, revenue, {rounded("100 * revenue", "whole")} AS artist_percent
+FROM (SELECT artist_id, artist_name, sum(revenue) AS revenue, sum(sum(revenue)) OVER () AS whole
+      FROM {_HOME_LINES} GROUP BY artist_id, artist_name)
+"""
+
 GENRE_RANK = f"""
 SELECT genre_name, genre_revenue,
        rank() OVER (ORDER BY genre_revenue DESC NULLS LAST)::INT AS ranking

@@ -1,6 +1,6 @@
 """What the segment and lifetime value reports must return, in DuckDB SQL."""
 
-from tracktally.plans.shared_sql import BUYERS, rounded_mean
+from tracktally.plans.shared_sql import BUYERS, MEAN_HABITS, rounded_mean
 
 SEGMENT_CHURN = f"""
 SELECT freq_segment, value_segment, count(*) AS total_customers,
@@ -14,6 +14,11 @@ SELECT churned, if(churned = 1, 'churn', 'active') AS churn_segment,
 FROM {BUYERS} WHERE customer_id IS NOT NULL GROUP BY churned
 """
 
+HABITS_BY_CHURN = f"""
+SELECT churned, count(*) AS customers, {rounded_mean("tenure")} AS tenure, {MEAN_HABITS}
+FROM {BUYERS} WHERE customer_id IS NOT NULL GROUP BY churned
+"""
+
 CLV_BY_FREQUENCY = f"""
 SELECT freq_segment, {rounded_mean("clv", 6, 38)} AS avg_clv
 FROM {BUYERS} WHERE customer_id IS NOT NULL GROUP BY freq_segment

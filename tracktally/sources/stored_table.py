@@ -7,24 +7,27 @@ up the table, so a job that stops leaves the old table or the new one, never a m
     <table>/data/<write id>/[part=<label>/]*.parquet
     <table>/versions/00000003.json
 
-A table has one writer at a time.
+A table has one writer at a time. A writer removes its own folders once several newer versions have
+done without them. Those of earlier runs stay; `StoredTable.superseded_folders` lists them.
 """
 
 import json
 import os
-import uuid
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tracktally.sources.folder import Folder
+from tracktally.sources.folder import Folder, OwnFolder
 
 _PARTITION = "part"
 _WHOLE_TABLE = "*"
 
+# A reader that opened one of this many latest versions can still finish.
+READABLE_VERSIONS = 5
+
 
 class Version(NamedTuple):
     """One state of a table: its schema, and the data folder of each partition."""
@@ -40,6 +43,7 @@ class StoredTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._versions = self.folder / "versions"
+        self._written: dict[str, OwnFolder] = {}
 
     def version_numbers(self) -> list[int]:
         published = (name for name in self._versions.names() if name.endswith(".json"))
@@ -76,8 +80,7 @@ class StoredTable:
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the table's whole content. It may be computed from the table itself."""
-        folder = _new_data_folder()
-        df.write.parquet((self.folder / folder).path)
+        folder = self._write(df.write)
         self._publish(self._next_number(), Version(df.schema, {_WHOLE_TABLE: folder}))
 
     def create_if_missing(self, df: DataFrame) -> None:
@@ -105,10 +108,9 @@ class StoredTable:
         before = self.version(number - 1).folders if number else {}
         if _WHOLE_TABLE in before:
             raise ValueError(f"the table at {self.folder.path} is not partitioned")
-        folder = _new_data_folder()
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         labelled = df.withColumn(_PARTITION, label.cast("string")).hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet((self.folder / folder).path)
+        folder = self._write(labelled.write.partitionBy(_PARTITION))
         prefix = f"{_PARTITION}="
         written = {
             name.removeprefix(prefix): f"{folder}/{name}"
@@ -127,20 +129,40 @@ class StoredTable:
         elif schema[name].dataType != data_type:
             raise TypeError(f"{name} already exists as {schema[name].dataType.simpleString()}")
 
-    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
+    def superseded_folders(self, keep_versions: int = READABLE_VERSIONS) -> list[str]:
         """Data folders that only older versions use, for a retention policy to expire."""
         if keep_versions < 1:
             raise ValueError("at least the latest version must be kept")
         used = [set(self.version(number).folders.values()) for number in self.version_numbers()]
         unused = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
-        return sorted((self.folder / folder).path for folder in unused)
+        return sorted((self.folder / name).path for name in unused if self.folder.contains(name))
 
     def _next_number(self) -> int:
         return max(self.version_numbers(), default=-1) + 1
 
+    def _write(self, writer: DataFrameWriter) -> str:
+        """Write Parquet files to a new data folder and return its path within the table."""
+        target = OwnFolder(self.folder / "data", "write")
+        writer.mode("append").parquet(target.path)
+        folder = target.path.removeprefix(f"{self.folder.path}/")
+        self._written[folder] = target
+        return folder
+
     def _publish(self, number: int, version: Version) -> None:
         record = {"schema": version.schema.toNullable().jsonValue(), "folders": version.folders}
         self._versions.publish_text(_file_name(number), json.dumps(record, indent=1))
+        if len(self._written) > READABLE_VERSIONS:
+            self._remove_own_unused(number)
+
+    def _remove_own_unused(self, latest: int) -> None:
+        readable = range(max(0, latest + 1 - READABLE_VERSIONS), latest + 1)
+        used = {
+            folder.split(f"/{_PARTITION}=")[0]
+            for number in readable
+            for folder in self.version(number).folders.values()
+        }
+        for folder in self._written.keys() - used:
+            self._written.pop(folder).remove()
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -155,7 +177,3 @@ def partition_labels(df: DataFrame, label: Column) -> set[str]:
 
 def _file_name(number: int) -> str:
     return f"{number:08d}.json"
-
-
-def _new_data_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracktally.defaults import HOME_MARKET
 from tracktally.functions.dates import week_start
 from tracktally.operators.joins import lookup
-from tracktally.operators.pairs import array_pairs, count_pairs
+from tracktally.operators.pairs import PAIR, array_pairs, count_pairs
 from tracktally.operators.ranking import first_per_group
 from tracktally.plans.co_purchases import basket_contents
 from tracktally.plans.sales import invoiced_lines, sum_revenue
@@ -99,8 +99,8 @@ def stream_genre_pairs(
             .withColumn("genres", F.sort_array(F.array_union("known", "arrived")))
             .where(F.size("genres") > F.size("known"))
         )
-        counted = F.array_contains("known", F.col("item")) & F.array_contains("known", F.col("item2"))
-        additions = count_pairs(array_pairs(grown, "genres").where(~counted))
+        had_first, had_second = (F.array_contains("known", F.col(end)) for end in PAIR)
+        additions = count_pairs(array_pairs(grown, "genres").where(~(had_first & had_second)))
         pairs.accumulate(batch_id, additions.toDF("genre_id", "genre_id2", "pairs_count"))
         baskets.upsert(batch_id, grown)
 

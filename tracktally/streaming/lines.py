@@ -34,7 +34,8 @@ def stream_dedup_invoice_lines(
         )
         distinct_lines.accumulate(batch_id, postings, invoice_line_id=lowest_id)
 
-    consume(table_stream(Store.open(spark, source), "invoice_line", pace), apply_batch, output, pace)
+    stream = table_stream(Store.open(spark, source), "invoice_line", pace)
+    consume(stream, apply_batch, output, pace)
     return distinct_lines.read()
 
 

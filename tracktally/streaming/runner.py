@@ -36,10 +36,10 @@ def table_stream(store: Store, name: str, pace: Pace) -> DataFrame:
     if store.folder is None or not store.folder.contains(f"{name}.parquet"):
         raise SchemaError(f"there is no {name}.parquet to read as a stream")
     # By default Spark would skip a file that turns up with a timestamp over a week old.
-    reader = store.spark.readStream.options(maxBytesPerTrigger=pace.batch_bytes, maxFileAge="36500d")
+    options = {"maxBytesPerTrigger": pace.batch_bytes, "maxFileAge": "36500d"}
     # Spark streams a lone file only if it is named by a pattern, hence the braces.
     files = store.folder / f"{{{name}.parquet}}"
-    return reader.schema(SCHEMAS[name]).parquet(files.path)
+    return store.spark.readStream.options(**options).schema(SCHEMAS[name]).parquet(files.path)
 
 
 def batch_store(store: Store, lines: DataFrame) -> Store:

@@ -47,14 +47,16 @@ class RunningTable:
 
     def before(self, batch_id: int, near: DataFrame | None = None) -> DataFrame:
         """The rows as they were before a batch; if given, only in the partitions of ``near``."""
-        everything = near is None or self._was_empty(batch_id)
-        return self._table.read(None if everything else partition_labels(near, self._label), batch_id)
+        if near is None or self._was_empty(batch_id):
+            return self._table.read(number=batch_id)
+        return self._table.read(partition_labels(near, self._label), batch_id)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Replace all stored rows that have the keys of ``rows``."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = join_on(stored, new.select(*self._keys), self._keys, "left_anti", nulls_match=True)
+            replaced = new.select(*self._keys)
+            kept = join_on(stored, replaced, self._keys, "left_anti", nulls_match=True)
             return kept.unionByName(new)
 
         self._apply(batch_id, rows, replace)
