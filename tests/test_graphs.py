@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, database, frame, rows
+from tracktally.operators.centrality import co_purchase_rank
 from tracktally.operators.communities import basket_communities
 from tracktally.operators.components import label_components
 from tracktally.operators.set_similarity import family_links, similar_pairs
@@ -87,6 +89,26 @@ def test_a_large_family_takes_a_linear_number_of_links(spark):
     assert len(components(sets, links)[0]) == len(sets)
 
 
+def test_tiny_sets_around_one_hit_are_not_compared_with_each_other(spark, as_if_large):
+    # Every two of these 100,000 sets share an item, which makes five billion pairs.
+    items = F.explode(F.array(F.lit(-1), "id")).alias("item")
+    members = spark.range(100_000).select(F.col("id").alias("owner"), items)
+    assert family_links(members, Fraction("0.8")).where("owner != owner2").isEmpty()
+
+
+def test_large_baskets_rank_items_exactly_as_their_links_would(spark):
+    rng = random.Random(9)
+    baskets = [rng.sample(range(30), size) for size in [1, 2, 2, 3, 3, 4, 9, 20, 30]]
+    weights = np.zeros((30, 30))
+    for a, b in (pair for items in baskets for pair in permutations(items, 2)):
+        weights[a, b] += 1
+    solution = np.linalg.solve(np.eye(30) - 0.85 * weights / weights.sum(0), np.full(30, 0.15))
+
+    data = [(number, item) for number, items in enumerate(baskets) for item in items]
+    scores = co_purchase_rank(frame(spark, "basket bigint, item bigint", data), linked_size=3)
+    assert dict(rows(scores)) == pytest.approx(dict(enumerate(solution)), rel=1e-8)
+
+
 @pytest.mark.parametrize("store", ["small_sample", "awkward"])
 def test_influence_solves_its_equations(spark, request, store):
     folder = request.getfixturevalue(store)

@@ -16,15 +16,11 @@ from tests.support import (
 )
 from tests.test_against_sql import EXPECTED
 from tracktally import Store, StoredTable
-from tracktally.jobs import corrections_sql
 from tracktally.jobs.cleanup import clean_store_tables, merge_same_name_playlists
-from tracktally.jobs.corrections import (
-    merge_invoice_changes,
-    refresh_monthly_sales,
-    validate_invoice_changes,
-)
+from tracktally.jobs.corrections import merge_invoice_changes, validate_invoice_changes
 from tracktally.jobs.load import export_store_tables, load_store_tables
 from tracktally.jobs.marts import customer_value_table, sales_fact_table
+from tracktally.jobs.monthly_refresh import refresh_monthly_sales
 from tracktally.jobs.release_years import album_with_release_year, backfill_release_year
 from tracktally.jobs.report_run import MARKET_REPORTS, STOREWIDE_REPORTS, store_report_run
 from tracktally.sources.schemas import STORE_TABLES
@@ -204,7 +200,7 @@ class TestCorrections:
         assert_matches_sql(Store(spark, tmp_path)["invoice"], awkward, "SELECT * FROM invoice")
 
         merged = merge_invoice_changes(spark, awkward, tmp_path)
-        assert_matches_sql(merged, awkward, corrections_sql.MERGE_INVOICE_CHANGES)
+        assert_matches_sql(merged, awkward, EXPECTED[merge_invoice_changes])
 
     @pytest.mark.parametrize("job", [merge_invoice_changes, refresh_monthly_sales])
     def test_a_feed_in_overlapping_parts_equals_the_whole(self, spark, awkward, tmp_path, job):
@@ -215,6 +211,25 @@ class TestCorrections:
             result = job(spark, shop, tmp_path / "out")
         assert_matches_sql(result, awkward, EXPECTED[job])
 
+    def test_refreshing_and_merging_in_place_can_take_turns(self, spark, awkward, tmp_path):
+        tables = stores.awkward()
+        feed = tables["invoice_change"]
+        for part in (feed[100:], feed[:100]):
+            shop = stores.write(tmp_path, tables, invoice_change=part)
+            report = refresh_monthly_sales(spark, shop, shop)
+            merge_invoice_changes(spark, shop, shop)
+        assert_matches_sql(report, awkward, EXPECTED[refresh_monthly_sales])
+
+    def test_a_stopped_refresh_is_made_up_for_even_without_its_feed(
+        self, spark, awkward, tmp_path, stop_before_publishing
+    ):
+        stop_before_publishing("monthly_sales", version=1)
+        with pytest.raises(Interrupted):
+            refresh_monthly_sales(spark, awkward, tmp_path)
+        quiet = stores.write(tmp_path / "quiet", stores.awkward(), invoice_change=[])
+        report = refresh_monthly_sales(spark, quiet, tmp_path)
+        assert_matches_sql(report, awkward, EXPECTED[refresh_monthly_sales])
+
     def test_a_refresh_rewrites_only_the_months_that_change(self, spark, tmp_path):
         feed = [
             change(1, "U", 1, 1, "2019-03-05 00:00:00"),
@@ -224,7 +239,7 @@ class TestCorrections:
         ]
         shop = stores.write(tmp_path, CORNER_SHOP, invoice_change=feed)
         refreshed = refresh_monthly_sales(spark, shop, shop)
-        assert_matches_sql(refreshed, shop, corrections_sql.REFRESH_MONTHLY_SALES)
+        assert_matches_sql(refreshed, shop, EXPECTED[refresh_monthly_sales])
 
         report = StoredTable(spark, tmp_path / "monthly_sales")
         moved = report.version(0).folders.items() ^ report.version(1).folders.items()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import stores
 from tests.support import Interrupted, assert_same_rows, frame, rows
 from tracktally import Store, StoredTable
+from tracktally.reports.customers import customers_by_country
 from tracktally.reports.sales import top_genre
 from tracktally.sources import scratch
 from tracktally.sources.schemas import INTEGER, TEXT
@@ -34,6 +35,18 @@ def test_a_table_can_be_given_as_a_dataframe(spark, corner_shop):
     assert rows(top_genre(spark, store)) == [("Renamed", "2.00")]
 
 
+def test_a_store_can_be_a_database_with_narrower_types(spark):
+    spark.sql("CREATE DATABASE shop")
+    schema = "customer_id int, first_name string, last_name string, country string, city string"
+    frame(spark, schema, [(1, "Ann", "Lee", "Fiji", "Ur")]).write.saveAsTable("shop.customer")
+    store = Store.from_catalog(spark, "shop", store_customer="customer")
+
+    store.check(["store_customer"])
+    assert rows(customers_by_country(spark, store)) == [("Fiji", 1)]
+    with pytest.raises(SchemaError, match="table invoice is missing"):
+        store.check(["invoice"])
+
+
 def test_a_sharing_store_builds_each_plan_once(spark, corner_shop):
     calls = []
 
@@ -65,6 +78,20 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_an_iterative_operator_leaves_only_its_result(spark):
+    step_files = []
+
+    @scratch.keeps_only_its_result
+    def doubled(df, times):
+        for _ in range(times):
+            df = scratch.materialize(df.select((F.col("id") * 2).alias("id")))
+            step_files.extend(df.inputFiles())
+        return df
+
+    assert_same_rows(doubled(spark.range(2), times=2), [(0,), (4,)])
+    assert step_files and not any(Path(file.removeprefix("file:")).exists() for file in step_files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -71,6 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tracktally").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
 
     takes = inspect.signature(command).parameters

@@ -41,11 +41,21 @@ def exact_ratio(
         raise ValueError(f"places must be from 0 to {_MAX_PLACES}, got {places}")
     shifted = as_column(numerator).cast(_OPERAND) * F.lit(Decimal(10 ** (places + 1)))
     by = as_column(divisor).cast(_OPERAND)
-    digits = F.try_divide(shifted - F.try_mod(shifted, by), by).cast(DecimalType(30, 0))
-    quotient = digits * F.lit(Decimal(1).scaleb(-places - 1))
+    quotient = _whole_quotient(shifted, by) * F.lit(Decimal(1).scaleb(-places - 1))
     return quotient.cast(DecimalType(precision, places))
 
 
+def _whole_quotient(numerator: Column, divisor: Column) -> Column:
+    """The quotient without its fraction: in bigints where they fit, as that is far faster."""
+    top, bottom = (
+        F.try_multiply(operand, F.lit(10**_OPERAND.scale)).try_cast("long")
+        for operand in (numerator, divisor)
+    )
+    in_bigints = F.call_function("div", top, F.nullifzero(bottom))
+    in_decimals = F.try_divide(numerator - F.try_mod(numerator, divisor), divisor)
+    return F.coalesce(in_bigints, in_decimals.cast(DecimalType(30, 0)))
+
+
 def percent(part: Column | str, whole: Column | str, precision: int = 18) -> Column:
     """``part`` as a percentage of ``whole``, to two places; null if ``whole`` is zero."""
     return exact_ratio(as_column(part) * 100, whole, 2, precision)

@@ -1,17 +1,11 @@
-"""Taking in the invoice change feed: checking it, merging it, and refreshing what it affects.
-
-The jobs that apply changes remember the winning one of each invoice. A later feed may therefore
-repeat earlier changes, leave them out, or bring older ones that arrived late.
-"""
+"""Taking in the invoice change feed: checking it, and merging it into the stored invoices."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracktally.plans import changes
-from tracktally.plans.sales import invoice_months, month_label, sales_by_month
-from tracktally.sources.scratch import materialize, output_folder, reusable
+from tracktally.sources.scratch import output_folder, reusable
 from tracktally.sources.store import Source, Store
-from tracktally.sources.stored_table import StoredTable, partition_labels
+from tracktally.sources.stored_table import StoredTable
 
 
 def validate_invoice_changes(
@@ -40,7 +34,8 @@ def merge_invoice_changes(
     """Apply the feed's inserts, updates and deletes to the stored ``invoice`` table; return it.
 
     The invoices are copied from ``source`` if none are stored yet. Invalid changes are added to
-    ``rejected_change`` and not applied.
+    ``rejected_change`` and not applied. Each invoice's winning change is remembered, so a later
+    feed may repeat earlier changes, leave them out, or bring older ones that arrived late.
     """
     store = Store.open(spark, source)
     output = output_folder(spark, output_dir)
@@ -57,46 +52,5 @@ def merge_invoice_changes(
     return invoices.read()
 
 
-def refresh_monthly_sales(
-    spark: SparkSession, source: Source, output_dir: str | None = None
-) -> DataFrame:
-    """Bring the stored ``monthly_sales`` report in line with the feed, and return it.
-
-    The report is first built from the unchanged invoices if it is not stored yet. Only the months
-    that a changed invoice leaves or enters are recomputed, and only those that come out
-    differently are rewritten.
-    """
-    store = Store.open(spark, source)
-    invoices, lines = store["invoice"], store["invoice_line"]
-    output = output_folder(spark, output_dir)
-    report = StoredTable(spark, output / "monthly_sales")
-    if not report.exists():
-        report.replace_partitions(sales_by_month(invoice_months(invoices), lines), month_label())
-
-    log = StoredTable(spark, output / "monthly_sales_change_log")
-    arrived = changes.accepted(changes.with_status(store["invoice_change"]))
-    winners = materialize(changes.winning_changes(_with_stored(arrived, log)))
-    before = invoices.join(winners, "invoice_id", "left_semi")
-    if log.exists():
-        before = changes.apply_changes(before, log.read())
-    after = winners.where(changes.sets_row())
-    touched = _differing_months(invoice_months(before), invoice_months(after))
-
-    months = invoice_months(changes.apply_changes(invoices, winners))
-    fresh = materialize(sales_by_month(months.where(month_label().isin(touched)), lines))
-    stale = _differing_months(report.read(touched), fresh)
-    if stale:
-        report.replace_partitions(fresh.where(month_label().isin(stale)), month_label(), stale)
-    # Logged last: after a stop, the same changes still look new and are applied again.
-    log.replace(winners)
-    return report.read()
-
-
 def _with_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
     return rows.unionByName(table.read()) if table.exists() else rows
-
-
-def _differing_months(old: DataFrame, new: DataFrame) -> set[str]:
-    """The months with a row that is on one side only. Neither side may repeat a row."""
-    sides = old.unionByName(new).groupBy(*old.columns).count()
-    return partition_labels(sides.where(F.col("count") == 1), month_label())

@@ -1,6 +1,6 @@
 """What the change feed jobs must return, in DuckDB SQL."""
 
-from tracktally.plans.shared_sql import CHECKED_CHANGES, CORRECTED_INVOICES, monthly_sales_of
+from tracktally.plans.shared_sql import CHECKED_CHANGES, CORRECTED_INVOICES
 
 VALIDATE_INVOICE_CHANGES = f"""
 SELECT change_id, deliveries, status,
@@ -10,5 +10,3 @@ FROM {CHECKED_CHANGES}
 """
 
 MERGE_INVOICE_CHANGES = f"SELECT * FROM {CORRECTED_INVOICES}"
-
-REFRESH_MONTHLY_SALES = monthly_sales_of(CORRECTED_INVOICES)

@@ -10,7 +10,7 @@ from tracktally.operators.joins import lookup, union_all
 from tracktally.sources.csv_files import as_record, read_csv, write_csv
 from tracktally.sources.folder import Folder
 from tracktally.sources.schemas import STORE_TABLES, TEXT, key_columns
-from tracktally.sources.scratch import materialize, output_folder
+from tracktally.sources.scratch import materialize, output_folder, scratch_scope
 from tracktally.sources.store import SchemaError, Source, Store
 from tracktally.sources.stored_table import StoredTable
 
@@ -50,7 +50,8 @@ def load_store_tables(spark: SparkSession, source: str, output_dir: str | None =
         table.replace(records.where(fits).drop("problem", "record"))
         return _summary(name, table.read(), rejects.read())
 
-    return union_all(in_parallel(spark, load, STORE_TABLES))
+    with scratch_scope(spark):
+        return union_all(in_parallel(spark, load, STORE_TABLES))
 
 
 def _check_keys(records: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tracktally.defaults import CHURN_MONTHS
 from tracktally.functions.arithmetic import MONEY_TOTAL
 from tracktally.operators.joins import lookup
 from tracktally.plans.buyers import buyer_segments, with_churn_flag
-from tracktally.plans.sales import invoiced_lines, names, with_tracks
+from tracktally.plans.sales import invoiced_lines, names
 from tracktally.sources.scratch import output_folder
 from tracktally.sources.store import Source, Store
 from tracktally.sources.stored_table import StoredTable
@@ -20,9 +20,12 @@ def sales_fact_table(
     store = Store.open(spark, source)
     albums = lookup(store["album"], names(store, "artist"), "artist_id")
     tracks = store["track"].withColumnRenamed("name", "track_name")
-    tracks = lookup(lookup(tracks, names(store, "genre"), "genre_id"), albums, "album_id")
+    tracks = lookup(tracks, names(store, "genre"), "genre_id")
+    tracks = lookup(tracks, albums, "album_id", keys_like=store["track"])
     invoice_columns = ["customer_id", "invoice_date", "billing_country"]
-    facts = with_tracks(invoiced_lines(store, *invoice_columns), store, tracks).select(
+    # The tracks come last, so that their names are not shuffled once per line.
+    lines = invoiced_lines(store, *invoice_columns)
+    facts = lookup(lines, tracks, "track_id", keys_like=store["invoice_line"]).select(
         "invoice_line_id",
         "invoice_id",
         *invoice_columns,

@@ -1,6 +1,7 @@
 """The store's regular run of all its sales and customer reports."""
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tracktally.reports import (
     value,
 )
 from tracktally.sources.folder import Folder
-from tracktally.sources.scratch import output_folder
+from tracktally.sources.scratch import output_folder, scratch_scope
 from tracktally.sources.store import SharingStore, Source, Store
 from tracktally.sources.stored_table import StoredTable
 
@@ -61,6 +62,8 @@ STOREWIDE_REPORTS = [
 
 _RUN_FILE = "run.json"
 
+_log = logging.getLogger(__name__)
+
 
 def store_report_run(
     spark: SparkSession, source: Source, output_dir: str | None = None, market: str = HOME_MARKET
@@ -78,13 +81,16 @@ def store_report_run(
 
     def run(report) -> DataFrame:
         table = StoredTable(spark, output / report.__name__)
-        if not table.exists():
+        if table.exists():
+            _log.info("%s was finished by an earlier attempt", report.__name__)
+        else:
             options = {"market": market} if report in MARKET_REPORTS else {}
             table.replace(report(spark, store, **options))
         counts = F.lit(report.__name__).alias("report"), F.count("*").alias("row_count")
         return table.read().agg(*counts)
 
-    return union_all(in_parallel(spark, run, STOREWIDE_REPORTS + MARKET_REPORTS))
+    with scratch_scope(spark):
+        return union_all(in_parallel(spark, run, STOREWIDE_REPORTS + MARKET_REPORTS))
 
 
 def _claim(output: Folder, settings: dict[str, str | None]) -> None:

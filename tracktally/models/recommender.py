@@ -8,7 +8,7 @@ from tracktally.operators.charts import Charts
 from tracktally.operators.joins import lookup
 from tracktally.operators.ranking import first_per_group
 from tracktally.plans.buyers import purchases
-from tracktally.plans.sales import invoiced_lines, with_tracks
+from tracktally.plans.sales import sold_lines
 from tracktally.sources.scratch import materialize
 from tracktally.sources.store import Source, Store
 
@@ -25,7 +25,7 @@ def track_recommender(spark: SparkSession, source: Source, k: int = 10) -> DataF
     store = Store.open(spark, source)
     store = store.replacing(invoice=until(purchases(store), holdout_cutoff(store)))
     tracks = store["track"].select("track_id", "album_id")
-    return recommend_tracks(with_tracks(invoiced_lines(store, "customer_id"), store, tracks), k)
+    return recommend_tracks(sold_lines(store, tracks, "customer_id"), k)
 
 
 def recommend_tracks(bought: DataFrame, k: int) -> DataFrame:

@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracktally.operators.joins import lookup
-from tracktally.sources.scratch import materialize
+from tracktally.operators.pairs import basket_pairs, both_directions, count_pairs
+from tracktally.sources.scratch import keeps_only_its_result, materialize
 
+# Up to this size, a basket's links cost less in every step than going through the basket does.
+LINKED_SIZE = 16
 
+
+@keeps_only_its_result
 def co_purchase_rank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_steps: int = 200
+    members: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-8,
+    max_steps: int = 200,
+    linked_size: int = LINKED_SIZE,
 ) -> DataFrame:
     """A ``score`` for each ``item`` of the distinct (basket, item) rows that has any partner.
 
@@ -16,48 +25,69 @@ def co_purchase_rank(
     of (S - damping W) y = 1 - damping, so they average 1. That system is symmetric and positive
     definite, which lets conjugate gradients solve it in about half the passes of plain iteration.
     No score is off by more than ``tolerance``, relative to itself.
-
-    W is never built. It is applied through the baskets, at a cost linear in their sizes.
     """
-    sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("partners"))
-    members = materialize(lookup(members, sizes.where(F.col("partners") > 0), "basket"))
-    items = members.groupBy("item").agg(F.sum("partners").alias("strength"))
-
+    network = _SharedBaskets(members, linked_size)
     base = 1 - damping
-    strength, residual, direction = F.col("strength"), F.col("residual"), F.col("direction")
-    state = items.withColumns(
-        {"solution": F.lit(0.0), "residual": F.lit(base), "direction": F.lit(0.0)}
+    strength, solution = F.col("strength"), F.col("solution")
+    residual, direction = F.col("residual"), F.col("direction")
+    response = strength * direction - damping * F.col("received")
+
+    # The first guess gives every item a score in proportion to its strength.
+    state = materialize(network.strengths())
+    state = (
+        state.withColumn("solution", 1 / state.agg(F.avg(strength)).scalar())
+        .withColumn("residual", base * (1 - strength * solution))
+        .withColumn("direction", residual / strength)
     )
-    state, last_error = materialize(state), float("inf")
     for _ in range(max_steps):
-        error, worst = state.agg(F.sum(residual**2 / strength), F.max(F.abs(residual))).first()
+        received = network.received(state.select("item", direction.alias("value")))
+        state = materialize(state.join(received, "item"))
+        worst, error, curvature, response_size = state.agg(
+            F.max(F.abs(residual)),
+            F.sum(residual**2 / strength),
+            F.sum(direction * response),
+            F.sum(response**2 / strength),
+        ).first()
         if worst is None or worst <= tolerance * base:
-            return state.select("item", (F.col("solution") * strength).alias("score"))
-        state = state.withColumn("direction", residual / strength + error / last_error * direction)
-        state = materialize(_with_response(state, members, damping))
-        step = error / state.agg(F.sum(direction * F.col("response"))).first()[0]
-        state = state.withColumns(
-            {
-                "solution": F.col("solution") + step * direction,
-                "residual": residual - step * F.col("response"),
-            }
+            return state.select("item", (solution * strength).alias("score"))
+        step = error / curvature
+        error_ratio = step * response_size / curvature - 1
+        state = (
+            state.withColumn("solution", solution + step * direction)
+            .withColumn("residual", residual - step * response)
+            .withColumn("direction", residual / strength + error_ratio * direction)
+            .drop("received")
         )
-        last_error = error
     raise RuntimeError(f"the scores did not settle within {max_steps} steps")
 
 
-def _with_response(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
-    """Set ``response`` to (S - damping W) times ``direction``."""
-    pooled = (
-        lookup(members, state.select("item", "direction"), "item")
-        .groupBy("basket")
-        .agg(F.sum("direction").alias("pooled"))
-    )
-    received = (
-        lookup(members, pooled, "basket")
-        .groupBy("item")
-        .agg(F.sum("pooled").alias("received"), F.count("*").alias("baskets"))
-    )
-    from_others = F.col("received") - F.col("baskets") * F.col("direction")
-    response = F.col("strength") * F.col("direction") - damping * from_others
-    return state.join(received, "item").withColumn("response", response).drop("received", "baskets")
+class _SharedBaskets:
+    """The exact matrix of shared baskets, in a form whose size is linear in theirs.
+
+    Small baskets are added up as links between their items. A large one is kept as it is, since
+    each of its items simply receives the basket's total less its own part.
+    """
+
+    def __init__(self, members: DataFrame, linked_size: int):
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+        large = materialize(sizes.where(F.col("size") > linked_size))
+        pairs = basket_pairs(lookup(members, large, "basket", "left_anti"))
+        self._links = materialize(both_directions(count_pairs(pairs)))
+        self._unlinked = materialize(lookup(members, large, "basket"))
+
+    def strengths(self) -> DataFrame:
+        """Each ``item`` with its row sum, as ``strength``."""
+        weights = self._links.select("item", "pairs_count").unionByName(
+            self._unlinked.select("item", (F.col("size") - 1).alias("pairs_count"))
+        )
+        return weights.groupBy("item").agg(F.sum("pairs_count").alias("strength"))
+
+    def received(self, values: DataFrame) -> DataFrame:
+        """The matrix times ``values``: each ``item`` with the weighted sum of its partners'."""
+        value = F.col("value")
+        by_link = lookup(self._links, values, "item").select("item2", value * F.col("pairs_count"))
+        valued = lookup(self._unlinked, values, "item")
+        totals = valued.groupBy("basket").agg(F.sum(value).alias("total"))
+        by_basket = lookup(valued, totals, "basket", keys_like=self._unlinked)
+        parts = by_link.union(by_basket.select("item", F.col("total") - value)).toDF("item", "part")
+        return parts.groupBy("item").agg(F.sum("part").alias("received"))

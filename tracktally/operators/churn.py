@@ -4,8 +4,8 @@ A purchase's *deadline* is its calendar date plus a gap of some months. It *laps
 strictly before the next purchase or, lacking one, before the latest date in the data. Only the
 first lapse is churn: coming back does not undo it.
 
-Purchases are reduced to one row per day before any window runs, so the busiest account brings no
-more rows to a task than the calendar has days.
+Purchases are reduced to one row per day, or per longer period, before any window runs. The busiest
+account therefore brings no more rows to a task than the calendar has days.
 """
 
 from collections.abc import Sequence
@@ -24,50 +24,32 @@ def latest_date(df: DataFrame, time: str) -> Column:
     return df.agg(F.to_date(F.max(time))).scalar()
 
 
-def purchase_days(df: DataFrame, entity: str, time: str) -> DataFrame:
-    """One row per entity and ``purchase_date``, with ``next_purchase_date`` and ``first_date``."""
-    days = _dated(df, entity, time).select(entity, "purchase_date").distinct()
-    return _with_neighbours(days, entity, "purchase_date")
+def purchase_days(df: DataFrame, entity: str, time: str, *aggregates: Column) -> DataFrame:
+    """One row per entity and ``purchase_date``, with ``next_purchase_date`` and ``first_date``.
 
-
-def purchase_days_by(
-    df: DataFrame, entity: str, time: str, tiebreak: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Like `purchase_days`, with a row for each value of ``by`` among the day's purchases.
-
-    A row stands for its ``closing`` purchase, the last by ``time`` and then ``tiebreak``. Only the
-    row that closes the day has a later next date, so that is where a lapse is counted.
+    It also has the day's number of ``purchases``, and any further aggregates of them.
     """
-    days = (
+    history = Window.partitionBy(entity).orderBy("purchase_date")
+    return (
         _dated(df, entity, time)
-        .groupBy(entity, "purchase_date", *by)
-        .agg(F.max(F.struct(time, tiebreak)).alias("closing"))
-    )
-    return _with_neighbours(days, entity, "closing")
-
-
-def _dated(df: DataFrame, entity: str, time: str) -> DataFrame:
-    known = F.col(entity).isNotNull() & F.col(time).isNotNull()
-    return df.where(known).withColumn("purchase_date", F.to_date(time))
-
-
-def _with_neighbours(days: DataFrame, entity: str, order: str) -> DataFrame:
-    history = Window.partitionBy(entity).orderBy(order)
-    return days.withColumns(
-        {
-            "next_purchase_date": F.lead("purchase_date").over(history),
-            "first_date": F.min("purchase_date").over(history),
-        }
+        .groupBy(entity, "purchase_date")
+        .agg(F.count("*").alias("purchases"), *aggregates)
+        .withColumn("next_purchase_date", F.lead("purchase_date").over(history))
+        .withColumn("first_date", F.min("purchase_date").over(history))
     )
 
 
 def purchase_timeline(
     df: DataFrame, entity: str, time: str, tiebreak: str, gap_months: int
 ) -> DataFrame:
-    """Every purchase with its date, the next and first ones, its deadline and the latest date."""
+    """Every purchase with its date, the next and first ones, its deadline and the latest date.
+
+    Only the last purchase of a day, by ``time`` and then ``tiebreak``, has a later next date.
+    """
     purchases = _dated(df.select(tiebreak, entity, time), entity, time)
-    days = purchase_days_by(df, entity, time, tiebreak)
-    closes_day = F.col(tiebreak) == F.col("closing")[tiebreak]
+    last_of_day = F.max(F.struct(time, tiebreak))[tiebreak].alias("_last_of_day")
+    days = purchase_days(df, entity, time, last_of_day)
+    closes_day = F.col(tiebreak) == F.col("_last_of_day")
     next_date = F.when(closes_day, F.col("next_purchase_date")).otherwise(F.col("purchase_date"))
     return lookup(purchases, days, [entity, "purchase_date"]).select(
         tiebreak,
@@ -80,22 +62,54 @@ def purchase_timeline(
     )
 
 
-def first_churn(days: DataFrame, keys: Sequence[str], as_of: Column, gap_months: int) -> DataFrame:
-    """Reduce purchase days to each key's ``first_date``, ``first_churn_date`` and ``return_date``.
+def first_churn(
+    df: DataFrame,
+    entity: str,
+    time: str,
+    gap_months: int,
+    by: Sequence[str] = (),
+    tiebreak: str | None = None,
+) -> DataFrame:
+    """Each entity's ``first_date``, ``first_churn_date`` and ``return_date``.
+
+    The last two are null without a lapse, or without a purchase after it. With ``by`` there is a
+    row for each of the entity's values, and a lapse counts for that of the purchase before it;
+    ``tiebreak`` then orders simultaneous purchases.
 
-    The last two are null without a lapse, or without a purchase after it.
+    The calendar is cut into periods of ``gap_months``. No deadline falls in the period of its own
+    purchase, so only the first and the last purchase of each period matter.
     """
-    deadline = plus_months("purchase_date", gap_months)
-    lapsed = F.col("_lapsed")
-    return (
-        days.withColumn("_lapsed", deadline < F.coalesce("next_purchase_date", as_of))
-        .groupBy(*keys)
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.min(F.when(lapsed, deadline)).alias("first_churn_date"),
-            F.min(F.when(lapsed, F.col("next_purchase_date"))).alias("return_date"),
-        )
+    if gap_months < 1:
+        raise ValueError(f"the gap must be at least one month, got {gap_months}")
+    period = F.floor((F.year(time) * 12 + F.month(time)) / gap_months)
+    closing = F.max(F.struct(time, tiebreak)) if tiebreak else F.struct(F.max(time).alias(time))
+    spells = (
+        _dated(df, entity, time)
+        .groupBy(entity, period.alias("period"), *by)
+        .agg(F.min("purchase_date").alias("opening"), closing.alias("closing"))
+    )
+
+    latest_first = Window.partitionBy(entity).orderBy(F.desc("closing"))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    ever = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spells = spells.withColumns(
+        {
+            "deadline": plus_months(F.to_date(F.col("closing")[time]), gap_months),
+            "next_date": F.min("opening").over(later),
+            "first_date": F.min("opening").over(ever),
+            "as_of": latest_date(df, time),
+        }
     )
+    lapsed = F.col("deadline") < F.coalesce("next_date", "as_of")
+    return spells.groupBy(entity, *by, "first_date").agg(
+        F.min(F.when(lapsed, F.col("deadline"))).alias("first_churn_date"),
+        F.min(F.when(lapsed, F.col("next_date"))).alias("return_date"),
+    )
+
+
+def _dated(df: DataFrame, entity: str, time: str) -> DataFrame:
+    known = F.col(entity).isNotNull() & F.col(time).isNotNull()
+    return df.where(known).withColumn("purchase_date", F.to_date(time))
 
 
 def active_base(members: DataFrame, years: DataFrame, by: Sequence[str] = ()) -> DataFrame:

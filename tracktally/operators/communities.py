@@ -16,7 +16,7 @@ from tracktally.operators.pairs import (
     count_pairs,
     split_baskets,
 )
-from tracktally.sources.scratch import materialize, reusable
+from tracktally.sources.scratch import keeps_only_its_result, materialize, reusable
 
 
 def basket_communities(members: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
@@ -40,6 +40,7 @@ def basket_communities(members: DataFrame, bulk_size: int = BULK_SIZE) -> DataFr
     return lookup(items, labels.toDF("community", "label", "size"), "community").drop("community")
 
 
+@keeps_only_its_result
 def modularity_communities(links: DataFrame, sweeps: int = 3, min_gain: float = 0.002) -> DataFrame:
     """Assign each ``node`` of the undirected ``(node, node2, weight)`` links a ``community``.
 

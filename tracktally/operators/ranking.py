@@ -67,7 +67,7 @@ def share_of_total(
 
     The total is that of all rows, or of those that are equal in ``within``.
     """
-    sums = reusable(df.groupBy(*within, *by).agg(money_sum(measure).alias(measure)))
+    sums = materialize(df.groupBy(*within, *by).agg(money_sum(measure).alias(measure)))
     totals = sums.groupBy(*within).agg(F.sum(measure).alias("_total"))
     if within:
         sums = lookup(sums, reusable(totals), within, nulls_match=True)

@@ -95,7 +95,11 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Counting by tier keeps the window small for a set of any size. It can only understate an
     item's position, which lengthens a prefix and loses nothing.
+
+    A set so small that one more item would make it dissimilar can only match its own copies. It
+    gets no prefix, which would hold all its items and so meet every other such set on a hit.
     """
+    sets = sets.where(F.col("size") >= _share_of(F.col("size") + 1, threshold))
     band = F.floor(F.log2(F.count("*")) * _BANDS_PER_DOUBLING)
     tier = band * _SLICES_PER_BAND + F.pmod(F.xxhash64("item"), F.lit(_SLICES_PER_BAND))
     tiered = materialize(lookup(sets, sets.groupBy("item").agg(tier.alias("tier")), "item"))

@@ -1,7 +1,5 @@
 """Each buyer's baskets, habits, segments and churn, from the invoices."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +26,9 @@ def buyer_segments(store: Store) -> DataFrame:
     )
 
 
-def lifetimes(store: Store, gap_months: int, by: Sequence[str] = ()) -> DataFrame:
-    """When each customer first bought, first lapsed and came back; per ``by`` value if given."""
-    invoices = store["invoice"]
-    if by:
-        days = churn.purchase_days_by(invoices, "customer_id", "invoice_date", "invoice_id", by)
-    else:
-        days = churn.purchase_days(invoices, "customer_id", "invoice_date")
-    as_of = churn.latest_date(invoices, "invoice_date")
-    return churn.first_churn(days, ["customer_id", *by], as_of, gap_months)
+def lifetimes(store: Store, gap_months: int) -> DataFrame:
+    """When each customer first bought, first lapsed and came back."""
+    return churn.first_churn(store["invoice"], "customer_id", "invoice_date", gap_months)
 
 
 def with_churn_flag(buyers: DataFrame, store: Store, gap_months: int) -> DataFrame:

@@ -4,6 +4,8 @@ The joins also filter: a line is *catalogued* only if its track, genre, album an
 Only ids travel through the large joins; names are looked up for the rows that a report keeps.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,84 +52,78 @@ def catalog(store: Store) -> DataFrame:
 
 def invoiced_lines(store: Store, *invoice_columns: str) -> DataFrame:
     """The lines whose invoice exists, with their ``revenue`` and the given invoice columns."""
-    invoices = store["invoice"].select("invoice_id", *invoice_columns)
-    lines = lookup(store["invoice_line"], invoices, "invoice_id")
-    return lines.withColumn("revenue", line_revenue())
+    return _with_invoices(store["invoice_line"], store, invoice_columns)
 
 
-def with_tracks(lines: DataFrame, store: Store, tracks: DataFrame) -> DataFrame:
-    """Join lines to per-track details, keeping only the lines of those tracks."""
-    return lookup(lines, tracks, "track_id", keys_like=store["invoice_line"])
+def sold_lines(store: Store, tracks: DataFrame, *invoice_columns: str) -> DataFrame:
+    """The `invoiced_lines` of the given tracks, with the columns of those tracks.
+
+    The invoices are joined last, so that grouping by invoice needs no further shuffle.
+    """
+    return _with_invoices(lookup(store["invoice_line"], tracks, "track_id"), store, invoice_columns)
+
+
+def _with_invoices(lines: DataFrame, store: Store, columns: Sequence[str]) -> DataFrame:
+    invoices = store["invoice"].select("invoice_id", *columns)
+    lines = lookup(lines, invoices, "invoice_id", keys_like=store["invoice_line"])
+    return lines.withColumn("revenue", line_revenue())
 
 
 def catalogued_lines(store: Store, *invoice_columns: str) -> DataFrame:
     """The invoiced, catalogued lines with their catalog ids and the given invoice columns."""
-    return with_tracks(invoiced_lines(store, *invoice_columns), store, catalog(store))
+    return sold_lines(store, store.derive(catalog), *invoice_columns)
 
 
-def track_revenue(store: Store) -> DataFrame:
-    """Worldwide line revenue per ``track_id``, whether or not the invoices exist."""
-    return store["invoice_line"].groupBy("track_id").agg(money_sum(line_revenue()).alias("revenue"))
+def track_sales(store: Store) -> DataFrame:
+    """Worldwide ``lines`` and ``revenue`` per ``track_id``, whether or not the invoices exist."""
+    return _line_totals(store["invoice_line"], "track_id")
 
 
-def market_track_revenue(store: Store) -> DataFrame:
-    """Line revenue per ``billing_country`` and ``track_id``.
+def market_track_sales(store: Store, market: str) -> DataFrame:
+    """One market's ``revenue`` per ``track_id``, which leaves a hit track with a single row."""
+    lines = invoiced_lines(store, "billing_country")
+    return sum_revenue(lines.where(F.col("billing_country") == market), "track_id")
 
-    Summing before the catalog is joined leaves a hit track with one row per market.
-    """
-    return sum_revenue(invoiced_lines(store, "billing_country"), "billing_country", "track_id")
+
+def market_genre_lines(store: Store) -> DataFrame:
+    """The lines with a known market and genre, with their ``album_id`` and ``genre_id``."""
+    lines = sold_lines(store, genre_tracks(store), "billing_country")
+    return lines.where(F.col("billing_country").isNotNull())
 
 
 def customer_track_revenue(store: Store) -> DataFrame:
     """Line revenue per ``customer_id`` and existing ``track_id``."""
-    tracks = store["track"].select("track_id")
-    lines = with_tracks(invoiced_lines(store, "customer_id"), store, tracks)
+    lines = sold_lines(store, store["track"].select("track_id"), "customer_id")
     return sum_revenue(lines.where(F.col("customer_id").isNotNull()), "customer_id", "track_id")
 
 
-def market_sales(store: Store, tracks: DataFrame, markets: Column | None = None) -> DataFrame:
-    """`market_track_revenue` of the given tracks, in the markets that meet a condition."""
-    sales = store.derive(market_track_revenue)
-    return (sales if markets is None else sales.where(markets)).join(tracks, "track_id")
-
-
 def sum_revenue(sales: DataFrame, *keys: str) -> DataFrame:
     return sales.groupBy(*keys).agg(money_sum("revenue").alias("revenue"))
 
 
 def invoice_sales(lines: DataFrame) -> DataFrame:
     """Per ``invoice_id``: its number of ``lines`` and their ``revenue``."""
-    return lines.groupBy("invoice_id").agg(
+    return _line_totals(lines, "invoice_id")
+
+
+def _line_totals(lines: DataFrame, key: str) -> DataFrame:
+    return lines.groupBy(key).agg(
         F.count("*").alias("lines"), money_sum(line_revenue()).alias("revenue")
     )
 
 
-def invoice_months(invoices: DataFrame) -> DataFrame:
-    """Each ``invoice_id`` with its calendar year and month, both null if it is undated."""
-    return invoices.select(
-        "invoice_id",
+def invoice_month() -> list[Column]:
+    """The `MONTH` columns of an invoice, both null if it is undated."""
+    return [
         F.year("invoice_date").alias("purchase_year"),
         F.month("invoice_date").alias("purchase_month"),
-    )
-
+    ]
 
-def month_label() -> Column:
-    """The partition of a stored monthly report that a row belongs to."""
-    year, month = (F.col(name).cast("string") for name in MONTH)
-    return F.coalesce(F.concat(year, F.lit("-"), F.lpad(month, 2, "0")), F.lit("undated"))
 
-
-def sales_by_month(months: DataFrame, lines: DataFrame) -> DataFrame:
-    """Invoices with lines, line revenue and lines per month, for the given `invoice_months`."""
-    return (
-        months.join(invoice_sales(lines), "invoice_id")
-        .groupBy(*MONTH)
-        .agg(
-            F.count("*").alias("sales_count"),
-            money_sum("revenue").alias("revenue_gen"),
-            F.sum("lines").alias("tracks_bought"),
-        )
-    )
+def dated_invoice_sales(store: Store) -> DataFrame:
+    """The `invoice_sales` of the existing invoices, with their `invoice_month`."""
+    months = store["invoice"].select("invoice_id", *invoice_month())
+    return months.join(invoice_sales(store["invoice_line"]), "invoice_id")
 
 
 def market_months(invoices: DataFrame, *measures: Column) -> DataFrame:

@@ -6,9 +6,10 @@ whatever reads them next is planned from their true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,11 +72,27 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, and return it as read back from scratch space with its lineage cut."""
-    path = scratch_folder(df.sparkSession).path
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, scratch_folder(df.sparkSession))
 
 
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare ``df`` to be read several times: stored, unless it is cheaper to compute again."""
     return df if is_small(df) else materialize(df)
+
+
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an iterative operator: its result is stored and the tables of its steps removed."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *args, **options) -> DataFrame:
+        target = scratch_folder(df.sparkSession)
+        with scratch_scope(df.sparkSession):
+            return _write_and_read(operator(df, *args, **options), target)
+
+    return run
+
+
+def _write_and_read(df: DataFrame, folder: Folder) -> DataFrame:
+    # These tables are mostly ids, for which building a dictionary costs more than it saves.
+    df.write.option("parquet.enable.dictionary", False).parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)

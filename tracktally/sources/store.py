@@ -44,6 +44,20 @@ class Store:
         """The store in the folder ``source``, or ``source`` itself if it is a store already."""
         return source if isinstance(source, Store) else Store(spark, source)
 
+    @staticmethod
+    def from_catalog(spark: SparkSession, database: str, **renamed: str) -> "Store":
+        """The store in a database of Spark's catalog, with narrower column types widened.
+
+        A table that has another name there is given as in ``store_customer="customer"``.
+        """
+        paths = {name: f"{database}.{renamed.get(name, name)}" for name in SCHEMAS}
+        tables = {
+            name: spark.table(path).select(*SCHEMAS[name].names).to(SCHEMAS[name])
+            for name, path in paths.items()
+            if spark.catalog.tableExists(path)
+        }
+        return Store(spark, tables=tables)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             declared = SCHEMAS[name]

@@ -12,6 +12,7 @@ done without them. Those of earlier runs stay; `StoredTable.superseded_folders`
 """
 
 import json
+import logging
 import os
 from collections.abc import Collection
 from typing import NamedTuple
@@ -24,10 +25,13 @@ from tracktally.sources.folder import Folder, OwnFolder
 
 _PARTITION = "part"
 _WHOLE_TABLE = "*"
+_SLICES_PER_PARTITION = 32
 
 # A reader that opened one of this many latest versions can still finish.
 READABLE_VERSIONS = 5
 
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """One state of a table: its schema, and the data folder of each partition."""
@@ -108,9 +112,7 @@ class StoredTable:
         before = self.version(number - 1).folders if number else {}
         if _WHOLE_TABLE in before:
             raise ValueError(f"the table at {self.folder.path} is not partitioned")
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        labelled = df.withColumn(_PARTITION, label.cast("string")).hint("rebalance", _PARTITION)
-        folder = self._write(labelled.write.partitionBy(_PARTITION))
+        folder = self._write(_gathered(df, label).write.partitionBy(_PARTITION))
         prefix = f"{_PARTITION}="
         written = {
             name.removeprefix(prefix): f"{folder}/{name}"
@@ -151,6 +153,7 @@ class StoredTable:
     def _publish(self, number: int, version: Version) -> None:
         record = {"schema": version.schema.toNullable().jsonValue(), "folders": version.folders}
         self._versions.publish_text(_file_name(number), json.dumps(record, indent=1))
+        _log.info("published version %d of %s", number, self.folder.path)
         if len(self._written) > READABLE_VERSIONS:
             self._remove_own_unused(number)
 
@@ -175,5 +178,12 @@ def partition_labels(df: DataFrame, label: Column) -> set[str]:
     return {row[0] for row in df.select(label.cast("string")).distinct().collect()}
 
 
+def _gathered(df: DataFrame, label: Column) -> DataFrame:
+    """Bring each partition's rows together, in slices that Spark merges or splits by their size."""
+    slices = F.pmod(F.xxhash64(*df.columns), F.lit(_SLICES_PER_PARTITION))
+    labelled = df.withColumns({_PARTITION: label.cast("string"), "_slice": slices})
+    return labelled.hint("rebalance", _PARTITION, "_slice").drop("_slice")
+
+
 def _file_name(number: int) -> str:
     return f"{number:08d}.json"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracktally.functions.arithmetic import money_sum
 from tracktally.plans import changes
-from tracktally.plans.sales import LOCATION, MONTH, invoice_months, invoice_sales
+from tracktally.plans.sales import LOCATION, MONTH, dated_invoice_sales
 from tracktally.sources.scratch import materialize, output_folder, reusable
 from tracktally.sources.store import Source, Store
 from tracktally.streaming.id_ranges import id_range
@@ -63,20 +63,16 @@ def stream_monthly_sales(
     )
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        invoices = invoice_months(batch_store(store, lines)["invoice"])
-        sales = materialize(invoice_sales(lines).join(invoices, "invoice_id"))
+        sales = materialize(dated_invoice_sales(batch_store(store, lines)))
         known = counted.before(batch_id, near=sales).withColumn("known", F.lit(True))
-        additions = (
-            sales.join(known, "invoice_id", "left")
-            .groupBy(*MONTH)
-            .agg(
-                F.count_if(F.col("known").isNull()).alias("sales_count"),
-                F.sum("revenue").alias("revenue_gen"),
-                F.sum("lines").alias("tracks_bought"),
-            )
+        sales, is_new = sales.join(known, "invoice_id", "left"), F.col("known").isNull()
+        additions = sales.groupBy(*MONTH).agg(
+            F.count_if(is_new).alias("sales_count"),
+            F.sum("revenue").alias("revenue_gen"),
+            F.sum("lines").alias("tracks_bought"),
         )
         months.accumulate(batch_id, additions)
-        counted.upsert(batch_id, sales)
+        counted.upsert(batch_id, sales.where(is_new))
 
     consume(table_stream(store, "invoice_line", pace), apply_batch, output, pace)
     return months.read()
