@@ -1,7 +1,9 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests import stores
 from tests.support import rows
 from tracktally import StoredTable
 from tracktally.cli import commands, main
@@ -25,6 +27,14 @@ def test_a_missing_table_is_a_plain_error(spark, tmp_path, capsys):
     assert "table invoice is missing" in capsys.readouterr().err
 
 
+def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path, capsys):
+    invoices = stores.arrow_table("invoice", stores.CORNER_SHOP["invoice"])
+    pq.write_table(invoices.drop_columns("total"), tmp_path / "invoice.parquet")
+    with pytest.raises(SystemExit):
+        main(["top_cities", str(tmp_path)])
+    assert "invoice.total is missing" in capsys.readouterr().err
+
+
 def test_the_readme_names_every_command():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in commands() if f"`{name}`" not in readme] == []

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tracktally import jobs, models, reports, streaming
 from tracktally.session import build_session
 from tracktally.sources.folder import Folder
-from tracktally.sources.store import SchemaError
+from tracktally.sources.store import SchemaError, Source, Store
 from tracktally.sources.stored_table import StoredTable
 from tracktally.streaming.runner import Pace
 
@@ -77,6 +77,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(options.pop("master"))
 
     takes = inspect.signature(command).parameters
+    if takes["source"].annotation == Source:
+        options["source"] = Store(spark, options["source"], strict=True)
     if "pace" in takes:
         options["pace"] = Pace(options.pop("batch_bytes"), options.pop("poll_interval"))
     # Jobs and streams store their own tables; the result of anything else is stored here.

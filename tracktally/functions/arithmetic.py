@@ -1,6 +1,7 @@
 """Sums, ratios and means in decimal arithmetic, so that no result depends on row order."""
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ def exact_mean(value: Column | str, places: int = 2, precision: int = 18) -> Col
     return exact_ratio(F.sum(value), F.count(value), places, precision)
 
 
+def reaches_share(part: Column | str, whole: Column | str, share: Fraction) -> Column:
+    """Whether one count is at least ``share`` of another, decided without any rounding."""
+    return as_column(part) * share.denominator >= as_column(whole) * share.numerator
+
+
 def wide_product(left: Column | str, right: Column | str) -> Column:
     """The exact product of two counts, which can be too large for a bigint."""
     return as_column(left).cast(DecimalType(18, 0)) * as_column(right).cast(DecimalType(18, 0))

@@ -1,5 +1,6 @@
 """What the cleanup jobs must return, in DuckDB SQL."""
 
+from tracktally.plans.shared_sql import folded
 from tracktally.reports.quality_sql import (
     DEDUP_INVOICE_LINES,
     DEDUP_PLAYLISTS,
@@ -18,9 +19,9 @@ CLEAN_STORE_TABLES = " UNION ALL ".join(
     ]
 )
 
-MERGE_SAME_NAME_PLAYLISTS = """
+MERGE_SAME_NAME_PLAYLISTS = f"""
 SELECT min(playlist_id) AS playlist_id, first(name ORDER BY playlist_id) AS name,
        count(DISTINCT playlist_id) AS playlists, count(DISTINCT track_id) AS track_count
 FROM playlist LEFT JOIN playlist_track USING (playlist_id)
-GROUP BY trim(lower(strip_accents(playlist.name)), ' ')
+GROUP BY {folded("playlist.name")}
 """

@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.operators.joins import lookup
-from tracktally.operators.pairs import basket_pairs, both_directions, count_pairs
+from tracktally.operators.network import LINKED_SIZE, Network
 from tracktally.sources.scratch import keeps_only_its_result, materialize
 
-# Up to this size, a basket's links cost less in every step than going through the basket does.
-LINKED_SIZE = 16
-
 
 @keeps_only_its_result
 def co_purchase_rank(
@@ -26,22 +22,22 @@ def co_purchase_rank(
     definite, which lets conjugate gradients solve it in about half the passes of plain iteration.
     No score is off by more than ``tolerance``, relative to itself.
     """
-    network = _SharedBaskets(members, linked_size)
+    network = Network.of(members, linked_size)
     base = 1 - damping
     strength, solution = F.col("strength"), F.col("solution")
     residual, direction = F.col("residual"), F.col("direction")
     response = strength * direction - damping * F.col("received")
 
     # The first guess gives every item a score in proportion to its strength.
-    state = materialize(network.strengths())
+    state = materialize(network.nodes().select("node", strength))
     state = (
         state.withColumn("solution", 1 / state.agg(F.avg(strength)).scalar())
         .withColumn("residual", base * (1 - strength * solution))
         .withColumn("direction", residual / strength)
     )
     for _ in range(max_steps):
-        received = network.received(state.select("item", direction.alias("value")))
-        state = materialize(state.join(received, "item"))
+        received = network.spread(state.select("node", direction.alias("value")))
+        state = materialize(state.join(received, "node"))
         worst, error, curvature, response_size = state.agg(
             F.max(F.abs(residual)),
             F.sum(residual**2 / strength),
@@ -49,7 +45,7 @@ def co_purchase_rank(
             F.sum(response**2 / strength),
         ).first()
         if worst is None or worst <= tolerance * base:
-            return state.select("item", (solution * strength).alias("score"))
+            return state.select("node", solution * strength).toDF("item", "score")
         step = error / curvature
         error_ratio = step * response_size / curvature - 1
         state = (
@@ -59,35 +55,3 @@ def co_purchase_rank(
             .drop("received")
         )
     raise RuntimeError(f"the scores did not settle within {max_steps} steps")
-
-
-class _SharedBaskets:
-    """The exact matrix of shared baskets, in a form whose size is linear in theirs.
-
-    Small baskets are added up as links between their items. A large one is kept as it is, since
-    each of its items simply receives the basket's total less its own part.
-    """
-
-    def __init__(self, members: DataFrame, linked_size: int):
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        large = materialize(sizes.where(F.col("size") > linked_size))
-        pairs = basket_pairs(lookup(members, large, "basket", "left_anti"))
-        self._links = materialize(both_directions(count_pairs(pairs)))
-        self._unlinked = materialize(lookup(members, large, "basket"))
-
-    def strengths(self) -> DataFrame:
-        """Each ``item`` with its row sum, as ``strength``."""
-        weights = self._links.select("item", "pairs_count").unionByName(
-            self._unlinked.select("item", (F.col("size") - 1).alias("pairs_count"))
-        )
-        return weights.groupBy("item").agg(F.sum("pairs_count").alias("strength"))
-
-    def received(self, values: DataFrame) -> DataFrame:
-        """The matrix times ``values``: each ``item`` with the weighted sum of its partners'."""
-        value = F.col("value")
-        by_link = lookup(self._links, values, "item").select("item2", value * F.col("pairs_count"))
-        valued = lookup(self._unlinked, values, "item")
-        totals = valued.groupBy("basket").agg(F.sum(value).alias("total"))
-        by_basket = lookup(valued, totals, "basket", keys_like=self._unlinked)
-        parts = by_link.union(by_basket.select("item", F.col("total") - value)).toDF("item", "part")
-        return parts.groupBy("item").agg(F.sum("part").alias("received"))

@@ -1,129 +1,144 @@
-"""Communities of a weighted network, found by maximising modularity.
+"""Communities of the co-purchase network, found by maximising modularity.
 
 This follows Blondel et al., "Fast unfolding of communities in large networks" (2008): nodes move
 to the neighbouring community that gains the most, the communities then become the nodes of a
 smaller network, and so on while modularity rises. Here the nodes move in parallel.
+
+A community's *volume* is the strength of all its nodes. Every gain is measured on the whole
+network, large baskets included.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.operators.joins import lookup
-from tracktally.operators.pairs import (
-    BULK_SIZE,
-    basket_pairs,
-    both_directions,
-    count_pairs,
-    split_baskets,
-)
-from tracktally.sources.scratch import keeps_only_its_result, materialize, reusable
-
+from tracktally.operators.joins import lookup, union_all
+from tracktally.operators.network import LINKED_SIZE, Network
+from tracktally.operators.ranking import first_per_group
+from tracktally.sources.scratch import keeps_only_its_result, materialize
 
-def basket_communities(members: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
-    """Give each ``item`` of distinct (basket, item) rows its community's lowest item and size.
-
-    Two items are linked by the number of baskets that hold both. A basket of more than
-    ``bulk_size`` items says little about any one pair, yet its pairs would outweigh all others.
-    It links each of its items to just one of them, which holds them together at linear cost.
-    """
-    ordinary, bulk = split_baskets(members, bulk_size)
-    pairs = basket_pairs(ordinary)
-    if bulk is not None:
-        hub = F.min_by("item", F.xxhash64("basket", "item")).alias("item2")
-        spokes = lookup(bulk, bulk.groupBy("basket").agg(hub), "basket").select("item", "item2")
-        pairs = pairs.unionByName(spokes.where(F.col("item") != F.col("item2")))
-    found = modularity_communities(count_pairs(pairs).toDF("node", "node2", "weight"))
-
-    items = members.select("item").distinct().join(found.toDF("item", "community"), "item", "left")
-    items = reusable(items.withColumn("community", F.coalesce("community", "item")))
-    labels = items.groupBy("community").agg(F.min("item"), F.count("*"))
-    return lookup(items, labels.toDF("community", "label", "size"), "community").drop("community")
+# In one sweep, a node weighs this many promising communities against its own.
+_SHORTLIST = 3
 
 
 @keeps_only_its_result
-def modularity_communities(links: DataFrame, sweeps: int = 3, min_gain: float = 0.002) -> DataFrame:
-    """Assign each ``node`` of the undirected ``(node, node2, weight)`` links a ``community``.
+def basket_communities(
+    members: DataFrame, sweeps: int = 3, min_gain: float = 0.01, linked_size: int = LINKED_SIZE
+) -> DataFrame:
+    """Give each ``item`` of distinct (basket, item) rows its community's lowest item and size.
 
     Each level takes up to ``sweeps`` passes of moves. The search ends with the first level that
     raises modularity by less than ``min_gain``.
     """
-    edges = materialize(both_directions(links, "node", "node2"))
-    nodes = _lone_nodes(edges)
-    assigned = nodes.select("node", "community")
-    total = nodes.agg(F.sum("strength")).first()[0]
-    if not total:
-        return assigned
-
-    quality = _modularity(nodes, total)
-    while True:
-        merged = _move_nodes(nodes.drop("inner"), edges, total, sweeps)
-        edges = materialize(_contract(edges, merged))
-        nodes = _lone_nodes(edges)
-        gain = _modularity(nodes, total) - quality
+    network = Network.of(members, linked_size)
+    nodes = materialize(network.nodes())
+    total, quality = _weight_and_modularity(nodes)
+    items = members.select("item").distinct().withColumn("node", F.col("item"))
+
+    gain = min_gain
+    while total and gain >= min_gain:
+        homes = _move_nodes(nodes, network, total, sweeps)
+        network = network.merged(homes)
+        nodes = materialize(network.nodes())
+        gain = _weight_and_modularity(nodes)[1] - quality
         if gain > 0:
-            renamed = lookup(assigned, merged.toDF("community", "merged"), "community")
-            assigned = materialize(renamed.select("node", F.col("merged").alias("community")))
-        if gain < min_gain:
-            return assigned
-        quality += gain
+            moved = lookup(items, homes, "node", "left")
+            items = materialize(moved.select("item", F.coalesce("community", "node").alias("node")))
+            quality += gain
 
+    labels = items.groupBy("node").agg(F.min("item").alias("label"), F.count("*").alias("size"))
+    return lookup(items, labels, "node").drop("node")
 
-def _lone_nodes(edges: DataFrame) -> DataFrame:
-    """Every node as a community of its own, with all its weight and that of its self-loop."""
-    loop = F.when(F.col("node") == F.col("node2"), F.col("weight")).otherwise(0)
-    nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(loop).alias("inner"))
-    return materialize(nodes.withColumn("community", F.col("node")))
 
+def _weight_and_modularity(nodes: DataFrame) -> tuple[float | None, float | None]:
+    """The network's total weight, and its modularity with every node as a community."""
+    total = F.sum("strength")
+    by_chance = F.sum(F.col("strength") ** 2) / total
+    return nodes.agg(total, (F.sum("inner") - by_chance) / total).first()
 
-def _modularity(lone_nodes: DataFrame, total: float) -> float:
-    term = F.col("inner") / total - (F.col("strength") / total) ** 2
-    return lone_nodes.agg(F.sum(term)).first()[0]
 
-
-def _move_nodes(nodes: DataFrame, edges: DataFrame, total: float, sweeps: int) -> DataFrame:
+def _move_nodes(nodes: DataFrame, network: Network, total: float, sweeps: int) -> DataFrame:
+    """Each ``node``, starting alone, with its ``community`` after the sweeps."""
+    nodes = nodes.withColumns({"community": F.col("node"), "own_volume": F.col("strength")})
     for sweep in range(sweeps):
-        wishes = materialize(_best_moves(_options(nodes, edges), total, downwards=sweep % 2 == 0))
+        options = _options(nodes, network, total, _may_move(downwards=sweep % 2 == 0))
+        wishes = materialize(_best_moves(options, total))
         if wishes.isEmpty():
             break
-        moved = nodes.join(_admitted(wishes, total), "node", "left")
-        nodes = materialize(
-            moved.withColumn("community", F.coalesce("target", "community")).drop("target")
-        )
+        moved = nodes.drop("own_volume").join(_admitted(wishes, total), "node", "left")
+        moved = moved.withColumn("community", F.coalesce("target", "community")).drop("target")
+        volumes = moved.groupBy("community").agg(F.sum("strength").alias("own_volume"))
+        nodes = materialize(lookup(moved, volumes, "community"))
     return nodes.select("node", "community")
 
 
-def _options(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """A node's ``weight`` towards its own and each neighbouring community, and their volumes."""
-    volumes = nodes.groupBy("community").agg(F.sum("strength").alias("own_volume"))
-    nodes = reusable(lookup(nodes, volumes, "community"))
-    homes = nodes.select("node", "community", "own_volume").toDF("node2", "option", "volume")
-    outward = lookup(edges, homes, "node2").where(F.col("node") != F.col("node2")).drop("node2")
-    staying = homes.withColumnRenamed("node2", "node").withColumn("weight", F.lit(0))
-    weights = (
-        outward.unionByName(staying)
-        .groupBy("node", "option", "volume")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return lookup(weights, nodes, "node", keys_like=edges)
-
-
-def _best_moves(options: DataFrame, total: float, downwards: bool) -> DataFrame:
-    """Each node's best ``target`` and its ``advantage`` over staying, where there is one.
+def _may_move(downwards: bool) -> Column:
+    """Which options a node may take, so that no two nodes swap places.
 
-    Two nodes must not swap places. So a lone node may only join a larger community, and any other
-    may only move to lower ids in one sweep and to higher ones in the next.
+    A lone node may only join a larger community. Any other may only move to lower ids in one sweep
+    and to higher ones in the next.
     """
-    option, own, strength = F.col("option"), F.col("community"), F.col("strength")
+    option, own = F.col("option"), F.col("community")
     volume, own_volume = F.col("volume"), F.col("own_volume")
     is_larger = (volume > own_volume) | ((volume == own_volume) & (option < own))
     in_direction = option < own if downwards else option > own
-    allowed = F.when(own_volume == strength, is_larger).otherwise(in_direction)
+    return F.when(own_volume == F.col("strength"), is_larger).otherwise(in_direction)
+
 
+def _options(nodes: DataFrame, network: Network, total: float, may_move: Column) -> DataFrame:
+    """A node's exact ``weight`` towards its own community and each shortlisted ``option``."""
+    homes = nodes.select("node", "community", "own_volume").toDF("node", "option", "volume")
+    tallies = materialize(
+        lookup(network.baskets, homes, "node")
+        .groupBy("basket", "size", "option", "volume")
+        .agg(F.sum("members").alias("tally"))
+    )
+    stays = F.col("option") == F.col("community")
+    promise = F.col("weight") + F.col("lure") - F.col("linked") * F.col("volume") / total
+    contacts = _contacts(homes, network, tallies, total)
+    contacts = lookup(contacts, nodes, "node", keys_like=network.links).where(stays | may_move)
+    best_first = [F.desc(stays), F.desc(promise), "option"]
+    choice = ["node", "strength", "community", "option", "volume"]
+    options = materialize(
+        first_per_group(contacts, ["node"], best_first, _SHORTLIST + 1).select(*choice, "weight")
+    )
+
+    visits = lookup(network.baskets, options, "node")
+    fellows = F.col("tally") - F.when(stays, F.col("members")).otherwise(0)
+    in_baskets = lookup(visits, tallies.drop("size", "volume"), ["basket", "option"])
+    in_baskets = in_baskets.withColumn("weight", F.col("members") * fellows).select(options.columns)
+    return options.union(in_baskets).groupBy(choice).agg(F.sum("weight").alias("weight"))
+
+
+def _contacts(homes: DataFrame, network: Network, tallies: DataFrame, total: float) -> DataFrame:
+    """The communities that a node could be in, with the ``weight`` of its links to them.
+
+    They are its own, those of its linked neighbours, and the one that most exceeds its fair share
+    of each large basket that the node is in. That excess is the ``lure``.
+    """
+    neighbours = lookup(network.links, homes.withColumnRenamed("node", "node2"), "node2")
+    excess = F.col("tally") - F.col("size") * F.col("volume") / total
+    leaders = first_per_group(tallies, ["basket"], [F.desc(excess), "option"], 1).drop("size")
+
+    def contact(df: DataFrame, weight: Column | float = 0.0, lure: Column | float = 0.0):
+        return df.select(*homes.columns, F.lit(weight).alias("weight"), F.lit(lure).alias("lure"))
+
+    contacts = [
+        contact(homes),
+        contact(neighbours.where(F.col("node") != F.col("node2")), weight=F.col("weight")),
+        contact(lookup(network.baskets, leaders, "basket"), lure=F.col("members") * excess),
+    ]
+    sums = [F.sum(name).alias(name) for name in ("weight", "lure")]
+    return union_all(contacts).groupBy(homes.columns).agg(*sums)
+
+
+def _best_moves(options: DataFrame, total: float) -> DataFrame:
+    """Each node's best ``target`` and its ``advantage`` over staying, where there is one."""
+    stays, strength = F.col("option") == F.col("community"), F.col("strength")
     # The weight towards a community's other nodes, less what a random network would give.
-    others = F.when(option == own, volume - strength).otherwise(volume)
+    others = F.col("volume") - F.when(stays, strength).otherwise(0)
     gain = F.col("weight") - strength * (others / total)
-    advantage = F.max(F.when(allowed, gain)) - F.max(F.when(option == own, gain))
-    target = F.max_by(option, F.when(allowed, F.struct(gain, option)))
+    advantage = F.max(gain) - F.max(F.when(stays, gain))
+    target = F.max_by("option", F.struct(gain, "option"))
     return (
         options.groupBy("node", "strength")
         .agg(target.alias("target"), advantage.alias("advantage"))
@@ -143,10 +158,3 @@ def _admitted(wishes: DataFrame, total: float) -> DataFrame:
     crowding = (F.col("rush") - F.col("strength")) / total
     admitted = lookup(wishes, rushes, "target").where(keenness >= F.least(crowding, "average"))
     return admitted.select("node", "target")
-
-
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """The network of communities. Links inside one become its self-loop."""
-    half = lookup(edges, merged, "node")
-    whole = lookup(half, merged.toDF("node2", "community2"), "node2", keys_like=edges)
-    return whole.groupBy("community", "community2").sum("weight").toDF("node", "node2", "weight")

@@ -27,6 +27,11 @@ def line_revenue() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def billed_totals() -> list[Column]:
+    """Aggregates of invoices: their billed ``total_revenue`` and ``number_of_invoices``."""
+    return [money_sum("total").alias("total_revenue"), F.count("*").alias("number_of_invoices")]
+
+
 def names(store: Store, table: str) -> DataFrame:
     """A catalog table's ``<table>_id`` and ``<table>_name``; for albums, the ``title``."""
     name = F.col("title") if table == "album" else F.col("name").alias(f"{table}_name")
@@ -37,6 +42,12 @@ def customer_names(store: Store) -> DataFrame:
     return store["store_customer"].select("customer_id", full_name().alias("full_name"))
 
 
+def album_tracks(store: Store) -> DataFrame:
+    """``track_id`` and ``album_id`` of the tracks whose album exists."""
+    tracks = store["track"].select("track_id", "album_id")
+    return lookup(tracks, store["album"], "album_id", "left_semi")
+
+
 def genre_tracks(store: Store) -> DataFrame:
     """``track_id``, ``album_id`` and ``genre_id`` of the tracks whose genre exists."""
     tracks = store["track"].select("track_id", "album_id", "genre_id")
@@ -69,6 +80,18 @@ def _with_invoices(lines: DataFrame, store: Store, columns: Sequence[str]) -> Da
     return lines.withColumn("revenue", line_revenue())
 
 
+def track_lines(store: Store) -> DataFrame:
+    """The invoiced lines whose track exists: who bought what, where, and for how much."""
+    tracks = store["track"].select("track_id", "album_id", "genre_id")
+    lines = sold_lines(store, tracks, "customer_id", "billing_country")
+    return lines.select("customer_id", "billing_country", *tracks.columns, "revenue")
+
+
+def genre_lines(store: Store) -> DataFrame:
+    """The `track_lines` whose genre exists."""
+    return lookup(store.derive(track_lines), store["genre"], "genre_id", "left_semi")
+
+
 def catalogued_lines(store: Store, *invoice_columns: str) -> DataFrame:
     """The invoiced, catalogued lines with their catalog ids and the given invoice columns."""
     return sold_lines(store, store.derive(catalog), *invoice_columns)
@@ -85,16 +108,10 @@ def market_track_sales(store: Store, market: str) -> DataFrame:
     return sum_revenue(lines.where(F.col("billing_country") == market), "track_id")
 
 
-def market_genre_lines(store: Store) -> DataFrame:
-    """The lines with a known market and genre, with their ``album_id`` and ``genre_id``."""
-    lines = sold_lines(store, genre_tracks(store), "billing_country")
-    return lines.where(F.col("billing_country").isNotNull())
-
-
 def customer_track_revenue(store: Store) -> DataFrame:
     """Line revenue per ``customer_id`` and existing ``track_id``."""
-    lines = sold_lines(store, store["track"].select("track_id"), "customer_id")
-    return sum_revenue(lines.where(F.col("customer_id").isNotNull()), "customer_id", "track_id")
+    lines = store.derive(track_lines).where(F.col("customer_id").isNotNull())
+    return sum_revenue(lines, "customer_id", "track_id")
 
 
 def sum_revenue(sales: DataFrame, *keys: str) -> DataFrame:

@@ -24,6 +24,10 @@ def tenure(moment: str) -> str:
     return f"(1 + date_diff('month', {first}, {last}) - ({unfinished})::INT)"
 
 
+def folded(name: str) -> str:
+    return f"trim(lower(strip_accents({name})), ' ')"
+
+
 FULL_NAME = "first_name || ' ' || last_name"
 
 GENRE_LINES = """(

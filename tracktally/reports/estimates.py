@@ -7,7 +7,7 @@ from tracktally.functions.dates import month_start, plus_months
 from tracktally.operators.frequent import frequent_ids
 from tracktally.operators.pairs import array_pairs
 from tracktally.plans.buyers import purchases
-from tracktally.plans.sales import genre_tracks, sold_lines
+from tracktally.plans.sales import genre_lines
 from tracktally.sources.scratch import materialize
 from tracktally.sources.store import Source, Store
 
@@ -91,8 +91,7 @@ def approx_genre_audience_overlap(spark: SparkSession, source: Source) -> DataFr
 
     Only the genres are paired, one sketch each, never the purchases.
     """
-    store = Store.open(spark, source)
-    lines = sold_lines(store, genre_tracks(store), "customer_id")
+    lines = genre_lines(Store.open(spark, source))
     audiences = materialize(
         lines.where(F.col("customer_id").isNotNull()).groupBy("genre_id").agg(_buyer_sketch())
     )

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracktally.functions.arithmetic import reaches_share
 from tracktally.operators.centrality import co_purchase_rank
 from tracktally.operators.communities import basket_communities
 from tracktally.operators.components import label_components
@@ -21,8 +22,7 @@ def artist_affinity_groups(
     ``min_share`` of the baskets of each. A group is named after its lowest artist id.
     """
     members = artist_baskets(Store.open(spark, source))
-    busier = F.greatest("baskets", "baskets2")
-    is_strong = F.col("pairs_count") * min_share.denominator >= busier * min_share.numerator
+    is_strong = reaches_share("pairs_count", F.greatest("baskets", "baskets2"), min_share)
     links = counted_pairs(members, min_count).where(is_strong).select("item", "item2")
     groups = label_components(members.select("item").distinct(), links)
     return groups.toDF("artist_id", "group_id", "group_size")

@@ -1,6 +1,6 @@
 """What the data quality reports must return, in DuckDB SQL."""
 
-from tracktally.plans.shared_sql import PRICED_LINES
+from tracktally.plans.shared_sql import PRICED_LINES, folded, location_revenue_of
 from tracktally.sources.schemas import FOREIGN_KEYS, STORE_TABLES
 
 MISSING_VALUE_PROFILE = " UNION ALL ".join(
@@ -75,3 +75,16 @@ SELECT * FROM playlist_track WHERE playlist_id NOT IN (
     SELECT playlist_id FROM playlist QUALIFY playlist_id > min(playlist_id) OVER (PARTITION BY name)
 )
 """
+
+MISSPELT_LOCATIONS = f"""
+SELECT billing_country, billing_state, billing_city, total_revenue, number_of_invoices,
+       first_value(billing_country) OVER spellings AS usual_country,
+       first_value(billing_state) OVER spellings AS usual_state,
+       first_value(billing_city) OVER spellings AS usual_city
+FROM ({location_revenue_of("invoice")})
+WINDOW spellings AS (
+    PARTITION BY {folded("billing_country")}, {folded("billing_state")}, {folded("billing_city")}
+    ORDER BY number_of_invoices DESC, billing_country, billing_state, billing_city
+)
+QUALIFY row_number() OVER spellings > 1
+"""

@@ -1,6 +1,8 @@
 """What the revenue reports must return, in DuckDB SQL."""
 
 from tracktally.plans.shared_sql import (
+    LATEST_DATE,
+    PURCHASES,
     location_revenue_of,
     monthly_sales_of,
     rounded,
@@ -57,3 +59,24 @@ FROM months LEFT JOIN months AS earlier
   ON earlier.billing_country = months.billing_country
  AND earlier.month_start = months.month_start - INTERVAL 12 MONTH
 """
+
+REVENUE_BRIDGE = f"""
+WITH spending AS (
+    SELECT customer_id, year(invoice_date)::INT AS year, coalesce(sum(total), 0) AS amount
+    FROM {PURCHASES} GROUP BY ALL
+),
+compared AS (
+    SELECT year, amount, prior, min(year) OVER (PARTITION BY customer_id) AS first_year
+    FROM spending
+    FULL JOIN (SELECT customer_id, year + 1 AS year, amount AS prior FROM spending)
+    USING (customer_id, year)
+)
+SELECT year, coalesce(sum(prior), 0) AS prior_revenue,
+       coalesce(sum(amount) FILTER (year = first_year), 0) AS "new",
+       coalesce(sum(amount) FILTER (year > first_year AND prior IS NULL), 0) AS returned,
+       coalesce(sum(amount - prior) FILTER (amount > prior), 0) AS grown,
+       coalesce(sum(amount - prior) FILTER (amount < prior), 0) AS shrunk,
+       coalesce(sum(-prior) FILTER (amount IS NULL), 0) AS lost,
+       coalesce(sum(amount), 0) AS revenue
+FROM compared WHERE year <= year({LATEST_DATE}) GROUP BY year
+"""

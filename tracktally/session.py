@@ -9,8 +9,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition of one side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Iterative jobs and streams run the same plans again, more of them than Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

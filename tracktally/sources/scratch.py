@@ -18,6 +18,13 @@ from tracktally.sources.sizes import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WRITE_OPTIONS = {
+    # These tables are mostly ids, for which building a dictionary costs more than it saves.
+    "parquet.enable.dictionary": False,
+    # Only their writer reads them, so it needs no marker to know that they are complete.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -93,6 +100,5 @@ def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., D
 
 
 def _write_and_read(df: DataFrame, folder: Folder) -> DataFrame:
-    # These tables are mostly ids, for which building a dictionary costs more than it saves.
-    df.write.option("parquet.enable.dictionary", False).parquet(folder.path)
+    df.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)

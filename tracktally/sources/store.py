@@ -26,6 +26,9 @@ class Store:
     A table is taken from ``tables`` if it is there. Otherwise it is read from ``folder``: from
     the table that one of the jobs stored under ``<name>``, or else from ``<name>.parquet``, a file
     or a folder of files.
+
+    Parquet reads a missing column as nulls. A ``strict`` store therefore compares each table with
+    its schema before its first use.
     """
 
     def __init__(
@@ -33,10 +36,12 @@ class Store:
         spark: SparkSession,
         folder: str | os.PathLike | None = None,
         tables: Mapping[str, DataFrame] | None = None,
+        strict: bool = False,
     ):
         self.spark = spark
         self.folder = None if folder is None else Folder(spark, folder)
         self.given = dict(tables or {})
+        self.strict = strict
         self._opened: dict[str, DataFrame] = {}
 
     @staticmethod
@@ -60,13 +65,15 @@ class Store:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
+            if self.strict:
+                self.check([name])
             declared = SCHEMAS[name]
             self._opened[name] = self._read(name, declared).select(*declared.fieldNames())
         return self._opened[name]
 
     def replacing(self, **tables: DataFrame) -> "Store":
         """The same store with some tables swapped, say for cleaned ones or for a micro-batch."""
-        return Store(self.spark, self.folder, self.given | tables)
+        return Store(self.spark, self.folder, self.given | tables, self.strict)
 
     def derive(self, plan: Plan, *args: Hashable, reread: bool = False) -> DataFrame:
         """``plan(self, *args)``, for a plan that several reports have in common.

@@ -51,7 +51,8 @@ def stream_churn_status(
         outdated = stored.withColumn("clock", clock).where(
             (inactive & ~F.col("inactive")) | (overdue & F.col("first_churn_date").isNull())
         )
-        returning = stored.join(arrived, "customer_id", "left_semi")
+        nearby = statuses.before(batch_id, near=arrived)
+        returning = nearby.join(arrived, "customer_id", "left_semi")
         histories = _merge_histories(arrived, returning, outdated).withColumn("clock", clock)
         first_churn = F.coalesce(_first_gap_lapse("days", gap_months), F.when(overdue, deadline))
         statuses.upsert(
