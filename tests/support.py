@@ -36,6 +36,12 @@ def frame(spark: SparkSession, schema: str, data) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def basket_frame(spark: SparkSession, baskets) -> DataFrame:
+    """One ``(basket, item)`` row for each entry of each of the given lists."""
+    data = [(number, item) for number, items in enumerate(baskets) for item in items]
+    return frame(spark, "basket bigint, item bigint", data)
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """The rows in order, with decimals as text so that their scale is compared too."""
     return [tuple(str(v) if isinstance(v, Decimal) else v for v in row) for row in df.collect()]

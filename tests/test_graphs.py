@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, database, frame, rows
+from tests.support import assert_same_rows, basket_frame, database, frame, rows
 from tracktally.operators.centrality import co_purchase_rank
 from tracktally.operators.communities import basket_communities
 from tracktally.operators.components import label_components
+from tracktally.operators.network import Network
 from tracktally.operators.set_similarity import family_links, similar_pairs
 from tracktally.plans.shared_sql import ARTIST_BASKETS, ARTIST_LINKS
 from tracktally.reports.network import artist_communities, artist_influence_rank
@@ -96,16 +97,29 @@ def test_tiny_sets_around_one_hit_are_not_compared_with_each_other(spark, as_if_
     assert family_links(members, Fraction("0.8")).where("owner != owner2").isEmpty()
 
 
-def test_large_baskets_rank_items_exactly_as_their_links_would(spark):
+@pytest.fixture
+def mixed_network(spark):
+    """Baskets of all sizes over 30 items, and the matrix of how many each two items share."""
     rng = random.Random(9)
     baskets = [rng.sample(range(30), size) for size in [1, 2, 2, 3, 3, 4, 9, 20, 30]]
     weights = np.zeros((30, 30))
     for a, b in (pair for items in baskets for pair in permutations(items, 2)):
         weights[a, b] += 1
-    solution = np.linalg.solve(np.eye(30) - 0.85 * weights / weights.sum(0), np.full(30, 0.15))
+    return basket_frame(spark, baskets), weights
+
+
+def test_merging_nodes_keeps_every_weight(spark, mixed_network):
+    members, weights = mixed_network
+    groups = spark.range(30).select("id", F.col("id") % 4)
+    nodes = Network.of(members, linked_size=3).merged(groups).nodes()
+    expected = [(i, weights[i::4].sum(), weights[i::4, i::4].sum()) for i in range(4)]
+    assert_same_rows(nodes.select("node", "strength", "inner"), expected)
 
-    data = [(number, item) for number, items in enumerate(baskets) for item in items]
-    scores = co_purchase_rank(frame(spark, "basket bigint, item bigint", data), linked_size=3)
+
+def test_large_baskets_rank_items_exactly_as_their_links_would(mixed_network):
+    members, weights = mixed_network
+    solution = np.linalg.solve(np.eye(30) - 0.85 * weights / weights.sum(0), np.full(30, 0.15))
+    scores = co_purchase_rank(members, linked_size=3)
     assert dict(rows(scores)) == pytest.approx(dict(enumerate(solution)), rel=1e-8)
 
 
@@ -127,16 +141,20 @@ def test_planted_communities_survive_noise_and_a_bulk_order(spark):
     baskets = [rng.sample(rng.choice(circles), 3) for _ in range(400)]
     baskets += [rng.sample(range(60), 2) for _ in range(60)]
     baskets += [range(60), [99]]
-    data = [(number, item) for number, items in enumerate(baskets) for item in items]
-    found = basket_communities(frame(spark, "basket bigint, item bigint", data))
+    found = basket_communities(basket_frame(spark, baskets))
     expected = [(item, circle[0], 12) for circle in circles for item in circle]
     assert_same_rows(found, [*expected, (99, 99, 1)])
 
 
-def test_artist_communities_cover_all_artists_and_are_denser_than_chance(spark, sample):
-    found = rows(artist_communities(spark, sample))
+@pytest.mark.parametrize("store, modularity", [("sample", 0.24), ("awkward", -1e-9)])
+def test_artist_communities_cover_all_artists_and_are_denser_than_chance(
+    spark, request, store, modularity
+):
+    folder = request.getfixturevalue(store)
+    found = rows(artist_communities(spark, folder))
     community = {artist: label for artist, label, _ in found}
-    db = database(sample)
+    assert {row[1:] for row in found} == set(Counter(community.values()).items())
+    db = database(folder)
     sold = db.execute(f"SELECT DISTINCT artist_id FROM {ARTIST_BASKETS}").fetchall()
     assert sorted(row[:1] for row in found) == sorted(sold)
 
@@ -145,7 +163,7 @@ def test_artist_communities_cover_all_artists_and_are_denser_than_chance(spark,
         inside += weight * (community[a] == community[b])
         volume[community[a]] += weight
     total = volume.total()
-    assert inside / total - sum((part / total) ** 2 for part in volume.values()) > 0.24
+    assert inside / total - sum((part / total) ** 2 for part in volume.values()) > modularity
 
 
 @pytest.mark.parametrize("report", [artist_influence_rank, artist_communities])

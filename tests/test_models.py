@@ -259,6 +259,17 @@ def test_similar_tracks_often_share_an_album_that_the_model_never_saw(spark, sam
     assert (result.track_id.map(album) == result.similar_track_id.map(album)).mean() > 0.4
 
 
+def test_in_a_small_odd_store_similar_tracks_are_the_truly_nearest(spark, awkward):
+    vectors = dict(rows(track_vectors(spark, awkward)))
+    found = defaultdict(list)
+    for track, _, other, similarity in sorted(rows(similar_track_embeddings(spark, awkward))):
+        assert similarity == pytest.approx(np.dot(vectors[track], vectors[other]), abs=1e-5)
+        found[track].append(similarity)
+    for track, vector in vectors.items():
+        cosines = sorted(np.dot(vector, vectors[other]) for other in vectors.keys() - {track})
+        assert found[track] == pytest.approx(cosines[:-11:-1], abs=1e-5)
+
+
 @pytest.mark.parametrize("cell_size, recall", [(1000, 1.0), (50, 0.9)])
 def test_neighbour_search_finds_the_nearest(spark, cell_size, recall):
     rng = np.random.default_rng(1)
@@ -280,6 +291,7 @@ def test_neighbour_search_finds_the_nearest(spark, cell_size, recall):
         (clv_forecast, "predicted_spend"),
         (country_revenue_forecast, "forecast_revenue"),
         (customer_habit_clusters, "segment"),
+        (customer_outlook, "revenue_at_risk"),
     ],
 )
 @pytest.mark.parametrize("store", ["awkward", "corner_shop"])

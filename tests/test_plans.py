@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracktally import Store
 from tracktally.operators.dedup import keep_first
 from tracktally.operators.ranking import first_per_group
-from tracktally.plans.sales import catalogued_lines
+from tracktally.plans.sales import catalogued_lines, market_track_sales
 from tracktally.reports import behavior, churn, customers, revenue, sales, value
 
 
@@ -49,6 +49,22 @@ def test_large_tables_are_shuffled_with_salt(spark, small_sample, as_if_large, p
     assert re.search(r"hashpartitioning\(track_id#\d+L, _salt", plan)
 
 
+def test_baskets_reuse_the_invoice_join_partitions(spark, small_sample, as_if_large, plan_of):
+    lines = catalogued_lines(Store(spark, small_sample))
+    baskets = lines.select("invoice_id", "artist_id").distinct()
+    assert plan_of(baskets).count("hashpartitioning") == plan_of(lines).count("hashpartitioning")
+
+
+def test_tables_bucketed_by_invoice_are_joined_in_place(spark, small_sample, as_if_large, plan_of):
+    spark.sql("CREATE DATABASE bucketed")
+    for name in ("invoice", "invoice_line"):
+        writer = Store(spark, small_sample)[name].write.bucketBy(4, "invoice_id")
+        writer.saveAsTable(f"bucketed.{name}")
+    store = Store.from_catalog(spark, "bucketed")
+    for result in (revenue.monthly_sales(spark, store), market_track_sales(store, "USA")):
+        assert not re.search(r"hashpartitioning\(\w*invoice_id", plan_of(result))
+
+
 @pytest.mark.parametrize(
     "report",
     [

@@ -52,14 +52,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         enforceSchema=False,
         columnNameOfCorruptRecord=_MALFORMED,
     )
-    typed = {field.name: parse_strictly(field.name, field.dataType) for field in schema}
+    # Converting in a step of its own keeps Spark from repeating it for every use of a value.
+    typed = {f"typed_{field.name}": parse_strictly(field.name, field.dataType) for field in schema}
+    records = reader.schema(as_text).csv(path).withColumns(typed)
+
     problem = F.when(F.col(_MALFORMED).isNotNull(), "wrong_field_count")
-    for name, value in typed.items():
-        problem = problem.when(F.col(name).isNotNull() & value.isNull(), f"bad_{name}")
-    return reader.schema(as_text).csv(path).select(
-        *(value.alias(name) for name, value in typed.items()),
-        problem.alias("problem"),
-        F.when(problem.isNotNull(), F.coalesce(_MALFORMED, as_record(schema))).alias("record"),
+    for name in schema.names:
+        problem = problem.when(F.col(name).isNotNull() & F.isnull(f"typed_{name}"), f"bad_{name}")
+    as_read = F.coalesce(_MALFORMED, as_record(schema))
+    return records.withColumn("problem", problem).select(
+        *(F.col(f"typed_{name}").alias(name) for name in schema.names),
+        "problem",
+        F.when(F.col("problem").isNotNull(), as_read).alias("record"),
     )
 
 

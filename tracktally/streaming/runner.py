@@ -18,11 +18,13 @@ class Pace:
     """How a stream is consumed.
 
     ``batch_bytes`` limits the size of the files in one micro-batch, though never to less than one
-    file. With a ``poll_interval`` such as "5 minutes" the job runs until it is stopped; without,
-    it ends once it has caught up.
+    file. Every batch rewrites the partitions that it touches, so large ones clear a backlog best.
+
+    With a ``poll_interval`` such as "5 minutes" the job runs until it is stopped; without, it ends
+    once it has caught up.
     """
 
-    batch_bytes: int = 256 << 30
+    batch_bytes: int = 4 << 40
     poll_interval: str | None = None
 
 
