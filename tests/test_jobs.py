@@ -220,15 +220,34 @@ class TestCorrections:
             merge_invoice_changes(spark, shop, shop)
         assert_matches_sql(report, awkward, EXPECTED[refresh_monthly_sales])
 
-    def test_a_stopped_refresh_is_made_up_for_even_without_its_feed(
-        self, spark, awkward, tmp_path, stop_before_publishing
+    @pytest.mark.parametrize(
+        "job, table", [(merge_invoice_changes, "invoice"), (refresh_monthly_sales, "monthly_sales")]
+    )
+    def test_a_stopped_job_is_made_up_for_even_without_its_feed(
+        self, spark, awkward, tmp_path, stop_before_publishing, job, table
     ):
-        stop_before_publishing("monthly_sales", version=1)
+        stop_before_publishing(table, version=1)
         with pytest.raises(Interrupted):
-            refresh_monthly_sales(spark, awkward, tmp_path)
+            job(spark, awkward, tmp_path)
         quiet = stores.write(tmp_path / "quiet", stores.awkward(), invoice_change=[])
-        report = refresh_monthly_sales(spark, quiet, tmp_path)
-        assert_matches_sql(report, awkward, EXPECTED[refresh_monthly_sales])
+        assert_matches_sql(job(spark, quiet, tmp_path), awkward, EXPECTED[job])
+
+    def test_a_merge_rewrites_only_the_id_ranges_with_new_changes(self, spark, tmp_path):
+        invoices = StoredTable(spark, tmp_path / "invoice")
+        far_away = (10**9, 1, None, None, None, None, "1.00")
+        tables = {"invoice": [*CORNER_SHOP["invoice"], far_away]}
+        invoices.replace(Store(spark, stores.write(tmp_path, tables))["invoice"])
+
+        def rewritten_by(*feed):
+            before = invoices.version().folders.items()
+            shop = stores.write(tmp_path, tables, invoice_change=feed)
+            assert merge_invoice_changes(spark, shop, shop).count() == 11 - len(feed)
+            return len(invoices.version().folders.items() - before)
+
+        first, second = change(1, "D", 0, 1), change(2, "D", 0, 2)
+        assert rewritten_by(first) == 2
+        assert rewritten_by(first, second) == 1
+        assert rewritten_by(first, second) == 0
 
     def test_a_refresh_rewrites_only_the_months_that_change(self, spark, tmp_path):
         feed = [

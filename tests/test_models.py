@@ -259,6 +259,24 @@ def test_similar_tracks_often_share_an_album_that_the_model_never_saw(spark, sam
     assert (result.track_id.map(album) == result.similar_track_id.map(album)).mean() > 0.4
 
 
+def test_similar_tracks_predict_held_out_baskets_better_than_best_sellers(spark, sample):
+    store = Store(spark, sample)
+    is_held_out = F.pmod(F.xxhash64("invoice_id"), F.lit(10)) == 0
+    seen = store["invoice_line"].where(~is_held_out)
+    result = similar_track_embeddings(spark, store.replacing(invoice_line=seen)).toPandas()
+    lists = result.groupby("track_id").similar_track_id.agg(set)
+    # The very best seller is on every other invoice, so guessing it shows no skill.
+    hit, *chart = seen.dropna().toPandas().track_id.value_counts().index[:11]
+
+    held_out = store["invoice_line"].where(is_held_out & (F.col("track_id") != hit))
+    baskets = held_out.groupBy("invoice_id").agg(F.sort_array(F.collect_set("track_id")))
+    hits = chart_hits = 0
+    for _, (first, *others) in rows(baskets):
+        hits += not lists.get(first, set()).isdisjoint(others)
+        chart_hits += not set(chart).isdisjoint(others)
+    assert hits > 1.5 * chart_hits
+
+
 def test_in_a_small_odd_store_similar_tracks_are_the_truly_nearest(spark, awkward):
     vectors = dict(rows(track_vectors(spark, awkward)))
     found = defaultdict(list)

@@ -1,14 +1,19 @@
 """Each stream must end up with the result of the same question asked of the tables at rest."""
 
 import random
+from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import stores
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows
 from tracktally import StoredTable
+from tracktally.sources.folder import Folder
+from tracktally.sources.id_ranges import within_id_spans
 from tracktally.streaming import (
     charts,
     charts_sql,
@@ -18,9 +23,10 @@ from tracktally.streaming import (
     lines_sql,
     revenue,
     revenue_sql,
+    running_table,
 )
-from tracktally.streaming.id_ranges import within_id_spans
 from tracktally.streaming.runner import Pace
+from tracktally.streaming.running_table import RunningTotals
 
 FILE_BY_FILE = Pace(batch_bytes=1)
 
@@ -72,16 +78,25 @@ def test_in_one_batch(spark, request, as_if_large, store, job, sql, last_table):
     assert_matches_sql(job(spark, folder), folder, sql)
 
 
-@each_stream
-def test_out_of_order_with_a_stop_in_the_middle_of_a_batch(
-    spark, inbox, tmp_path, stop_before_publishing, job, sql, last_table
-):
+def deliver_in_shuffled_thirds(inbox):
     tables = stores.awkward()
     for data in tables.values():
         random.Random(4).shuffle(data)
     for third in range(3):
         inbox.deliver(**{name: data[third::3] for name, data in tables.items()})
 
+
+def ration_rewrites(monkeypatch, bytes_per_row):
+    """Treat even the smallest table like a large one, so that scattered rows have to wait."""
+    monkeypatch.setattr(running_table, "CHEAP_REWRITE_BYTES", 0)
+    monkeypatch.setattr(running_table, "REWRITE_BYTES_PER_ROW", bytes_per_row)
+
+
+@each_stream
+def test_out_of_order_with_a_stop_in_the_middle_of_a_batch(
+    spark, inbox, tmp_path, stop_before_publishing, job, sql, last_table
+):
+    deliver_in_shuffled_thirds(inbox)
     stop_before_publishing(last_table, version=2)
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         job(spark, inbox.folder, tmp_path / "out", FILE_BY_FILE)
@@ -89,6 +104,47 @@ def test_out_of_order_with_a_stop_in_the_middle_of_a_batch(
     assert_matches_sql(job(spark, inbox.folder, tmp_path / "out"), inbox.folder, sql)
 
 
+@each_stream
+def test_waiting_rows_count_once_even_after_a_stop(
+    spark, inbox, tmp_path, stop_before_publishing, monkeypatch, job, sql, last_table
+):
+    ration_rewrites(monkeypatch, bytes_per_row=1)
+    deliver_in_shuffled_thirds(inbox)
+    stop_before_publishing(last_table, version=3)
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        job(spark, inbox.folder, tmp_path / "out", FILE_BY_FILE)
+    assert_matches_sql(job(spark, inbox.folder, tmp_path / "out", FILE_BY_FILE), inbox.folder, sql)
+    assert StoredTable(spark, tmp_path / "out" / last_table / "waiting").exists(3)
+
+
+def test_a_partition_is_rewritten_only_when_enough_rows_wait(spark, tmp_path, monkeypatch):
+    ration_rewrites(monkeypatch, bytes_per_row=10)
+    label = (F.col("id") / 1000).cast("int")
+    totals = RunningTotals(Folder(spark, tmp_path), "id bigint, n bigint", ["id"], label)
+    stored, expected = StoredTable(spark, tmp_path), Counter()
+
+    def rewritten_by(batch_id, ids):
+        totals.apply(batch_id, frame(spark, "id bigint, n bigint", [(i, 1) for i in ids]))
+        expected.update(ids)
+        assert_same_rows(totals.read(), expected.items())
+        before = stored.version(batch_id).folders
+        return {name for name, _ in stored.version().folders.items() - before.items()}
+
+    assert rewritten_by(0, range(0, 3000, 10)) == {"0", "1", "2"}
+    assert rewritten_by(1, [0, 1, 1000, *range(2000, 3000)]) == {"2"}
+    assert rewritten_by(2, [1, 1000]) == set()
+    assert rewritten_by(3, range(1000)) == {"0"}
+    assert rows(StoredTable(spark, tmp_path / "waiting").read()) == [(1000, 2)]
+
+
+def test_a_paused_job_shows_its_result_without_taking_in_more(spark, inbox, tmp_path):
+    job = partial(lines.stream_dedup_invoice_lines, spark, inbox.folder, tmp_path / "out")
+    inbox.deliver(invoice_line=[(1, 1, 101, "1.00", 1)])
+    job()
+    inbox.deliver(invoice_line=[(2, 1, 102, "1.00", 1)])
+    assert (job(Pace(paused=True)).count(), job().count()) == (1, 2)
+
+
 def invoice(number, customer, when):
     return number, customer, when, "USA", "CA", "Fresno", "1.00"
 

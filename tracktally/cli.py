@@ -1,6 +1,7 @@
 """Run any report, job, stream or model from the command line."""
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import logging
@@ -35,6 +36,7 @@ def commands() -> dict[str, Command]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of the `commands`."""
     parser = argparse.ArgumentParser(prog="tracktally", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -59,6 +61,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     if parameters.pop("pace", None):
         parser.add_argument("--batch-bytes", type=int, default=Pace.batch_bytes)
         parser.add_argument("--poll-interval", help='keep running, for example every "5 minutes"')
+        parser.add_argument("--paused", action="store_true", help="only show the result so far")
     for name, parameter in list(parameters.items())[2:]:
         parser.add_argument(
             f"--{name.replace('_', '-')}",
@@ -69,6 +72,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show the first rows of its result."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     command = options.pop("command")
@@ -80,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if takes["source"].annotation == Source:
         options["source"] = Store(spark, options["source"], strict=True)
     if "pace" in takes:
-        options["pace"] = Pace(options.pop("batch_bytes"), options.pop("poll_interval"))
+        options["pace"] = Pace(*(options.pop(field.name) for field in dataclasses.fields(Pace)))
     # Jobs and streams store their own tables; the result of anything else is stored here.
     store_in = None if "output_dir" in takes else options.pop("output_dir")
     try:

@@ -1,11 +1,13 @@
 """Taking in the invoice change feed: checking it, and merging it into the stored invoices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracktally.plans import changes
+from tracktally.sources.id_ranges import id_range
 from tracktally.sources.scratch import output_folder, reusable
 from tracktally.sources.store import Source, Store
-from tracktally.sources.stored_table import StoredTable
+from tracktally.sources.stored_table import StoredTable, partition_rows
 
 
 def validate_invoice_changes(
@@ -34,23 +36,40 @@ def merge_invoice_changes(
     """Apply the feed's inserts, updates and deletes to the stored ``invoice`` table; return it.
 
     The invoices are copied from ``source`` if none are stored yet. Invalid changes are added to
-    ``rejected_change`` and not applied. Each invoice's winning change is remembered, so a later
-    feed may repeat earlier changes, leave them out, or bring older ones that arrived late.
+    ``rejected_change`` and not applied. Only the id ranges with a new change are rewritten.
     """
     store = Store.open(spark, source)
     output = output_folder(spark, output_dir)
-    invoices = StoredTable(spark, output / "invoice")
-    invoices.create_if_missing(store["invoice"])
+    invoices, label = StoredTable(spark, output / "invoice"), id_range("invoice_id")
+    if not invoices.exists():
+        invoices.replace_partitions(store["invoice"], label)
 
     checked = reusable(changes.checked_changes(store["invoice_change"]))
     quarantine = StoredTable(spark, output / "rejected_change")
-    quarantine.replace(_with_stored(changes.rejected(checked), quarantine).distinct())
+    quarantine.replace(_added_to(quarantine, changes.rejected(checked)))
 
     log = StoredTable(spark, output / "invoice_change_log")
-    log.replace(changes.winning_changes(_with_stored(changes.accepted(checked), log)))
-    invoices.replace(changes.apply_changes(invoices.read(), log.read()))
+    pending = _unmerged_winners(changes.accepted(checked), log, invoices.next_number())
+    if touched := partition_rows(pending, label):
+        merged = changes.apply_changes(invoices.read(touched), pending)
+        invoices.replace_partitions(merged, label, touched)
     return invoices.read()
 
 
-def _with_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
-    return rows.unionByName(table.read()) if table.exists() else rows
+def _unmerged_winners(valid: DataFrame, log: StoredTable, next_version: int) -> DataFrame:
+    """Log each invoice's winning change, and return those that the invoices do not have yet.
+
+    With the log, a later feed may repeat earlier changes, leave them out, or bring older ones. A
+    change is logged with the version of the invoices that will hold it, so a stop loses none.
+    """
+    arrived = valid.withColumn("merged_in", F.lit(next_version))
+    log.replace(changes.winning_changes(_added_to(log, arrived)))
+    return log.read().where(F.col("merged_in") == next_version)
+
+
+def _added_to(table: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The changes in ``table``, and the arrived ones that are not among them."""
+    if not table.exists():
+        return arrived
+    stored = table.read()
+    return stored.unionByName(arrived.join(stored, "change_id", "left_anti"))

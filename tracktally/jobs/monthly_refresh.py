@@ -14,7 +14,7 @@ from tracktally.plans import changes
 from tracktally.plans.sales import MONTH, dated_invoice_sales, invoice_month, invoice_sales
 from tracktally.sources.scratch import materialize, output_folder
 from tracktally.sources.store import Source, Store
-from tracktally.sources.stored_table import StoredTable, partition_labels
+from tracktally.sources.stored_table import StoredTable, partition_rows
 
 
 def refresh_monthly_sales(
@@ -101,4 +101,4 @@ def _month_label() -> Column:
 def _differing_months(old: DataFrame, new: DataFrame) -> set[str]:
     """The months with a row that is in only one of the two reports."""
     sides = old.unionByName(new).groupBy(*old.columns).count()
-    return partition_labels(sides.where(F.col("count") == 1), _month_label())
+    return set(partition_rows(sides.where(F.col("count") == 1), _month_label()))

@@ -23,6 +23,7 @@ def holdout_cutoff(store: Store) -> Column:
 
 
 def until(purchases: DataFrame, cutoff: Column) -> DataFrame:
+    """The purchases made on or before the day ``cutoff``."""
     return purchases.where(F.to_date("invoice_date") <= cutoff)
 
 

@@ -78,6 +78,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``df`` starts with."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

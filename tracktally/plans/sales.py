@@ -24,6 +24,7 @@ LINE_IDENTITY = ["invoice_id", "track_id", "unit_price", "quantity"]
 
 
 def line_revenue() -> Column:
+    """What a line earned; null if its quantity or price is missing."""
     return F.col("quantity") * F.col("unit_price")
 
 
@@ -39,6 +40,7 @@ def names(store: Store, table: str) -> DataFrame:
 
 
 def customer_names(store: Store) -> DataFrame:
+    """Each ``customer_id`` with its ``full_name``."""
     return store["store_customer"].select("customer_id", full_name().alias("full_name"))
 
 
@@ -115,6 +117,7 @@ def customer_track_revenue(store: Store) -> DataFrame:
 
 
 def sum_revenue(sales: DataFrame, *keys: str) -> DataFrame:
+    """The summed ``revenue`` of each group, null where none is known."""
     return sales.groupBy(*keys).agg(money_sum("revenue").alias("revenue"))
 
 

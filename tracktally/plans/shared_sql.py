@@ -14,6 +14,7 @@ def rounded(numerator: str, divisor: str, places: int = 2, precision: int = 18)
 
 
 def rounded_mean(value: str, places: int = 2, precision: int = 18) -> str:
+    """Aggregate: the `rounded` mean of the non-null values."""
     return rounded(f"sum({value})", f"count({value})", places, precision)
 
 
@@ -25,6 +26,7 @@ def tenure(moment: str) -> str:
 
 
 def folded(name: str) -> str:
+    """A name without its accents, case and outer spaces."""
     return f"trim(lower(strip_accents({name})), ' ')"
 
 
@@ -139,6 +141,7 @@ CORRECTED_INVOICES = f"""(
 
 
 def monthly_sales_of(invoices: str) -> str:
+    """The monthly sales report over the given invoices."""
     return f"""
     SELECT year(invoice_date)::INT AS purchase_year, month(invoice_date)::INT AS purchase_month,
            count(DISTINCT invoice_id) AS sales_count, sum(revenue) AS revenue_gen,
@@ -147,6 +150,7 @@ def monthly_sales_of(invoices: str) -> str:
 
 
 def location_revenue_of(invoices: str) -> str:
+    """Billed revenue per location over the given invoices."""
     return f"""
     SELECT billing_country, billing_state, billing_city, sum(total) AS total_revenue,
            count(*) AS number_of_invoices

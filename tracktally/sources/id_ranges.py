@@ -1,4 +1,4 @@
-"""Ranges of ids, by which a micro-batch reads and rewrites only its part of a large table."""
+"""Ranges of ids, by which a batch of rows reads and rewrites only its part of a large table."""
 
 import operator
 from functools import reduce

@@ -53,6 +53,9 @@ class StoredTable:
         published = (name for name in self._versions.names() if name.endswith(".json"))
         return [int(name.removesuffix(".json")) for name in published]
 
+    def next_number(self) -> int:
+        return max(self.version_numbers(), default=-1) + 1
+
     def exists(self, number: int | None = None) -> bool:
         """Whether the given version, or any at all, has been published."""
         if number is None:
@@ -62,7 +65,7 @@ class StoredTable:
     def version(self, number: int | None = None) -> Version:
         """The given version, or the latest."""
         if number is None:
-            number = self._next_number() - 1
+            number = self.next_number() - 1
         if number < 0:
             raise FileNotFoundError(f"no table has been stored at {self.folder.path}")
         record = json.loads(self._versions.read_text(_file_name(number)))
@@ -71,21 +74,27 @@ class StoredTable:
     def read(
         self, partitions: Collection[str] | None = None, number: int | None = None
     ) -> DataFrame:
-        """The rows of the given version, or the latest; only those of ``partitions`` if given."""
+        """The rows of the given version, or the latest.
+
+        If the table is partitioned and ``partitions`` are given, only those are read.
+        """
         schema, folders = self.version(number)
         paths = [
             (self.folder / folder).path
             for label, folder in folders.items()
-            if partitions is None or label in partitions
+            if partitions is None or label in partitions or label == _WHOLE_TABLE
         ]
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, df: DataFrame) -> None:
-        """Make ``df`` the table's whole content. It may be computed from the table itself."""
-        folder = self._write(df.write)
-        self._publish(self._next_number(), Version(df.schema, {_WHOLE_TABLE: folder}))
+    def replace(self, df: DataFrame, number: int | None = None) -> None:
+        """Make ``df`` the table's whole content. It may be computed from the table itself.
+
+        ``number`` is the version to publish, by default the next.
+        """
+        number = self.next_number() if number is None else number
+        self._publish(number, Version(df.schema, {_WHOLE_TABLE: self._write(df.write)}))
 
     def create_if_missing(self, df: DataFrame) -> None:
         if not self.exists():
@@ -105,13 +114,12 @@ class StoredTable:
         """Rewrite the partitions that ``df`` has rows for and keep the files of all others.
 
         ``label`` names a row's partition with letters, digits and dashes. Partitions listed in
-        ``replaced`` disappear if ``df`` has no rows for them. ``number`` is the version to
-        publish, by default the next.
+        ``replaced`` disappear if ``df`` has no rows for them. A table that is not partitioned yet
+        is replaced as a whole, just as `read` gives it as a whole.
         """
-        number = self._next_number() if number is None else number
+        number = self.next_number() if number is None else number
         before = self.version(number - 1).folders if number else {}
-        if _WHOLE_TABLE in before:
-            raise ValueError(f"the table at {self.folder.path} is not partitioned")
+        replaced = {*replaced, _WHOLE_TABLE}
         folder = self._write(_gathered(df, label).write.partitionBy(_PARTITION))
         prefix = f"{_PARTITION}="
         written = {
@@ -127,7 +135,7 @@ class StoredTable:
         schema, folders = self.version()
         if name not in schema.fieldNames():
             wider = StructType([*schema.fields, StructField(name, data_type)])
-            self._publish(self._next_number(), Version(wider, folders))
+            self._publish(self.next_number(), Version(wider, folders))
         elif schema[name].dataType != data_type:
             raise TypeError(f"{name} already exists as {schema[name].dataType.simpleString()}")
 
@@ -139,9 +147,6 @@ class StoredTable:
         unused = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
         return sorted((self.folder / name).path for name in unused if self.folder.contains(name))
 
-    def _next_number(self) -> int:
-        return max(self.version_numbers(), default=-1) + 1
-
     def _write(self, writer: DataFrameWriter) -> str:
         """Write Parquet files to a new data folder and return its path within the table."""
         target = OwnFolder(self.folder / "data", "write")
@@ -161,7 +166,7 @@ class StoredTable:
         readable = range(max(0, latest + 1 - READABLE_VERSIONS), latest + 1)
         used = {
             folder.split(f"/{_PARTITION}=")[0]
-            for number in readable
+            for number in filter(self.exists, readable)
             for folder in self.version(number).folders.values()
         }
         for folder in self._written.keys() - used:
@@ -173,9 +178,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
-def partition_labels(df: DataFrame, label: Column) -> set[str]:
-    """The partitions that the rows of ``df`` fall in: at most one value per table partition."""
-    return {row[0] for row in df.select(label.cast("string")).distinct().collect()}
+def partition_rows(df: DataFrame, label: Column) -> dict[str, int]:
+    """How many rows of ``df`` fall in each partition: at most one entry per table partition."""
+    return dict(df.groupBy(label.cast("string")).count().collect())
 
 
 def _gathered(df: DataFrame, label: Column) -> DataFrame:

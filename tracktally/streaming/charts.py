@@ -10,11 +10,11 @@ from tracktally.operators.pairs import PAIR, array_pairs, count_pairs
 from tracktally.operators.ranking import first_per_group
 from tracktally.plans.co_purchases import basket_contents
 from tracktally.plans.sales import invoiced_lines, sum_revenue
+from tracktally.sources.id_ranges import id_range
 from tracktally.sources.scratch import materialize, output_folder
 from tracktally.sources.store import Source, Store
-from tracktally.streaming.id_ranges import id_range
 from tracktally.streaming.runner import CATCH_UP, Pace, batch_store, consume, table_stream
-from tracktally.streaming.running_table import RunningTable
+from tracktally.streaming.running_table import RunningTable, RunningTotals
 
 
 def stream_weekly_track_chart(
@@ -32,7 +32,7 @@ def stream_weekly_track_chart(
     """
     store = Store.open(spark, source)
     output = output_folder(spark, output_dir)
-    totals = RunningTable(
+    totals = RunningTotals(
         output / "weekly_revenue",
         "week_start date, track_id bigint, revenue decimal(38,2)",
         keys=["week_start", "track_id"],
@@ -53,12 +53,12 @@ def stream_weekly_track_chart(
         )
         sales = sum_revenue(sold, "week_start", "track_id")
         sales = materialize(sales.join(store["track"], "track_id", "left_semi"))
-        totals.accumulate(batch_id, sales)
+        totals.apply(batch_id, sales)
 
         weeks = materialize(sales.select("week_start").distinct())
         changed = lookup(totals.before(batch_id + 1, near=weeks), weeks, "week_start", "left_semi")
         best_first = [F.desc("revenue"), "track_id"]
-        charts.upsert(batch_id, first_per_group(changed, ["week_start"], best_first, k))
+        charts.apply(batch_id, first_per_group(changed, ["week_start"], best_first, k))
 
     consume(table_stream(store, "invoice_line", pace), apply_batch, output, pace)
     return charts.read()
@@ -80,7 +80,7 @@ def stream_genre_pairs(
         keys=["invoice_id"],
         label=id_range("invoice_id"),
     )
-    pairs = RunningTable(
+    pairs = RunningTotals(
         output / "genre_pairs",
         "genre_id bigint, genre_id2 bigint, pairs_count bigint",
         keys=["genre_id", "genre_id2"],
@@ -101,8 +101,8 @@ def stream_genre_pairs(
         )
         had_first, had_second = (F.array_contains("known", F.col(end)) for end in PAIR)
         additions = count_pairs(array_pairs(grown, "genres").where(~(had_first & had_second)))
-        pairs.accumulate(batch_id, additions.toDF("genre_id", "genre_id2", "pairs_count"))
-        baskets.upsert(batch_id, grown)
+        pairs.apply(batch_id, additions.toDF("genre_id", "genre_id2", "pairs_count"))
+        baskets.apply(batch_id, grown)
 
     consume(table_stream(store, "invoice_line", pace), apply_batch, output, pace)
     return pairs.read()

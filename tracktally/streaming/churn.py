@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tracktally.defaults import CHURN_MONTHS, INACTIVE_MONTHS
 from tracktally.functions.dates import plus_months
 from tracktally.operators.joins import union_all
+from tracktally.sources.id_ranges import id_range
 from tracktally.sources.scratch import materialize, output_folder
 from tracktally.sources.store import Source, Store
-from tracktally.streaming.id_ranges import id_range
 from tracktally.streaming.runner import CATCH_UP, Pace, consume, table_stream
 from tracktally.streaming.running_table import RunningTable
 
@@ -55,7 +55,7 @@ def stream_churn_status(
         returning = nearby.join(arrived, "customer_id", "left_semi")
         histories = _merge_histories(arrived, returning, outdated).withColumn("clock", clock)
         first_churn = F.coalesce(_first_gap_lapse("days", gap_months), F.when(overdue, deadline))
-        statuses.upsert(
+        statuses.apply(
             batch_id, histories.withColumns({"first_churn_date": first_churn, "inactive": inactive})
         )
 

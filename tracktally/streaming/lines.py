@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally.plans.sales import LINE_IDENTITY, line_revenue
+from tracktally.sources.id_ranges import id_range
 from tracktally.sources.scratch import output_folder
 from tracktally.sources.store import Source, Store
-from tracktally.streaming.id_ranges import id_range
 from tracktally.streaming.runner import CATCH_UP, Pace, consume, table_stream
-from tracktally.streaming.running_table import RunningTable
+from tracktally.streaming.running_table import RunningTotals
 
 
 def stream_dedup_invoice_lines(
@@ -19,20 +19,18 @@ def stream_dedup_invoice_lines(
     The stored table is the job's memory, so a repeat is caught however late it comes.
     """
     output = output_folder(spark, output_dir)
-    distinct_lines = RunningTable(
+    distinct_lines = RunningTotals(
         output / "distinct_lines",
         "invoice_line_id bigint, invoice_id bigint, track_id bigint, unit_price decimal(12,2),"
         " quantity int, postings bigint",
         keys=LINE_IDENTITY,
         label=id_range("invoice_id"),
+        aggregates={"invoice_line_id": F.min("invoice_line_id")},
     )
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        lowest_id = F.min("invoice_line_id")
-        postings = lines.groupBy(*LINE_IDENTITY).agg(
-            lowest_id.alias("invoice_line_id"), F.count("*").alias("postings")
-        )
-        distinct_lines.accumulate(batch_id, postings, invoice_line_id=lowest_id)
+        postings = distinct_lines.combine(lines.withColumn("postings", F.lit(1)))
+        distinct_lines.apply(batch_id, postings)
 
     stream = table_stream(Store.open(spark, source), "invoice_line", pace)
     consume(stream, apply_batch, output, pace)
@@ -49,12 +47,14 @@ def stream_invoice_baskets(
     """
     store = Store.open(spark, source)
     output = output_folder(spark, output_dir)
-    baskets = RunningTable(
+    baskets = RunningTotals(
         output / "baskets",
         "invoice_id bigint, customer_id bigint, spending decimal(12,2), total_track bigint,"
         " line_revenue decimal(38,2), invoiced boolean",
         keys=["invoice_id"],
         label=id_range("invoice_id"),
+        # An id has one invoice, so the maximum just picks the only value there is.
+        aggregates={name: F.max(name) for name in ("customer_id", "spending", "invoiced")},
     )
     invoices = table_stream(store, "invoice", pace).select(
         "invoice_id", "customer_id", F.col("total").alias("spending"), F.lit(True).alias("invoiced")
@@ -65,11 +65,7 @@ def stream_invoice_baskets(
     arrivals = invoices.unionByName(lines, allowMissingColumns=True)
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        # An id has one invoice, so the maximum just picks the only value there is.
-        merged = {name: F.max(name) for name in ("customer_id", "spending", "invoiced")}
-        merged |= {name: F.sum(name) for name in ("total_track", "line_revenue")}
-        parts = rows.groupBy("invoice_id").agg(*(merged[name].alias(name) for name in merged))
-        baskets.accumulate(batch_id, parts, **merged)
+        baskets.apply(batch_id, baskets.combine(rows))
 
     consume(arrivals.where(F.col("invoice_id").isNotNull()), apply_batch, output, pace)
     return baskets.read().where(F.col("invoiced") & (F.col("total_track") > 0)).drop("invoiced")

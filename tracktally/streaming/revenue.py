@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tracktally.functions.arithmetic import money_sum
 from tracktally.plans import changes
 from tracktally.plans.sales import LOCATION, MONTH, dated_invoice_sales
+from tracktally.sources.id_ranges import id_range
 from tracktally.sources.scratch import materialize, output_folder, reusable
 from tracktally.sources.store import Source, Store
-from tracktally.streaming.id_ranges import id_range
 from tracktally.streaming.runner import CATCH_UP, Pace, batch_store, consume, table_stream
-from tracktally.streaming.running_table import RunningTable
+from tracktally.streaming.running_table import RunningTable, RunningTotals
 
 _LOCATION_COLUMNS = "billing_country string, billing_state string, billing_city string"
 _LOCATION_PARTITIONS = 8
@@ -38,7 +38,7 @@ def stream_daily_revenue(
         .agg(F.count("*").alias("number_of_invoices"), money_sum("total").alias("total_revenue"))
     )
     # Spark saves its state only if the batch is computed, even when the table has it already.
-    consume(totals, lambda rows, batch_id: days.upsert(batch_id, materialize(rows)), output, pace)
+    consume(totals, lambda rows, batch_id: days.apply(batch_id, materialize(rows)), output, pace)
     return days.read()
 
 
@@ -54,7 +54,7 @@ def stream_monthly_sales(
     counted = RunningTable(
         output / "counted_invoices", "invoice_id bigint", ["invoice_id"], id_range("invoice_id")
     )
-    months = RunningTable(
+    months = RunningTotals(
         output / "monthly_sales",
         "purchase_year int, purchase_month int, sales_count bigint, revenue_gen decimal(38,2),"
         " tracks_bought bigint",
@@ -71,8 +71,8 @@ def stream_monthly_sales(
             F.sum("revenue").alias("revenue_gen"),
             F.sum("lines").alias("tracks_bought"),
         )
-        months.accumulate(batch_id, additions)
-        counted.upsert(batch_id, sales.where(is_new))
+        months.apply(batch_id, additions)
+        counted.apply(batch_id, sales.where(is_new))
 
     consume(table_stream(store, "invoice_line", pace), apply_batch, output, pace)
     return months.read()
@@ -98,13 +98,14 @@ def stream_corrected_location_revenue(
         keys=["invoice_id"],
         label=id_range("invoice_id"),
     )
-    places = RunningTable(
+    places = RunningTotals(
         output / "location_revenue",
         f"{_LOCATION_COLUMNS}, total_revenue decimal(38,2), number_of_invoices bigint,"
         " invoices_with_total bigint",
         keys=LOCATION,
         label=F.pmod(F.xxhash64("billing_country"), F.lit(_LOCATION_PARTITIONS)),
         initial=_location_totals(invoices.withColumn("sign", F.lit(1))),
+        tidy=_occupied_locations,
     )
 
     def apply_batch(valid: DataFrame, batch_id: int) -> None:
@@ -114,13 +115,8 @@ def stream_corrected_location_revenue(
         old = changes.apply_changes(invoices.join(winners, "invoice_id", "left_semi"), known)
         new = winners.where(changes.sets_row()).select(*billed)
         moves = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-        places.accumulate(
-            batch_id,
-            _location_totals(moves),
-            keep=F.col("number_of_invoices") > 0,
-            total_revenue=F.when(F.sum("invoices_with_total") > 0, F.sum("total_revenue")),
-        )
-        latest.upsert(batch_id, winners)
+        places.apply(batch_id, _location_totals(moves))
+        latest.apply(batch_id, winners)
 
     feed = changes.accepted(changes.with_status(table_stream(store, "invoice_change", pace)))
     consume(feed.select(*billed, *changes.PRECEDENCE, "op"), apply_batch, output, pace)
@@ -135,3 +131,9 @@ def _location_totals(invoices: DataFrame) -> DataFrame:
         F.sum(sign).alias("number_of_invoices"),
         F.sum(F.when(total.isNotNull(), sign).otherwise(0)).alias("invoices_with_total"),
     )
+
+
+def _occupied_locations(totals: DataFrame) -> DataFrame:
+    """Drop the locations that have no invoice left; one with no total left has no revenue."""
+    revenue = F.when(F.col("invoices_with_total") > 0, F.col("total_revenue"))
+    return totals.where(F.col("number_of_invoices") > 0).withColumn("total_revenue", revenue)

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tracktally.sources.folder import Folder
+from tracktally.sources.id_ranges import within_id_spans
 from tracktally.sources.schemas import SCHEMAS
 from tracktally.sources.scratch import scratch_scope
 from tracktally.sources.sizes import is_small
 from tracktally.sources.store import SchemaError, Store
-from tracktally.streaming.id_ranges import within_id_spans
 
 
 @dataclass(frozen=True)
@@ -21,11 +21,13 @@ class Pace:
     file. Every batch rewrites the partitions that it touches, so large ones clear a backlog best.
 
     With a ``poll_interval`` such as "5 minutes" the job runs until it is stopped; without, it ends
-    once it has caught up.
+    once it has caught up. A ``paused`` job takes in nothing and just returns its result so far,
+    which is how to read it while another process keeps it current.
     """
 
     batch_bytes: int = 4 << 40
     poll_interval: str | None = None
+    paused: bool = False
 
 
 CATCH_UP = Pace()
@@ -59,6 +61,8 @@ def consume(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output: Folder, pace: Pace
 ) -> None:
     """Call ``apply_batch(rows, batch_id)`` for every micro-batch not yet recorded in ``output``."""
+    if pace.paused:
+        return
 
     def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(output.spark):

@@ -3,9 +3,13 @@
 Batch n turns version n of a table into version n + 1. When Spark replays a batch after a stop,
 a table that already has the new version skips it and every other starts from the same old rows
 as before, so a job may keep several tables without a transaction across them.
+
+A batch rewrites only partitions that it has rows for. Late rows are scattered, though, and a few
+of them would still rewrite most of a large table. So they wait in a small table beside it until
+their partition has enough of them, and are merged in whenever the table is read.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +18,21 @@ from pyspark.sql.types import StructType
 from tracktally.operators.joins import join_on
 from tracktally.sources.folder import Folder
 from tracktally.sources.scratch import materialize
-from tracktally.sources.stored_table import StoredTable, partition_labels
+from tracktally.sources.sizes import input_bytes
+from tracktally.sources.stored_table import StoredTable, partition_rows
+
+# No row waits if rewriting all partitions that the batch touches takes no more than this.
+CHEAP_REWRITE_BYTES = 1 << 30
+
+# Otherwise each row pays for rewriting this much of its partition.
+REWRITE_BYTES_PER_ROW = 64 << 10
 
 
 class RunningTable:
-    """A keyed table of which a batch rewrites only the partitions that it has rows for.
+    """A table in which the rows of a batch replace all stored rows with the same keys.
 
     ``label`` gives a row's partition from its keys. ``initial`` is the content before any batch.
+    ``tidy`` is applied to rows once they are merged with the stored ones, and may delete some.
     """
 
     def __init__(
@@ -30,11 +42,14 @@ class RunningTable:
         keys: Sequence[str],
         label: Column,
         initial: DataFrame | None = None,
+        tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._table = StoredTable(folder.spark, folder)
+        self._waiting = StoredTable(folder.spark, folder / "waiting")
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
-        self._label = label
+        self._label = label.cast("string")
+        self._tidy = tidy
         if self._table.exists(0):
             return
         if initial is None:
@@ -43,51 +58,70 @@ class RunningTable:
             self._table.replace_partitions(initial.to(self._schema), label)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.before(self._table.next_number() - 1)
 
     def before(self, batch_id: int, near: DataFrame | None = None) -> DataFrame:
         """The rows as they were before a batch; if given, only in the partitions of ``near``."""
-        if near is None or self._was_empty(batch_id):
-            return self._table.read(number=batch_id)
-        return self._table.read(partition_labels(near, self._label), batch_id)
+        everywhere = near is None or self._was_empty(batch_id)
+        partitions = None if everywhere else partition_rows(near, self._label)
+        stored = self._table.read(partitions, batch_id)
+        if not self._waiting.exists(batch_id):
+            return stored
+        waiting = self._waiting.read(number=batch_id)
+        if not everywhere:
+            waiting = waiting.where(self._is_in(partitions))
+        return self._tidy(self._merge(stored, waiting))
+
+    def apply(self, batch_id: int, rows: DataFrame) -> None:
+        """Merge in the rows of a batch, unless an earlier attempt has done so."""
+        if self._table.exists(batch_id + 1):
+            return
+        rows, due = rows.to(self._schema), set()
+        if self._waiting.exists(batch_id):
+            rows = self._merge(self._waiting.read(number=batch_id), materialize(rows))
+        if not self._was_empty(batch_id):
+            rows = materialize(rows)
+            touched = partition_rows(rows, self._label)
+            due = self._worth_rewriting(touched, batch_id)
+            if len(due) < len(touched) and not self._waiting.exists(batch_id + 1):
+                self._waiting.replace(rows.where(~self._is_in(due)), batch_id + 1)
+            rows = self._merge(self._table.read(due, batch_id), rows.where(self._is_in(due)))
+        self._table.replace_partitions(self._tidy(rows), self._label, due, batch_id + 1)
+
+    def _merge(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return self._matching(older, newer, "left_anti").unionByName(newer)
+
+    def _matching(self, older: DataFrame, newer: DataFrame, how: str) -> DataFrame:
+        return join_on(older, newer.select(*self._keys), self._keys, how, nulls_match=True)
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Replace all stored rows that have the keys of ``rows``."""
+    def _worth_rewriting(self, touched: Mapping[str, int], batch_id: int) -> set[str]:
+        size = input_bytes(self._table.read(touched, batch_id))
+        needed = 0 if size <= CHEAP_REWRITE_BYTES else size / len(touched) / REWRITE_BYTES_PER_ROW
+        return {label for label, rows in touched.items() if rows >= needed}
 
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            replaced = new.select(*self._keys)
-            kept = join_on(stored, replaced, self._keys, "left_anti", nulls_match=True)
-            return kept.unionByName(new)
+    def _is_in(self, partitions: Collection[str]) -> Column:
+        return self._label.isin(list(partitions))
 
-        self._apply(batch_id, rows, replace)
+    def _was_empty(self, batch_id: int) -> bool:
+        return not self._table.version(batch_id).folders
 
-    def accumulate(
-        self, batch_id: int, rows: DataFrame, keep: Column | None = None, **aggregates: Column
-    ) -> None:
-        """Combine one row per key with the stored one, deleting those that then fail ``keep``.
 
-        A column is summed unless it is given an aggregate by name.
-        """
-        values = [name for name in self._schema.names if name not in self._keys]
-        combined = [aggregates.get(name, F.sum(name)).alias(name) for name in values]
+class RunningTotals(RunningTable):
+    """A table with one row per key, to which a batch's one row for that key is added.
 
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            merged = stored.unionByName(new).groupBy(*self._keys).agg(*combined)
-            return merged if keep is None else merged.where(keep)
+    A column is summed unless ``aggregates`` has another way to combine its values.
+    """
 
-        self._apply(batch_id, rows, add)
+    def __init__(self, *args, aggregates: Mapping[str, Column] | None = None, **options):
+        super().__init__(*args, **options)
+        sums = {name: F.sum(name) for name in self._schema.names if name not in self._keys}
+        self._aggregates = sums | dict(aggregates or {})
 
-    def _apply(
-        self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        if self._table.exists(batch_id + 1):
-            return
-        rows, touched = rows.to(self._schema), set()
-        if not self._was_empty(batch_id):
-            rows = materialize(rows)
-            touched = partition_labels(rows, self._label)
-            rows = merge(self._table.read(touched, batch_id), rows).to(self._schema)
-        self._table.replace_partitions(rows, self._label, touched, batch_id + 1)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce any rows of this table's shape to one per key."""
+        aggregates = (aggregate.alias(name) for name, aggregate in self._aggregates.items())
+        return rows.groupBy(*self._keys).agg(*aggregates).to(self._schema)
 
-    def _was_empty(self, batch_id: int) -> bool:
-        return not self._table.version(batch_id).folders
+    def _merge(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        changed = self.combine(self._matching(older, newer, "left_semi").unionByName(newer))
+        return self._matching(older, newer, "left_anti").unionByName(changed)
