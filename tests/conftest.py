@@ -60,6 +60,11 @@ def awkward(tmp_path_factory):
     return stores.write(tmp_path_factory.mktemp("awkward"), stores.awkward())
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory):
+    return stores.write(tmp_path_factory.mktemp("extreme"), stores.extreme())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return stores.write(tmp_path_factory.mktemp("empty"), {})

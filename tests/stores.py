@@ -1,6 +1,7 @@
 """Small stores for the tests. All people, places and records in them are made up."""
 
 import random
+from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tracktally.sources.schemas import MONEY, SCHEMAS, TIME
+from tracktally.sources.schemas import ID, MONEY, SCHEMAS, TIME
 
 Tables = dict[str, list[tuple]]
 
@@ -157,6 +158,22 @@ def awkward(seed: int = 0) -> Tables:
     }
 
 
+def extreme(seed: int = 1) -> Tables:
+    """An `awkward` store in shuffled order, with ids spread over the whole range of a bigint."""
+    rng = random.Random(seed)
+    ids = defaultdict(lambda: rng.randrange(-(2**63), 2**63))
+    ids.update({None: None, 0: 0, 1: -(2**63), 2: 2**63 - 1})
+
+    def respelt(name: str, row: tuple) -> tuple:
+        fields = zip(SCHEMAS[name], row)
+        return tuple(ids[value] if field.dataType == ID else value for field, value in fields)
+
+    return {
+        name: [respelt(name, row) for row in rng.sample(rows, len(rows))]
+        for name, rows in awkward(seed).items()
+    }
+
+
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     """Rows of one of the store's tables; times and amounts may be given as text."""
     parsers = {TIME: datetime.fromisoformat, MONEY: Decimal}

@@ -17,7 +17,8 @@ def test_a_report_takes_its_options_and_is_stored(spark, corner_shop, tmp_path,
 
 def test_a_stream_keeps_its_own_tables(spark, corner_shop, tmp_path):
     main(["stream_dedup_invoice_lines", corner_shop, "--output-dir", str(tmp_path)])
-    assert StoredTable(spark, tmp_path / "distinct_lines").read().count() == 13
+    table = StoredTable(spark, tmp_path / "stream_dedup_invoice_lines/distinct_lines")
+    assert table.read().count() == 13
 
 
 def test_a_missing_table_is_a_plain_error(spark, tmp_path, capsys):

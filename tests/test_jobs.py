@@ -23,6 +23,7 @@ from tracktally.jobs.marts import customer_value_table, sales_fact_table
 from tracktally.jobs.monthly_refresh import refresh_monthly_sales
 from tracktally.jobs.release_years import album_with_release_year, backfill_release_year
 from tracktally.jobs.report_run import MARKET_REPORTS, STOREWIDE_REPORTS, store_report_run
+from tracktally.reports.revenue import monthly_sales
 from tracktally.sources.schemas import STORE_TABLES
 from tracktally.sources.store import SchemaError
 
@@ -249,6 +250,12 @@ class TestCorrections:
         assert rewritten_by(first, second) == 1
         assert rewritten_by(first, second) == 0
 
+    def test_a_refresh_can_take_over_the_table_of_a_report_run(self, spark, tmp_path):
+        shop = stores.write(tmp_path, CORNER_SHOP, invoice_change=[change(1, "D", 0, 7)])
+        StoredTable(spark, tmp_path / "monthly_sales").replace(monthly_sales(spark, shop))
+        refreshed = refresh_monthly_sales(spark, shop, shop)
+        assert_matches_sql(refreshed, shop, EXPECTED[refresh_monthly_sales])
+
     def test_a_refresh_rewrites_only_the_months_that_change(self, spark, tmp_path):
         feed = [
             change(1, "U", 1, 1, "2019-03-05 00:00:00"),

@@ -114,7 +114,7 @@ def test_waiting_rows_count_once_even_after_a_stop(
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         job(spark, inbox.folder, tmp_path / "out", FILE_BY_FILE)
     assert_matches_sql(job(spark, inbox.folder, tmp_path / "out", FILE_BY_FILE), inbox.folder, sql)
-    assert StoredTable(spark, tmp_path / "out" / last_table / "waiting").exists(3)
+    assert StoredTable(spark, tmp_path / "out" / job.__name__ / last_table / "waiting").exists(3)
 
 
 def test_a_partition_is_rewritten_only_when_enough_rows_wait(spark, tmp_path, monkeypatch):
@@ -140,11 +140,18 @@ def test_a_partition_is_rewritten_only_when_enough_rows_wait(spark, tmp_path, mo
 def test_a_paused_job_shows_its_result_without_taking_in_more(spark, inbox, tmp_path):
     job = partial(lines.stream_dedup_invoice_lines, spark, inbox.folder, tmp_path / "out")
     inbox.deliver(invoice_line=[(1, 1, 101, "1.00", 1)])
+    with pytest.raises(FileNotFoundError, match="no stream has run"):
+        job(Pace(paused=True))
     job()
     inbox.deliver(invoice_line=[(2, 1, 102, "1.00", 1)])
     assert (job(Pace(paused=True)).count(), job().count()) == (1, 2)
 
 
+def test_streams_can_share_an_output_folder(spark, corner_shop, tmp_path):
+    assert lines.stream_dedup_invoice_lines(spark, corner_shop, tmp_path).count() == 13
+    assert revenue.stream_monthly_sales(spark, corner_shop, tmp_path).count() == 8
+
+
 def invoice(number, customer, when):
     return number, customer, when, "USA", "CA", "Fresno", "1.00"
 
@@ -191,7 +198,7 @@ def test_a_batch_of_new_invoices_leaves_older_files_alone(spark, inbox, tmp_path
     for invoice_id in (1, 10**9):
         inbox.deliver(invoice_line=[(invoice_id, invoice_id, 101, "1.00", 1)])
         lines.stream_dedup_invoice_lines(spark, inbox.folder, tmp_path / "out")
-    table = StoredTable(spark, tmp_path / "out" / "distinct_lines")
+    table = StoredTable(spark, tmp_path / "out/stream_dedup_invoice_lines/distinct_lines")
     assert table.version(1).folders.items() < table.version(2).folders.items()
 
 

@@ -41,8 +41,7 @@ def merge_invoice_changes(
     store = Store.open(spark, source)
     output = output_folder(spark, output_dir)
     invoices, label = StoredTable(spark, output / "invoice"), id_range("invoice_id")
-    if not invoices.exists():
-        invoices.replace_partitions(store["invoice"], label)
+    invoices.create_if_missing(store["invoice"], label)
 
     checked = reusable(changes.checked_changes(store["invoice_change"]))
     quarantine = StoredTable(spark, output / "rejected_change")

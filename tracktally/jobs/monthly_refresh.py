@@ -31,8 +31,7 @@ def refresh_monthly_sales(
     original = StoredTable(spark, output / "monthly_sales_original")
     original.create_if_missing(_totals(dated_invoice_sales(store).withColumn("sign", F.lit(1))))
     report = StoredTable(spark, output / "monthly_sales")
-    if not report.exists():
-        report.replace_partitions(_as_report(original.read()), _month_label())
+    report.create_if_missing(_as_report(original.read()), _month_label())
 
     moves = _updated_moves(store, StoredTable(spark, output / "monthly_sales_moves"))
     corrections = _totals(_moved_sales(store["invoice_line"], moves))

@@ -8,16 +8,16 @@ up the table, so a job that stops leaves the old table or the new one, never a m
     <table>/versions/00000003.json
 
 A table has one writer at a time. A writer removes its own folders once several newer versions have
-done without them. Those of earlier runs stay; `StoredTable.superseded_folders` lists them.
+done without them. Anything else that is out of use stays; see `StoredTable.superseded_folders`.
 """
 
 import json
 import logging
 import os
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -47,7 +47,7 @@ class StoredTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._versions = self.folder / "versions"
-        self._written: dict[str, OwnFolder] = {}
+        self._own_folders: dict[OwnFolder, set[str]] = {}
 
     def version_numbers(self) -> list[int]:
         published = (name for name in self._versions.names() if name.endswith(".json"))
@@ -74,31 +74,34 @@ class StoredTable:
     def read(
         self, partitions: Collection[str] | None = None, number: int | None = None
     ) -> DataFrame:
-        """The rows of the given version, or the latest.
-
-        If the table is partitioned and ``partitions`` are given, only those are read.
-        """
+        """The rows of the given version, or the latest; only those of ``partitions`` if given."""
         schema, folders = self.version(number)
         paths = [
             (self.folder / folder).path
             for label, folder in folders.items()
-            if partitions is None or label in partitions or label == _WHOLE_TABLE
+            if partitions is None or label in partitions
         ]
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, df: DataFrame, number: int | None = None) -> None:
+    def replace(
+        self, df: DataFrame, label: Column | None = None, number: int | None = None
+    ) -> None:
         """Make ``df`` the table's whole content. It may be computed from the table itself.
 
-        ``number`` is the version to publish, by default the next.
+        ``label`` names a row's partition with letters, digits and dashes. ``number`` is the
+        version to publish, by default the next.
         """
         number = self.next_number() if number is None else number
-        self._publish(number, Version(df.schema, {_WHOLE_TABLE: self._write(df.write)}))
+        self._publish(number, Version(df.schema, self._write(df, label)))
 
-    def create_if_missing(self, df: DataFrame) -> None:
+    def create_if_missing(self, df: DataFrame, label: Column | None = None) -> None:
+        """Store ``df`` unless the table exists. Given a ``label``, see that it is partitioned."""
         if not self.exists():
-            self.replace(df)
+            self.replace(df, label)
+        elif label is not None and _WHOLE_TABLE in self.version().folders:
+            self.replace(self.read(), label)
 
     def create_empty(self, schema: StructType) -> None:
         """Publish version 0 with columns but no rows."""
@@ -111,24 +114,16 @@ class StoredTable:
         replaced: Collection[str] = (),
         number: int | None = None,
     ) -> None:
-        """Rewrite the partitions that ``df`` has rows for and keep the files of all others.
+        """Like `replace`, but keep the files of the partitions that ``df`` has no rows for.
 
-        ``label`` names a row's partition with letters, digits and dashes. Partitions listed in
-        ``replaced`` disappear if ``df`` has no rows for them. A table that is not partitioned yet
-        is replaced as a whole, just as `read` gives it as a whole.
+        Those listed in ``replaced`` disappear instead.
         """
         number = self.next_number() if number is None else number
         before = self.version(number - 1).folders if number else {}
-        replaced = {*replaced, _WHOLE_TABLE}
-        folder = self._write(_gathered(df, label).write.partitionBy(_PARTITION))
-        prefix = f"{_PARTITION}="
-        written = {
-            name.removeprefix(prefix): f"{folder}/{name}"
-            for name in (self.folder / folder).names()
-            if name.startswith(prefix)
-        }
+        if _WHOLE_TABLE in before:
+            raise ValueError(f"the table at {self.folder.path} is not partitioned")
         kept = {name: path for name, path in before.items() if name not in replaced}
-        self._publish(number, Version(df.schema, kept | written))
+        self._publish(number, Version(df.schema, kept | self._write(df, label)))
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Append a nullable column, unless it is there already. No data file is rewritten."""
@@ -143,34 +138,41 @@ class StoredTable:
         """Data folders that only older versions use, for a retention policy to expire."""
         if keep_versions < 1:
             raise ValueError("at least the latest version must be kept")
-        used = [set(self.version(number).folders.values()) for number in self.version_numbers()]
-        unused = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
+        numbers = self.version_numbers()
+        unused = self._paths_in(numbers[:-keep_versions]) - self._paths_in(numbers[-keep_versions:])
         return sorted((self.folder / name).path for name in unused if self.folder.contains(name))
 
-    def _write(self, writer: DataFrameWriter) -> str:
-        """Write Parquet files to a new data folder and return its path within the table."""
+    def _write(self, df: DataFrame, label: Column | None) -> dict[str, str]:
+        """Write ``df`` to a new data folder; return each partition's path within the table."""
         target = OwnFolder(self.folder / "data", "write")
-        writer.mode("append").parquet(target.path)
         folder = target.path.removeprefix(f"{self.folder.path}/")
-        self._written[folder] = target
-        return folder
+        if label is None:
+            df.write.parquet(target.path, "append")
+            written = {_WHOLE_TABLE: folder}
+        else:
+            _gathered(df, label).write.parquet(target.path, "append", partitionBy=_PARTITION)
+            prefix = f"{_PARTITION}="
+            names = [name for name in target.names() if name.startswith(prefix)]
+            written = {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+        self._own_folders[target] = set(written.values())
+        return written
 
     def _publish(self, number: int, version: Version) -> None:
         record = {"schema": version.schema.toNullable().jsonValue(), "folders": version.folders}
         self._versions.publish_text(_file_name(number), json.dumps(record, indent=1))
         _log.info("published version %d of %s", number, self.folder.path)
-        if len(self._written) > READABLE_VERSIONS:
-            self._remove_own_unused(number)
-
-    def _remove_own_unused(self, latest: int) -> None:
-        readable = range(max(0, latest + 1 - READABLE_VERSIONS), latest + 1)
-        used = {
-            folder.split(f"/{_PARTITION}=")[0]
-            for number in filter(self.exists, readable)
-            for folder in self.version(number).folders.values()
-        }
-        for folder in self._written.keys() - used:
-            self._written.pop(folder).remove()
+        if number >= READABLE_VERSIONS:
+            self._remove_own_unused(range(number + 1 - READABLE_VERSIONS, number + 1))
+
+    def _remove_own_unused(self, readable: range) -> None:
+        used = self._paths_in(filter(self.exists, readable))
+        for folder, paths in list(self._own_folders.items()):
+            if used.isdisjoint(paths):
+                del self._own_folders[folder]
+                folder.remove()
+
+    def _paths_in(self, numbers: Iterable[int]) -> set[str]:
+        return {path for number in numbers for path in self.version(number).folders.values()}
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streaming jobs that keep stored tables current as rows arrive.
 
 No row is ever dropped as late, and the result does not depend on arrival order, batch sizes or
-restarts. Each job keeps its progress and its tables together in ``output_dir``, takes in what has
-arrived since it last ran there, and returns its result table.
+restarts. Each job keeps its progress and its tables together in ``<output_dir>/<job name>``, takes
+in what has arrived since it last ran there, and returns its result table.
 """

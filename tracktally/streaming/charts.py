@@ -31,7 +31,7 @@ def stream_weekly_track_chart(
     line can lift any of them into it.
     """
     store = Store.open(spark, source)
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir) / "stream_weekly_track_chart"
     totals = RunningTotals(
         output / "weekly_revenue",
         "week_start date, track_id bigint, revenue decimal(38,2)",
@@ -60,7 +60,8 @@ def stream_weekly_track_chart(
         best_first = [F.desc("revenue"), "track_id"]
         charts.apply(batch_id, first_per_group(changed, ["week_start"], best_first, k))
 
-    consume(table_stream(store, "invoice_line", pace), apply_batch, output, pace)
+    stream = table_stream(store, "invoice_line", pace).drop("invoice_line_id")
+    consume(stream, apply_batch, output, pace)
     return charts.read()
 
 
@@ -73,7 +74,7 @@ def stream_genre_pairs(
     adds only the pairs that are new to an invoice.
     """
     store = Store.open(spark, source)
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir) / "stream_genre_pairs"
     baskets = RunningTable(
         output / "invoice_genres",
         "invoice_id bigint, genres array<bigint>",
@@ -104,5 +105,6 @@ def stream_genre_pairs(
         pairs.apply(batch_id, additions.toDF("genre_id", "genre_id2", "pairs_count"))
         baskets.apply(batch_id, grown)
 
-    consume(table_stream(store, "invoice_line", pace), apply_batch, output, pace)
+    stream = table_stream(store, "invoice_line", pace).select("invoice_id", "track_id")
+    consume(stream, apply_batch, output, pace)
     return pairs.read()

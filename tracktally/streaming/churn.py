@@ -27,7 +27,7 @@ def stream_churn_status(
     customer's distinct purchase days, of which there are no more than the calendar has. Invoices
     without a customer share a hidden row, because they still move the clock.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir) / "stream_churn_status"
     statuses = RunningTable(
         output / "customer_status",
         "customer_id bigint, last_purchase timestamp_ntz, first_churn_date date, inactive boolean,"

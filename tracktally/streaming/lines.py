@@ -18,7 +18,7 @@ def stream_dedup_invoice_lines(
 
     The stored table is the job's memory, so a repeat is caught however late it comes.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir) / "stream_dedup_invoice_lines"
     distinct_lines = RunningTotals(
         output / "distinct_lines",
         "invoice_line_id bigint, invoice_id bigint, track_id bigint, unit_price decimal(12,2),"
@@ -46,7 +46,7 @@ def stream_invoice_baskets(
     and a line. Unlike a stream-to-stream join, this can wait forever without keeping every line.
     """
     store = Store.open(spark, source)
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir) / "stream_invoice_baskets"
     baskets = RunningTotals(
         output / "baskets",
         "invoice_id bigint, customer_id bigint, spending decimal(12,2), total_track bigint,"

@@ -23,7 +23,7 @@ def stream_daily_revenue(
 
     Spark's state holds one row per day and market, so it needs no watermark to stay small.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir) / "stream_daily_revenue"
     days = RunningTable(
         output / "daily_revenue",
         "sale_date date, billing_country string, number_of_invoices bigint,"
@@ -50,7 +50,7 @@ def stream_monthly_sales(
     The invoices already counted are stored, so one whose lines arrive far apart counts once.
     """
     store = Store.open(spark, source)
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir) / "stream_monthly_sales"
     counted = RunningTable(
         output / "counted_invoices", "invoice_id bigint", ["invoice_id"], id_range("invoice_id")
     )
@@ -74,7 +74,8 @@ def stream_monthly_sales(
         months.apply(batch_id, additions)
         counted.apply(batch_id, sales.where(is_new))
 
-    consume(table_stream(store, "invoice_line", pace), apply_batch, output, pace)
+    stream = table_stream(store, "invoice_line", pace).drop("invoice_line_id", "track_id")
+    consume(stream, apply_batch, output, pace)
     return months.read()
 
 
@@ -88,7 +89,7 @@ def stream_corrected_location_revenue(
     so an older change cannot bring an invoice back.
     """
     store = Store.open(spark, source)
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir) / "stream_corrected_location_revenue"
     billed = ["invoice_id", *LOCATION, "total"]
     invoices = store["invoice"].select(*billed)
     latest = RunningTable(

@@ -12,6 +12,8 @@ from tracktally.sources.scratch import scratch_scope
 from tracktally.sources.sizes import is_small
 from tracktally.sources.store import SchemaError, Store
 
+_PROGRESS = "progress"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,18 +52,24 @@ def batch_store(store: Store, lines: DataFrame) -> Store:
     """The store as a micro-batch of lines sees it: only those, and only the invoices near theirs.
 
     Invoice ids grow with time, so the filter lets Parquet skip most of a large invoice table.
+    Columns that the stream left out are null.
     """
     invoices = store["invoice"]
     if not is_small(invoices):
         invoices = invoices.where(within_id_spans(lines, "invoice_id"))
-    return store.replacing(invoice_line=lines, invoice=invoices)
+    return store.replacing(invoice_line=lines.to(SCHEMAS["invoice_line"]), invoice=invoices)
 
 
 def consume(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output: Folder, pace: Pace
 ) -> None:
-    """Call ``apply_batch(rows, batch_id)`` for every micro-batch not yet recorded in ``output``."""
+    """Call ``apply_batch(rows, batch_id)`` for every micro-batch not yet recorded in ``output``.
+
+    Spark cannot prune a batch's columns any more, so ``stream`` should have only those in use.
+    """
     if pace.paused:
+        if not output.contains(_PROGRESS):
+            raise FileNotFoundError(f"no stream has run in {output.path}")
         return
 
     def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
@@ -70,7 +78,7 @@ def consume(
 
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (output / "progress").path)
+        .option("checkpointLocation", (output / _PROGRESS).path)
         .foreachBatch(apply_and_tidy)
     )
     if pace.poll_interval:

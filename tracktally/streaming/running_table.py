@@ -55,7 +55,7 @@ class RunningTable:
         if initial is None:
             self._table.create_empty(self._schema)
         else:
-            self._table.replace_partitions(initial.to(self._schema), label)
+            self._table.replace(initial.to(self._schema), label)
 
     def read(self) -> DataFrame:
         return self.before(self._table.next_number() - 1)
@@ -84,7 +84,7 @@ class RunningTable:
             touched = partition_rows(rows, self._label)
             due = self._worth_rewriting(touched, batch_id)
             if len(due) < len(touched) and not self._waiting.exists(batch_id + 1):
-                self._waiting.replace(rows.where(~self._is_in(due)), batch_id + 1)
+                self._waiting.replace(rows.where(~self._is_in(due)), number=batch_id + 1)
             rows = self._merge(self._table.read(due, batch_id), rows.where(self._is_in(due)))
         self._table.replace_partitions(self._tidy(rows), self._label, due, batch_id + 1)
 
