@@ -73,16 +73,17 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """Arrange for a job to die once, after writing a table's files but before publishing them."""
-    publish = Folder.publish_text
+    publish, stops = Folder.publish_text, {}
 
-    def arrange(table: str, version: int | None = None):
-        def die_once(folder, name, text):
-            is_target = version is None or name == f"{version:08d}.json"
-            if folder.path.endswith(f"/{table}/versions") and is_target:
-                monkeypatch.setattr(Folder, "publish_text", publish)
-                raise Interrupted(table)
-            publish(folder, name, text)
+    def die_once(folder, name, text):
+        table = Path(folder.path).parent.name
+        if table in stops and stops[table] in (None, int(Path(name).stem)):
+            del stops[table]
+            raise Interrupted(table)
+        publish(folder, name, text)
 
-        monkeypatch.setattr(Folder, "publish_text", die_once)
+    def arrange(table: str, version: int | None = None):
+        stops[table] = version
 
+    monkeypatch.setattr(Folder, "publish_text", die_once)
     return arrange

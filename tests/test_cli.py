@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import stores
-from tests.support import rows
+from tests.support import rows, session_settings
 from tracktally import StoredTable
 from tracktally.cli import commands, main
+from tracktally.session import size_shuffles
 
 
 def test_a_report_takes_its_options_and_is_stored(spark, corner_shop, tmp_path, capsys):
@@ -36,6 +37,16 @@ def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path, capsys):
     assert "invoice.total is missing" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("given, chosen", [(False, "32768"), (True, "12")])
+def test_shuffles_are_sized_to_the_input_unless_told_otherwise(spark, given, chosen):
+    setting = "spark.sql.shuffle.partitions"
+    with session_settings(spark, {setting: "12"}):
+        if not given:
+            spark.conf.unset(setting)
+        size_shuffles(spark, stored_bytes=1 << 40)
+        assert spark.conf.get(setting) == chosen
+
+
 def test_the_readme_names_every_command():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in commands() if f"`{name}`" not in readme] == []

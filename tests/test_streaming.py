@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import stores
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows
 from tracktally import StoredTable
+from tracktally.jobs.parallel import in_parallel
 from tracktally.sources.folder import Folder
 from tracktally.sources.id_ranges import within_id_spans
 from tracktally.streaming import (
@@ -46,9 +47,10 @@ STREAMS = [
     (charts.stream_genre_pairs, charts_sql.STREAM_GENRE_PAIRS, "invoice_genres"),
 ]
 
-each_stream = pytest.mark.parametrize(
-    "job, sql, last_table", STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
-)
+
+def for_each_stream(spark, check):
+    """Call ``check(job, sql, last_table)`` for all streams, side by side to save time."""
+    in_parallel(spark, lambda stream: check(*stream), STREAMS)
 
 
 class Inbox:
@@ -71,11 +73,10 @@ def inbox(tmp_path):
     return Inbox(tmp_path / "in")
 
 
-@each_stream
 @pytest.mark.parametrize("store", ["sample", "empty"])
-def test_in_one_batch(spark, request, as_if_large, store, job, sql, last_table):
+def test_in_one_batch(spark, request, as_if_large, store):
     folder = request.getfixturevalue(store)
-    assert_matches_sql(job(spark, folder), folder, sql)
+    for_each_stream(spark, lambda job, sql, _: assert_matches_sql(job(spark, folder), folder, sql))
 
 
 def deliver_in_shuffled_thirds(inbox):
@@ -92,29 +93,38 @@ def ration_rewrites(monkeypatch, bytes_per_row):
     monkeypatch.setattr(running_table, "REWRITE_BYTES_PER_ROW", bytes_per_row)
 
 
-@each_stream
 def test_out_of_order_with_a_stop_in_the_middle_of_a_batch(
-    spark, inbox, tmp_path, stop_before_publishing, job, sql, last_table
+    spark, inbox, tmp_path, stop_before_publishing
 ):
     deliver_in_shuffled_thirds(inbox)
-    stop_before_publishing(last_table, version=2)
-    with pytest.raises(StreamingQueryException, match="Interrupted"):
-        job(spark, inbox.folder, tmp_path / "out", FILE_BY_FILE)
-    assert_matches_sql(job(spark, inbox.folder, tmp_path / "out", FILE_BY_FILE), inbox.folder, sql)
-    assert_matches_sql(job(spark, inbox.folder, tmp_path / "out"), inbox.folder, sql)
+
+    def check(job, sql, last_table):
+        run = partial(job, spark, inbox.folder, tmp_path / "out")
+        stop_before_publishing(last_table, version=2)
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            run(FILE_BY_FILE)
+        assert_matches_sql(run(FILE_BY_FILE), inbox.folder, sql)
+        assert_matches_sql(run(), inbox.folder, sql)
+
+    for_each_stream(spark, check)
 
 
-@each_stream
 def test_waiting_rows_count_once_even_after_a_stop(
-    spark, inbox, tmp_path, stop_before_publishing, monkeypatch, job, sql, last_table
+    spark, inbox, tmp_path, stop_before_publishing, monkeypatch
 ):
     ration_rewrites(monkeypatch, bytes_per_row=1)
     deliver_in_shuffled_thirds(inbox)
-    stop_before_publishing(last_table, version=3)
-    with pytest.raises(StreamingQueryException, match="Interrupted"):
-        job(spark, inbox.folder, tmp_path / "out", FILE_BY_FILE)
-    assert_matches_sql(job(spark, inbox.folder, tmp_path / "out", FILE_BY_FILE), inbox.folder, sql)
-    assert StoredTable(spark, tmp_path / "out" / job.__name__ / last_table / "waiting").exists(3)
+
+    def check(job, sql, last_table):
+        run = partial(job, spark, inbox.folder, tmp_path / "out", FILE_BY_FILE)
+        stop_before_publishing(last_table, version=3)
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            run()
+        assert_matches_sql(run(), inbox.folder, sql)
+        table = tmp_path / "out" / job.__name__ / last_table
+        assert StoredTable(spark, table / "waiting").exists(3)
+
+    for_each_stream(spark, check)
 
 
 def test_a_partition_is_rewritten_only_when_enough_rows_wait(spark, tmp_path, monkeypatch):

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tracktally import jobs, models, reports, streaming
-from tracktally.session import build_session
+from tracktally.session import build_session, size_shuffles
 from tracktally.sources.folder import Folder
 from tracktally.sources.store import SchemaError, Source, Store
 from tracktally.sources.stored_table import StoredTable
@@ -59,7 +59,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
         help="folder in which to store the resulting tables",
     )
     if parameters.pop("pace", None):
-        parser.add_argument("--batch-bytes", type=int, default=Pace.batch_bytes)
+        parser.add_argument("--batch-bytes", type=int, default=Pace.batch_bytes, help="per batch")
         parser.add_argument("--poll-interval", help='keep running, for example every "5 minutes"')
         parser.add_argument("--paused", action="store_true", help="only show the result so far")
     for name, parameter in list(parameters.items())[2:]:
@@ -79,6 +79,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tracktally").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
+    size_shuffles(spark, Folder(spark, options["source"]).size())
 
     takes = inspect.signature(command).parameters
     if takes["source"].annotation == Source:

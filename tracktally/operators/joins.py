@@ -79,7 +79,9 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that a shuffle of ``df`` starts with."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = df.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -21,6 +21,14 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Stored rows grow about eightfold in a shuffle, so this makes partitions of some 256 MB.
+_STORED_BYTES_PER_PARTITION = 32 << 20
+
+# Beyond this, keeping track of the blocks costs more than letting larger partitions spill.
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,3 +38,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Choose the number of shuffle partitions for tables of this size, unless it has been set."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))

@@ -32,6 +32,12 @@ class Folder:
         entries = self._file_system().listStatus(self._location())
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files below; 0 if this folder is missing."""
+        if not self.exists():
+            return 0
+        return self._file_system().getContentSummary(self._location()).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system().open((self / name)._location())
         try:
