@@ -30,18 +30,30 @@ def lookup(
     """Join many ``rows`` to a ``table`` that has one row, or a few, per key.
 
     ``table`` must not have more rows than the tables it is derived from. It is broadcast if those
-    pass the session's size check. Otherwise both sides are shuffled, and the rows of each hot key
-    are salted over all partitions, with a copy of that key's table rows in each.
-
-    Finding the hot keys takes a pass over ``rows``. If those are costly to compute, give a cheaper
-    frame whose key columns are distributed the same way as ``keys_like``.
+    pass the session's size check; otherwise this is a `salted_join`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
+    _require_left_sided(how)
     keys = [keys] if isinstance(keys, str) else list(keys)
     if is_small(table):
         return join_on(rows, F.broadcast(table), keys, how, nulls_match=nulls_match)
+    return salted_join(rows, table, keys, how, nulls_match=nulls_match, keys_like=keys_like)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Spread the ``rows`` of each hot key over all partitions, with its ``table`` rows in each.
 
+    Finding the hot keys takes a pass over ``rows``. If those are costly to compute, give a cheaper
+    frame whose key columns are distributed the same way as ``keys_like``.
+    """
+    _require_left_sided(how)
     salts = shuffle_partitions(rows)
     hot = [] if is_small(rows) else _hot_keys(rows if keys_like is None else keys_like, keys, salts)
     if not hot:
@@ -84,6 +96,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
+def _require_left_sided(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the unmatched rows of a copied table")
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     # Hashed as text, so that the two sides agree even if their keys are of different widths.
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
