@@ -90,6 +90,17 @@ def test_a_large_family_takes_a_linear_number_of_links(spark):
     assert len(components(sets, links)[0]) == len(sets)
 
 
+def test_a_crowd_without_an_original_is_still_connected_exactly(spark):
+    rng = random.Random(11)
+    sets = {owner: set(rng.sample(range(20), rng.randint(15, 18))) for owner in range(400)}
+    for items in sets.values():
+        items.update(rng.sample(range(20, 5000), rng.randint(0, 2)))
+    threshold = Fraction("0.8")
+    links = rows(family_links(members_of(spark, sets), threshold))
+    every_link = [row[:2] for row in similar(sets, threshold)]
+    assert components(sets, links) == components(sets, every_link)
+
+
 def test_tiny_sets_around_one_hit_are_not_compared_with_each_other(spark, as_if_large):
     # Every two of these 100,000 sets share an item, which makes five billion pairs.
     items = F.explode(F.array(F.lit(-1), "id")).alias("item")

@@ -110,6 +110,7 @@ def test_habit_clusters_are_compact(spark, sample):
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(result.segment).mean()
     assert list(centres.index) == [0, 1, 2, 3]
+    assert centres.recency_days.is_monotonic_increasing
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), result.segment]
     assert (own == distances.min(axis=1)).mean() >= 0.98

@@ -16,9 +16,11 @@ _STARTS = 2
 def assign_clusters(df: DataFrame, features: Sequence[Column], k: int, name: str) -> DataFrame:
     """Add the column ``name``: the row's cluster, from 0 to ``k - 1``.
 
-    Every feature is scaled to mean 0 and variance 1 first, so that all count alike.
+    Every feature is scaled to mean 0 and variance 1 first, so that all count alike. Clusters are
+    numbered by their mean in the first feature, so a number keeps its meaning from run to run.
     """
-    df = materialize(df)
+    # The starting points are drawn by position, hence the fixed order.
+    df = materialize(df.sortWithinPartitions(*df.columns))
     points = df.withColumn("features", array_to_vector(F.array(*_standardised(df, features))))
     if len(df.take(2)) < 2:
         return df.withColumn(name, F.lit(0))
@@ -27,7 +29,9 @@ def assign_clusters(df: DataFrame, features: Sequence[Column], k: int, name: str
         for seed in range(_STARTS)
     ]
     best = min(attempts, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).withColumn(name, numbers[F.col(name)]).drop("features")
 
 
 def _standardised(df: DataFrame, features: Sequence[Column]) -> list[Column]:

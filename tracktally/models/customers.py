@@ -90,7 +90,10 @@ def customer_outlook(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_habit_clusters(spark: SparkSession, source: Source, k: int = 4) -> DataFrame:
-    """Sort customers into ``k`` learned segments by recency, invoice count and order value."""
+    """Sort customers into ``k`` learned segments by recency, invoice count and order value.
+
+    Segment 0 has bought most recently, and the last one longest ago.
+    """
     store = Store.open(spark, source)
     traits = ["recency_days", "invoices", "avg_amount"]
     snapshot = customer_snapshot(purchases(store), as_of_date(store))

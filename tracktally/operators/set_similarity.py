@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tracktally.functions.arithmetic import ceil_div
 from tracktally.operators.components import component_roots
-from tracktally.operators.joins import join_on, lookup, union_all
+from tracktally.operators.joins import join_on, lookup
 from tracktally.sources.scratch import materialize
 
+_LINK = ["owner", "owner2"]
+
 _PREFIX_MATCHES = 2
 
 # Items are ordered by tier: a band of similar frequency, then a hash slice within the band.
@@ -28,6 +30,10 @@ _SLICES_PER_BAND = 256
 # More sets than this behind one prefix item suggests a large family of near copies.
 CROWD = 200
 
+# The first wave has about this many of the largest crowd's sets, and each is so many times larger.
+_FIRST_WAVE = 4
+_WAVE_GROWTH = 16
+
 
 def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """All ``owner < owner2`` with similarity at or above ``threshold``.
@@ -56,24 +62,21 @@ def family_links(members: DataFrame, threshold: Fraction, crowd: int = CROWD) ->
     """Enough similar ``(owner, owner2)`` pairs to connect all that any chain of them connects.
 
     A family of n near copies has up to n * n similar pairs but needs only n links. So wherever a
-    prefix item draws a crowd, its sets are first compared with a single one of them, and the
-    sets that this connects are not compared with each other.
+    prefix item draws a crowd, its sets are first compared with a single one of them, then with
+    ever larger waves of the others. Sets that are already connected are not compared again.
     """
     copies, sets = _distinct_sets(members)
-    links = [copies.select("owner", F.col("copy").alias("owner2"))]
     prefixes = _prefixes(sets, threshold)
     hubs = _crowd_hubs(prefixes, crowd)
-    if hubs.isEmpty():
-        smaller, larger = _sides(prefixes, threshold)
-        meetings = lookup(larger, smaller, "item")
-    else:
+    if largest_crowd := hubs.agg(F.max("sets")).first()[0]:
         spokes = lookup(prefixes, hubs, "item").select("owner", "size", "owner2", "size2")
-        spokes = _verified(spokes.distinct(), sets, threshold)
-        spokes = materialize(spokes.select("owner", "owner2"))
-        links.append(spokes)
-        meetings = _meetings_across(component_roots(spokes), prefixes, threshold)
-    links.append(_verified(_candidates(meetings, threshold), sets, threshold))
-    return union_all([found.select("owner", "owner2") for found in links])
+        roots = component_roots(_verified(spokes.distinct(), sets, threshold).select(_LINK))
+        links = _connect_in_waves(roots, prefixes, sets, threshold, largest_crowd)
+    else:
+        smaller, larger = _sides(prefixes, threshold)
+        candidates = _candidates(lookup(larger, smaller, "item"), threshold)
+        links = _verified(candidates, sets, threshold).select(_LINK)
+    return copies.select("owner", "copy").union(links).toDF(*_LINK)
 
 
 def _distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,8 +124,8 @@ def _sides(prefixes: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFra
 
 
 def _crowd_hubs(prefixes: DataFrame, crowd: int) -> DataFrame:
-    """For each crowded item, the set with the fewest rarer items, as the likeliest original."""
-    hub = F.min(F.struct("before", "owner", "size"))
+    """For each crowded item, the likeliest original: the largest set with fewest rarer items."""
+    hub = F.min(F.struct("before", -F.col("size"), "owner", "size"))
     return materialize(
         prefixes.groupBy("item")
         .agg(F.count("*").alias("sets"), hub["owner"].alias("owner2"), hub["size"].alias("size2"))
@@ -130,13 +133,43 @@ def _crowd_hubs(prefixes: DataFrame, crowd: int) -> DataFrame:
     )
 
 
-def _meetings_across(roots: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Match prefixes by item, going through an item's families so as to skip a set's own."""
-    grouped = lookup(prefixes, roots.withColumnRenamed("node", "owner"), "owner", "left")
-    grouped = materialize(grouped.withColumn("root", F.coalesce("root", "owner")))
-    smaller, larger = _sides(grouped, threshold)
-    visits = lookup(larger, smaller.select("item", "root").distinct(), "item")
-    return lookup(visits.where(F.col("root") != F.col("root2")), smaller, ["item", "root"])
+def _connect_in_waves(
+    roots: DataFrame, prefixes: DataFrame, sets: DataFrame, threshold: Fraction, tickets: int
+) -> DataFrame:
+    """Complete ``roots``. Every set has one turn, in which it meets all that are still waiting."""
+    ticket = F.pmod(F.xxhash64("owner"), F.lit(tickets))
+    start, end = 0, _FIRST_WAVE
+    while start < tickets:
+        waiting = prefixes.where(ticket >= start)
+        waiting = lookup(waiting, roots.toDF("owner", "root"), "owner", "left")
+        waiting = materialize(waiting.withColumn("root", F.coalesce("root", "owner")))
+        # With so few outsiders the pairs are linear in number, and all can go at once.
+        if _most_outsiders(waiting) <= _FIRST_WAVE * _WAVE_GROWTH:
+            end = tickets
+        meetings = _meetings_across(waiting.withColumn("now", ticket < end), threshold)
+        found = _verified(_candidates(meetings, threshold), sets, threshold)
+        roots = component_roots(roots.union(found.select(_LINK)))
+        start, end = end, end * _WAVE_GROWTH
+    return roots
+
+
+def _most_outsiders(prefixes: DataFrame) -> int:
+    """The most sets behind any one item that are not in that item's largest family."""
+    families = prefixes.groupBy("item", "root").count()
+    items = families.groupBy("item").agg((F.sum("count") - F.max("count")).alias("outsiders"))
+    return items.agg(F.max("outsiders")).first()[0] or 0
+
+
+def _meetings_across(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Match the prefixes whose turn is ``now`` with all, skipping a set's own family unseen."""
+
+    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        visits = lookup(larger, smaller.select("item", "root").distinct(), "item")
+        return lookup(visits.where(F.col("root") != F.col("root2")), smaller, ["item", "root"])
+
+    smaller, larger = _sides(prefixes, threshold)
+    now = F.col("now")
+    return meet(smaller.where(now), larger).union(meet(smaller.where(~now), larger.where("now2")))
 
 
 def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
