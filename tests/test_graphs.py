@@ -70,8 +70,9 @@ def members_of(spark, sets):
 
 
 @pytest.mark.parametrize("threshold", [Fraction("0.5"), Fraction("0.8")], ids=str)
-def test_every_similar_pair_is_found(spark, edited_sets, threshold):
-    found = similar_pairs(members_of(spark, edited_sets), threshold)
+@pytest.mark.parametrize("crowd", [15, 1000])
+def test_every_similar_pair_is_found(spark, edited_sets, threshold, crowd):
+    found = similar_pairs(members_of(spark, edited_sets), threshold, crowd)
     assert_same_rows(found, similar(edited_sets, threshold))
 
 
@@ -108,6 +109,14 @@ def test_tiny_sets_around_one_hit_are_not_compared_with_each_other(spark, as_if_
     assert family_links(members, Fraction("0.8")).where("owner != owner2").isEmpty()
 
 
+def test_a_crowd_of_near_misses_is_not_compared_with_itself(spark, as_if_large):
+    # Every two of these 100,000 sets share three of their five items, one short of being similar.
+    own = [F.col("id") * 2, F.greatest(F.col("id"), F.lit(1)) * 2 + 1]
+    items = F.explode(F.array(F.lit(-1), F.lit(-2), F.lit(-3), *own)).alias("item")
+    members = spark.range(100_000).select(F.col("id").alias("owner"), items)
+    assert rows(similar_pairs(members, Fraction("0.5"))) == [(0, 1, 4, 6)]
+
+
 @pytest.fixture
 def mixed_network(spark):
     """Baskets of all sizes over 30 items, and the matrix of how many each two items share."""

@@ -35,13 +35,13 @@ _FIRST_WAVE = 4
 _WAVE_GROWTH = 16
 
 
-def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_pairs(members: DataFrame, threshold: Fraction, crowd: int = CROWD) -> DataFrame:
     """All ``owner < owner2`` with similarity at or above ``threshold``.
 
     ``shared`` counts the items in both sets and ``either`` those in at least one.
     """
     copies, sets = _distinct_sets(members)
-    smaller, larger = _sides(_prefixes(sets, threshold), threshold)
+    smaller, larger = _sides(_prefixes(sets, threshold, crowd), threshold)
     similar = _verified(_candidates(lookup(larger, smaller, "item"), threshold), sets, threshold)
     equal = copies.where(F.col("copy") != F.col("owner")).select("owner", "size").distinct()
     equal = equal.select("owner", "owner", "size", "size").toDF(*similar.columns)
@@ -66,7 +66,7 @@ def family_links(members: DataFrame, threshold: Fraction, crowd: int = CROWD) ->
     ever larger waves of the others. Sets that are already connected are not compared again.
     """
     copies, sets = _distinct_sets(members)
-    prefixes = _prefixes(sets, threshold)
+    prefixes = _prefixes(sets, threshold, crowd)
     hubs = _crowd_hubs(prefixes, crowd)
     if largest_crowd := hubs.agg(F.max("sets")).first()[0]:
         spokes = lookup(prefixes, hubs, "item").select("owner", "size", "owner2", "size2")
@@ -93,7 +93,7 @@ def _distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies, materialize(lookup(members, kept, "owner"))
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     """The leading items of each set, with the number of its items in tiers ``before`` theirs.
 
     Counting by tier keeps the window small for a set of any size. It can only understate an
@@ -110,11 +110,24 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     leading = (
         tiered.groupBy("owner", "size", "tier")
         .count()
-        .withColumn("before", through - F.col("count"))
+        .withColumns({"before": through - F.col("count"), "matches": F.lit(_PREFIX_MATCHES)})
         .where(_in_prefix("before", "size", _share_of(F.col("size"), threshold)))
-        .select("owner", "tier", "before")
+        .select("owner", "tier", "before", "matches")
     )
-    return materialize(join_on(tiered, leading, ["owner", "tier"]).drop("tier"))
+    prefixes = materialize(join_on(tiered, leading, ["owner", "tier"]).drop("tier"))
+    return _shortened_before_crowds(prefixes, threshold, crowd)
+
+
+def _shortened_before_crowds(prefixes: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+    """Lower a set's ``matches`` to one if the extra item that a second takes would draw a crowd."""
+    spare = F.col("size") - _needed_overlap(F.col("size") * 2, threshold)
+    crowded = prefixes.groupBy("item").count().where(F.col("count") > crowd)
+    extras = lookup(prefixes.where(F.col("before") == spare + 1), crowded, "item", "left_semi")
+    shortened = materialize(extras.select("owner", F.lit(1).alias("fewer")).distinct())
+    if shortened.isEmpty():
+        return prefixes
+    flagged = lookup(prefixes, shortened, "owner", "left")
+    return materialize(flagged.withColumn("matches", F.coalesce("fewer", "matches")).drop("fewer"))
 
 
 def _sides(prefixes: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
@@ -180,10 +193,10 @@ def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
         meetings.where((size < size2) | ((size == size2) & (F.col("owner") < F.col("owner2"))))
         .where(size >= needed)
         .where(_in_prefix("before", "size", needed) & _in_prefix("before2", "size2", needed))
-        .groupBy("owner", "size", "owner2", "size2")
+        .groupBy("owner", "size", "owner2", "size2", "matches")
         .count()
-        .where(F.col("count") >= F.least(needed, F.lit(_PREFIX_MATCHES)))
-        .drop("count")
+        .where(F.col("count") >= F.least(needed, "matches"))
+        .drop("count", "matches")
     )
 
 
@@ -214,4 +227,4 @@ def _needed_overlap(both_sizes: Column, threshold: Fraction) -> Column:
 
 
 def _in_prefix(before: str, size: str, needed: Column) -> Column:
-    return F.col(before) < F.col(size) - needed + _PREFIX_MATCHES
+    return F.col(before) < F.col(size) - needed + F.col("matches")
