@@ -17,6 +17,7 @@ from tracktally.sources.folder import Folder, OwnFolder
 from tracktally.sources.sizes import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _WRITE_OPTIONS = {
     # These tables are mostly ids, for which building a dictionary costs more than it saves.
@@ -62,6 +63,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
@@ -87,14 +99,19 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
+    target = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _write_and_read(build(), target)
+
+
 def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate an iterative operator: its result is stored and the tables of its steps removed."""
 
     @wraps(operator)
     def run(df: DataFrame, *args, **options) -> DataFrame:
-        target = scratch_folder(df.sparkSession)
-        with scratch_scope(df.sparkSession):
-            return _write_and_read(operator(df, *args, **options), target)
+        return materialize_only(df.sparkSession, lambda: operator(df, *args, **options))
 
     return run
 
