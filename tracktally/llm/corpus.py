@@ -1,5 +1,7 @@
 """Reading a corpus, telling its rows apart and putting results beside them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -23,6 +25,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """Mark a side of a join as growing with the corpus, so that it is never broadcast."""
+    return df.hint("merge")
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {column.lower() for column in df.columns}
@@ -39,6 +46,17 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def keeping(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column
+) -> DataFrame:
+    """The rows whose results from ``operator`` meet the condition, with just their own columns."""
+    aliases = [
+        name if name.lower() in ("doc_id", "text") else f"column_{number}"
+        for number, name in enumerate(docs.columns)
+    ]
+    return operator(docs.toDF(*aliases)).where(condition).select(*aliases).toDF(*docs.columns)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
     """The ``text`` and 0/1 ``label`` of at most ``limit`` documents, stored, to fit a model on.
 
@@ -72,6 +90,10 @@ class NumberedRows:
         """``row``, a ``text`` that is never null, and any further expressions."""
         return self._docs.select(F.col(self._key).alias("row"), whole_text().alias("text"), *more)
 
+    def texts_of(self, rows: DataFrame) -> DataFrame:
+        """`texts` of just these rows."""
+        return self.texts().join(growing(rows.select("row")), "row", "left_semi")
+
     def to_ids(self, df: DataFrame, column: str) -> DataFrame:
         """Replace the row numbers in ``column`` with the ids of those rows."""
         if self._numbered_by_id:
@@ -83,7 +105,7 @@ class NumberedRows:
         """Every document with the columns of its ``row`` in ``results``; null where it has none."""
         results = results.withColumnRenamed("row", self._key)
         docs = self._docs.drop(*(name for name in results.columns if name != self._key))
-        return docs.join(results, self._key, "left").drop(self._key)
+        return docs.join(growing(results), self._key, "left").drop(self._key)
 
 
 def _has_unique_integer_ids(docs: DataFrame) -> bool:

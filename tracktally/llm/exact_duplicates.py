@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracktally.llm.corpus import NumberedRows
 from tracktally.operators.joins import shuffle_partitions, union_all
-from tracktally.sources.scratch import materialize
+from tracktally.sources.scratch import materialize, releasing_shuffles
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -44,12 +44,9 @@ def exact_duplicates(
     if first_digit < 1:
         raise ValueError("a digit must hold at least one byte")
     numbered = NumberedRows(docs)
-    texts = numbered.texts().select(
-        "row",
-        F.length("text").alias("characters"),
-        normalise(F.col("text")).cast("binary").alias("bytes"),
-    )
-    groups = _equal_groups(texts, first_digit).select(
+    with releasing_shuffles(docs.sparkSession):
+        groups = _equal_groups(numbered, normalise(F.col("text")).cast("binary"), first_digit)
+    groups = groups.select(
         "row",
         F.col("group").alias("keep_id"),
         "group_size",
@@ -64,15 +61,16 @@ def exact_duplicates(
     )
 
 
-def _equal_groups(texts: DataFrame, width: int) -> DataFrame:
-    """The ``group`` and ``group_size`` of each ``row`` whose ``bytes`` another row has too."""
-    length = F.length("bytes")
+def _equal_groups(numbered: NumberedRows, content: Column, width: int) -> DataFrame:
+    """The ``group`` and ``group_size`` of each ``row`` whose ``content`` another row has too."""
+    columns = ["row", F.length("text").alias("characters"), content.alias("bytes")]
+    texts, length = numbered.texts().select(*columns), F.length("bytes")
     first = texts.withColumns({"length": length, "group": length, "digit": _digit(0, width)})
     members = materialize(_split(first.drop("bytes")))
     compared = width
     undecided = members.where(F.col("length") > compared)
     ended = [members.where(F.col("length") <= compared)]
-    rest = materialize(texts.join(undecided.select("row"), "row", "left_semi"))
+    rest = materialize(numbered.texts_of(undecided).select(*columns))
     while not undecided.isEmpty():
         width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
         digits = rest.where(length > compared).withColumn("digit", _digit(compared, width))
