@@ -7,15 +7,59 @@ the labelled documents and mark the other as ``held_out``, so that their accurac
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracktally.llm.corpus import read_table, whole_text
+from tracktally.llm import spans
+from tracktally.llm.corpus import in_fold, read_table, whole_text
 from tracktally.llm.credentials import RULES, find_secrets
 from tracktally.llm.decontamination import contamination
 from tracktally.llm.encoding import tokenizer_file
 from tracktally.llm.exact_duplicates import exact_duplicates, without_white_space
+from tracktally.llm.language import fit_languages, identify_languages
+from tracktally.llm.near_duplicates import near_duplicates
+from tracktally.llm.packing import best_fit, cut_pieces
+from tracktally.llm.quality import fit_quality, score_quality
+from tracktally.llm.repeats import repeated_spans
 from tracktally.llm.token_counts import count_tokens
+from tracktally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
+SEQUENCE_LENGTH = 4096
+END_ID = 1
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity ``score``; from `TOXIC_FROM` on, it is ``predicted`` to be toxic."""
+    scored = score_toxicity(_texts(spark, folder), toxicity_model(spark, folder))
+    return _predictions(scored, _held_out_for_toxicity(), TOXIC_FROM)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that the folder's ``labels`` give, with a third of them held out."""
+    labels = read_table(spark, folder, "labels").where(~_held_out_for_toxicity())
+    return fit_toxicity(_texts(spark, folder), labels)
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality ``score``; from `GOOD_FROM` on, it is ``predicted`` to be good."""
+    docs, held_out = _texts(spark, folder), in_fold(0, 5)
+    model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out, GOOD_FROM)
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language, that language's share, and how often the language changes."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    labelled = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    switches = F.greatest(_count(F.col("runs")) - 1, F.lit(0)).alias("n_switches")
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", switches)
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: 85% similarity on shingles of three words."""
+    groups = near_duplicates(_texts(spark, folder), shingle_words=3, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +96,28 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all 50-byte strings of earlier documents are cut from it."""
+    return repeated_spans(_texts(spark, folder), min_bytes=50).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        spans.covered(F.col("repeats")).alias("n_removed"),
+        _count(F.col("repeats")).alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of `SEQUENCE_LENGTH` tokens."""
+    return packing_plan(_texts(spark, folder))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The result of `packing` for any documents, with a checksum in place of each piece's ids."""
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH, END_ID)
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of all that equal it but for white space."""
     digest = F.sha2(without_white_space(whole_text()), 256)
@@ -77,5 +143,14 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def _held_out_for_toxicity() -> Column:
+    return in_fold(1, 3)
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _count(array: Column) -> Column:
     return F.size(array).cast("long")
