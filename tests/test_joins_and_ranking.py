@@ -5,10 +5,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows, session_settings
+from tracktally.operators import joins
 from tracktally.operators.charts import Charts
 from tracktally.operators.dedup import cascade_delete, keep_first, keep_last
-from tracktally.operators.joins import join_on, lookup
+from tracktally.operators.joins import block_join, join_on, lookup, repeated_lookup
 from tracktally.operators.ranking import running_totals, share_of_total, top_n_per_group
+from tracktally.reports import affinity, customers
 
 
 @pytest.fixture
@@ -38,6 +40,37 @@ def test_a_lookup_spreads_hot_keys_over_tasks(spark, skewed, details, as_if_larg
     assert largest <= 2000 / 2
 
 
+def test_the_lines_are_probed_once_per_session(spark, small_sample, as_if_large, monkeypatch):
+    probe, probed = joins._probe, []
+
+    def record(df, *arguments):
+        probed.extend(df.inputFiles())
+        return probe(df, *arguments)
+
+    joins._probed.cache_clear()
+    monkeypatch.setattr(joins, "_probe", record)
+    for report in (affinity.genre_pairs, affinity.album_pairs, customers.customer_top_track):
+        report(spark, small_sample)
+    assert sum("invoice_line" in path for path in probed) == 1
+
+
+def test_a_repeated_lookup_shuffles_only_the_table(skewed, details, as_if_large):
+    with repeated_lookup(skewed, "key") as join:
+        joined = join(details)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ENSURE_REQUIREMENTS") == 1 and "InMemoryTableScan" in plan
+        assert_same_rows(joined, rows(join_on(skewed, details, ["key"])))
+
+
+def test_a_block_join_spreads_one_key_over_tasks(spark, as_if_large):
+    left = spark.range(0, 300, 1, 1).select((F.col("id") > 0).alias("key"), "id")
+    right = spark.range(0, 3000, 1, 1).select((F.col("id") > 0).alias("key"), F.col("id") * 2)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = block_join(left, right.toDF("key", "other"), ["key"]).groupBy(F.spark_partition_id())
+        sizes = [size for _, size in rows(tasks.count())]
+    assert sum(sizes) == 299 * 2999 + 1 and max(sizes) < sum(sizes) / 3
+
+
 def test_a_lookup_cannot_keep_unmatched_table_rows(skewed, details):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, details, "key", "full")

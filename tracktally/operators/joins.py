@@ -1,21 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-from functools import reduce
-from weakref import WeakKeyDictionary
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import lru_cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.sources.sizes import input_bytes, is_small
+from tracktally.sources.scratch import materialize
+from tracktally.sources.sizes import input_bytes, is_small, is_table
 
 # Hot keys are looked for in about this much input per shuffle partition. Which keys are found
 # affects only the balance of a join, never its result.
 _PROBE_BYTES = 8 << 10
-_MAX_HOT_KEYS = 1000
 
-# Iterative operators join the same frame again and again; it is probed once.
-_probed: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+# In a join of many rows to many, no row meets much more than this many partners in one task.
+_BLOCK_ROWS = 256
 
 
 def lookup(
@@ -50,23 +50,64 @@ def salted_join(
 ) -> DataFrame:
     """Spread the ``rows`` of each hot key over all partitions, with its ``table`` rows in each.
 
-    Finding the hot keys takes a pass over ``rows``. If those are costly to compute, give a cheaper
-    frame whose key columns are distributed the same way as ``keys_like``.
+    Finding the hot keys takes a pass over ``rows``, once per session. If those are costly to
+    compute, give a cheaper frame whose key columns are distributed the same way as ``keys_like``.
     """
     _require_left_sided(how)
     salts = shuffle_partitions(rows)
     hot = [] if is_small(rows) else _hot_keys(rows if keys_like is None else keys_like, keys, salts)
     if not hot:
         return join_on(rows, table, keys, how, nulls_match=nulls_match)
-
-    # A row's partition, unlike a random number, is the same when a lost task is run again.
     is_hot = _key_hash(keys).isin(hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted, copied = _salted(rows, is_hot, salts), _copied(table, is_hot, salts)
     return join_on(salted, copied, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that is `lookup` for these stored ``rows`` and any table.
+
+    The rows are shuffled once and stay on the executors, sorted, for as long as the block lasts,
+    so an iterative job moves only its tables. What an executor loses is read again from storage.
+    """
+    if is_small(rows):
+        yield partial(lookup, rows, keys=key)
+        return
+    salts, keys = shuffle_partitions(rows), [key, "_salt"]
+    is_hot = _key_hash([key]).isin(_hot_keys(rows, [key], salts))
+    held = _salted(rows, is_hot, salts).repartition(salts, *keys).sortWithinPartitions(*keys)
+
+    def join(table: DataFrame) -> DataFrame:
+        if not held.is_cached:
+            # Spark plans with the layout of a cache only once it is filled.
+            held.persist().count()
+        return join_on(held, _copied(table, is_hot, salts), keys).drop("_salt")
+
+    try:
+        yield join
+    finally:
+        held.unpersist()
+
+
+def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join many rows to many, in blocks, so that no key's product falls to one task.
+
+    ``right`` is read twice and must not have map columns.
+    """
+    blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("_blocks"))
+    blocks = materialize(blocks.where(F.col("_blocks") > 1))
+    if blocks.isEmpty():
+        return lookup(left, right, keys)
+    count, cell = F.coalesce("_blocks", F.lit(1)), [*keys, "_block"]
+    own_block = F.pmod(F.xxhash64(*right.columns), count)
+    right = lookup(right, blocks, keys, "left").withColumn("_block", own_block).drop("_blocks")
+    every_block = F.explode(F.sequence(F.lit(0), count - 1))
+    visits = lookup(left, blocks, keys, "left").withColumn("_block", every_block).drop("_blocks")
+    # A fixed number of partitions, or Spark would merge them before the rows multiply.
+    dealt = visits.repartition(shuffle_partitions(left), *visits.columns)
+    return lookup(dealt, right, cell, keys_like=visits).drop("_block")
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
@@ -106,15 +147,48 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
+def _salted(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    # A row's partition, unlike a random number, is the same when a lost task is run again.
+    return rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+
+
+def _copied(table: DataFrame, is_hot: Column, salts: int) -> DataFrame:
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys that would each fill over half of an average shuffle partition."""
-    known, question = _probed.setdefault(rows, {}), (partitions, *keys)
+    """Hashes of the keys that would each fill over half of an average shuffle partition.
+
+    A table is soon joined on its other ids as well, so one pass answers for all of them.
+    """
+    size, question = input_bytes(rows), tuple(keys)
+    application = rows.sparkSession.sparkContext.applicationId
+    known = _probed(application, rows.semanticHash(), tuple(rows.columns), size, partitions)
     if question not in known:
-        fraction = min(1.0, _PROBE_BYTES * partitions / max(input_bytes(rows), 1))
-        probe = rows.select(*keys).sample(fraction, seed=0).select(_key_hash(keys).alias("key"))
-        # The rollup's grand total comes first, under a null key.
-        commonest = probe.rollup("key").count().orderBy(F.desc("count"), "key")
-        counts = dict(commonest.take(_MAX_HOT_KEYS))
-        total = counts.pop(None, 0)
-        known[question] = [key for key, count in counts.items() if count * 2 * partitions > total]
+        ids = [(name,) for name in rows.columns if name.endswith("_id")] if is_table(rows) else []
+        fraction = min(1.0, _PROBE_BYTES * partitions / max(size, 1))
+        known.update(_probe(rows, list({question, *ids} - known.keys()), fraction, partitions))
     return known[question]
+
+
+@lru_cache(maxsize=1024)
+def _probed(*identity) -> dict[tuple[str, ...], list[int]]:
+    """What is known so far about the frames with this plan and input."""
+    return {}
+
+
+def _probe(
+    rows: DataFrame, questions: list[tuple[str, ...]], fraction: float, partitions: int
+) -> dict[tuple[str, ...], list[int]]:
+    sample = rows.select(*sorted({key for keys in questions for key in keys})).sample(fraction, 0)
+    # Every sampled row is also counted under a null key, which thus comes first with the total.
+    hashes = F.array(F.lit(None), *map(_key_hash, questions))
+    counts = sample.select(F.posexplode(hashes).alias("question", "key")).groupBy("question", "key")
+    # Fewer than two keys per partition can be hot, so this misses none.
+    found = counts.count().orderBy(F.desc("count"), "key").take(2 * partitions * len(questions) + 1)
+    hot = [row for row in found if row["count"] * 2 * partitions > found[0]["count"]]
+    return {
+        keys: [row.key for row in hot if row.question == number]
+        for number, keys in enumerate(questions, start=1)
+    }

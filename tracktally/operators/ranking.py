@@ -35,13 +35,14 @@ def top_n_per_group(
     """
     df = reusable(df)
     if n == 1:
-        ranked = df.groupBy(*by).agg(_best(measure, ascending), F.lit(1).alias("ranking"))
+        ranked = df.groupBy(*by).agg(best_value(measure, ascending), F.lit(1).alias("ranking"))
     else:
         ranked = _ranked_values(df, by, measure, n, ascending)
     return lookup(df, reusable(ranked), [*by, measure], nulls_match=True)
 
 
-def _best(measure: str, ascending: bool) -> Column:
+def best_value(measure: str, ascending: bool) -> Column:
+    """Aggregate: the highest ``measure``, or the lowest, under its own name. Null is lowest."""
     lowest = F.when(F.count(measure) == F.count("*"), F.min(measure))
     return (lowest if ascending else F.max(measure)).alias(measure)
 

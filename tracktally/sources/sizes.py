@@ -15,6 +15,14 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(table.computeStats().sizeInBytes()) for table in tables.values())
 
 
+def is_table(df: DataFrame) -> bool:
+    """Whether ``df`` just reads some columns of one table."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether all that ``df`` reads fits within ``spark.sql.autoBroadcastJoinThreshold``."""
     return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
