@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import partial
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import stores
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows
-from tracktally import StoredTable
+from tracktally import Store, StoredTable
 from tracktally.jobs.parallel import in_parallel
 from tracktally.sources.folder import Folder
 from tracktally.sources.id_ranges import within_id_spans
@@ -24,7 +25,6 @@ from tracktally.streaming import (
     lines_sql,
     revenue,
     revenue_sql,
-    running_table,
 )
 from tracktally.streaming.runner import Pace
 from tracktally.streaming.running_table import RunningTotals
@@ -87,12 +87,6 @@ def deliver_in_shuffled_thirds(inbox):
         inbox.deliver(**{name: data[third::3] for name, data in tables.items()})
 
 
-def ration_rewrites(monkeypatch, bytes_per_row):
-    """Treat even the smallest table like a large one, so that scattered rows have to wait."""
-    monkeypatch.setattr(running_table, "CHEAP_REWRITE_BYTES", 0)
-    monkeypatch.setattr(running_table, "REWRITE_BYTES_PER_ROW", bytes_per_row)
-
-
 def test_out_of_order_with_a_stop_in_the_middle_of_a_batch(
     spark, inbox, tmp_path, stop_before_publishing
 ):
@@ -109,26 +103,7 @@ def test_out_of_order_with_a_stop_in_the_middle_of_a_batch(
     for_each_stream(spark, check)
 
 
-def test_waiting_rows_count_once_even_after_a_stop(
-    spark, inbox, tmp_path, stop_before_publishing, monkeypatch
-):
-    ration_rewrites(monkeypatch, bytes_per_row=1)
-    deliver_in_shuffled_thirds(inbox)
-
-    def check(job, sql, last_table):
-        run = partial(job, spark, inbox.folder, tmp_path / "out", FILE_BY_FILE)
-        stop_before_publishing(last_table, version=3)
-        with pytest.raises(StreamingQueryException, match="Interrupted"):
-            run()
-        assert_matches_sql(run(), inbox.folder, sql)
-        table = tmp_path / "out" / job.__name__ / last_table
-        assert StoredTable(spark, table / "waiting").exists(3)
-
-    for_each_stream(spark, check)
-
-
-def test_a_partition_is_rewritten_only_when_enough_rows_wait(spark, tmp_path, monkeypatch):
-    ration_rewrites(monkeypatch, bytes_per_row=10)
+def test_the_stored_table_is_whole_after_every_batch(spark, tmp_path, as_if_large):
     label = (F.col("id") / 1000).cast("int")
     totals = RunningTotals(Folder(spark, tmp_path), "id bigint, n bigint", ["id"], label)
     stored, expected = StoredTable(spark, tmp_path), Counter()
@@ -136,15 +111,26 @@ def test_a_partition_is_rewritten_only_when_enough_rows_wait(spark, tmp_path, mo
     def rewritten_by(batch_id, ids):
         totals.apply(batch_id, frame(spark, "id bigint, n bigint", [(i, 1) for i in ids]))
         expected.update(ids)
-        assert_same_rows(totals.read(), expected.items())
+        assert_same_rows(stored.read(), expected.items())
         before = stored.version(batch_id).folders
         return {name for name, _ in stored.version().folders.items() - before.items()}
 
     assert rewritten_by(0, range(0, 3000, 10)) == {"0", "1", "2"}
-    assert rewritten_by(1, [0, 1, 1000, *range(2000, 3000)]) == {"2"}
-    assert rewritten_by(2, [1, 1000]) == set()
-    assert rewritten_by(3, range(1000)) == {"0"}
-    assert rows(StoredTable(spark, tmp_path / "waiting").read()) == [(1000, 2)]
+    assert rewritten_by(1, [1, 1000]) == {"0", "1"}
+    assert rewritten_by(2, range(1000)) == {"0"}
+
+
+def test_a_stored_table_is_streamed_until_it_is_rewritten(spark, corner_shop, tmp_path):
+    invoices = StoredTable(spark, tmp_path / "invoice")
+    invoices.replace(Store(spark, corner_shop)["invoice"], F.col("invoice_id") % 3)
+    for _ in range(2):
+        daily = revenue.stream_daily_revenue(spark, tmp_path, tmp_path / "out")
+        assert_matches_sql(daily, corner_shop, revenue_sql.STREAM_DAILY_REVENUE)
+    invoices.replace(invoices.read())
+    with pytest.raises(ValueError, match="rewritten"):
+        revenue.stream_daily_revenue(spark, tmp_path, tmp_path / "out")
+    daily = revenue.stream_daily_revenue(spark, tmp_path, tmp_path / "anew")
+    assert_matches_sql(daily, corner_shop, revenue_sql.STREAM_DAILY_REVENUE)
 
 
 def test_a_paused_job_shows_its_result_without_taking_in_more(spark, inbox, tmp_path):
@@ -178,6 +164,37 @@ def test_churn_follows_the_clock_and_a_late_invoice_withdraws_it(spark, inbox, t
     assert status_after(invoice(4, 1, "2020-10-01")) == ("None", False)
 
 
+def test_a_late_invoice_without_a_customer_does_not_turn_the_clock_back(spark, tmp_path):
+    def check(order):
+        inbox = Inbox(tmp_path / "".join(str(number) for number, *_ in order))
+        for arrival in order:
+            inbox.deliver(invoice=[arrival])
+            statuses = churn.stream_churn_status(spark, inbox.folder, inbox.folder / "out")
+        (status,) = statuses.collect()
+        assert (str(status.first_churn_date), status.inactive) == ("2021-02-28", True)
+
+    days = [(1, None, "2021-06-01"), (2, None, "2019-01-01"), (3, 1, "2020-02-29")]
+    in_parallel(spark, check, list(permutations(invoice(*day) for day in days)))
+
+
+def test_a_batch_that_leaves_the_clock_alone_reads_only_its_partitions(
+    spark, inbox, tmp_path, monkeypatch
+):
+    inbox.deliver(invoice=[invoice(1, 1, "2021-06-01"), invoice(2, 10**9, "2020-01-01")])
+    churn.stream_churn_status(spark, inbox.folder, tmp_path / "out")
+    read, asked = StoredTable.read, []
+
+    def record(table, partitions=None, number=None):
+        if table.folder.path.endswith("customer_status") and number == 1:
+            asked.append(partitions and set(partitions))
+        return read(table, partitions, number)
+
+    monkeypatch.setattr(StoredTable, "read", record)
+    inbox.deliver(invoice=[invoice(3, 1, "2021-01-01")])
+    assert churn.stream_churn_status(spark, inbox.folder, tmp_path / "out").count() == 2
+    assert asked and all(partitions == {"0"} for partitions in asked)
+
+
 def test_a_refund_lets_a_track_back_into_the_chart(spark, inbox, tmp_path):
     inbox.deliver(invoice=[invoice(1, 1, "2021-01-06")], track=stores.CORNER_SHOP["track"])
 

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_IDS_PER_RANGE_LOG2 = 24
-_RANGE_PARTITIONS = 4096
+_IDS_PER_RANGE_LOG2 = 21
+_RANGE_PARTITIONS = 32_768
 _MAX_SPANS = 32
 
 

@@ -60,7 +60,7 @@ def stream_weekly_track_chart(
         best_first = [F.desc("revenue"), "track_id"]
         charts.apply(batch_id, first_per_group(changed, ["week_start"], best_first, k))
 
-    stream = table_stream(store, "invoice_line", pace).drop("invoice_line_id")
+    stream = table_stream(store, "invoice_line", output, pace).drop("invoice_line_id")
     consume(stream, apply_batch, output, pace)
     return charts.read()
 
@@ -105,6 +105,6 @@ def stream_genre_pairs(
         pairs.apply(batch_id, additions.toDF("genre_id", "genre_id2", "pairs_count"))
         baskets.apply(batch_id, grown)
 
-    stream = table_stream(store, "invoice_line", pace).select("invoice_id", "track_id")
+    stream = table_stream(store, "invoice_line", output, pace).select("invoice_id", "track_id")
     consume(stream, apply_batch, output, pace)
     return pairs.read()

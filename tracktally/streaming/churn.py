@@ -10,7 +10,7 @@ from tracktally.sources.id_ranges import id_range
 from tracktally.sources.scratch import materialize, output_folder
 from tracktally.sources.store import Source, Store
 from tracktally.streaming.runner import CATCH_UP, Pace, consume, table_stream
-from tracktally.streaming.running_table import RunningTable
+from tracktally.streaming.running_table import RunningTable, RunningTotals
 
 
 def stream_churn_status(
@@ -24,20 +24,29 @@ def stream_churn_status(
     """Each customer's last purchase, first churn date and whether they are inactive.
 
     A late invoice can fill any gap and so withdraw a churn. The table therefore keeps each
-    customer's distinct purchase days, of which there are no more than the calendar has. Invoices
-    without a customer share a hidden row, because they still move the clock.
+    customer's distinct purchase days, of which there are no more than the calendar has. The clock
+    is the latest invoice, with or without a customer. Only when it moves are other customers than
+    the batch's own looked at, and only those whose status is then due to change.
     """
     output = output_folder(spark, output_dir) / "stream_churn_status"
     statuses = RunningTable(
         output / "customer_status",
         "customer_id bigint, last_purchase timestamp_ntz, first_churn_date date, inactive boolean,"
-        " days array<date>",
+        " next_due timestamp_ntz, days array<date>",
         keys=["customer_id"],
         label=id_range("customer_id"),
     )
-    deadline = plus_months(F.to_date("last_purchase"), gap_months)
-    overdue = deadline < F.to_date("clock")
-    inactive = plus_months("last_purchase", inactive_months) < F.col("clock")
+    clocks = RunningTotals(
+        output / "clock",
+        "stream string, clock timestamp_ntz",
+        keys=["stream"],
+        label=F.col("stream"),
+        aggregates={"clock": F.max("clock")},
+    )
+
+    def clock_before(batch_id: int) -> str | None:
+        ticks = clocks.before(batch_id).select(F.col("clock").cast("string")).collect()
+        return ticks[0].clock if ticks else None
 
     def apply_batch(invoices: DataFrame, batch_id: int) -> None:
         arrived = materialize(
@@ -46,23 +55,38 @@ def stream_churn_status(
                 F.collect_set(F.to_date("invoice_date")).alias("days"),
             )
         )
-        stored = statuses.before(batch_id)
-        clock = F.greatest(*(df.agg(F.max("last_purchase")).scalar() for df in (stored, arrived)))
-        outdated = stored.withColumn("clock", clock).where(
-            (inactive & ~F.col("inactive")) | (overdue & F.col("first_churn_date").isNull())
-        )
-        nearby = statuses.before(batch_id, near=arrived)
-        returning = nearby.join(arrived, "customer_id", "left_semi")
-        histories = _merge_histories(arrived, returning, outdated).withColumn("clock", clock)
-        first_churn = F.coalesce(_first_gap_lapse("days", gap_months), F.when(overdue, deadline))
-        statuses.apply(
-            batch_id, histories.withColumns({"first_churn_date": first_churn, "inactive": inactive})
-        )
+        latest = arrived.agg(F.lit("invoice"), F.max("last_purchase"))
+        clocks.apply(batch_id, latest.toDF("stream", "clock"))
+        now = clock_before(batch_id + 1)
+        clock = F.lit(now).cast("timestamp_ntz")
+
+        buyers = arrived.where(F.col("customer_id").isNotNull())
+        parts = [buyers, statuses.before(batch_id, buyers).join(buyers, "customer_id", "left_semi")]
+        if now != clock_before(batch_id):
+            parts.append(statuses.before(batch_id).where(F.col("next_due") < clock))
+        histories = _merge_histories(*parts)
+        statuses.apply(batch_id, _with_status(histories, clock, gap_months, inactive_months))
 
-    stream = table_stream(Store.open(spark, source), "invoice", pace)
+    stream = table_stream(Store.open(spark, source), "invoice", output, pace)
     dated = stream.select("customer_id", "invoice_date").where(F.col("invoice_date").isNotNull())
     consume(dated, apply_batch, output, pace)
-    return statuses.read().where(F.col("customer_id").isNotNull()).drop("days")
+    return statuses.read().drop("next_due", "days")
+
+
+def _with_status(
+    histories: DataFrame, clock: Column, gap_months: int, inactive_months: int
+) -> DataFrame:
+    """Add the status at ``clock``, and ``next_due``: until then, time alone cannot change it."""
+    deadline = plus_months(F.to_date("last_purchase"), gap_months)
+    active_until = plus_months("last_purchase", inactive_months)
+    lapsed = F.when(deadline < F.to_date(clock), deadline)
+    first_churn = F.coalesce(_first_gap_lapse("days", gap_months), lapsed)
+    next_due = F.least(
+        F.when(~F.col("inactive"), active_until),
+        F.when(F.col("first_churn_date").isNull(), deadline.cast("timestamp_ntz")),
+    )
+    status = {"first_churn_date": first_churn, "inactive": active_until < clock}
+    return histories.withColumns(status).withColumn("next_due", next_due)
 
 
 def _merge_histories(*parts: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def stream_dedup_invoice_lines(
         postings = distinct_lines.combine(lines.withColumn("postings", F.lit(1)))
         distinct_lines.apply(batch_id, postings)
 
-    stream = table_stream(Store.open(spark, source), "invoice_line", pace)
+    stream = table_stream(Store.open(spark, source), "invoice_line", output, pace)
     consume(stream, apply_batch, output, pace)
     return distinct_lines.read()
 
@@ -56,10 +56,10 @@ def stream_invoice_baskets(
         # An id has one invoice, so the maximum just picks the only value there is.
         aggregates={name: F.max(name) for name in ("customer_id", "spending", "invoiced")},
     )
-    invoices = table_stream(store, "invoice", pace).select(
+    invoices = table_stream(store, "invoice", output, pace).select(
         "invoice_id", "customer_id", F.col("total").alias("spending"), F.lit(True).alias("invoiced")
     )
-    lines = table_stream(store, "invoice_line", pace).select(
+    lines = table_stream(store, "invoice_line", output, pace).select(
         "invoice_id", F.lit(1).alias("total_track"), line_revenue().alias("line_revenue")
     )
     arrivals = invoices.unionByName(lines, allowMissingColumns=True)

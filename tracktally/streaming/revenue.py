@@ -32,7 +32,7 @@ def stream_daily_revenue(
         label=F.year("sale_date"),
     )
     totals = (
-        table_stream(Store.open(spark, source), "invoice", pace)
+        table_stream(Store.open(spark, source), "invoice", output, pace)
         .where(F.col("invoice_date").isNotNull())
         .groupBy(F.to_date("invoice_date").alias("sale_date"), "billing_country")
         .agg(F.count("*").alias("number_of_invoices"), money_sum("total").alias("total_revenue"))
@@ -74,7 +74,7 @@ def stream_monthly_sales(
         months.apply(batch_id, additions)
         counted.apply(batch_id, sales.where(is_new))
 
-    stream = table_stream(store, "invoice_line", pace).drop("invoice_line_id", "track_id")
+    stream = table_stream(store, "invoice_line", output, pace).drop("invoice_line_id", "track_id")
     consume(stream, apply_batch, output, pace)
     return months.read()
 
@@ -119,7 +119,8 @@ def stream_corrected_location_revenue(
         places.apply(batch_id, _location_totals(moves))
         latest.apply(batch_id, winners)
 
-    feed = changes.accepted(changes.with_status(table_stream(store, "invoice_change", pace)))
+    delivered = table_stream(store, "invoice_change", output, pace)
+    feed = changes.accepted(changes.with_status(delivered))
     consume(feed.select(*billed, *changes.PRECEDENCE, "op"), apply_batch, output, pace)
     return places.read().drop("invoices_with_total")
 

@@ -11,6 +11,7 @@ from tracktally.sources.schemas import SCHEMAS
 from tracktally.sources.scratch import scratch_scope
 from tracktally.sources.sizes import is_small
 from tracktally.sources.store import SchemaError, Store
+from tracktally.sources.stored_table import StoredTable
 
 _PROGRESS = "progress"
 
@@ -35,17 +36,40 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def table_stream(store: Store, name: str, pace: Pace) -> DataFrame:
-    """The rows of ``<name>.parquet`` as its files appear, or the stream the store was given."""
+def table_stream(store: Store, name: str, output: Folder, pace: Pace) -> DataFrame:
+    """A table as a stream for the job that keeps its progress in ``output``.
+
+    It is the stream that the store was given, or the rows of ``<name>.parquet`` as its files
+    appear, or else those of the table that a job has stored.
+    """
     if name in store.given:
         return store[name]
-    if store.folder is None or not store.folder.contains(f"{name}.parquet"):
-        raise SchemaError(f"there is no {name}.parquet to read as a stream")
+    if store.folder is None:
+        raise SchemaError(f"table {name} is missing")
+    if store.folder.contains(f"{name}.parquet"):
+        paths = [f"{name}.parquet"]
+    else:
+        paths = _stored_paths(store.folder, name, output)
     # By default Spark would skip a file that turns up with a timestamp over a week old.
     options = {"maxBytesPerTrigger": pace.batch_bytes, "maxFileAge": "36500d"}
     # Spark streams a lone file only if it is named by a pattern, hence the braces.
-    files = store.folder / f"{{{name}.parquet}}"
-    return store.spark.readStream.options(**options).schema(SCHEMAS[name]).parquet(files.path)
+    files = store.folder / f"{{{','.join(paths)}}}"
+    reader = store.spark.readStream.options(**options, recursiveFileLookup="/" in paths[0])
+    return reader.schema(SCHEMAS[name]).parquet(files.path)
+
+
+def _stored_paths(folder: Folder, name: str, output: Folder) -> list[str]:
+    """The data folders of a stored table. Once rewritten, its rows would all arrive again."""
+    table = StoredTable(folder.spark, folder / name)
+    if not table.exists():
+        raise SchemaError(f"table {name} is missing")
+    paths = sorted(f"{name}/{path}" for path in table.version().folders.values())
+    sources = output / "sources"
+    if not sources.contains(name):
+        sources.publish_text(name, "\n".join(paths))
+    if sources.read_text(name).splitlines() != paths:
+        raise ValueError(f"{name} was rewritten after this stream read it; use a new output folder")
+    return paths or [f"{name}.parquet"]
 
 
 def batch_store(store: Store, lines: DataFrame) -> Store:

@@ -4,12 +4,10 @@ Batch n turns version n of a table into version n + 1. When Spark replays a batc
 a table that already has the new version skips it and every other starts from the same old rows
 as before, so a job may keep several tables without a transaction across them.
 
-A batch rewrites only partitions that it has rows for. Late rows are scattered, though, and a few
-of them would still rewrite most of a large table. So they wait in a small table beside it until
-their partition has enough of them, and are merged in whenever the table is read.
+A batch rewrites just the partitions that it has rows for, so every version is the whole table.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +16,8 @@ from pyspark.sql.types import StructType
 from tracktally.operators.joins import join_on
 from tracktally.sources.folder import Folder
 from tracktally.sources.scratch import materialize
-from tracktally.sources.sizes import input_bytes
 from tracktally.sources.stored_table import StoredTable, partition_rows
 
-# No row waits if rewriting all partitions that the batch touches takes no more than this.
-CHEAP_REWRITE_BYTES = 1 << 30
-
-# Otherwise each row pays for rewriting this much of its partition.
-REWRITE_BYTES_PER_ROW = 64 << 10
-
 
 class RunningTable:
     """A table in which the rows of a batch replace all stored rows with the same keys.
@@ -45,7 +36,6 @@ class RunningTable:
         tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._table = StoredTable(folder.spark, folder)
-        self._waiting = StoredTable(folder.spark, folder / "waiting")
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._label = label.cast("string")
@@ -64,29 +54,18 @@ class RunningTable:
         """The rows as they were before a batch; if given, only in the partitions of ``near``."""
         everywhere = near is None or self._was_empty(batch_id)
         partitions = None if everywhere else partition_rows(near, self._label)
-        stored = self._table.read(partitions, batch_id)
-        if not self._waiting.exists(batch_id):
-            return stored
-        waiting = self._waiting.read(number=batch_id)
-        if not everywhere:
-            waiting = waiting.where(self._is_in(partitions))
-        return self._tidy(self._merge(stored, waiting))
+        return self._table.read(partitions, batch_id)
 
     def apply(self, batch_id: int, rows: DataFrame) -> None:
         """Merge in the rows of a batch, unless an earlier attempt has done so."""
         if self._table.exists(batch_id + 1):
             return
-        rows, due = rows.to(self._schema), set()
-        if self._waiting.exists(batch_id):
-            rows = self._merge(self._waiting.read(number=batch_id), materialize(rows))
+        rows, touched = rows.to(self._schema), {}
         if not self._was_empty(batch_id):
             rows = materialize(rows)
             touched = partition_rows(rows, self._label)
-            due = self._worth_rewriting(touched, batch_id)
-            if len(due) < len(touched) and not self._waiting.exists(batch_id + 1):
-                self._waiting.replace(rows.where(~self._is_in(due)), number=batch_id + 1)
-            rows = self._merge(self._table.read(due, batch_id), rows.where(self._is_in(due)))
-        self._table.replace_partitions(self._tidy(rows), self._label, due, batch_id + 1)
+            rows = self._merge(self._table.read(touched, batch_id), rows)
+        self._table.replace_partitions(self._tidy(rows), self._label, touched, batch_id + 1)
 
     def _merge(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return self._matching(older, newer, "left_anti").unionByName(newer)
@@ -94,14 +73,6 @@ class RunningTable:
     def _matching(self, older: DataFrame, newer: DataFrame, how: str) -> DataFrame:
         return join_on(older, newer.select(*self._keys), self._keys, how, nulls_match=True)
 
-    def _worth_rewriting(self, touched: Mapping[str, int], batch_id: int) -> set[str]:
-        size = input_bytes(self._table.read(touched, batch_id))
-        needed = 0 if size <= CHEAP_REWRITE_BYTES else size / len(touched) / REWRITE_BYTES_PER_ROW
-        return {label for label, rows in touched.items() if rows >= needed}
-
-    def _is_in(self, partitions: Collection[str]) -> Column:
-        return self._label.isin(list(partitions))
-
     def _was_empty(self, batch_id: int) -> bool:
         return not self._table.version(batch_id).folders
 
