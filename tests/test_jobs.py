@@ -173,6 +173,14 @@ def test_release_years_outlast_later_runs(spark, corner_shop, tmp_path):
     assert_same_rows(backfill_release_year(spark, corner_shop, tmp_path), expected)
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_release_reports_may_come_in_either_order(spark, tmp_path, step):
+    for report in [(10, 1995, "2021-01-01"), (10, 1990, "2020-01-01")][::step]:
+        shop = stores.write(tmp_path, CORNER_SHOP, album_release=[report])
+        albums = backfill_release_year(spark, shop, shop)
+    assert albums.where("album_id = 10").first().ReleaseYear == 1995
+
+
 @pytest.mark.parametrize("build, size", [(sales_fact_table, 14), (customer_value_table, 4)])
 def test_rebuilding_a_wide_table_replaces_it(spark, awkward, corner_shop, tmp_path, build, size):
     build(spark, awkward, tmp_path)
@@ -192,6 +200,41 @@ class TestCorrections:
         rejected = StoredTable(spark, tmp_path / "rejected_change").read()
         assert rows(rejected) == [(*bad, 1, "bad_total")]
 
+    def test_validating_adds_to_the_quarantine_of_a_merge(self, spark, tmp_path):
+        for number, job in enumerate([merge_invoice_changes, validate_invoice_changes]):
+            shop = stores.write(tmp_path, CORNER_SHOP, invoice_change=[change(number, "?", 0, 1)])
+            result = job(spark, shop, shop)
+        assert rows(result.select("change_id")) == [(1,)]
+        rejected = StoredTable(spark, tmp_path / "rejected_change").read()
+        assert_same_rows(rejected.select("change_id"), [(0,), (1,)])
+
+    def test_a_merge_applies_its_feed_again_after_a_reload(self, spark, corner_shop, tmp_path):
+        feed = [change(1, "D", 0, 7), change(2, "U", 0, 1), change(3, "I", 0, 99)]
+        shop = stores.write(tmp_path, CORNER_SHOP, invoice_change=feed)
+        for _ in range(2):
+            StoredTable(spark, tmp_path / "invoice").replace(Store(spark, corner_shop)["invoice"])
+            merged = merge_invoice_changes(spark, shop, shop)
+            assert_matches_sql(merged, shop, EXPECTED[merge_invoice_changes])
+
+    def test_a_refresh_takes_in_late_lines(self, spark, tmp_path):
+        far_away = (10**9, 1, "2018-01-01", None, None, None, "1.00")
+        tables = CORNER_SHOP | {"invoice": [*CORNER_SHOP["invoice"], far_away]}
+        refresh_monthly_sales(spark, stores.write(tmp_path, tables), tmp_path)
+        for late in [(98, 3, 101, "50.00", 1), (99, 10**9, 101, "7.00", 1)]:
+            tables["invoice_line"] = [*tables["invoice_line"], late]
+            feed = [change(1, "U", 0, 3, "2020-07-01 00:00:00")]
+            shop = stores.write(tmp_path, tables, invoice_change=feed)
+            refreshed = refresh_monthly_sales(spark, shop, shop)
+            assert_matches_sql(refreshed, shop, EXPECTED[refresh_monthly_sales])
+
+    def test_a_refresh_may_follow_the_merge_of_its_feed(self, spark, tmp_path):
+        refresh_monthly_sales(spark, stores.write(tmp_path, CORNER_SHOP), tmp_path)
+        feed = [change(1, "U", 0, 3, "2020-07-01 00:00:00"), change(2, "D", 0, 7)]
+        shop = stores.write(tmp_path, CORNER_SHOP, invoice_change=feed)
+        merge_invoice_changes(spark, shop, shop)
+        refreshed = refresh_monthly_sales(spark, shop, shop)
+        assert_matches_sql(refreshed, shop, EXPECTED[refresh_monthly_sales])
+
     def test_a_stopped_merge_leaves_the_old_table(
         self, spark, awkward, tmp_path, stop_before_publishing
     ):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally.plans import changes
+from tracktally.sources.folder import Folder
 from tracktally.sources.id_ranges import id_range
 from tracktally.sources.scratch import output_folder, reusable
 from tracktally.sources.store import Source, Store
@@ -13,21 +14,20 @@ from tracktally.sources.stored_table import StoredTable, partition_rows
 def validate_invoice_changes(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the feed into the tables ``accepted_change`` and ``rejected_change``.
+    """Store the feed's valid changes as ``accepted_change``; add the rest to ``rejected_change``.
 
-    Redeliveries collapse into one row. Returns every change with its status and, for an accepted
-    insert or update, its typed date and total.
+    Redeliveries collapse into one row. Returns every change of the feed with its status and, for
+    an accepted insert or update, its typed date and total.
     """
     output = output_folder(spark, output_dir)
     checked = reusable(changes.checked_changes(Store.open(spark, source)["invoice_change"]))
+    _quarantine(checked, output)
     accepted = StoredTable(spark, output / "accepted_change")
-    rejected = StoredTable(spark, output / "rejected_change")
-    rejected.replace(changes.rejected(checked))
     accepted.replace(changes.accepted(checked))
 
     verdict = ["change_id", "deliveries", "status"]
     typed = accepted.read().select(*verdict, "invoice_date", "total")
-    return typed.unionByName(rejected.read().select(*verdict), allowMissingColumns=True)
+    return typed.unionByName(changes.rejected(checked).select(*verdict), allowMissingColumns=True)
 
 
 def merge_invoice_changes(
@@ -36,7 +36,8 @@ def merge_invoice_changes(
     """Apply the feed's inserts, updates and deletes to the stored ``invoice`` table; return it.
 
     The invoices are copied from ``source`` if none are stored yet. Invalid changes are added to
-    ``rejected_change`` and not applied. Only the id ranges with a new change are rewritten.
+    ``rejected_change`` and not applied. A change is applied wherever the table differs from it,
+    also after a stop or a reload, and only the id ranges with such a difference are rewritten.
     """
     store = Store.open(spark, source)
     output = output_folder(spark, output_dir)
@@ -44,26 +45,35 @@ def merge_invoice_changes(
     invoices.create_if_missing(store["invoice"], label)
 
     checked = reusable(changes.checked_changes(store["invoice_change"]))
-    quarantine = StoredTable(spark, output / "rejected_change")
-    quarantine.replace(_added_to(quarantine, changes.rejected(checked)))
-
-    log = StoredTable(spark, output / "invoice_change_log")
-    pending = _unmerged_winners(changes.accepted(checked), log, invoices.next_number())
+    _quarantine(checked, output)
+    winners = logged_winners(checked, output)
+    pending = reusable(_unapplied(winners, invoices.read(partition_rows(winners, label))))
     if touched := partition_rows(pending, label):
         merged = changes.apply_changes(invoices.read(touched), pending)
         invoices.replace_partitions(merged, label, touched)
     return invoices.read()
 
 
-def _unmerged_winners(valid: DataFrame, log: StoredTable, next_version: int) -> DataFrame:
-    """Log each invoice's winning change, and return those that the invoices do not have yet.
+def logged_winners(checked: DataFrame, output: Folder) -> DataFrame:
+    """Each invoice's winning change, of these and of all that ``invoice_change_log`` has seen.
 
-    With the log, a later feed may repeat earlier changes, leave them out, or bring older ones. A
-    change is logged with the version of the invoices that will hold it, so a stop loses none.
+    With the log, a later feed may repeat earlier changes, leave them out, or bring older ones.
     """
-    arrived = valid.withColumn("merged_in", F.lit(next_version))
-    log.replace(changes.winning_changes(_added_to(log, arrived)))
-    return log.read().where(F.col("merged_in") == next_version)
+    log = StoredTable(output.spark, output / "invoice_change_log")
+    log.replace(changes.winning_changes(_added_to(log, changes.accepted(checked))))
+    return log.read()
+
+
+def _unapplied(winners: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The changes whose invoice is not as they leave it."""
+    row = F.struct(*invoices.columns)
+    stored = winners.join(invoices.select("invoice_id", row.alias("stored")), "invoice_id", "left")
+    return stored.where(~F.col("stored").eqNullSafe(F.when(changes.sets_row(), row))).drop("stored")
+
+
+def _quarantine(checked: DataFrame, output: Folder) -> None:
+    table = StoredTable(output.spark, output / "rejected_change")
+    table.replace(_added_to(table, changes.rejected(checked)))
 
 
 def _added_to(table: StoredTable, arrived: DataFrame) -> DataFrame:

@@ -1,94 +1,91 @@
 """Keeping the stored monthly sales report in line with late corrections to the invoices.
 
-A change matters to the report only if it moves an invoice between months, deletes it or creates
-it. So the report is the totals of the invoices as they first were, plus what those moves add and
-take away. That sum is the same however often a refresh is stopped or repeated.
+Beside the report lies a ledger of its totals per block of neighbouring invoice ids, each with a
+fingerprint of what was counted: the month of every invoice and the amount of every line. A refresh
+recounts just the blocks whose fingerprint has changed. So it equals a full rebuild whatever changed
+them, be it the feed, a late line or a reload, and however often it is stopped or repeated.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally.functions.arithmetic import money_sum
+from tracktally.jobs.corrections import logged_winners
 from tracktally.operators.joins import lookup
 from tracktally.plans import changes
-from tracktally.plans.sales import MONTH, dated_invoice_sales, invoice_month, invoice_sales
+from tracktally.plans.sales import MONTH, dated_invoice_sales, invoice_month, line_revenue
 from tracktally.sources.scratch import materialize, output_folder
 from tracktally.sources.store import Source, Store
 from tracktally.sources.stored_table import StoredTable, partition_rows
 
+_IDS_PER_BLOCK_LOG2 = 8
+_COUNTED = ["block", "fingerprint"]
+
 
 def refresh_monthly_sales(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored ``monthly_sales`` report in line with the change feed, and return it.
 
-    The first run builds the report from the unchanged invoices. From then on only the lines of
-    moved invoices are added up, and only the months that come out differently are rewritten.
-    Refresh with a feed before merging it into the source's invoices, not after.
+    The first run starts with the report of the unchanged invoices. Only the months that come out
+    differently are rewritten. It does not matter whether the feed has been merged already.
     """
     store = Store.open(spark, source)
     output = output_folder(spark, output_dir)
-    original = StoredTable(spark, output / "monthly_sales_original")
-    original.create_if_missing(_totals(dated_invoice_sales(store).withColumn("sign", F.lit(1))))
+    ledger = StoredTable(spark, output / "monthly_sales_ledger")
     report = StoredTable(spark, output / "monthly_sales")
-    report.create_if_missing(_as_report(original.read()), _month_label())
+    if not ledger.exists():
+        ledger.replace(_block_totals(store, _fingerprints(store)))
+    report.create_if_missing(_as_report(ledger.read()), _month_label())
 
-    moves = _updated_moves(store, StoredTable(spark, output / "monthly_sales_moves"))
-    corrections = _totals(_moved_sales(store["invoice_line"], moves))
-    fresh = materialize(_as_report(original.read().unionByName(corrections)))
+    winners = logged_winners(changes.checked_changes(store["invoice_change"]), output)
+    _recount(store.replacing(invoice=changes.apply_changes(store["invoice"], winners)), ledger)
+    fresh = materialize(_as_report(ledger.read()))
     if stale := _differing_months(report.read(), fresh):
         report.replace_partitions(fresh.where(_month_label().isin(stale)), _month_label(), stale)
     return report.read()
 
 
-def _updated_moves(store: Store, log: StoredTable) -> DataFrame:
-    """Log the ``origin`` and ``target`` month of each changed invoice; return those that differ.
+def _recount(store: Store, ledger: StoredTable) -> None:
+    """Keep the ledger's blocks that are still as they were counted, and count the others."""
+    current = materialize(_fingerprints(store))
+    changed = materialize(current.join(ledger.read(), _COUNTED, "left_anti"))
+    tables = {
+        name: lookup(store[name].withColumn("block", _block()), changed, "block", "left_semi")
+        for name in ("invoice", "invoice_line")
+    }
+    unchanged = ledger.read().join(current, _COUNTED, "left_semi")
+    ledger.replace(unchanged.unionByName(_block_totals(store.replacing(**tables), changed)))
 
-    Either is null where the invoice does not exist. The log keeps the winning change's precedence,
-    so a later feed may repeat earlier changes, leave them out, or bring older ones.
-    """
-    month = F.struct(*invoice_month())
-    targets = changes.accepted(changes.with_status(store["invoice_change"])).select(
-        "invoice_id", *changes.PRECEDENCE, F.when(changes.sets_row(), month).alias("target")
-    )
-    targets = materialize(changes.winning_changes(targets))
-    changed = store["invoice"].join(targets, "invoice_id", "left_semi")
-    origins = changed.select("invoice_id", month.alias("origin"))
-    if log.exists():
-        earlier = log.read()
-        targets = changes.winning_changes(targets.unionByName(earlier.drop("origin")))
-        unseen = origins.join(earlier, "invoice_id", "left_anti")
-        origins = unseen.unionByName(earlier.select("invoice_id", "origin"))
-    log.replace(targets.join(origins, "invoice_id", "left"))
-    return log.read().where(~F.col("origin").eqNullSafe(F.col("target")))
-
-
-def _moved_sales(lines: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each moved invoice's sales, with ``sign`` -1 in the month it left and 1 in its new one."""
-    sales = invoice_sales(lookup(lines, moves, "invoice_id", "left_semi")).join(moves, "invoice_id")
-    ends = F.create_map(F.lit(-1), "origin", F.lit(1), "target")
-    signed = sales.select("lines", "revenue", F.explode(ends).alias("sign", "month"))
-    return signed.where(F.col("month").isNotNull()).select("month.*", "lines", "revenue", "sign")
-
-
-def _totals(sales: DataFrame) -> DataFrame:
-    """Signed sums per month. ``priced`` tells a revenue of zero from none at all."""
-    sign = F.col("sign")
-    return sales.groupBy(*MONTH).agg(
-        F.sum(sign).alias("invoices"),
-        F.sum(sign * F.col("revenue")).alias("revenue"),
-        F.sum(sign * F.col("lines")).alias("lines"),
-        F.sum(F.when(F.col("revenue").isNotNull(), sign)).alias("priced"),
+
+def _block() -> Column:
+    return F.shiftright("invoice_id", _IDS_PER_BLOCK_LOG2).alias("block")
+
+
+def _fingerprints(store: Store) -> DataFrame:
+    """One hash per ``block`` of all that the report depends on. Only these hashes are shuffled."""
+    invoices = store["invoice"].select(_block(), F.xxhash64("invoice_id", *invoice_month()))
+    line = F.xxhash64("invoice_id", "invoice_line_id", line_revenue())
+    hashes = invoices.union(store["invoice_line"].select(_block(), line)).toDF(*_COUNTED).dropna()
+    return hashes.groupBy("block").agg(F.bit_xor("fingerprint").alias("fingerprint"))
+
+
+def _block_totals(store: Store, blocks: DataFrame) -> DataFrame:
+    """The ledger's rows for these blocks; one with null totals for a block without sales."""
+    totals = dated_invoice_sales(store).groupBy(_block(), *MONTH).agg(
+        F.count("*").alias("invoices"),
+        money_sum("revenue").alias("revenue"),
+        F.sum("lines").alias("lines"),
     )
+    return blocks.join(totals, "block", "left")
 
 
-def _as_report(totals: DataFrame) -> DataFrame:
-    months = totals.groupBy(*MONTH).agg(
+def _as_report(ledger: DataFrame) -> DataFrame:
+    return ledger.where(F.col("invoices") > 0).groupBy(*MONTH).agg(
         F.sum("invoices").alias("sales_count"),
-        F.when(F.sum("priced") > 0, money_sum("revenue")).alias("revenue_gen"),
+        money_sum("revenue").alias("revenue_gen"),
         F.sum("lines").alias("tracks_bought"),
     )
-    return months.where(F.col("sales_count") > 0)
 
 
 def _month_label() -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracktally.sources.folder import Folder
 from tracktally.sources.schemas import INTEGER
 from tracktally.sources.scratch import output_folder
 from tracktally.sources.store import Source, Store
@@ -21,7 +22,7 @@ def album_with_release_year(
 
     Only its schema changes. The albums are copied from ``source`` if none are stored yet.
     """
-    return _widened_albums(Store.open(spark, source), output_dir).read()
+    return _widened_albums(Store.open(spark, source), output_folder(spark, output_dir)).read()
 
 
 def backfill_release_year(
@@ -30,28 +31,33 @@ def backfill_release_year(
     """Fill ``ReleaseYear`` from the labels' reports, and return the stored album table.
 
     An album takes its latest dated, plausible report, and of simultaneous ones the earliest year.
-    Without any, it keeps the value it has.
+    Without any, it keeps the value it has. Each album's winning report is kept in
+    ``album_release_log``, so reports may come in any order and over any number of runs.
     """
     store = Store.open(spark, source)
-    albums = _widened_albums(store, output_dir)
-    year = F.col("release_year")
-    reported = (
-        store["album_release"]
-        .where(F.col("reported_at").isNotNull() & year.between(*PLAUSIBLE_YEARS))
-        .groupBy("album_id")
-        .agg(F.max_by(year, F.struct("reported_at", -year)).alias("reported_year"))
+    output = output_folder(spark, output_dir)
+    albums, log = _widened_albums(store, output), StoredTable(spark, output / "album_release_log")
+    year, reported_at = F.col("release_year"), F.col("reported_at")
+    reports = store["album_release"].where(reported_at.isNotNull() & year.between(*PLAUSIBLE_YEARS))
+    if log.exists():
+        reports = reports.unionByName(log.read())
+    log.replace(
+        reports.groupBy("album_id").agg(
+            F.max_by(year, F.struct(reported_at, -year)).alias("release_year"),
+            F.max(reported_at).alias("reported_at"),
+        )
     )
     albums.replace(
         albums.read()
-        .join(reported, "album_id", "left")
-        .withColumn(RELEASE_YEAR, F.coalesce("reported_year", RELEASE_YEAR))
-        .drop("reported_year")
+        .join(log.read(), "album_id", "left")
+        .withColumn(RELEASE_YEAR, F.coalesce(year, RELEASE_YEAR))
+        .drop("release_year", "reported_at")
     )
     return albums.read()
 
 
-def _widened_albums(store: Store, output_dir: str | None) -> StoredTable:
-    albums = StoredTable(store.spark, output_folder(store.spark, output_dir) / "album")
+def _widened_albums(store: Store, output: Folder) -> StoredTable:
+    albums = StoredTable(store.spark, output / "album")
     albums.create_if_missing(store["album"])
     albums.add_column(RELEASE_YEAR, INTEGER)
     return albums
