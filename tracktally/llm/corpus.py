@@ -57,6 +57,16 @@ def keeping(
     return operator(docs.toDF(*aliases)).where(condition).select(*aliases).toDF(*docs.columns)
 
 
+def lot(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but is the same for the same values in every run."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
+def may_be_among_lowest(lots: Column, wanted: int, rows: Column | int) -> Column:
+    """A generous first cut for the ``wanted`` lowest lots, so that only a few are ever sorted."""
+    return lots * rows <= 2 * wanted + 100
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
     """The ``text`` and 0/1 ``label`` of at most ``limit`` documents, stored, to fit a model on.
 
@@ -65,8 +75,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int)
     """
     label = F.col(column).try_cast("int")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    likely = known.where(may_be_among_lowest(lot("doc_id"), limit, known.count()))
+    chosen = likely.orderBy(lot("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     once_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return materialize(once_per_id.groupBy("text").agg(F.max("label").alias("label")))

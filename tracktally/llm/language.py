@@ -27,7 +27,7 @@ from tracktally.llm.batches import (
     struct_array,
 )
 from tracktally.llm.chains import forward_backward
-from tracktally.llm.corpus import whole_text, with_fields
+from tracktally.llm.corpus import lot, may_be_among_lowest, whole_text, with_fields
 
 UNDETERMINED = "und"
 
@@ -101,16 +101,16 @@ def fit_languages(
 
 def _excerpts(docs: DataFrame, per_language: int, length: int) -> pa.Table:
     known = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
-    known = known.where(F.col("lang").isNotNull())
-    if known.select("lang").distinct().count() > _MAX_LANGUAGES:
+    known = known.where(F.col("lang").isNotNull()).withColumn("lot", lot("doc_id", "text"))
+    sizes = known.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).toArrow()
+    if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"there are more than {_MAX_LANGUAGES} values of lang")
-    lot = F.xxhash64("doc_id")
-    start = F.pmod(lot, F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
-    excerpts = known.select("lang", lot.alias("lot"), F.substring("text", start, length))
-    # With a limit on the rank, every task keeps only that many per language before the shuffle.
+    likely = known.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
+    likely = likely.where(may_be_among_lowest(F.col("lot"), per_language, F.col("count")))
+    start = F.pmod(F.hash("lot"), F.greatest(F.length("text") - length, F.lit(0)) + 1) + 1
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
-    chosen = excerpts.toDF("lang", "lot", "text").withColumn("rank", rank)
-    chosen = chosen.where(F.col("rank") <= per_language).toArrow()
+    ranked = likely.withColumn("text", F.substring("text", start, length)).withColumn("rank", rank)
+    chosen = ranked.where(F.col("rank") <= per_language).toArrow()
     return chosen.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
