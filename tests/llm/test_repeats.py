@@ -35,7 +35,9 @@ def brute_force(texts, width):
     return found
 
 
-@pytest.mark.parametrize("count, width, symbols", [(0, 8, 2), (1, 3, 2), (900, 21, 2), (900, 9, 256)])
+@pytest.mark.parametrize(
+    "count, width, symbols", [(0, 8, 2), (1, 3, 2), (900, 21, 2), (900, 9, 256)]
+)
 def test_multikey_quicksort_sorts(count, width, symbols):
     keys = np.random.default_rng(0).integers(symbols, size=(count, width), dtype=np.uint8)
     keys = np.vstack([keys, keys[: count // 2]])

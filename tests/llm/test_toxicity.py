@@ -56,7 +56,8 @@ def test_misspellings_count_and_quotations_hardly_do(spark):
     abusive = ["You NITWIT!", "what a n1twit you are", "you blokhed", "dunces,dunces"]
     abusive += ['"Hello" you nitwit "again"', 'an open " quote, nitwit']
     harmless = ['The word "nitwit" is rude.', "She said «you blockhead» once.", "a nit and a wit"]
-    found = in_id_order(score_toxicity(documents(spark, abusive + harmless), MODEL), "score", "matches")
+    scored = score_toxicity(documents(spark, abusive + harmless), MODEL)
+    found = in_id_order(scored, "score", "matches")
     assert [score >= 0.7 for score, _ in found] == [True] * 6 + [False] * 3
     assert found[2][1][0][:4] == ("blokhed", "blockhead", 2, False)
     assert found[6][1][0][:4] == ("nitwit", "nitwit", 0, True)

@@ -87,7 +87,7 @@ def _hash(words: str, start: Column | int, length: int) -> Column:
 
 
 def _stretches(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """Each text's ``words`` in overlapping stretches; ``skipped`` of its ``n_words`` come before."""
+    """Each text's ``words`` in overlapping stretches, after ``skipped`` of its ``n_words``."""
     split = texts.select(key, _words(F.col("text")).alias("words"))
     last = F.greatest(F.size("words") - 1, F.lit(0))
     starts = split.withColumn("skipped", F.explode(F.sequence(F.lit(0), last, F.lit(_STRETCH))))

@@ -23,7 +23,7 @@ from tracktally.llm.batches import (
     ranges,
     struct_array,
 )
-from tracktally.llm.corpus import spare_name, whole_text
+from tracktally.llm.corpus import growing, spare_name, whole_text
 from tracktally.llm.encoding import Encoder, shared_encoder
 from tracktally.sources.scratch import keeps_only_its_result, materialize
 
@@ -68,7 +68,7 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         F.when(fits, F.col("length").cast("int")).otherwise(misfit).alias("size"),
     )
     places = _place(sizes, capacity).withColumnRenamed("id", key)
-    return stored.drop("sequence_id", "offset").join(places, key).drop(key)
+    return stored.drop("sequence_id", "offset").join(growing(places), key).drop(key)
 
 
 def sequences(placed: DataFrame) -> DataFrame:

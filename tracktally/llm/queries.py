@@ -109,13 +109,13 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of `SEQUENCE_LENGTH` tokens."""
-    return packing_plan(_texts(spark, folder))
+    return best_fit(encoded_pieces(_texts(spark, folder)).drop("ids"), SEQUENCE_LENGTH)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The result of `packing` for any documents, with a checksum in place of each piece's ids."""
+def encoded_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces that `packing` places, with their token ``ids`` and a checksum of those."""
     pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH, END_ID)
-    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
