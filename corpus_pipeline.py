@@ -16,7 +16,8 @@ from tracktally.llm.corpus import keeping, read_table
 from tracktally.llm.decontamination import contamination
 from tracktally.llm.exact_duplicates import exact_duplicates
 from tracktally.llm.near_duplicates import near_duplicates
-from tracktally.llm.queries import TOXIC_FROM, packing_plan, toxicity_model
+from tracktally.llm.packing import best_fit
+from tracktally.llm.queries import SEQUENCE_LENGTH, TOXIC_FROM, encoded_pieces, toxicity_model
 from tracktally.llm.toxicity import score_toxicity
 from tracktally.sources.scratch import materialize_only
 
@@ -46,8 +47,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """Give each piece of each document its token ids and a place in a sequence of 4,096 tokens.
+
+    `tracktally.llm.packing.sequences` turns the result into one row per sequence.
+    """
+    placed = best_fit(encoded_pieces(docs), SEQUENCE_LENGTH)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [
