@@ -66,8 +66,8 @@ def test_a_block_join_spreads_one_key_over_tasks(spark, as_if_large):
     left = spark.range(0, 300, 1, 1).select((F.col("id") > 0).alias("key"), "id")
     right = spark.range(0, 3000, 1, 1).select((F.col("id") > 0).alias("key"), F.col("id") * 2)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = block_join(left, right.toDF("key", "other"), ["key"]).groupBy(F.spark_partition_id())
-        sizes = [size for _, size in rows(tasks.count())]
+        joined = block_join(left, right.toDF("key", "other"), ["key"])
+        sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 299 * 2999 + 1 and max(sizes) < sum(sizes) / 3
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracktally.defaults import CHURN_MONTHS
 from tracktally.functions.arithmetic import MONEY_TOTAL
 from tracktally.operators.joins import lookup
-from tracktally.plans.buyers import buyer_segments, with_churn_flag
+from tracktally.plans.buyers import buyer_segments, with_value_and_churn
 from tracktally.plans.sales import invoiced_lines, names
 from tracktally.sources.scratch import output_folder
 from tracktally.sources.store import Source, Store
@@ -51,13 +51,13 @@ def customer_value_table(
     """Store and return ``customer_value``: each buyer's habits, segments, churn flag and value."""
     store = Store.open(spark, source)
     customers = buyer_segments(store).where(F.col("customer_id").isNotNull())
-    values = with_churn_flag(customers, store, gap_months).select(
+    values = with_value_and_churn(customers, store, gap_months).select(
         "customer_id",
         "tenure",
         "frequency",
         "avg_basket_size",
         "avg_amount",
-        F.col("lifetime_amount").alias("clv"),
+        "clv",
         "freq_segment",
         "value_segment",
         "churned",

@@ -31,14 +31,9 @@ def lifetimes(store: Store, gap_months: int) -> DataFrame:
     return churn.first_churn(store["invoice"], "customer_id", "invoice_date", gap_months)
 
 
-def with_churn_flag(buyers: DataFrame, store: Store, gap_months: int) -> DataFrame:
-    """Add ``churned``, 1 or 0, to one row per customer."""
-    churn_dates = store.derive(lifetimes, gap_months).select("customer_id", "first_churn_date")
-    return (
-        buyers.join(churn_dates, "customer_id", "left")
-        .withColumn("churned", F.col("first_churn_date").isNotNull().cast("int"))
-        .drop("first_churn_date")
-    )
+def with_value_and_churn(buyers: DataFrame, store: Store, gap_months: int) -> DataFrame:
+    """Add ``clv`` and ``churned`` to `buyer_habits` or `buyer_segments`."""
+    return habits.customer_value(buyers, store.derive(lifetimes, gap_months), "customer_id")
 
 
 def invoice_years(store: Store) -> DataFrame:

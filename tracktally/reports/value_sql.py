@@ -8,6 +8,13 @@ SELECT freq_segment, value_segment, count(*) AS total_customers,
 FROM {BUYERS} GROUP BY ALL
 """
 
+CUSTOMER_LIFETIMES = f"""
+SELECT customer_id, min(invoice_date) AS first_purchase, max(invoice_date) AS last_purchase,
+       count(*) AS purchases, clv, churned
+FROM invoice SEMI JOIN invoice_line USING (invoice_id) JOIN {BUYERS} USING (customer_id)
+GROUP BY ALL
+"""
+
 CLV_BY_CHURN = f"""
 SELECT churned, if(churned = 1, 'churn', 'active') AS churn_segment,
        {rounded_mean("clv", 6, 38)} AS avg_clv
