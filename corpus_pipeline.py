@@ -6,6 +6,7 @@ are called. A null text counts as empty, rows with a null or repeated id are doc
 other, and no documents give no result.
 """
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -16,9 +17,11 @@ from tracktally.llm.corpus import keeping, read_table
 from tracktally.llm.decontamination import contamination
 from tracktally.llm.exact_duplicates import exact_duplicates
 from tracktally.llm.near_duplicates import near_duplicates
-from tracktally.llm.packing import best_fit
+from tracktally.llm.packing import best_fit, sequences
 from tracktally.llm.queries import SEQUENCE_LENGTH, TOXIC_FROM, encoded_pieces, toxicity_model
 from tracktally.llm.toxicity import score_toxicity
+from tracktally.session import build_session, size_shuffles
+from tracktally.sources.folder import Folder
 from tracktally.sources.scratch import materialize_only
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -49,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its token ids and a place in a sequence of 4,096 tokens.
 
-    `tracktally.llm.packing.sequences` turns the result into one row per sequence.
+    `sequences` turns the result into one row per sequence.
     """
     placed = best_fit(encoded_pieces(docs), SEQUENCE_LENGTH)
     return placed.select(*placed.drop("ids").columns, "ids")
@@ -74,3 +77,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Prepare a corpus for training, and write one row of token ids per sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    spark = build_session()
+    size_shuffles(spark, Folder(spark, options.source).size())
+    sequences(run(spark, options.source)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
