@@ -4,7 +4,8 @@ Equal sets are first reduced to one. The rest goes by prefix filtering (Xiao et
 Similarity Joins for Near Duplicate Detection", 2008): with all items in one order, rarest first,
 two sets that need ``a`` common items must have two of them among their first ``size - a + 2``.
 Only sets that meet this way are compared, and a best-seller, coming last in every set, brings
-almost none together.
+almost none together. Where even the rarest items of many sets are popular, they meet on keys of two
+or more items instead.
 
 Both functions take distinct, non-null ``(owner, item)`` rows, which they read several times.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tracktally.functions.arithmetic import ceil_div
 from tracktally.operators.components import component_roots
-from tracktally.operators.joins import join_on, lookup
+from tracktally.operators.joins import block_join, join_on, lookup, union_all
 from tracktally.sources.scratch import materialize
 
 _LINK = ["owner", "owner2"]
@@ -30,6 +31,9 @@ _SLICES_PER_BAND = 256
 # More sets than this behind one prefix item suggests a large family of near copies.
 CROWD = 200
 
+# Lengthening a key costs about as much as this many meetings, so it must be able to save more.
+_MEETINGS_PER_KEY = 16
+
 # The first wave has about this many of the largest crowd's sets, and each is so many times larger.
 _FIRST_WAVE = 4
 _WAVE_GROWTH = 16
@@ -42,7 +46,8 @@ def similar_pairs(members: DataFrame, threshold: Fraction, crowd: int = CROWD) -
     """
     copies, sets = _distinct_sets(members)
     smaller, larger = _sides(_prefixes(sets, threshold, crowd), threshold)
-    similar = _verified(_candidates(lookup(larger, smaller, "item"), threshold), sets, threshold)
+    candidates = _candidates(block_join(larger, smaller, ["item"]), threshold)
+    similar = _verified(candidates, sets, threshold)
     equal = copies.where(F.col("copy") != F.col("owner")).select("owner", "size").distinct()
     equal = equal.select("owner", "owner", "size", "size").toDF(*similar.columns)
 
@@ -74,7 +79,7 @@ def family_links(members: DataFrame, threshold: Fraction, crowd: int = CROWD) ->
         links = _connect_in_waves(roots, prefixes, sets, threshold, largest_crowd)
     else:
         smaller, larger = _sides(prefixes, threshold)
-        candidates = _candidates(lookup(larger, smaller, "item"), threshold)
+        candidates = _candidates(block_join(larger, smaller, ["item"]), threshold)
         links = _verified(candidates, sets, threshold).select(_LINK)
     return copies.select("owner", "copy").union(links).toDF(*_LINK)
 
@@ -107,15 +112,78 @@ def _prefixes(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     tier = band * _SLICES_PER_BAND + F.pmod(F.xxhash64("item"), F.lit(_SLICES_PER_BAND))
     tiered = materialize(lookup(sets, sets.groupBy("item").agg(tier.alias("tier")), "item"))
     through = F.sum("count").over(Window.partitionBy("owner").orderBy("tier"))
-    leading = (
+    places = (
         tiered.groupBy("owner", "size", "tier")
         .count()
         .withColumns({"before": through - F.col("count"), "matches": F.lit(_PREFIX_MATCHES)})
-        .where(_in_prefix("before", "size", _share_of(F.col("size"), threshold)))
-        .select("owner", "tier", "before", "matches")
+        .drop("count")
+    )
+    leading = places.where(_in_prefix("before", "size", _share_of(F.col("size"), threshold)))
+    prefixes, ordered = (
+        join_on(tiered, some.drop("size"), ["owner", "tier"]).drop("tier")
+        for some in (leading, places)
+    )
+    prefixes = _shortened_before_crowds(materialize(prefixes), threshold, crowd)
+    return _with_longer_keys(prefixes, ordered, threshold)
+
+
+def _with_longer_keys(prefixes: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace each ``item`` by a key, which takes in further items while that saves meetings.
+
+    Two sets that share a key also share it extended by their next common item, or by the end of
+    the set if they have none. ``before`` goes on to count the items that a key has passed over, so
+    a longer key is in a prefix under the same rule as a single item, and no pair is lost.
+    """
+    keys = prefixes.withColumns({"last": F.struct("before", "item"), "item": F.xxhash64("item")})
+    settled, length = [], 1
+    meetings, growth = F.col("meetings"), F.col("growth")
+    while True:
+        loads = _loads(keys, threshold)
+        is_costly = meetings > 2 * growth
+        avoidable, rows = loads.agg(F.sum(F.when(is_costly, meetings)), F.sum("sets")).first()
+        if (avoidable or 0) <= _MEETINGS_PER_KEY * (rows or 0):
+            return union_all([part.select(prefixes.columns) for part in (*settled, keys)])
+        if length == 1:
+            ordered = materialize(ordered.select("owner", F.struct("before", "item").alias("next")))
+        costly = materialize(loads.where(is_costly))
+        longer = _extended(lookup(keys, costly, "item", "left_semi"), ordered, length)
+        spare = F.col("size") - _share_of(F.col("size"), threshold)
+        longer = materialize(longer.where(F.col("before") < spare + _PREFIX_MATCHES))
+
+        # Near copies share their longer keys too, and are better off with the short one.
+        after = _loads(longer, threshold, "parent").groupBy("parent").sum("meetings")
+        after = after.toDF("item", "remaining").join(costly, "item")
+        gaining = materialize(after.where(2 * F.col("remaining") < meetings).select("item"))
+        settled.append(materialize(lookup(keys, gaining, "item", "left_anti")))
+        keys = materialize(lookup(longer, gaining.toDF("parent"), "parent", "left_semi"))
+        length += 1
+
+
+def _loads(keys: DataFrame, threshold: Fraction, *by: str) -> DataFrame:
+    """Per key: its ``sets``, their ``meetings``, and about how many longer keys it would grow."""
+    size = F.col("size")
+    as_smaller = F.count_if(_in_prefix("before", "size", _needed_overlap(size * 2, threshold)))
+    reach = size - _share_of(size, threshold) + _PREFIX_MATCHES
+    return keys.groupBy("item", *by).agg(
+        F.count("*").alias("sets"),
+        (F.count("*").cast("double") * as_smaller).alias("meetings"),
+        F.sum(reach - F.col("before")).alias("growth"),
+    )
+
+
+def _extended(keys: DataFrame, ordered: DataFrame, length: int) -> DataFrame:
+    """Each key of ``length`` items with every later item of its set, and with the set's end."""
+    keys = keys.withColumn("parent", F.col("item"))
+    ended = keys.withColumns(
+        {"item": F.xxhash64("item"), "before": F.col("size") - length, "last": F.lit(None)}
     )
-    prefixes = materialize(join_on(tiered, leading, ["owner", "tier"]).drop("tier"))
-    return _shortened_before_crowds(prefixes, threshold, crowd)
+    later = lookup(ordered, keys, "owner").where(F.col("next") > F.col("last"))
+    continued = {
+        "item": F.xxhash64("item", "next.item"),
+        "before": F.col("next.before") - length,
+        "last": F.col("next"),
+    }
+    return later.withColumns(continued).drop("next").unionByName(ended)
 
 
 def _shortened_before_crowds(prefixes: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
@@ -177,8 +245,8 @@ def _meetings_across(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """Match the prefixes whose turn is ``now`` with all, skipping a set's own family unseen."""
 
     def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        visits = lookup(larger, smaller.select("item", "root").distinct(), "item")
-        return lookup(visits.where(F.col("root") != F.col("root2")), smaller, ["item", "root"])
+        visits = block_join(larger, smaller.select("item", "root").distinct(), ["item"])
+        return block_join(visits.where(F.col("root") != F.col("root2")), smaller, ["item", "root"])
 
     smaller, larger = _sides(prefixes, threshold)
     now = F.col("now")
