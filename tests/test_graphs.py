@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, basket_frame, database, frame, rows
+from tests.support import Interrupted, assert_same_rows, basket_frame, database, frame, rows
+from tracktally.operators import set_similarity
 from tracktally.operators.centrality import co_purchase_rank
 from tracktally.operators.communities import basket_communities
 from tracktally.operators.components import label_components
@@ -117,6 +118,32 @@ def test_a_crowd_of_near_misses_is_not_compared_with_itself(spark, as_if_large):
     assert rows(similar_pairs(members, Fraction("0.5"))) == [(0, 1, 4, 6)]
 
 
+def popular_sets(count: int, items: int, sizes=(10,)) -> dict[int, set[int]]:
+    rng = random.Random(12)
+    return {owner: set(rng.sample(range(items), rng.choice(sizes))) for owner in range(count)}
+
+
+@pytest.mark.parametrize("threshold", [Fraction("0.5"), Fraction("0.8")], ids=str)
+def test_longer_keys_lose_no_pair(spark, monkeypatch, threshold):
+    monkeypatch.setattr(set_similarity, "_MEETINGS_PER_KEY", 0)
+    sets = popular_sets(1500, 22, sizes=range(1, 9))
+    assert_same_rows(similar_pairs(members_of(spark, sets), threshold), similar(sets, threshold))
+
+
+def test_meetings_of_sets_of_popular_items_grow_about_linearly(spark, monkeypatch):
+    meetings = []
+
+    def counted(joined, threshold):
+        meetings.append(joined.count())
+        raise Interrupted
+
+    monkeypatch.setattr(set_similarity, "_candidates", counted)
+    for count in (10_000, 40_000):
+        with pytest.raises(Interrupted):
+            similar_pairs(members_of(spark, popular_sets(count, 200)), Fraction("0.8"))
+    assert meetings[1] <= 6 * meetings[0]
+
+
 @pytest.fixture
 def mixed_network(spark):
     """Baskets of all sizes over 30 items, and the matrix of how many each two items share."""
@@ -143,6 +170,13 @@ def test_large_baskets_rank_items_exactly_as_their_links_would(mixed_network):
     assert dict(rows(scores)) == pytest.approx(dict(enumerate(solution)), rel=1e-8)
 
 
+def test_ranks_are_the_same_when_the_network_stays_in_place(mixed_network, as_if_large):
+    members, weights = mixed_network
+    solution = np.linalg.solve(np.eye(30) - 0.85 * weights / weights.sum(0), np.full(30, 0.15))
+    scores = co_purchase_rank(members, linked_size=3)
+    assert dict(rows(scores)) == pytest.approx(dict(enumerate(solution)), rel=1e-8)
+
+
 @pytest.mark.parametrize("store", ["small_sample", "awkward"])
 def test_influence_solves_its_equations(spark, request, store):
     folder = request.getfixturevalue(store)
@@ -166,6 +200,18 @@ def test_planted_communities_survive_noise_and_a_bulk_order(spark):
     assert_same_rows(found, [*expected, (99, 99, 1)])
 
 
+def test_how_baskets_are_stored_does_not_change_the_communities(spark):
+    rng = random.Random(13)
+    circles = [range(start, start + 30) for start in range(0, 120, 30)]
+    baskets = [
+        {*rng.sample(rng.choice(circles), 12), *rng.sample(range(120), 8)} for _ in range(200)
+    ]
+    members = basket_frame(spark, [*baskets, range(100)])
+    expected = [(item, circle[0], 30) for circle in circles for item in circle]
+    for linked_size in (3, 16, 10_000):
+        assert_same_rows(basket_communities(members, linked_size=linked_size), expected)
+
+
 @pytest.mark.parametrize("store, modularity", [("sample", 0.24), ("awkward", -1e-9)])
 def test_artist_communities_cover_all_artists_and_are_denser_than_chance(
     spark, request, store, modularity

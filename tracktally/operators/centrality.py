@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.operators.network import LINKED_SIZE, Network
+from tracktally.operators.network import LINKED_SIZE, Network, PlacedNetwork
 from tracktally.sources.scratch import keeps_only_its_result, materialize
 
 
@@ -23,13 +23,20 @@ def co_purchase_rank(
     No score is off by more than ``tolerance``, relative to itself.
     """
     network = Network.of(members, linked_size)
+    with network.in_place() as placed:
+        return _solve(network.nodes(), placed, damping, tolerance, max_steps)
+
+
+def _solve(
+    nodes: DataFrame, network: PlacedNetwork, damping: float, tolerance: float, max_steps: int
+) -> DataFrame:
     base = 1 - damping
     strength, solution = F.col("strength"), F.col("solution")
     residual, direction = F.col("residual"), F.col("direction")
     response = strength * direction - damping * F.col("received")
 
     # The first guess gives every item a score in proportion to its strength.
-    state = materialize(network.nodes().select("node", strength))
+    state = materialize(nodes.select("node", strength))
     state = (
         state.withColumn("solution", 1 / state.agg(F.avg(strength)).scalar())
         .withColumn("residual", base * (1 - strength * solution))

@@ -4,71 +4,92 @@ This follows Blondel et al., "Fast unfolding of communities in large networks" (
 to the neighbouring community that gains the most, the communities then become the nodes of a
 smaller network, and so on while modularity rises. Here the nodes move in parallel.
 
-A community's *volume* is the strength of all its nodes. Every gain is measured on the whole
-network, large baskets included.
+One rule finds a node's options in a basket of any size. The basket's items are dealt into circles
+of a few dozen, mostly a single one, and those in a circle meet. A node proposes the community that
+it has met most beyond chance, and what it would gain there is then measured exactly, on the whole
+network. A community's *volume* is the strength of all its nodes.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tracktally.operators.joins import lookup, union_all
-from tracktally.operators.network import LINKED_SIZE, Network
-from tracktally.operators.ranking import first_per_group
+from tracktally.functions.arithmetic import ceil_div
+from tracktally.operators.joins import lookup
+from tracktally.operators.network import LINKED_SIZE, Network, PlacedNetwork
+from tracktally.operators.pairs import basket_pairs, both_directions, count_pairs
 from tracktally.sources.scratch import keeps_only_its_result, materialize
 
-# In one sweep, a node weighs this many promising communities against its own.
-_SHORTLIST = 3
+_CIRCLE_SIZE = 32
+
+_NODE = ["node", "strength", "inner", "meetings"]
 
 
 @keeps_only_its_result
 def basket_communities(
-    members: DataFrame, sweeps: int = 3, min_gain: float = 0.01, linked_size: int = LINKED_SIZE
+    members: DataFrame, tolerance: float = 1e-3, linked_size: int = LINKED_SIZE
 ) -> DataFrame:
     """Give each ``item`` of distinct (basket, item) rows its community's lowest item and size.
 
-    Each level takes up to ``sweeps`` passes of moves. The search ends with the first level that
-    raises modularity by less than ``min_gain``.
+    Sweeps of moves, and levels of sweeps, go on until modularity has converged to within
+    ``tolerance``. ``linked_size`` decides how the network is stored, not the result.
     """
-    network = Network.of(members, linked_size)
-    nodes = materialize(network.nodes())
-    total, quality = _weight_and_modularity(nodes)
+    network = _with_meetings(Network.of(members, linked_size), members)
     items = members.select("item").distinct().withColumn("node", F.col("item"))
-
-    gain = min_gain
-    while total and gain >= min_gain:
-        homes = _move_nodes(nodes, network, total, sweeps)
+    total = network.nodes().agg(F.sum("strength")).first()[0]
+    while total:
+        homes, gain = _move_nodes(network, total, tolerance)
+        moved = lookup(items, homes, "node", "left")
+        items = materialize(moved.select("item", F.coalesce("community", "node").alias("node")))
+        if gain <= tolerance:
+            break
         network = network.merged(homes)
-        nodes = materialize(network.nodes())
-        gain = _weight_and_modularity(nodes)[1] - quality
-        if gain > 0:
-            moved = lookup(items, homes, "node", "left")
-            items = materialize(moved.select("item", F.coalesce("community", "node").alias("node")))
-            quality += gain
 
     labels = items.groupBy("node").agg(F.min("item").alias("label"), F.count("*").alias("size"))
     return lookup(items, labels, "node").drop("node")
 
 
-def _weight_and_modularity(nodes: DataFrame) -> tuple[float | None, float | None]:
-    """The network's total weight, and its modularity with every node as a community."""
-    total = F.sum("strength")
-    by_chance = F.sum(F.col("strength") ** 2) / total
-    return nodes.agg(total, (F.sum("inner") - by_chance) / total).first()
+def _with_meetings(network: Network, members: DataFrame) -> Network:
+    """Add to the links how often their ends have ``met``, linking without weight where needed.
+
+    Every node also gets an empty place among the baskets, so that a join with them loses none.
+    """
+    circles = members.groupBy("basket").agg(ceil_div(F.count("*"), _CIRCLE_SIZE).alias("circles"))
+    seat = F.pmod(F.xxhash64("basket", "item"), F.col("circles"))
+    seated = lookup(members, circles, "basket").withColumn("basket", F.struct("basket", seat))
+    met = both_directions(count_pairs(basket_pairs(seated)))
+    met = met.select("item", "item2", F.lit(0.0), "pairs_count")
+    links = network.links.withColumn("met", F.lit(0.0)).union(met).groupBy("node", "node2")
+    links = materialize(links.agg(F.sum("weight").alias("weight"), F.sum("met").alias("met")))
+    places = network.baskets.unionByName(links.select("node").distinct(), allowMissingColumns=True)
+    return Network(links, materialize(places))
+
 
+def _move_nodes(network: Network, total: float, tolerance: float) -> tuple[DataFrame, float]:
+    """Each ``node``, starting alone, with its best ``community``; and the modularity gained.
 
-def _move_nodes(nodes: DataFrame, network: Network, total: float, sweeps: int) -> DataFrame:
-    """Each ``node``, starting alone, with its ``community`` after the sweeps."""
+    A sweep stores one table, the nodes with their wishes, and is measured while that is written.
+    """
+    meetings = network.links.groupBy("node").agg(F.sum("met").alias("meetings"))
+    nodes = materialize(network.nodes().join(meetings, "node"))
     nodes = nodes.withColumns({"community": F.col("node"), "own_volume": F.col("strength")})
-    for sweep in range(sweeps):
-        options = _options(nodes, network, total, _may_move(downwards=sweep % 2 == 0))
-        wishes = materialize(_best_moves(options, total))
-        if wishes.isEmpty():
-            break
-        moved = nodes.drop("own_volume").join(_admitted(wishes, total), "node", "left")
-        moved = moved.withColumn("community", F.coalesce("target", "community")).drop("target")
-        volumes = moved.groupBy("community").agg(F.sum("strength").alias("own_volume"))
-        nodes = materialize(lookup(moved, volumes, "community"))
-    return nodes.select("node", "community")
+    inside = (F.col("inner") + F.col("at_home")) * total - F.col("strength") * F.col("own_volume")
+    measures = (F.sum(inside) / total**2).alias("modularity"), F.count("target").alias("wishes")
+    history, best, was_still = [], None, True
+    with network.in_place() as placed:
+        for sweep in count():
+            seen = Observation()
+            wishes = _wishes(nodes, network, placed, total, _may_move(sweep % 2 == 0))
+            wishes = materialize(wishes.observe(seen, *measures))
+            modularity, is_still = seen.get["modularity"], not seen.get["wishes"]
+            if not history or modularity > history[-1]:
+                best = wishes
+            history.append(max([modularity, *history]))
+            # A node may move one way per sweep, so it takes two to see that nothing gains.
+            if (is_still and was_still) or (sweep > 1 and history[-1] - history[-3] <= tolerance):
+                return best.select("node", "community"), history[-1] - history[0]
+            nodes, was_still = _after_moves(wishes), is_still
 
 
 def _may_move(downwards: bool) -> Column:
@@ -84,70 +105,52 @@ def _may_move(downwards: bool) -> Column:
     return F.when(own_volume == F.col("strength"), is_larger).otherwise(in_direction)
 
 
-def _options(nodes: DataFrame, network: Network, total: float, may_move: Column) -> DataFrame:
-    """A node's exact ``weight`` towards its own community and each shortlisted ``option``."""
+def _wishes(
+    nodes: DataFrame, network: Network, placed: PlacedNetwork, total: float, may_move: Column
+) -> DataFrame:
+    """Add each node's weight ``at_home``, and any ``target`` with its ``advantage`` over staying.
+
+    Gains are scaled by the total weight, which keeps them whole and their sums exact.
+    """
     homes = nodes.select("node", "community", "own_volume").toDF("node", "option", "volume")
-    tallies = materialize(
-        lookup(network.baskets, homes, "node")
-        .groupBy("basket", "size", "option", "volume")
-        .agg(F.sum("members").alias("tally"))
+    neighbours = placed.links_of(homes).where(F.col("node") != F.col("node2"))
+    contacts = (
+        neighbours.select("node2", "option", "volume", "weight", "met")
+        .union(homes.select("*", F.lit(0.0), F.lit(0.0)))
+        .groupBy(F.col("node2").alias("node"), "option", "volume")
+        .agg(F.sum("weight").alias("weight"), F.sum("met").alias("met"))
     )
-    stays = F.col("option") == F.col("community")
-    promise = F.col("weight") + F.col("lure") - F.col("linked") * F.col("volume") / total
-    contacts = _contacts(homes, network, tallies, total)
-    contacts = lookup(contacts, nodes, "node", keys_like=network.links).where(stays | may_move)
-    best_first = [F.desc(stays), F.desc(promise), "option"]
-    choice = ["node", "strength", "community", "option", "volume"]
-    options = materialize(
-        first_per_group(contacts, ["node"], best_first, _SHORTLIST + 1).select(*choice, "weight")
+    stays, strength = F.col("option") == F.col("community"), F.col("strength")
+    promise = F.col("met") * total - F.col("meetings") * F.col("volume")
+    offer = F.when(may_move, F.struct(promise, "option", "volume", "weight"))
+    contacts = lookup(contacts, nodes, "node", keys_like=network.links)
+    proposals = contacts.groupBy(nodes.columns).agg(
+        F.max(offer).alias("offer"), F.sum(F.when(stays, F.col("weight"))).alias("linked")
     )
 
-    visits = lookup(network.baskets, options, "node")
+    # Large baskets add the node's members times those of the community, less its own.
+    housed = placed.baskets_of(homes)
+    tallies = housed.groupBy("basket", "option").agg(F.sum("members").alias("tally"))
+    either = F.explode(F.array("community", "offer.option"))
+    visits = placed.baskets_of(proposals).withColumn("option", either)
+    visits = lookup(visits, tallies, ["basket", "option"], "left", keys_like=housed)
     fellows = F.col("tally") - F.when(stays, F.col("members")).otherwise(0)
-    in_baskets = lookup(visits, tallies.drop("size", "volume"), ["basket", "option"])
-    in_baskets = in_baskets.withColumn("weight", F.col("members") * fellows).select(options.columns)
-    return options.union(in_baskets).groupBy(choice).agg(F.sum("weight").alias("weight"))
-
-
-def _contacts(homes: DataFrame, network: Network, tallies: DataFrame, total: float) -> DataFrame:
-    """The communities that a node could be in, with the ``weight`` of its links to them.
 
-    They are its own, those of its linked neighbours, and the one that most exceeds its fair share
-    of each large basket that the node is in. That excess is the ``lure``.
-    """
-    neighbours = lookup(network.links, homes.withColumnRenamed("node", "node2"), "node2")
-    excess = F.col("tally") - F.col("size") * F.col("volume") / total
-    leaders = first_per_group(tallies, ["basket"], [F.desc(excess), "option"], 1).drop("size")
-
-    def contact(df: DataFrame, weight: Column | float = 0.0, lure: Column | float = 0.0):
-        return df.select(*homes.columns, F.lit(weight).alias("weight"), F.lit(lure).alias("lure"))
-
-    contacts = [
-        contact(homes),
-        contact(neighbours.where(F.col("node") != F.col("node2")), weight=F.col("weight")),
-        contact(lookup(network.baskets, leaders, "basket"), lure=F.col("members") * excess),
-    ]
-    sums = [F.sum(name).alias(name) for name in ("weight", "lure")]
-    return union_all(contacts).groupBy(homes.columns).agg(*sums)
+    def in_baskets(side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col("members") * fellows)), F.lit(0.0))
 
-
-def _best_moves(options: DataFrame, total: float) -> DataFrame:
-    """Each node's best ``target`` and its ``advantage`` over staying, where there is one."""
-    stays, strength = F.col("option") == F.col("community"), F.col("strength")
-    # The weight towards a community's other nodes, less what a random network would give.
-    others = F.col("volume") - F.when(stays, strength).otherwise(0)
-    gain = F.col("weight") - strength * (others / total)
-    advantage = F.max(gain) - F.max(F.when(stays, gain))
-    target = F.max_by("option", F.struct(gain, "option"))
-    return (
-        options.groupBy("node", "strength")
-        .agg(target.alias("target"), advantage.alias("advantage"))
-        .where(F.col("advantage") > 0)
+    weighed = visits.groupBy(proposals.columns).agg(
+        (F.col("linked") + in_baskets(stays)).alias("at_home"),
+        (F.col("offer.weight") + in_baskets(~stays)).alias("away"),
     )
+    crowd = F.col("offer.volume") - (F.col("own_volume") - strength)
+    advantage = (F.col("away") - F.col("at_home")) * total - strength * crowd
+    target = F.when(advantage > 0, F.col("offer.option")).alias("target")
+    return weighed.select(*nodes.columns, "at_home", target, advantage.alias("advantage"))
 
 
-def _admitted(wishes: DataFrame, total: float) -> DataFrame:
-    """The moves to make now, so that a rush into one community does not overfill it.
+def _after_moves(wishes: DataFrame) -> DataFrame:
+    """Grant the wishes, but not so many that a rush into one community overfills it.
 
     A node moves if it would still gain were all the others to come too, or else if it gains at
     least as much for its strength as they do on average.
@@ -155,6 +158,9 @@ def _admitted(wishes: DataFrame, total: float) -> DataFrame:
     keenness = F.col("advantage") / F.col("strength")
     average = F.least(F.sum("advantage") / F.sum("strength"), F.max(keenness))
     rushes = wishes.groupBy("target").agg(F.sum("strength").alias("rush"), average.alias("average"))
-    crowding = (F.col("rush") - F.col("strength")) / total
-    admitted = lookup(wishes, rushes, "target").where(keenness >= F.least(crowding, "average"))
-    return admitted.select("node", "target")
+    admitted = keenness >= F.least(F.col("rush") - F.col("strength"), "average")
+    community = F.when(admitted, F.col("target")).otherwise(F.col("community"))
+    moved = lookup(wishes, rushes, "target", "left").select(*_NODE, community.alias("community"))
+    volumes = moved.groupBy("community").agg(F.sum("strength").alias("own_volume"))
+    heading = wishes.select(F.explode(F.array("community", "target")).alias("community"))
+    return lookup(moved, volumes, "community", keys_like=heading)

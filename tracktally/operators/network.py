@@ -5,12 +5,14 @@ between their items. A large one is kept as its list of members, because the wei
 groups of items in it is just the product of their numbers there.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.operators.joins import lookup
+from tracktally.operators.joins import lookup, repeated_lookup
 from tracktally.operators.pairs import basket_pairs, both_directions, count_pairs
 from tracktally.sources.scratch import materialize
 
@@ -19,7 +21,7 @@ LINKED_SIZE = 16
 
 
 class Network(NamedTuple):
-    """``links`` has ``(node, node2, weight)`` in both directions.
+    """``links`` has ``(node, node2, weight)`` in both directions, and any further amounts.
 
     ``baskets`` has each large ``basket`` with its ``size``, and for each ``node`` in it how many
     of its ``members`` that node stands for. Weights are doubles, as products can pass a bigint.
@@ -42,40 +44,55 @@ class Network(NamedTuple):
         )
 
     def nodes(self) -> DataFrame:
-        """Each ``node`` with its ``strength``, the sum of its weights, and two parts of that sum.
-
-        ``inner`` lies between the node's own items, and ``linked`` comes from small baskets.
-        """
+        """Each ``node``'s ``strength``, the sum of its weights, and the ``inner`` part of that."""
         weight, members = F.col("weight"), F.col("members")
         loop = F.when(F.col("node") == F.col("node2"), weight).otherwise(0.0)
-        by_link = self.links.select("node", weight, loop, weight)
+        by_link = self.links.select("node", weight, loop)
         by_basket = self.baskets.select(
-            "node", members * (F.col("size") - 1), members * (members - 1), F.lit(0.0)
+            "node", members * (F.col("size") - 1), members * (members - 1)
         )
-        return _summed(by_link.union(by_basket), "strength", "inner", "linked")
-
-    def spread(self, values: DataFrame) -> DataFrame:
-        """Per ``node``, the ``value`` of each of the others times their weight, as ``received``."""
-        value, members = F.col("value"), F.col("members")
-        by_link = lookup(self.links, values, "node").select("node2", value * F.col("weight"))
-        valued = lookup(self.baskets, values, "node")
-        pools = valued.groupBy("basket").agg(F.sum(value * members).alias("pool"))
-        pooled = lookup(valued, pools, "basket", keys_like=self.baskets)
-        by_basket = pooled.select("node", (F.col("pool") - value) * members)
-        return _summed(by_link.union(by_basket), "received")
+        return _summed(by_link.union(by_basket), "strength", "inner")
+
+    @contextmanager
+    def in_place(self) -> Iterator["PlacedNetwork"]:
+        """Shuffle the network once, for any number of passes in which only node values move."""
+        with (
+            repeated_lookup(self.links, "node") as links_of,
+            repeated_lookup(self.baskets, "node") as baskets_of,
+            repeated_lookup(self.baskets, "basket") as members_of,
+        ):
+            yield PlacedNetwork(links_of, baskets_of, members_of)
 
     def merged(self, groups: DataFrame) -> "Network":
         """The network between the groups of ``(node, group)``; links inside one form its loop."""
         first, second = groups.toDF("node", "group"), groups.toDF("node2", "group2")
         links = lookup(lookup(self.links, first, "node"), second, "node2", keys_like=self.links)
-        links = links.groupBy("group", "group2").sum("weight")
+        links = links.groupBy("group", "group2").sum(*self.links.columns[2:])
         baskets = lookup(self.baskets, first, "node").groupBy("basket", "size", "group")
         return Network(
-            materialize(links.toDF("node", "node2", "weight")),
+            materialize(links.toDF(*self.links.columns)),
             materialize(baskets.sum("members").toDF("basket", "size", "node", "members")),
         )
 
 
+class PlacedNetwork(NamedTuple):
+    """Joins of a table to the links or baskets by ``node``, and to the baskets by ``basket``."""
+
+    links_of: Callable[[DataFrame], DataFrame]
+    baskets_of: Callable[[DataFrame], DataFrame]
+    members_of: Callable[[DataFrame], DataFrame]
+
+    def spread(self, values: DataFrame) -> DataFrame:
+        """Per ``node``, the ``value`` of each of the others times their weight, as ``received``."""
+        value, members = F.col("value"), F.col("members")
+        by_link = self.links_of(values).select("node2", value * F.col("weight"))
+        valued = self.baskets_of(values)
+        pools = valued.groupBy("basket").agg(F.sum(value * members).alias("pool"))
+        by_basket = self.members_of(pools).select("node", F.col("pool") * members)
+        its_own = valued.select("node", -value * members)
+        return _summed(by_link.union(by_basket).union(its_own), "received")
+
+
 def _summed(parts: DataFrame, *names: str) -> DataFrame:
     """Add up rows of a node and some amounts, which take the given names."""
     return parts.toDF("node", *names).groupBy("node").agg(*(F.sum(n).alias(n) for n in names))
