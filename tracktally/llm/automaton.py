@@ -16,7 +16,7 @@ from tracktally.llm.batches import code_points
 # Beyond this many states the automaton starts afresh, which costs only time.
 _MAX_STATES = 100_000
 
-_DEAD, _START = 0, 1
+_START = 0
 
 
 class Term(NamedTuple):
@@ -59,7 +59,7 @@ class LexiconAutomaton:
                 self._table[move] = target
             states[alive] = self._table[moves]
             depth += 1
-            alive = alive[(states[alive] != _DEAD) & (lengths[alive] > depth)]
+            alive = alive[self._in_trie[states[alive]] & (lengths[alive] > depth)]
         edits, _, terms = np.array(self._accepted)[states].T
         return terms, edits
 
@@ -78,8 +78,7 @@ class LexiconAutomaton:
 
     def _forget(self) -> None:
         self._states, self._numbers, self._accepted = [], {}, []
-        self._table = np.full(2 * self._symbols, -1, np.int32)
-        self._state([], None)
+        self._table, self._in_trie = np.full(self._symbols, -1, np.int32), np.zeros(1, bool)
         self._state([(0, 0)], None)
 
     def _step(self, state: int, symbol: int) -> int:
@@ -118,6 +117,8 @@ class LexiconAutomaton:
             self._numbers[key] = len(self._states)
             self._states.append(key)
             self._accepted.append(min(matches, default=(0, False, -1)))
-            if len(self._states) * self._symbols > len(self._table):
+            if len(self._states) > len(self._in_trie):
                 self._table = np.concatenate([self._table, np.full_like(self._table, -1)])
+                self._in_trie = np.tile(self._in_trie, 2)
+            self._in_trie[self._numbers[key]] = bool(nodes)
         return self._numbers[key]
