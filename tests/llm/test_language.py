@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import SYLLABLES, documents, in_id_order, odd_documents, prose, results
 from tests.support import frame
-from tracktally.llm.chains import forward_backward
+from tracktally.llm.chains import forward_backward, memory_of
 from tracktally.llm.language import fit_languages, identify_languages
 
 RESULT = ("lang_pred", "score", "runs")
@@ -27,6 +27,14 @@ def test_forward_backward_against_all_labellings():
     assert found.transitions == pytest.approx(moves)
 
 
+def test_a_chain_forgets_what_lies_beyond_its_memory():
+    transitions = 3 * np.eye(2)
+    scores = np.zeros((memory_of(transitions) + 1, 2))
+    scores[0, 0] = 100
+    chances = forward_backward(scores, np.array([len(scores)]), transitions).labels[:, 0]
+    assert chances[len(scores) // 2] - 0.5 > 1e-9 > abs(chances[-1] - 0.5)
+
+
 def test_unseen_and_code_switched_texts(spark):
     languages = ["en"] * 80 + ["de", "es"] * 10
     data = [(number, prose(number, 80, lang), lang) for number, lang in enumerate(languages)]
@@ -35,13 +43,14 @@ def test_unseen_and_code_switched_texts(spark):
     plain = [prose(500, 12, lang).upper() for lang in SYLLABLES]
     mixed = f"{prose(501, 10, 'es')}, 42: {prose(502, 30, 'de')} {prose(503, 8, 'en')}"
     unknown_inside = f"{prose(504, 5, 'de')} xx {prose(505, 5, 'de')}"
-    late_majority = f"{prose(506, 2_000, 'en')} {prose(507, 3_000, 'es')}"
+    late_majority = f"{prose(506, 2_000, 'en')} {prose(507, 30_000, 'es')}"
     docs = documents(spark, [*plain, mixed, unknown_inside, late_majority])
     found = in_id_order(identify_languages(docs, model), *RESULT)
     assert [lang for lang, _, _ in found] == [*SYLLABLES, "de", "de", "es"]
     assert all(score > 0.9 for _, score, _ in found[:3]) and 0.5 < found[3][1] < 0.8
     assert found[3][2] == [("es", 0, 10), ("de", 10, 40), ("en", 40, 48)]
     assert found[4][2] == [("de", 0, 11)]
+    assert found[5][2] == [("en", 0, 2_000), ("es", 2_000, 32_000)]
 
 
 def test_odd_rows(spark):

@@ -14,6 +14,18 @@ class Marginals(NamedTuple):
     transitions: np.ndarray
 
 
+def memory_of(transitions: np.ndarray, error: float = 1e-9) -> int:
+    """The distance beyond which no position changes another's probabilities by over ``error``.
+
+    Whatever the scores, every step shrinks a difference by at least Birkhoff's contraction ratio.
+    """
+    differences = transitions[:, None, :] - transitions[None, :, :]
+    diameter = np.ptp(differences, axis=2).max()
+    if diameter <= error:
+        return 0
+    return int(np.log(error / diameter) / np.log(np.tanh(min(diameter, 60) / 4))) + 2
+
+
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> Marginals:
     """Marginals for chains of these ``lengths`` whose label ``scores`` are laid end to end.
 

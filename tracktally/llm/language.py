@@ -5,6 +5,7 @@ words; learned transitions carry the language across words that could be of seve
 one label each, so the field is trained on runs of their words, spliced into code-switched chains.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,9 @@ from tracktally.llm.batches import (
     ranges,
     split_words,
     struct_array,
+    text_blocks,
 )
-from tracktally.llm.chains import forward_backward
+from tracktally.llm.chains import forward_backward, memory_of
 from tracktally.llm.corpus import lot, may_be_among_lowest, whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -45,8 +47,9 @@ _RUNS_PER_STEP = 512
 _STEPS = 80
 _LEARNING_RATE = 0.1
 
-# The most pairs of a word and a language that are held at once, unless one text has more.
-_CELLS = 4 << 20
+# Chains are labelled in stretches of so many words, and so many words times languages at once.
+_STRETCH = 4096
+_CELLS = 2 << 20
 
 _RESULT = "lang_pred string, score double, runs array<struct<lang: string, start: long, end: long>>"
 
@@ -183,22 +186,40 @@ def _train(model: LanguageModel, words: Words, labels: np.ndarray) -> None:
             values += pace * _LEARNING_RATE * slope / np.sqrt(square)
 
 
+def _chances(model: LanguageModel, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of all words, some at a time, and the probability of each language there.
+
+    A long text is taken in stretches side by side, each with all the context that can affect it.
+    """
+    parts = text_blocks(words.distinct)
+    scores = np.concatenate(
+        [_Features.of(words.distinct[part], model.lexicon).scores(model.weights) for part in parts]
+    )
+    margin = memory_of(model.transitions)
+    stride = max(_STRETCH, 2 * margin)
+    counts = -(-words.counts // stride)
+    first, end = np.repeat(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
+    starts = first + ranges(np.zeros_like(counts), counts) * stride
+    own, lead = np.minimum(end - starts, stride), np.minimum(starts - first, margin)
+    lengths = lead + np.minimum(end - starts, stride + margin)
+    for part in blocks(lengths, _CELLS // len(model.languages)):
+        codes = words.codes[ranges(starts[part] - lead[part], lengths[part])]
+        chances = forward_backward(scores[codes], lengths[part], model.transitions).labels
+        inner = ranges(offsets_of(lengths[part])[:-1] + lead[part], own[part])
+        yield ranges(starts[part], own[part]), chances[inner]
+
+
 def _label(model: LanguageModel, texts: pa.Array) -> pa.Array:
     words = _words(texts)
     if not model.languages:
         words = words.keep(np.zeros(len(words.distinct), bool))
-    letters = pc.utf8_length(words.distinct).to_numpy()
+    letters = pc.utf8_length(words.distinct).to_numpy()[words.codes]
     shares = np.zeros((len(texts), len(model.languages) + 1))
     best, owners = np.zeros(len(words.codes), np.int64), words.owners
-    if len(best):
-        scores = _Features.of(words.distinct, model.lexicon).scores(model.weights)
-        for part in blocks(words.counts, _CELLS // len(model.languages)):
-            own = slice(words.offsets[part.start], words.offsets[part.stop])
-            codes = words.codes[own]
-            chances = forward_backward(scores[codes], words.counts[part], model.transitions).labels
-            best[own] = chances.argmax(axis=1) + 1
-            for language, chance in enumerate(chances.T, start=1):
-                shares[:, language] += np.bincount(owners[own], chance * letters[codes], len(texts))
+    for places, chances in _chances(model, words) if len(best) else ():
+        best[places] = chances.argmax(axis=1) + 1
+        for language, chance in enumerate(chances.T, start=1):
+            shares[:, language] += np.bincount(owners[places], chance * letters[places], len(texts))
 
     names = pa.array([UNDETERMINED, *model.languages])
     starts = np.flatnonzero(np.diff(best, prepend=-1) | np.diff(owners, prepend=-1))
