@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     prose,
     results,
 )
+from tracktally.llm.batches import BLOCK_BYTES
 from tracktally.llm.repeats import repeated_spans, without_repeats
 from tracktally.llm.suffixes import multikey_quicksort
 
@@ -68,6 +69,14 @@ def test_chance_repeats_in_a_tiny_alphabet(spark, as_if_large, width):
     assert in_id_order(marked, *RESULT) == brute_force(texts, width)
 
 
+def test_no_window_is_lost_where_a_long_text_is_cut_into_blocks(spark):
+    huge = random.Random(0).randbytes(BLOCK_BYTES // 2 + 100).hex()
+    around_the_cut = [huge[BLOCK_BYTES + shift :][:50] for shift in range(-52, 3)]
+    marked = repeated_spans(documents(spark, [huge, *around_the_cut, huge]))
+    expected = [[], *[[(0, 50)]] * len(around_the_cut), [(0, len(huge))]]
+    assert in_id_order(marked, "repeats") == [(spans,) for spans in expected]
+
+
 def test_cutting_repeats_leaves_whole_characters(spark):
     marked = repeated_spans(documents(spark, ["1 same é", "2 same è!", None]), min_bytes=5)
     assert in_id_order(without_repeats(marked), "text") == [("1 same é",), ("2!",), (None,)]

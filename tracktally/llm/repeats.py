@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracktally.llm import spans
-from tracktally.llm.batches import binary_array, blocks, list_array, mix, text_blocks
+from tracktally.llm.batches import binary_array, blocks, list_array, mix
 from tracktally.llm.corpus import NumberedRows, whole_text
 from tracktally.llm.suffixes import (
     Anchors,
     Layout,
     Suffixes,
+    anchors_in,
     equal_runs,
     longest_shared,
     multikey_quicksort,
@@ -69,12 +70,11 @@ def repeated_spans(
     at_boundaries = found.where(F.col("window").isNotNull())
     holders = at_boundaries.groupBy("window").agg(F.min("row").alias("earliest"))
     across = lookup(at_boundaries, holders, "window").where(F.col("row") > F.col("earliest"))
-    repeats = (
-        found.where(F.col("window").isNull())
-        .unionByName(across.drop("earliest"))
-        .groupBy("row")
-        .agg(spans.merged(F.collect_list("start"), F.collect_list("end")).alias("repeats"))
-    )
+    repeats = found.where(F.col("window").isNull()).unionByName(across.drop("earliest"))
+    # Merging stretch by stretch first keeps the lists short for a text of any length.
+    runs = spans.merged(F.collect_list("start"), F.collect_list("end")).alias("repeats")
+    repeats = repeats.groupBy("row", F.shiftright("start", 16)).agg(runs)
+    repeats = repeats.select("row", F.inline_outer("repeats")).groupBy("row").agg(runs)
     marked = numbered.attach(materialize(repeats))
     marked = marked.withColumn("repeats", F.coalesce("repeats", spans.no_spans()))
     return marked.withColumn("kept_bytes", F.array_join(_kept_stretches(), "").cast("binary"))
@@ -129,8 +129,7 @@ def _sort_wave(
 
 def _anchors(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Anchors]:
     for batch in batches:
-        for block in text_blocks(batch["text"]):
-            yield Anchors(layout, batch["row"][block].to_numpy(), batch["text"][block])
+        yield from anchors_in(layout, batch["row"].to_numpy(), batch["text"])
 
 
 def _lots(of: Anchors | Suffixes) -> np.ndarray:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tracktally.llm.batches import offsets_of, ranges
+from tracktally.llm.batches import BLOCK_BYTES, offsets_of, ranges
 
 _LEAD_BYTES = 16
 
@@ -74,21 +74,26 @@ class Suffixes(NamedTuple):
         return owners, self.places[owners] + shifts, every[owners, self.layout.anchor + shifts]
 
 
+def anchors_in(layout: Layout, rows: np.ndarray, texts: pa.Array) -> Iterator["Anchors"]:
+    """The anchors of all windows of these texts, in blocks, however long a text is."""
+    texts = texts.cast(pa.large_binary())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[: bounds[-1]]
+    for start in range(bounds[0], bounds[-1], BLOCK_BYTES):
+        yield Anchors(layout, rows, data[start:][: BLOCK_BYTES + layout.window - 1], bounds - start)
+
+
 class Anchors:
-    """The anchors of all windows in a block of texts. No window crosses from one to the next."""
+    """The anchors of the windows in ``data`` that cross none of the ``bounds`` between texts."""
 
-    def __init__(self, layout: Layout, rows: np.ndarray, texts: pa.Array):
-        texts = texts.cast(pa.large_binary())
-        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
-        bounds = bounds - bounds[0]
+    def __init__(self, layout: Layout, rows: np.ndarray, data: np.ndarray, bounds: np.ndarray):
         self._layout = layout
         self._padded = np.pad(data, (layout.anchor, layout.width))
-        crossing = np.minimum(np.diff(bounds), layout.window - 1)
+        within = bounds.clip(0, len(data))
+        crossing = np.minimum(np.diff(within), layout.window - 1)
         whole = np.ones(len(data), bool)
-        whole[ranges(bounds[1:] - crossing, crossing)] = False
-        found = np.hstack([np.zeros((4, 0), np.int64), *self._runs(whole)])
-        self._at, self._before, self._after, self.hashes = found
+        whole[ranges(within[1:] - crossing, crossing)] = False
+        self._at, self._before, self._after, self.hashes = np.hstack(list(self._runs(whole)))
         owners = np.searchsorted(bounds, self._at, "right") - 1
         self.rows, self.places = rows[owners], (self._at - bounds[owners]).astype(np.int32)
 
