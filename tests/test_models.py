@@ -21,6 +21,7 @@ from tracktally.models.forecast import country_revenue_forecast
 from tracktally.models.genres import genre_imputation
 from tracktally.models.recommender import track_recommender
 from tracktally.models.similar_tracks import similar_track_embeddings, track_vectors
+from tracktally.operators import neighbours
 from tracktally.operators.neighbours import nearest_neighbours
 from tracktally.plans.shared_sql import LATEST_DATE, PURCHASES
 
@@ -302,6 +303,20 @@ def test_neighbour_search_finds_the_nearest(spark, cell_size, recall):
     assert len(exact.intersection(found)) >= recall * len(exact)
 
 
+def test_neighbours_are_found_in_a_dense_cluster_and_among_equal_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BRANCH_SIZE", 1_000)
+    points = np.random.default_rng(2).normal(size=(6_000, 12))
+    points[:2_000] = points[0] + 0.1 * points[:2_000]
+    points[2_000:3_500] = points[2_000]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    tenth = np.array([np.sort(points @ point)[-11] for point in points])
+
+    vectors = frame(spark, "item bigint, vector array<float>", enumerate(points.tolist()))
+    found = nearest_neighbours(vectors, 10, cell_size=100).toPandas()
+    is_near = found.similarity >= tenth[found.item] - 1e-6
+    assert len(found) == 60_000 and is_near.groupby(found.item // 500).mean().min() >= 0.95
+
+
 @pytest.mark.parametrize(
     "model, estimate",
     [
