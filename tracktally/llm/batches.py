@@ -46,8 +46,13 @@ def map_texts(texts: Column, function: Callable[[pa.Array], pa.Array], schema: s
 
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Consecutive slices of about ``limit`` bytes. No text is cut."""
-    return blocks(pc.binary_length(texts).to_numpy(), limit)
+    """Consecutive slices of about ``limit`` bytes. No text is cut.
+
+    What Arrow has freed goes back to the system after each, as a worker lives beside a full JVM.
+    """
+    for block in blocks(pc.binary_length(texts).to_numpy(), limit):
+        yield block
+        pa.default_memory_pool().release_unused()
 
 
 def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:

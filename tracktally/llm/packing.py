@@ -8,6 +8,7 @@ nesting, a prefix sum, so they find each other in one shuffle. Then the gaps shr
 step begins. The longest waiting piece falls quickly, so a dozen steps are typical at any scale.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracktally.llm.batches import (
-    binary_array,
-    list_array,
-    map_texts,
-    offsets_of,
-    ranges,
-    struct_array,
-)
+from tracktally.llm.batches import binary_array, offsets_of, ranges, text_blocks
 from tracktally.llm.corpus import growing, spare_name, whole_text
 from tracktally.llm.encoding import Encoder, shared_encoder
 from tracktally.sources.scratch import keeps_only_its_result, materialize
@@ -31,7 +25,6 @@ from tracktally.sources.scratch import keeps_only_its_result, materialize
 RANGE_ROWS = 32_768
 
 _PLACED, _PIECE, _GAP = 0, 1, 2
-_PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -45,10 +38,15 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
-    pieces = map_texts(
-        whole_text(), lambda texts: _cut(encoder.get(), texts, capacity, end_id), _PIECES
-    )
-    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                yield _cut(encoder.get(), batch[block], capacity, end_id)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, schema)
 
 
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -87,20 +85,22 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(encoder: Encoder, texts: pa.Array, capacity: int, end_id: int) -> pa.Array:
-    ids, offsets = encoder.encode(texts)
+def _cut(encoder: Encoder, docs: pa.RecordBatch, capacity: int, end_id: int) -> pa.RecordBatch:
+    ids, offsets = encoder.encode(docs["text"])
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
     totals = np.diff(offsets) + 1
     counts = -(-totals // capacity)
-    numbers = ranges(np.zeros_like(counts), counts)
-    lengths = np.minimum(np.repeat(totals, counts) - numbers * capacity, capacity)
-    pieces = struct_array(
-        piece=numbers.astype(np.int32),
-        start=numbers * capacity,
-        length=lengths,
-        ids=binary_array(ids, offsets_of(lengths)),
+    owners, numbers = np.repeat(np.arange(len(docs)), counts), ranges(np.zeros_like(counts), counts)
+    lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(owners),
+            "piece": numbers.astype(np.int32),
+            "start": numbers * capacity,
+            "length": lengths,
+            "ids": binary_array(ids, offsets_of(lengths)),
+        }
     )
-    return list_array(pieces, offsets_of(counts))
 
 
 class _Runs(NamedTuple):
