@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpora import documents, edited, in_id_order, odd_documents, prose, results
 from tests.support import session_settings
+from tracktally.llm import crowds
 from tracktally.llm import near_duplicates as module
 from tracktally.llm.near_duplicates import near_duplicates
 
@@ -50,6 +51,8 @@ def test_against_brute_force(spark):
 
 def test_small_batches_and_many_tasks_change_nothing(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(module, "LINKS_PER_TASK", 100)
+    monkeypatch.setattr(crowds, "HOLDERS_PER_TASK", 20)
+    monkeypatch.setattr(crowds, "OUTSIDERS_PER_TASK", 50)
     texts = corpus()
     docs = documents(spark, texts)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):

@@ -18,8 +18,9 @@ from tracktally.sources.scratch import materialize
 
 PARITY_WORDS = 16
 
-# The holders of one shingle are met in parts of about this many.
-_PART_SIZE = 512
+# One task compares about this many of a shingle's holders with about this many of its outsiders.
+HOLDERS_PER_TASK = 512
+OUTSIDERS_PER_TASK = 65_536
 
 
 def similar_enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -64,28 +65,23 @@ class Crowd:
             F.count("*").alias("holders"), F.min("entry.size").alias("smallest")
         )
         contested = shares.groupBy("shingle").agg(
-            F.count("*").alias("components"),
             F.max(F.struct("holders", "component"))["component"].alias("largest"),
-            F.ceil(F.sum("holders") / _PART_SIZE).alias("parts"),
+            F.ceil(F.sum("holders") / HOLDERS_PER_TASK).alias("parts"),
+            F.ceil((F.sum("holders") - F.max("holders")) / OUTSIDERS_PER_TASK).alias("turns"),
             F.min("smallest").alias("smallest"),
         )
-        contested = contested.where(F.col("components") > 1)
+        contested = contested.where(F.col("turns") > 0)
         sizes = F.col("entry.size") + F.col("smallest")
         entries = lookup(entries, contested, "shingle", keys_like=self._entries)
         entries = materialize(
             entries.where(similar_enough(F.col("entry.rest"), sizes, self._threshold))
         )
 
-        parts = F.col("parts")
-        outsiders = entries.where(F.col("component") != F.col("largest"))
-        outsiders = outsiders.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        partners = entries.select(
-            "shingle",
-            F.pmod(F.hash("entry.row"), parts).alias("part"),
-            F.col("entry").alias("partner"),
-            F.col("component").alias("theirs"),
+        outsiders = _dealt(entries.where(F.col("component") != F.col("largest")), "turn", "part")
+        partners = _dealt(entries, "part", "turn").withColumnsRenamed(
+            {"entry": "partner", "component": "theirs"}
         )
-        met = outsiders.join(partners, ["shingle", "part"])
+        met = outsiders.join(partners, ["shingle", "part", "turn"])
         met = met.where((F.col("component") != F.col("theirs")) & self._may_link())
         return met.select("entry.row", F.col("partner.row").alias("other"))
 
@@ -99,6 +95,17 @@ class Crowd:
         )
 
 
+def _dealt(entries: DataFrame, one: str, every: str) -> DataFrame:
+    """Each entry in ``one`` of its shingle's parts or turns, and in ``every`` one of the others."""
+    return entries.select(
+        "shingle",
+        "entry",
+        "component",
+        F.pmod(F.hash("entry.row"), F.col(f"{one}s")).alias(one),
+        F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
+    )
+
+
 def _differing_bits() -> Column:
     own, theirs = F.col("entry.parity"), F.col("partner.parity")
     return sum(F.bit_count(own[word].bitwiseXOR(theirs[word])) for word in range(PARITY_WORDS))
