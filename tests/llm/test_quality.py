@@ -43,6 +43,13 @@ def test_odd_rows(spark):
     assert scores[3:6] + scores[7:9] == [1.0] * 5
 
 
+def test_a_text_scores_the_same_wherever_it_stands(spark):
+    marks = labels(spark, [(number, number % 2) for number in range(40)])
+    model = fit_quality(documents(spark, [prose(seed, 50) for seed in range(40)]), marks)
+    scored = score_quality(documents(spark, [prose(99, 50)] * 333), model)
+    assert scored.select("score").distinct().count() == 1
+
+
 def test_tied_neighbours_all_vote(spark):
     docs = documents(spark, ["one two", "two one"])
     model = fit_quality(docs, labels(spark, [(0, 0), (1, 1)]))

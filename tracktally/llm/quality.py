@@ -89,7 +89,9 @@ def _vote(model: QualityModel, frequencies: np.ndarray, neighbours: int) -> np.n
     texts, neighbours = len(frequencies), min(neighbours, len(model.labels))
     if not neighbours:
         return np.zeros(texts)
-    cosines = _unit_rows(frequencies @ model.projection) @ model.vectors.T
+    # The last digits of a product depend on a text's place in its block, so they are rounded off.
+    latent = _unit_rows(frequencies.astype(np.float64) @ model.projection)
+    cosines = (latent @ model.vectors.T).astype(np.float32)
     last = np.partition(cosines, -neighbours, axis=1)[:, [-neighbours]]
     owners, voters = np.nonzero(cosines >= np.maximum(last, 1e-6))
     weights = (1.001 - cosines[owners, voters].astype(np.float64)) ** -2
