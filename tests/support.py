@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tracktally.sources.schemas import SCHEMAS
-
 # Makes every table count as too large to broadcast, so that joins shuffle and salt.
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -52,11 +50,10 @@ def assert_same_rows(df: DataFrame, expected) -> None:
 
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each of the store's tables."""
+    """An in-process DuckDB with a view of each table in the folder."""
     db = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return db
 
 
