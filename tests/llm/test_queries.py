@@ -4,22 +4,15 @@ import hashlib
 import math
 import zlib
 
-import duckdb
 import numpy as np
 import pytest
 
 from tests.llm import test_credentials, test_near_duplicates, test_repeats, test_token_counts
 from tests.llm.corpora import in_id_order
+from tests.support import assert_matches_sql, database
 from tracktally.llm import queries, queries_sql
 
 
-def database(folder):
-    db = duckdb.connect()
-    for name in ("documents", "labels", "benchmark"):
-        db.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-    return db
-
-
 def sha256(data):
     return hashlib.sha256(data).hexdigest()
 
@@ -39,9 +32,7 @@ def texts(small_sample):
     ids=["exact_dedup", "decontamination"],
 )
 def test_against_sql(spark, sample, query, sql):
-    found, expected = query(spark, sample).toArrow(), database(sample).sql(sql).to_arrow_table()
-    assert found.schema.types == expected.schema.types
-    assert found.sort_by("doc_id").to_pylist() == expected.sort_by("doc_id").to_pylist()
+    assert_matches_sql(query(spark, sample), sample, sql)
 
 
 @pytest.mark.parametrize(
