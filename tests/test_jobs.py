@@ -16,13 +16,16 @@ from tests.support import (
 )
 from tests.test_against_sql import EXPECTED
 from tracktally import Store, StoredTable
+from tracktally.jobs import restatement
 from tracktally.jobs.cleanup import clean_store_tables, merge_same_name_playlists
 from tracktally.jobs.corrections import merge_invoice_changes, validate_invoice_changes
+from tracktally.jobs.invoice_history import invoice_version_history
 from tracktally.jobs.load import export_store_tables, load_store_tables
 from tracktally.jobs.marts import customer_value_table, sales_fact_table
 from tracktally.jobs.monthly_refresh import refresh_monthly_sales
 from tracktally.jobs.release_years import album_with_release_year, backfill_release_year
 from tracktally.jobs.report_run import MARKET_REPORTS, STOREWIDE_REPORTS, store_report_run
+from tracktally.jobs.restatement import ReconciliationError, current_release, publish_restated_sales
 from tracktally.reports.revenue import monthly_sales
 from tracktally.sources.schemas import STORE_TABLES
 from tracktally.sources.store import SchemaError
@@ -246,7 +249,9 @@ class TestCorrections:
         merged = merge_invoice_changes(spark, awkward, tmp_path)
         assert_matches_sql(merged, awkward, EXPECTED[merge_invoice_changes])
 
-    @pytest.mark.parametrize("job", [merge_invoice_changes, refresh_monthly_sales])
+    @pytest.mark.parametrize(
+        "job", [merge_invoice_changes, refresh_monthly_sales, invoice_version_history]
+    )
     def test_a_feed_in_overlapping_parts_equals_the_whole(self, spark, awkward, tmp_path, job):
         tables = stores.awkward()
         feed = tables["invoice_change"]
@@ -265,7 +270,12 @@ class TestCorrections:
         assert_matches_sql(report, awkward, EXPECTED[refresh_monthly_sales])
 
     @pytest.mark.parametrize(
-        "job, table", [(merge_invoice_changes, "invoice"), (refresh_monthly_sales, "monthly_sales")]
+        "job, table",
+        [
+            (merge_invoice_changes, "invoice"),
+            (refresh_monthly_sales, "monthly_sales"),
+            (invoice_version_history, "invoice_history"),
+        ],
     )
     def test_a_stopped_job_is_made_up_for_even_without_its_feed(
         self, spark, awkward, tmp_path, stop_before_publishing, job, table
@@ -316,3 +326,45 @@ class TestCorrections:
         before = files_in(report.folder)
         refresh_monthly_sales(spark, shop, shop)
         assert files_in(report.folder) == before
+
+    def test_a_late_change_revises_the_history(self, spark, tmp_path):
+        def periods_after(*feed):
+            shop = stores.write(tmp_path, CORNER_SHOP, invoice_change=feed)
+            history = invoice_version_history(spark, shop, shop).where("invoice_id = 1")
+            hours = ["hour(valid_from)", "hour(valid_to)"]
+            return sorted(rows(history.selectExpr("version", "total", *hours)))
+
+        twice = periods_after(change(1, "U", 1, 1), change(2, "U", 5, 1))
+        assert twice == [(1, "6.00", None, 1), (2, "1.00", 1, None)]
+        with_gap = periods_after(change(3, "D", 3, 1))
+        assert with_gap == [(1, "6.00", None, 1), (2, "1.00", 1, 3), (3, "1.00", 5, None)]
+
+
+def test_a_release_that_stops_or_does_not_add_up_is_not_published(
+    spark, corner_shop, tmp_path, stop_before_publishing, monkeypatch
+):
+    def published_rows():
+        release = Store(spark, current_release(spark, tmp_path))
+        return release["invoice"].count(), release["invoice_line"].count()
+
+    publish_restated_sales(spark, corner_shop, tmp_path)
+    shop = stores.write(tmp_path / "shop", CORNER_SHOP, invoice_change=[change(1, "D", 0, 1)])
+    source_files = files_in(shop)
+    stop_before_publishing("restated_sales")
+    with pytest.raises(Interrupted):
+        publish_restated_sales(spark, shop, tmp_path)
+
+    reconcile = restatement._reconcile
+    with monkeypatch.context() as patch, pytest.raises(ReconciliationError):
+        patch.setattr(restatement, "_reconcile", lambda *tables: reconcile(*tables).limit(1))
+        publish_restated_sales(spark, shop, tmp_path)
+    assert published_rows() == (10, 13)
+
+    first_months = rows(publish_restated_sales(spark, shop, tmp_path).orderBy("month_start"))[:2]
+    assert [month[1:] for month in first_months] == [
+        ("USA", "6.00", "0.00", "6.00", "0.00", "0.00", "0.00"),
+        ("USA", "2.00", "1.00", "0.00", "0.00", "0.00", "1.00"),
+    ]
+    assert published_rows() == (9, 10) and files_in(shop) == source_files
+    orphans = current_release(spark, tmp_path) / "orphan_line.parquet"
+    assert spark.read.parquet(orphans.path).count() == 3

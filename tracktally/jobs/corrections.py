@@ -21,7 +21,7 @@ def validate_invoice_changes(
     """
     output = output_folder(spark, output_dir)
     checked = reusable(changes.checked_changes(Store.open(spark, source)["invoice_change"]))
-    _quarantine(checked, output)
+    quarantine(checked, output)
     accepted = StoredTable(spark, output / "accepted_change")
     accepted.replace(changes.accepted(checked))
 
@@ -45,7 +45,7 @@ def merge_invoice_changes(
     invoices.create_if_missing(store["invoice"], label)
 
     checked = reusable(changes.checked_changes(store["invoice_change"]))
-    _quarantine(checked, output)
+    quarantine(checked, output)
     winners = logged_winners(checked, output)
     pending = reusable(_unapplied(winners, invoices.read(partition_rows(winners, label))))
     if touched := partition_rows(pending, label):
@@ -60,7 +60,7 @@ def logged_winners(checked: DataFrame, output: Folder) -> DataFrame:
     With the log, a later feed may repeat earlier changes, leave them out, or bring older ones.
     """
     log = StoredTable(output.spark, output / "invoice_change_log")
-    log.replace(changes.winning_changes(_added_to(log, changes.accepted(checked))))
+    log.replace(changes.winning_changes(added_to(log, changes.accepted(checked))))
     return log.read()
 
 
@@ -71,12 +71,13 @@ def _unapplied(winners: DataFrame, invoices: DataFrame) -> DataFrame:
     return stored.where(~F.col("stored").eqNullSafe(F.when(changes.sets_row(), row))).drop("stored")
 
 
-def _quarantine(checked: DataFrame, output: Folder) -> None:
+def quarantine(checked: DataFrame, output: Folder) -> None:
+    """Add the invalid changes to ``rejected_change``, each once."""
     table = StoredTable(output.spark, output / "rejected_change")
-    table.replace(_added_to(table, changes.rejected(checked)))
+    table.replace(added_to(table, changes.rejected(checked)))
 
 
-def _added_to(table: StoredTable, arrived: DataFrame) -> DataFrame:
+def added_to(table: StoredTable, arrived: DataFrame) -> DataFrame:
     """The changes in ``table``, and the arrived ones that are not among them."""
     if not table.exists():
         return arrived

@@ -1,12 +1,13 @@
 """Wide tables for analysts and dashboards. Building one again replaces it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracktally.defaults import CHURN_MONTHS
-from tracktally.functions.arithmetic import MONEY_TOTAL
+from tracktally.functions.arithmetic import MONEY_TOTAL, money_sum
+from tracktally.operators.churn import latest_date
 from tracktally.operators.joins import lookup
-from tracktally.plans.buyers import buyer_segments, with_value_and_churn
+from tracktally.plans.buyers import baskets, buyer_segments, lifetimes, with_value_and_churn
 from tracktally.plans.sales import invoiced_lines, names
 from tracktally.sources.scratch import output_folder
 from tracktally.sources.store import Source, Store
@@ -65,6 +66,52 @@ def customer_value_table(
     return _stored(values, output_dir, "customer_value")
 
 
+def customer_lifetime_snapshots(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    gap_months: int = CHURN_MONTHS,
+) -> DataFrame:
+    """Store and return ``customer_snapshots``: each buyer as at every year's end, and as now.
+
+    A snapshot has their first and last purchase, baskets, lifetime value and churn flag, from the
+    invoices up to its date alone. The last is dated on the latest invoice's day.
+    """
+    store = Store.open(spark, source)
+    bought = store.derive(baskets).dropna(subset=["customer_id", "invoice_date"])
+    years = bought.groupBy("customer_id", F.year("invoice_date").alias("year")).agg(
+        F.min("invoice_date").alias("first_purchase"),
+        F.max("invoice_date").alias("last_purchase"),
+        F.count("*").alias("invoices"),
+        money_sum("total").alias("spent"),
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("year")
+    standings = years.withColumns(
+        {
+            "first_purchase": F.min("first_purchase").over(so_far),
+            "invoices": F.sum("invoices").over(so_far),
+            "clv": F.sum("spent").over(so_far),
+            "until": F.lead("year").over(so_far) - 1,
+            "today": latest_date(store["invoice"], "invoice_date"),
+        }
+    ).join(store.derive(lifetimes, gap_months), "customer_id")
+
+    # A standing holds until the customer's next year with a basket.
+    year = F.explode(F.sequence("year", F.coalesce("until", F.year("today"))))
+    date = F.least(F.make_date("year", F.lit(12), F.lit(31)), "today")
+    churned = F.when(F.col("first_churn_date") < date, 1).otherwise(0)
+    snapshots = standings.withColumn("year", year).select(
+        date.alias("snapshot_date"),
+        "customer_id",
+        "first_purchase",
+        "last_purchase",
+        "invoices",
+        "clv",
+        churned.alias("churned"),
+    )
+    return _stored(snapshots, output_dir, "customer_snapshots")
+
+
 def _stored(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     table = StoredTable(df.sparkSession, output_folder(df.sparkSession, output_dir) / name)
     table.replace(df)

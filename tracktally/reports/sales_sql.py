@@ -24,8 +24,10 @@ TOP_ARTIST = _best_seller("artist")
 TOP_GENRE = _best_seller("genre")
 
 TOP_TRACK_GENRES = f"""
-SELECT track_id, track_name, artist_name, genre_name, sum(revenue) AS revenue FROM {_HOME_LINES}
-GROUP BY ALL ORDER BY revenue DESC NULLS LAST, track_id LIMIT 10
+SELECT row_number() OVER (ORDER BY sum(revenue) DESC NULLS LAST, track_id)::INT AS ranking,
+       track_id, track_name, artist_name, genre_id, genre_name, sum(revenue) AS track_revenue
+FROM {_HOME_LINES} GROUP BY track_id, track_name, artist_name, genre_id, genre_name
+QUALIFY ranking <= 10
 """
 
 TOP_ARTIST_GENRES = f"""
