@@ -182,13 +182,13 @@ def _probe(
     rows: DataFrame, questions: list[tuple[str, ...]], fraction: float, partitions: int
 ) -> dict[tuple[str, ...], list[int]]:
     sample = rows.select(*sorted({key for keys in questions for key in keys})).sample(fraction, 0)
-    # Every sampled row is also counted under a null key, which thus comes first with the total.
-    hashes = F.array(F.lit(None), *map(_key_hash, questions))
-    counts = sample.select(F.posexplode(hashes).alias("question", "key")).groupBy("question", "key")
-    # Fewer than two keys per partition can be hot, so this misses none.
-    found = counts.count().orderBy(F.desc("count"), "key").take(2 * partitions * len(questions) + 1)
+    names = [f"hash{number}" for number in range(len(questions))]
+    hashes = sample.select(*map(_key_hash, questions)).toDF(*names)
+    counts = hashes.groupingSets([[], *([name] for name in names)], *names).count()
+    # The grand total comes first. Fewer than two keys per partition can be hot, so none is missed.
+    found = counts.orderBy(F.desc("count")).take(2 * partitions * len(questions) + 1)
     hot = [row for row in found if row["count"] * 2 * partitions > found[0]["count"]]
     return {
-        keys: [row.key for row in hot if row.question == number]
-        for number, keys in enumerate(questions, start=1)
+        keys: [row[name] for row in hot if row[name] is not None]
+        for name, keys in zip(names, questions)
     }
