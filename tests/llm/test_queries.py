@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tests.llm import test_credentials, test_near_duplicates, test_repeats, test_token_counts
-from tests.llm.corpora import in_id_order
-from tests.support import assert_matches_sql, database
+from tests.llm.corpora import in_id_order, odd_documents
+from tests.support import assert_matches_sql, database, frame
 from tracktally.llm import queries, queries_sql
 
 
@@ -95,3 +95,37 @@ def test_token_counts_and_packing(spark, small_sample, texts):
     total = sum(len(ids) + 1 for ids in encoded)
     assert sum(piece.length for piece in pieces) == total
     assert len({piece.sequence_id for piece in pieces}) <= math.ceil(total / 4096) + 1
+
+
+@pytest.fixture(scope="module")
+def blank_corpus(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("blank")
+    tables = {
+        "documents": odd_documents(spark, [(1, None, "en", None), (2, "", "de", None)]),
+        "labels": frame(spark, "doc_id bigint, quality int, toxic int", [(1, 0, 1), (2, 1, 0)]),
+        "benchmark": frame(spark, "item_id bigint, text string", [(None, None)]),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.toxicity,
+        queries.quality,
+        queries.language_id,
+        queries.near_dedup,
+        queries.secret_scan,
+        queries.token_counts,
+        queries.substring_dedup,
+        queries.packing,
+        queries.exact_dedup,
+        queries.decontamination,
+    ],
+)
+def test_a_corpus_without_any_text_still_gives_a_whole_row_each(spark, blank_corpus, query):
+    found = query(spark, blank_corpus).collect()
+    assert sorted(row.doc_id for row in found) == [1, 2]
+    assert all(None not in tuple(row) for row in found)
