@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import stores
-from tests.support import Interrupted, assert_same_rows, frame, rows
+from tests.support import Interrupted, assert_same_rows, frame, rows, session_settings
 from tracktally import Store, StoredTable
 from tracktally.reports.customers import customers_by_country
 from tracktally.reports.sales import top_genre
@@ -92,6 +93,16 @@ def test_an_iterative_operator_leaves_only_its_result(spark):
     assert step_files and not any(Path(file.removeprefix("file:")).exists() for file in step_files)
 
 
+def test_jobs_that_overlap_leave_the_shuffle_setting_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with session_settings(spark, {setting: "false"}), ExitStack() as first_job:
+        first_job.enter_context(scratch.releasing_shuffles(spark))
+        with scratch.releasing_shuffles(spark):
+            first_job.close()
+            assert spark.conf.get(setting) == "true"
+        assert spark.conf.get(setting) == "false"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

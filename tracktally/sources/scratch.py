@@ -5,11 +5,13 @@ whatever reads them next is planned from their true size.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,9 @@ _WRITE_OPTIONS = {
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+_release_lock = threading.Lock()
+_replaced_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single machine may fall back on its own disk."""
@@ -65,13 +70,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_RELEASE_SETTING)
-    spark.conf.set(_RELEASE_SETTING, True)
+    """Have Spark free each query's shuffle files when it ends, not at some later collection.
+
+    Threads share the session's setting, so the last block to end puts back what the first found.
+    """
+    with _release_lock:
+        replaced = _replaced_settings.setdefault(spark, [])
+        replaced.append(spark.conf.get(_RELEASE_SETTING))
+        spark.conf.set(_RELEASE_SETTING, True)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SETTING, before)
+        with _release_lock:
+            spark.conf.set(_RELEASE_SETTING, replaced.pop())
 
 
 def _application_folder(spark: SparkSession) -> str:
