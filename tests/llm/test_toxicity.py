@@ -63,6 +63,17 @@ def test_misspellings_count_and_quotations_hardly_do(spark):
     assert found[6][1][0][:4] == ("nitwit", "nitwit", 0, True)
 
 
+def test_a_sign_in_the_place_of_a_letter_is_a_misspelling(spark):
+    texts = ["you n*twit", "you bl*ckhe@d", "you **nitwit** *", "write to nitwit@mail.test", "* $"]
+    found = in_id_order(score_toxicity(documents(spark, texts), MODEL), "score", "matches")
+    assert [score >= 0.7 for score, _ in found] == [True, True, True, False, False]
+    assert [match[:3] for _, matches in found for match in matches] == [
+        ("n*twit", "nitwit", 1),
+        ("bl*ckhe@d", "blockhead", 2),
+        ("nitwit", "nitwit", 0),
+    ]
+
+
 def test_a_learned_lexicon_finds_unseen_misspellings_and_excuses_near_misses(spark):
     rng = random.Random(9)
 

@@ -39,6 +39,9 @@ ADDRESSING_WORDS = ("you", "your", "yourself", "dich", "dir", "bist", "tu", "toi
 
 _QUOTE = '"'
 
+# Signs that people put in the place of a letter, to get a word past a filter.
+_MASKS = "*@$"
+
 # The log-odds of toxicity per unit of each of `_features`, before any labels are seen.
 _PRIOR = (3.0, 3.0, 1.0, -0.5)
 
@@ -139,9 +142,15 @@ def fit_toxicity(
 
 
 def _words(texts: pa.Array) -> Words:
-    """Runs of letters and digits in lower case, with each quotation mark as a word of its own."""
+    """Runs of letters and digits in lower case, with each quotation mark as a word of its own.
+
+    `_MASKS` inside a word stay in it, so that the automaton reads them as misspellings.
+    """
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), '["“”„«»]', f" {_QUOTE} ")
-    return split_words(pc.replace_substring_regex(texts, rf"[^\pL\pM\pN\s{_QUOTE}]+", " "))
+    words = split_words(pc.replace_substring_regex(texts, rf"[^\pL\pM\pN\s{_QUOTE}{_MASKS}]+", " "))
+    bare = pc.utf8_trim(words.distinct, _MASKS).dictionary_encode()
+    words = Words(bare.dictionary, bare.indices.to_numpy()[words.codes], words.offsets)
+    return words.keep(pc.binary_length(words.distinct).to_numpy() > 0)
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
