@@ -20,9 +20,11 @@ from tracktally.llm.near_duplicates import near_duplicates
 from tracktally.llm.packing import best_fit, sequences
 from tracktally.llm.queries import SEQUENCE_LENGTH, TOXIC_FROM, encoded_pieces, toxicity_model
 from tracktally.llm.toxicity import score_toxicity
+from tracktally.operators.joins import union_all
 from tracktally.session import build_session, size_shuffles
 from tracktally.sources.folder import Folder
-from tracktally.sources.scratch import materialize_only
+from tracktally.sources.scratch import materialize_only, scratch_scope
+from tracktally.sources.stored_table import StoredTable
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -79,15 +81,51 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but keep each stage's result in ``work_dir``, and go on after the last one there.
+
+    A result is the stored table ``<edition>/<stage>``. The edition changes with any file of the
+    folder's three tables, so a changed corpus starts afresh. Changed stages need a new folder.
+    """
+    edition = Folder(spark, work_dir) / _edition(spark, sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = StoredTable(spark, edition / name)
+        if not result.exists():
+            with scratch_scope(spark):
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
+    return docs
+
+
+def _edition(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the paths, sizes and times of the files that the stages take rows from."""
+
+    def stamps(name: str) -> DataFrame:
+        table = read_table(spark, sf_dir, name)
+        file = table.metadataColumn("_metadata")
+        stamp = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+        return table.select(stamp.alias("stamp"))
+
+    files = union_all([stamps(name) for name in ("documents", "labels", "benchmark")]).distinct()
+    combined = files.agg(F.bit_xor("stamp")).first()[0] or 0
+    return f"{combined % 2**64:016x}"
+
+
 def main() -> None:
     """Prepare a corpus for training, and write one row of token ids per sequence."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("source", help="folder with documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--work-dir", help="keep each stage's result here, to resume after a stop")
     options = parser.parse_args()
     spark = build_session()
     size_shuffles(spark, Folder(spark, options.source).size())
-    sequences(run(spark, options.source)).write.parquet(options.output)
+    if options.work_dir is None:
+        placed = run(spark, options.source)
+    else:
+        placed = run_resumably(spark, options.source, options.work_dir)
+    sequences(placed).write.parquet(options.output)
 
 
 if __name__ == "__main__":

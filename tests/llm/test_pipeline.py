@@ -1,12 +1,13 @@
 """The insults here are made up for the tests."""
 
 import random
+import shutil
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING, OTHER, edited, odd_documents, prose
-from tests.support import frame
+from tests.support import Interrupted, frame
 from tracktally.sources.scratch import materialize
 
 CLEAN = [prose(seed, 120) for seed in range(100, 160)]
@@ -40,6 +41,35 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
     assert packed == {*range(1, 60), 81, 85}
 
 
+def test_a_stopped_run_resumes_unless_the_corpus_has_changed(spark, folder, tmp_path, monkeypatch):
+    source, calls = str(shutil.copytree(folder, tmp_path / "corpus")), []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                raise Interrupted("second")
+            return materialize(docs.where(docs.doc_id != doc_id))
+
+        return stage
+
+    def kept():
+        result = corpus_pipeline.run_resumably(spark, source, str(tmp_path / "work"))
+        return sorted(row.doc_id for row in result.collect())
+
+    stages = [("first", dropping(0)), ("second", dropping(1))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Interrupted):
+        kept()
+    assert kept() == kept() == list(range(2, 86))
+    assert calls == [0, 1, 1]
+
+    late = odd_documents(spark, [(86, OTHER, "en", "a")])
+    late.write.mode("append").parquet(f"{source}/documents.parquet")
+    assert kept() == list(range(2, 87))
+    assert calls == [0, 1, 1, 0, 1]
+
+
 def test_odd_rows_keep_their_columns_from_stage_to_stage(spark, folder):
     docs = odd_documents(spark)
     survivors = {
