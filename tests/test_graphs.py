@@ -200,6 +200,19 @@ def test_planted_communities_survive_noise_and_a_bulk_order(spark):
     assert_same_rows(found, [*expected, (99, 99, 1)])
 
 
+@pytest.mark.parametrize("size, linked_size", [(33, 16), (320, 16), (320, 10_000)])
+def test_a_bulk_order_of_otherwise_unsold_items_is_one_community(spark, size, linked_size):
+    found = basket_communities(basket_frame(spark, [range(size)]), linked_size=linked_size)
+    assert_same_rows(found, [(item, 0, size) for item in range(size)])
+
+
+def test_bulk_orders_that_share_a_few_items_stay_whole_and_apart(spark, as_if_large):
+    found = basket_communities(basket_frame(spark, [range(320), range(315, 500)]))
+    # The five shared items gain more in the smaller order.
+    expected = [(item, 0, 315) if item < 315 else (item, 315, 185) for item in range(500)]
+    assert_same_rows(found, expected)
+
+
 def test_how_baskets_are_stored_does_not_change_the_communities(spark):
     rng = random.Random(13)
     circles = [range(start, start + 30) for start in range(0, 120, 30)]

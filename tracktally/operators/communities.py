@@ -4,10 +4,8 @@ This follows Blondel et al., "Fast unfolding of communities in large networks" (
 to the neighbouring community that gains the most, the communities then become the nodes of a
 smaller network, and so on while modularity rises. Here the nodes move in parallel.
 
-One rule finds a node's options in a basket of any size. The basket's items are dealt into circles
-of a few dozen, mostly a single one, and those in a circle meet. A node proposes the community that
-it has met most beyond chance, and what it would gain there is then measured exactly, on the whole
-network. A community's *volume* is the strength of all its nodes.
+A node's options are all the communities that it shares a basket with, whatever the basket's size,
+and each is weighed exactly. A community's *volume* is the strength of all its nodes.
 """
 
 from itertools import count
@@ -15,15 +13,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tracktally.functions.arithmetic import ceil_div
-from tracktally.operators.joins import lookup
+from tracktally.operators.joins import block_join, lookup
 from tracktally.operators.network import LINKED_SIZE, Network, PlacedNetwork
-from tracktally.operators.pairs import basket_pairs, both_directions, count_pairs
 from tracktally.sources.scratch import keeps_only_its_result, materialize
 
-_CIRCLE_SIZE = 32
-
-_NODE = ["node", "strength", "inner", "meetings"]
+_NODE = ["node", "strength", "inner"]
 
 
 @keeps_only_its_result
@@ -35,7 +29,7 @@ def basket_communities(
     Sweeps of moves, and levels of sweeps, go on until modularity has converged to within
     ``tolerance``. ``linked_size`` decides how the network is stored, not the result.
     """
-    network = _with_meetings(Network.of(members, linked_size), members)
+    network = Network.of(members, linked_size)
     items = members.select("item").distinct().withColumn("node", F.col("item"))
     total = network.nodes().agg(F.sum("strength")).first()[0]
     while total:
@@ -50,29 +44,12 @@ def basket_communities(
     return lookup(items, labels, "node").drop("node")
 
 
-def _with_meetings(network: Network, members: DataFrame) -> Network:
-    """Add to the links how often their ends have ``met``, linking without weight where needed.
-
-    Every node also gets an empty place among the baskets, so that a join with them loses none.
-    """
-    circles = members.groupBy("basket").agg(ceil_div(F.count("*"), _CIRCLE_SIZE).alias("circles"))
-    seat = F.pmod(F.xxhash64("basket", "item"), F.col("circles"))
-    seated = lookup(members, circles, "basket").withColumn("basket", F.struct("basket", seat))
-    met = both_directions(count_pairs(basket_pairs(seated)))
-    met = met.select("item", "item2", F.lit(0.0), "pairs_count")
-    links = network.links.withColumn("met", F.lit(0.0)).union(met).groupBy("node", "node2")
-    links = materialize(links.agg(F.sum("weight").alias("weight"), F.sum("met").alias("met")))
-    places = network.baskets.unionByName(links.select("node").distinct(), allowMissingColumns=True)
-    return Network(links, materialize(places))
-
-
 def _move_nodes(network: Network, total: float, tolerance: float) -> tuple[DataFrame, float]:
     """Each ``node``, starting alone, with its best ``community``; and the modularity gained.
 
     A sweep stores one table, the nodes with their wishes, and is measured while that is written.
     """
-    meetings = network.links.groupBy("node").agg(F.sum("met").alias("meetings"))
-    nodes = materialize(network.nodes().join(meetings, "node"))
+    nodes = materialize(network.nodes())
     nodes = nodes.withColumns({"community": F.col("node"), "own_volume": F.col("strength")})
     inside = (F.col("inner") + F.col("at_home")) * total - F.col("strength") * F.col("own_volume")
     measures = (F.sum(inside) / total**2).alias("modularity"), F.count("target").alias("wishes")
@@ -113,40 +90,40 @@ def _wishes(
     Gains are scaled by the total weight, which keeps them whole and their sums exact.
     """
     homes = nodes.select("node", "community", "own_volume").toDF("node", "option", "volume")
-    neighbours = placed.links_of(homes).where(F.col("node") != F.col("node2"))
-    contacts = (
-        neighbours.select("node2", "option", "volume", "weight", "met")
-        .union(homes.select("*", F.lit(0.0), F.lit(0.0)))
-        .groupBy(F.col("node2").alias("node"), "option", "volume")
-        .agg(F.sum("weight").alias("weight"), F.sum("met").alias("met"))
-    )
+    ends = network.links.select("node").union(network.baskets.select("node"))
+    contacts = lookup(_contacts(homes, network, placed), nodes, "node", keys_like=ends)
     stays, strength = F.col("option") == F.col("community"), F.col("strength")
-    promise = F.col("met") * total - F.col("meetings") * F.col("volume")
-    offer = F.when(may_move, F.struct(promise, "option", "volume", "weight"))
-    contacts = lookup(contacts, nodes, "node", keys_like=network.links)
-    proposals = contacts.groupBy(nodes.columns).agg(
-        F.max(offer).alias("offer"), F.sum(F.when(stays, F.col("weight"))).alias("linked")
+    loss = strength * F.col("volume") - F.col("weight") * total
+    # Ties go to the lowest id, so that equal nodes gather in one place instead of trailing along.
+    offer = F.when(may_move, F.struct(loss.alias("loss"), "option"))
+    weighed = contacts.groupBy(nodes.columns).agg(
+        F.min(offer).alias("offer"), F.sum(F.when(stays, F.col("weight"))).alias("at_home")
     )
+    loss_at_home = strength * (F.col("own_volume") - strength) - F.col("at_home") * total
+    advantage = loss_at_home - F.col("offer.loss")
+    target = F.when(advantage > 0, F.col("offer.option")).alias("target")
+    return weighed.select(*nodes.columns, "at_home", target, advantage.alias("advantage"))
+
 
-    # Large baskets add the node's members times those of the community, less its own.
+def _contacts(homes: DataFrame, network: Network, placed: PlacedNetwork) -> DataFrame:
+    """The ``weight`` from each ``node`` to the other nodes of each ``option``, its home included.
+
+    A large basket adds the node's members times those of the community, less its own. That takes
+    a row for each of its nodes and each of its communities, so the join is spread in blocks.
+    """
+    members, contact = F.col("members"), ["node", "option", "volume"]
+    neighbours = placed.links_of(homes).where(F.col("node") != F.col("node2"))
     housed = placed.baskets_of(homes)
-    tallies = housed.groupBy("basket", "option").agg(F.sum("members").alias("tally"))
-    either = F.explode(F.array("community", "offer.option"))
-    visits = placed.baskets_of(proposals).withColumn("option", either)
-    visits = lookup(visits, tallies, ["basket", "option"], "left", keys_like=housed)
-    fellows = F.col("tally") - F.when(stays, F.col("members")).otherwise(0)
-
-    def in_baskets(side: Column) -> Column:
-        return F.coalesce(F.sum(F.when(side, F.col("members") * fellows)), F.lit(0.0))
-
-    weighed = visits.groupBy(proposals.columns).agg(
-        (F.col("linked") + in_baskets(stays)).alias("at_home"),
-        (F.col("offer.weight") + in_baskets(~stays)).alias("away"),
+    tallies = housed.groupBy("basket", "option", "volume").agg(F.sum(members).alias("tally"))
+    visits = block_join(network.baskets, tallies, ["basket"])
+    return (
+        homes.withColumn("weight", F.lit(0.0))
+        .union(neighbours.select("node2", "option", "volume", "weight"))
+        .union(visits.select(*contact, members * F.col("tally")))
+        .union(housed.select(*contact, -members * members))
+        .groupBy(contact)
+        .agg(F.sum("weight").alias("weight"))
     )
-    crowd = F.col("offer.volume") - (F.col("own_volume") - strength)
-    advantage = (F.col("away") - F.col("at_home")) * total - strength * crowd
-    target = F.when(advantage > 0, F.col("offer.option")).alias("target")
-    return weighed.select(*nodes.columns, "at_home", target, advantage.alias("advantage"))
 
 
 def _after_moves(wishes: DataFrame) -> DataFrame:
