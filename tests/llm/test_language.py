@@ -53,6 +53,19 @@ def test_unseen_and_code_switched_texts(spark):
     assert found[5][2] == [("en", 0, 2_000), ("es", 2_000, 32_000)]
 
 
+def test_a_language_with_one_long_document_is_learned_from_all_of_it(spark):
+    # A language made up for the test, in which no two parts of the document share a letter.
+    vocabulary = ["αβγ", "δεζ", "ηθι", "κλμ", "νξο", "πρτ"]
+    data = [(number, prose(number, 80), "en") for number in range(20)]
+    data.append((20, "".join(f"{word} " * 500 for word in vocabulary), "xx"))
+    model = fit_languages(frame(spark, "doc_id bigint, text string, lang string", data))
+    assert set(vocabulary) <= set(model.lexicon)
+
+    docs = documents(spark, [f"{word} " * 5 for word in vocabulary])
+    found = in_id_order(identify_languages(docs, model), "lang_pred", "score")
+    assert [(lang, score > 0.9) for lang, score in found] == [("xx", True)] * len(vocabulary)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = results(identify_languages(docs, fit_languages(docs)), *RESULT)

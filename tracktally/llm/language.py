@@ -30,6 +30,7 @@ from tracktally.llm.batches import (
 )
 from tracktally.llm.chains import forward_backward, memory_of
 from tracktally.llm.corpus import lot, may_be_among_lowest, whole_text, with_fields
+from tracktally.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -75,34 +76,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, map_texts(whole_text(), lambda t: _label(shared.get(), t), _RESULT))
 
 
-def fit_languages(
-    docs: DataFrame, documents_per_language: int = 1_000, excerpt_length: int = 600
-) -> LanguageModel:
+def fit_languages(docs: DataFrame, documents_per_language: int = 1_000) -> LanguageModel:
     """Learn the languages of the documents that have a ``lang``.
 
-    The sample is bounded: ``documents_per_language``, chosen by a hash of their ids, and of each
-    ``excerpt_length`` characters from a random place. At most 128 languages are supported.
+    The sample is ``documents_per_language`` whole texts, chosen by a hash of their ids, and stays
+    on the executors. All their words are counted for the lexicon, and the 40,960 runs of the
+    training steps are drawn from anywhere in them. At most 128 languages are supported.
     """
-    examples = _excerpts(docs, documents_per_language, excerpt_length)
-    words = _words(examples["text"].combine_chunks())
-    languages = sorted(set(examples["lang"].filter(words.counts > 0).to_pylist()))
-    of_text = pc.index_in(examples["lang"], pa.array(languages, pa.string())).fill_null(0)
-    labels = of_text.to_numpy()[words.owners]
-
-    common = set()
-    for language in range(len(languages)):
-        counts = np.bincount(words.codes[labels == language])
-        common.update(np.argsort(-counts, kind="stable")[:_LEXICON_WORDS].tolist())
-    lexicon = [words.distinct[code].as_py() for code in sorted(common)]
-
-    weights = np.zeros((len(languages), (1 << _HASH_BITS) + len(lexicon)), np.float32)
-    model = LanguageModel(languages, lexicon, weights, np.zeros((len(languages),) * 2))
-    if languages:
-        _train(model, words, labels)
+    with scratch_scope(docs.sparkSession):
+        sample = materialize(_sample(docs, documents_per_language))
+        texts = sample.drop("words").toArrow()
+        texts = texts.sort_by([("lang", "ascending"), ("rank", "ascending")])
+        languages, lexicon = texts["lang"].unique().to_pylist(), _lexicon(sample)
+        weights = np.zeros((len(languages), (1 << _HASH_BITS) + len(lexicon)), np.float32)
+        model = LanguageModel(languages, lexicon, weights, np.zeros((len(languages),) * 2))
+        if languages:
+            labels = pc.index_in(texts["lang"], pa.array(languages)).to_numpy()
+            _train(model, *_draw_runs(sample, texts, labels))
     return model
 
 
-def _excerpts(docs: DataFrame, per_language: int, length: int) -> pa.Table:
+def _sample(docs: DataFrame, per_language: int) -> DataFrame:
+    """The ``words`` and their number, ``size``, of each chosen text, by ``lang`` and ``rank``."""
     known = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     known = known.where(F.col("lang").isNotNull()).withColumn("lot", lot("doc_id", "text"))
     sizes = known.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).toArrow()
@@ -110,11 +105,46 @@ def _excerpts(docs: DataFrame, per_language: int, length: int) -> pa.Table:
         raise ValueError(f"there are more than {_MAX_LANGUAGES} values of lang")
     likely = known.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
     likely = likely.where(may_be_among_lowest(F.col("lot"), per_language, F.col("count")))
-    start = F.pmod(F.hash("lot"), F.greatest(F.length("text") - length, F.lit(0)) + 1) + 1
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
-    ranked = likely.withColumn("text", F.substring("text", start, length)).withColumn("rank", rank)
-    chosen = ranked.where(F.col("rank") <= per_language).toArrow()
-    return chosen.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    chosen = likely.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    words = map_texts(F.col("text"), _word_lists, "array<string>")
+    split = chosen.select("lang", "rank", words.alias("words"))
+    return split.withColumn("size", F.size("words")).where(F.col("size") > 0)
+
+
+def _lexicon(sample: DataFrame) -> list[str]:
+    """The most common words of every language."""
+    counts = sample.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = counts.withColumn("place", place).where(F.col("place") <= _LEXICON_WORDS)
+    return sorted({row.word for row in common.select("word").collect()})
+
+
+def _draw_runs(sample: DataFrame, texts: pa.Table, labels: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Random runs of words for all training steps, and the label of each of their words.
+
+    Every language starts runs equally often, however little text it has, and at any of its words.
+    """
+    random, sizes = np.random.default_rng(0), texts["size"].to_numpy()
+    chances = sizes / np.bincount(labels, sizes)[labels]
+    owners = random.choice(len(texts), _STEPS * _RUNS_PER_STEP, p=chances / chances.sum())
+    draws = {
+        "lang": texts["lang"].take(owners),
+        "rank": texts["rank"].take(owners),
+        "run": np.arange(len(owners)),
+        "start": random.integers(sizes[owners]) + 1,
+        "length": random.integers(1, _LONGEST_RUN + 1, len(owners)),
+    }
+    wanted = F.broadcast(sample.sparkSession.createDataFrame(pa.table(draws)))
+    text = F.array_join(F.slice("words", F.col("start"), F.col("length")), " ").alias("text")
+    runs = sample.join(wanted, ["lang", "rank"]).select("run", text).toArrow().sort_by("run")
+    words = split_words(runs["text"].combine_chunks())
+    return words, labels[owners][words.owners]
+
+
+def _word_lists(texts: pa.Array) -> pa.Array:
+    words = _words(texts)
+    return list_array(words.distinct.take(words.codes), words.offsets)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -158,17 +188,11 @@ class _Features(NamedTuple):
 
 
 def _train(model: LanguageModel, words: Words, labels: np.ndarray) -> None:
-    """Raise the conditional likelihood of random spliced chains, by AdaGrad."""
-    random, languages = np.random.default_rng(0), len(model.languages)
-    # Every language starts runs equally often, however little text it has.
-    chances = 1 / (languages * np.bincount(labels))[labels]
-    all_starts = random.choice(len(labels), (_STEPS, _RUNS_PER_STEP), p=chances)
-    text_ends = words.offsets[words.owners + 1]
+    """Raise the conditional likelihood of chains spliced from these runs, by AdaGrad."""
+    languages = len(model.languages)
     parameters = (model.weights, model.transitions)
     squares = [np.ones_like(values) for values in parameters]
-    for starts in all_starts:
-        runs = random.integers(1, _LONGEST_RUN + 1, len(starts))
-        runs = np.minimum(runs, text_ends[starts] - starts)
+    for starts, runs in zip(np.split(words.offsets[:-1], _STEPS), np.split(words.counts, _STEPS)):
         places, lengths = ranges(starts, runs), runs.reshape(-1, _RUNS_PER_CHAIN).sum(axis=1)
         used, codes = np.unique(words.codes[places], return_inverse=True)
         features, truth = _Features.of(words.distinct.take(used), model.lexicon), labels[places]
