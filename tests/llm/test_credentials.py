@@ -12,9 +12,9 @@ CERTAIN = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
 CERTAIN += [("hex", "[0-9a-f]+", 0, 24)]
 
 
-def brute_force(text):
+def brute_force(text, with_names=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if with_names else group), order, kind, match.end(group))
         for order, (kind, pattern, group, shortest) in enumerate(CERTAIN)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest

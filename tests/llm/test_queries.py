@@ -65,7 +65,7 @@ def test_near_dedup(spark, small_sample, texts):
 
 def test_secret_scan(spark, small_sample, texts):
     expected = []
-    for spans in map(test_credentials.brute_force, texts):
+    for spans in (test_credentials.brute_force(text, with_names=True) for text in texts):
         kinds, listed = [span[0] for span in spans], [":".join(map(str, span)) for span in spans]
         counts = map(kinds.count, ("assign", "access", "hex"))
         expected.append((*counts, sha256(",".join(listed).encode())))
@@ -73,6 +73,16 @@ def test_secret_scan(spark, small_sample, texts):
     assert in_id_order(found, "n_assign", "n_access", "n_hex", "base_sha256") == expected
 
 
+def test_an_assignment_spans_its_name_and_comes_before_the_key_inside_it(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["😀 Token: '" + "0a" * 12 + "'", "secret=AKIA" + "A1" * 8, "password=short"]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")
+    docs.selectExpr("*", "'web' AS source").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:34,hex:10:34", "assign:0:27,access:7:27", ""]
+    found = in_id_order(queries.secret_scan(spark, str(tmp_path)), "spans", "base_sha256")
+    assert found == [(spans, sha256(spans.encode())) for spans in expected]
+
+
 def test_substring_dedup(spark, small_sample, texts):
     expected = [
         (len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))

@@ -9,6 +9,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -70,6 +71,7 @@ def find_secrets(
     owner: str,
     example_owners: int = 3,
     example_repositories: int = 20,
+    with_names: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: each document's findings by start, and then in the order of `RULES`.
 
@@ -81,6 +83,9 @@ def find_secrets(
     - ``placeholder``: not that widespread, but not random enough to be a real credential;
     - ``live``: anything else.
 
+    ``with_names`` makes an assignment start at its name, as in all of ``token=value``. It is still
+    judged by its value alone.
+
     Null and empty texts have no findings. Null is one more owner or repository. Repeated rows get
     the same findings each and do not make a value more widespread.
     """
@@ -89,7 +94,8 @@ def find_secrets(
         F.col(repository).cast("string").alias("repository"),
         F.col(owner).cast("string").alias("owner"),
     )
-    found = texts.withColumn("found", map_texts(F.col("text"), _candidates, _CANDIDATES))
+    scan = partial(_candidates, with_names=with_names)
+    found = texts.withColumn("found", map_texts(F.col("text"), scan, _CANDIDATES))
     candidates = materialize(found.select("row", "repository", "owner", F.inline("found")))
 
     owners, repositories = F.col("owners"), F.col("repositories")
@@ -127,16 +133,17 @@ def _ownership(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(texts: pa.Array) -> pa.Array:
+def _candidates(texts: pa.Array, with_names: bool) -> pa.Array:
     """All matches in each text. A linear-time scan first picks the few texts that have any."""
     possible = np.array([flags(pc.match_substring_regex(texts, rule.pattern)) for rule in RULES])
     found = [[] for _ in range(len(texts))]
     for index in np.flatnonzero(possible.any(axis=0)):
-        found[index] = list(_matches(texts[index].as_py(), np.flatnonzero(possible[:, index])))
+        rule_numbers = np.flatnonzero(possible[:, index])
+        found[index] = list(_matches(texts[index].as_py(), rule_numbers, with_names))
     return pa.array(found, pa.list_(_CANDIDATE))
 
 
-def _matches(text: str, rule_numbers: np.ndarray) -> Iterator[tuple]:
+def _matches(text: str, rule_numbers: np.ndarray, with_names: bool) -> Iterator[tuple]:
     taken = np.zeros(len(text), bool)
     for number in rule_numbers:
         rule = RULES[number]
@@ -147,7 +154,8 @@ def _matches(text: str, rule_numbers: np.ndarray) -> Iterator[tuple]:
             random = _looks_random(text[start:end])
             if rule.certain or (random and not taken[start:end].any()):
                 taken[start:end] = True
-                yield start, number, end, hashlib.sha256(text[start:end].encode()).digest(), random
+                first = match.start() if with_names and rule.kind == "assign" else start
+                yield first, number, end, hashlib.sha256(text[start:end].encode()).digest(), random
 
 
 def _looks_random(value: str) -> bool:

@@ -67,6 +67,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
     A document stands for a repository, and its source for the owner. ``base_sha256`` covers the
     kinds that are always reported; ``spans`` also has those that only the corpus shows to be live.
+    An assignment's span runs from its name to the end of its value.
     """
     certain = [rule.kind for rule in RULES if rule.certain]
 
@@ -78,7 +79,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(each, ",")
 
     docs = read_table(spark, folder, "documents")
-    return find_secrets(docs, repository="doc_id", owner="source").select(
+    return find_secrets(docs, repository="doc_id", owner="source", with_names=True).select(
         "doc_id",
         *(_count(having("kind", kind)).alias(f"n_{kind}") for kind in certain),
         F.sha2(listed(having("kind", *certain)), 256).alias("base_sha256"),
