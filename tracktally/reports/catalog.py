@@ -10,8 +10,10 @@ from tracktally.operators.joins import lookup
 from tracktally.plans.sales import album_tracks, sold_lines
 from tracktally.sources.scratch import reusable
 from tracktally.sources.store import Source, Store
+from tracktally.sources.task_sizes import in_bounded_tasks
 
 
+@in_bounded_tasks("invoice_line", "invoice", "track")
 def whole_album_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Per market: how often an invoice holds all or part of an album, and what the whole ones earn.
 
@@ -34,6 +36,7 @@ def whole_album_sales(spark: SparkSession, source: Source) -> DataFrame:
     return markets.withColumn("whole_album_percent", percent("whole_album_revenue", "revenue"))
 
 
+@in_bounded_tasks("invoice_line", "invoice", "track")
 def album_completion_offers(
     spark: SparkSession, source: Source, min_share: Fraction = Fraction("0.5")
 ) -> DataFrame:

@@ -1,6 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +30,10 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STORED_BYTES_PER_PARTITION = 32 << 20
 
 # Beyond this, keeping track of the blocks costs more than letting larger partitions spill.
-_MAX_PARTITIONS = 100_000
+MAX_PARTITIONS = 100_000
+
+_settings_lock = threading.Lock()
+_replaced: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
 
 
 def build_session(
@@ -43,5 +49,27 @@ def build_session(
 def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
     """Choose the number of shuffle partitions for tables of this size, unless it has been set."""
     if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, MAX_PARTITIONS)
         spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Give the session these settings for as long as the block lasts.
+
+    Threads share them, so the last block to end puts back what the first found.
+    """
+    with _settings_lock:
+        replaced = _replaced.setdefault(spark, {})
+        for name, value in settings.items():
+            replaced.setdefault(name, []).append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in settings:
+                if (earlier := replaced[name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)
