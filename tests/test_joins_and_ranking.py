@@ -138,6 +138,16 @@ def test_shares_within_groups(spark):
     )
 
 
+def test_pages_that_no_reader_opens_are_not_stored(spark, as_if_large):
+    readers = spark.range(20).toDF("reader")
+    owned = readers.withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(1279), F.lit(64))))
+    found = Charts(spark.range(1280), "id", order=[]).first_unowned(readers, owned, "reader", 2)
+    expected = [(reader, entry) for reader in range(20) for entry in (1, 2)]
+    assert_same_rows(found.select("reader", "id"), expected)
+    tables = map(spark.read.parquet, {file.rpartition("/")[0] for file in found.inputFiles()})
+    assert [table.count() for table in tables if "taken" in table.columns] == [20]
+
+
 def test_readers_find_their_first_unowned_entries_however_deep(spark):
     everything = set(range(300))
     has = {

@@ -40,8 +40,11 @@ class Charts:
             F.sort_array(F.collect_list(F.struct("position", *details))).alias("entries")
         )
         positions = entries.select(*page, self._item, "position")
+        owned = owned.select(*reading, self._item)
+        if not self._by:
+            owned = self._within_reach(owned, reader, page_size, k)
         taken = reusable(
-            lookup(owned.select(*reading, self._item), positions, [*self._by, self._item])
+            lookup(owned, positions, [*self._by, self._item])
             .groupBy(reader, *page)
             .agg(F.collect_set("position").alias("taken"))
         )
@@ -57,3 +60,14 @@ class Charts:
             .where(~F.array_contains("taken", F.col("position")))
             .drop("taken")
         )
+
+    def _within_reach(self, owned: DataFrame, reader: str, page_size: int, k: int) -> DataFrame:
+        """What is owned of a single list's first page, and all that its deeper readers own.
+
+        Nearly every reader stops at that page, so the rest of what they own is never shuffled.
+        """
+        first_page = self._entries.where(F.col("position") <= page_size).select(self._item)
+        on_first = join_on(owned, F.broadcast(first_page), [self._item], "left_semi")
+        deeper = on_first.groupBy(reader).count().where(F.col("count") > page_size - k)
+        theirs = lookup(owned, materialize(deeper), reader, "left_semi")
+        return reusable(on_first.unionByName(theirs))
