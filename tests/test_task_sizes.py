@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import NO_BROADCASTS, Interrupted, assert_same_rows, rows, session_settings
 from tracktally.reports.catalog import whole_album_sales
-from tracktally.reports.customers import customer_bottom_track
+from tracktally.reports.customers import customer_bottom_track, customer_top_track
 from tracktally.reports.quality import invoice_total_reconciliation
 from tracktally.sources import task_sizes
 
@@ -14,6 +14,7 @@ REPORTS = [
     whole_album_sales,
     invoice_total_reconciliation,
     customer_bottom_track,
+    customer_top_track,
 ]
 
 ONE_PARTITION = NO_BROADCASTS | {
