@@ -7,6 +7,7 @@ import pytest
 from tests.support import NO_BROADCASTS, Interrupted, assert_same_rows, rows, session_settings
 from tracktally.reports.catalog import whole_album_sales
 from tracktally.reports.customers import customer_bottom_track, customer_top_track
+from tracktally.reports.promotion import customer_album_offers
 from tracktally.reports.quality import invoice_total_reconciliation, revenue_lost_to_broken_links
 from tracktally.sources import task_sizes
 
@@ -16,6 +17,7 @@ REPORTS = [
     customer_bottom_track,
     customer_top_track,
     revenue_lost_to_broken_links,
+    customer_album_offers,
 ]
 
 ONE_PARTITION = NO_BROADCASTS | {
