@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import NO_BROADCASTS, Interrupted, assert_same_rows, rows, session_settings
+from tracktally.models.genres import genre_imputation
 from tracktally.reports.catalog import whole_album_sales
 from tracktally.reports.customers import customer_bottom_track, customer_top_track
 from tracktally.reports.promotion import customer_album_offers
@@ -18,6 +19,7 @@ REPORTS = [
     customer_top_track,
     revenue_lost_to_broken_links,
     customer_album_offers,
+    genre_imputation,
 ]
 
 ONE_PARTITION = NO_BROADCASTS | {

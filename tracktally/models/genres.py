@@ -7,6 +7,7 @@ from tracktally.functions.arithmetic import floor_div
 from tracktally.operators.joins import lookup, union_all
 from tracktally.sources.scratch import reusable
 from tracktally.sources.store import Source, Store
+from tracktally.sources.task_sizes import in_bounded_tasks
 
 # The votes that one group of each kind shares out. Whole numbers add up the same in any order.
 _ALBUM_VOTES = 1_000_000
@@ -14,6 +15,7 @@ _ARTIST_VOTES = 1_000_000
 _PLAYLIST_VOTES = 100_000
 
 
+@in_bounded_tasks("track", "playlist_track", fan_out=4)
 def genre_imputation(spark: SparkSession, source: Source) -> DataFrame:
     """Every track's known genre, its predicted genre, and the first of the two that it has.
 
