@@ -8,6 +8,7 @@ from tests.support import NO_BROADCASTS, Interrupted, assert_same_rows, rows, se
 from tracktally.models.genres import genre_imputation
 from tracktally.reports.catalog import whole_album_sales
 from tracktally.reports.customers import customer_bottom_track, customer_top_track
+from tracktally.reports.network import artist_affinity_groups
 from tracktally.reports.promotion import customer_album_offers
 from tracktally.reports.quality import invoice_total_reconciliation, revenue_lost_to_broken_links
 from tracktally.sources import task_sizes
@@ -20,6 +21,7 @@ REPORTS = [
     revenue_lost_to_broken_links,
     customer_album_offers,
     genre_imputation,
+    artist_affinity_groups,
 ]
 
 ONE_PARTITION = NO_BROADCASTS | {
