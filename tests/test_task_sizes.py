@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import NO_BROADCASTS, Interrupted, assert_same_rows, rows, session_settings
 from tracktally.models.genres import genre_imputation
+from tracktally.reports.affinity import artist_cross_sell_rules
 from tracktally.reports.catalog import whole_album_sales
 from tracktally.reports.customers import customer_bottom_track, customer_top_track
 from tracktally.reports.network import artist_affinity_groups
@@ -22,6 +23,7 @@ REPORTS = [
     customer_album_offers,
     genre_imputation,
     artist_affinity_groups,
+    artist_cross_sell_rules,
 ]
 
 ONE_PARTITION = NO_BROADCASTS | {
