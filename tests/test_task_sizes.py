@@ -13,6 +13,7 @@ from tracktally.reports.network import artist_affinity_groups
 from tracktally.reports.promotion import customer_album_offers
 from tracktally.reports.quality import invoice_total_reconciliation, revenue_lost_to_broken_links
 from tracktally.sources import task_sizes
+from tracktally.streaming.charts import stream_weekly_track_chart
 
 REPORTS = [
     whole_album_sales,
@@ -24,6 +25,7 @@ REPORTS = [
     genre_imputation,
     artist_affinity_groups,
     artist_cross_sell_rules,
+    stream_weekly_track_chart,
 ]
 
 ONE_PARTITION = NO_BROADCASTS | {

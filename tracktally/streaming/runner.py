@@ -9,9 +9,10 @@ from tracktally.sources.folder import Folder
 from tracktally.sources.id_ranges import within_id_spans
 from tracktally.sources.schemas import SCHEMAS
 from tracktally.sources.scratch import scratch_scope
-from tracktally.sources.sizes import is_small
+from tracktally.sources.sizes import input_bytes, is_small
 from tracktally.sources.store import SchemaError, Store
 from tracktally.sources.stored_table import StoredTable
+from tracktally.sources.task_sizes import bounded_tasks
 
 _PROGRESS = "progress"
 
@@ -97,7 +98,12 @@ def consume(
         return
 
     def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope(output.spark):
+        # A batch belongs to the stream's own copy of the session, the stored tables to the job's.
+        with (
+            scratch_scope(output.spark),
+            bounded_tasks(rows.sparkSession, input_bytes(rows)),
+            bounded_tasks(output.spark, input_bytes(rows)),
+        ):
             apply_batch(rows, batch_id)
 
     writer = (
