@@ -13,7 +13,11 @@ from tracktally.reports.network import artist_affinity_groups
 from tracktally.reports.promotion import customer_album_offers
 from tracktally.reports.quality import invoice_total_reconciliation, revenue_lost_to_broken_links
 from tracktally.sources import task_sizes
+from tracktally.sources.folder import Folder
+from tracktally.sources.store import Store
 from tracktally.streaming.charts import stream_weekly_track_chart
+from tracktally.streaming.lines import stream_dedup_invoice_lines
+from tracktally.streaming.runner import CATCH_UP, consume, table_stream
 
 REPORTS = [
     whole_album_sales,
@@ -26,6 +30,7 @@ REPORTS = [
     artist_affinity_groups,
     artist_cross_sell_rules,
     stream_weekly_track_chart,
+    stream_dedup_invoice_lines,
 ]
 
 ONE_PARTITION = NO_BROADCASTS | {
@@ -66,3 +71,12 @@ def test_smaller_limits_stand_and_all_settings_come_back_after_a_failure(spark):
     assert int(during["spark.sql.files.maxPartitionBytes"]) == 1 << 20
     assert int(during["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) == 8 << 20
     assert int(during["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) == 1024
+
+
+def test_one_large_file_reaches_a_stream_in_several_parts(spark, awkward, tmp_path, monkeypatch):
+    lines_bytes = (Path(awkward) / "invoice_line.parquet").stat().st_size
+    monkeypatch.setattr(task_sizes, "TASK_BYTES", lines_bytes // 4)
+    output, parts = Folder(spark, tmp_path), []
+    stream = table_stream(Store(spark, awkward), "invoice_line", output, CATCH_UP)
+    consume(stream, lambda lines, _: parts.append(lines.rdd.getNumPartitions()), output, CATCH_UP)
+    assert len(parts) == 1 and parts[0] >= 4

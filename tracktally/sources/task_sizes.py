@@ -23,7 +23,7 @@ TASK_BYTES = 8 << 20
 _SHUFFLE_GROWTH = 2
 
 # Spark reports a size that it does not know as one beyond any real table's.
-_UNKNOWN_BYTES = 1 << 56
+UNKNOWN_BYTES = 1 << 56
 
 _TASK_LIMITS = (
     "spark.sql.files.maxPartitionBytes",
@@ -42,7 +42,7 @@ def bounded_tasks(spark: SparkSession, stored_bytes: int, fan_out: int = 1) -> I
     settings, conf, limit = {}, spark.conf, TASK_BYTES // fan_out
     if stored_bytes > limit:
         settings = {name: min(_in_bytes(conf.get(name)), limit) for name in _TASK_LIMITS}
-    if limit < stored_bytes < _UNKNOWN_BYTES:
+    if limit < stored_bytes < UNKNOWN_BYTES:
         given = conf.get(_INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")
         needed = min(stored_bytes * _SHUFFLE_GROWTH // limit, MAX_PARTITIONS)
         settings[_INITIAL_PARTITIONS] = max(int(given), needed)

@@ -12,7 +12,7 @@ from tracktally.sources.scratch import scratch_scope
 from tracktally.sources.sizes import input_bytes, is_small
 from tracktally.sources.store import SchemaError, Store
 from tracktally.sources.stored_table import StoredTable
-from tracktally.sources.task_sizes import bounded_tasks
+from tracktally.sources.task_sizes import UNKNOWN_BYTES, bounded_tasks
 
 _PROGRESS = "progress"
 
@@ -112,10 +112,13 @@ def consume(
         .foreachBatch(apply_and_tidy)
     )
     if pace.poll_interval:
-        query = writer.trigger(processingTime=pace.poll_interval).start()
+        writer = writer.trigger(processingTime=pace.poll_interval)
     else:
-        query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        writer = writer.trigger(availableNow=True)
+    # A batch's files are split before it is handed over, by the settings of the reader's session.
+    with bounded_tasks(stream.sparkSession, UNKNOWN_BYTES):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
