@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Interrupted, assert_same_rows, basket_frame, database, frame, rows
-from tracktally.operators import set_similarity
+from tracktally.operators import communities, set_similarity, tiles
 from tracktally.operators.centrality import co_purchase_rank
 from tracktally.operators.communities import basket_communities
 from tracktally.operators.components import label_components
@@ -225,6 +225,53 @@ def test_how_baskets_are_stored_does_not_change_the_communities(spark):
         assert_same_rows(basket_communities(members, linked_size=linked_size), expected)
 
 
+@pytest.fixture
+def rows_per_pass(monkeypatch) -> list[int]:
+    """The rows that go into the tiles and come out of them, for each pass over a network."""
+    visit, counts = tiles.Tiles.visit, []
+
+    def counted(self, dealt, *args):
+        found = visit(self, dealt, *args)
+        counts.append(dealt.count() + found.count())
+        return found
+
+    monkeypatch.setattr(tiles.Tiles, "visit", counted)
+    return counts
+
+
+def test_a_sweep_takes_far_fewer_rows_than_there_are_links(spark, monkeypatch, rows_per_pass):
+    monkeypatch.setattr(tiles, "TILE_LINKS", 30_000)
+    found = basket_communities(basket_frame(spark, [range(200), range(200, 400)]))
+    assert_same_rows(found, [(item, item // 200 * 200, 200) for item in range(400)])
+    assert max(rows_per_pass) < 2 * 200 * 199 / 20
+
+
+def test_a_hit_whose_links_fill_several_tiles_is_weighed_exactly(spark, monkeypatch):
+    rng = random.Random(14)
+    circles = [range(start, start + 10) for start in range(0, 60, 10)]
+    baskets = [[60, *rng.sample(rng.choice(circles), rng.choice([2, 4]))] for _ in range(90)]
+    pairs = [pair for items in baskets for pair in permutations(items, 2)]
+    weight, strength = Counter((a, b % 7) for a, b in pairs), Counter(a for a, _ in pairs)
+    volume, expected = Counter(a % 7 for a, _ in pairs), []
+    for node, own in strength.items():
+        losses = [own * volume[option] - weight[node, option] * len(pairs) for option in range(7)]
+        loss, best = min(zip(losses, range(node % 7)), default=(np.inf, None))
+        gains = loss < losses[node % 7] - own * own
+        expected.append((node, weight[node, node % 7], best if gains else None))
+
+    monkeypatch.setattr(tiles, "TILE_LINKS", 400)
+    monkeypatch.setattr(tiles, "_PARCEL_LINKS", 150)
+    network = Network.of(basket_frame(spark, baskets), linked_size=3)
+    links = network.spelled_out()
+    nodes, width = communities._in_parts(network.nodes(), links)
+    assert nodes.where("node = 60").first()["parts"] > 1
+    home, volumes = F.col("node") % 7, F.lit([float(volume[option]) for option in range(7)])
+    nodes = nodes.withColumns({"community": home, "own_volume": volumes[home]})
+    with communities._tiled(links, nodes, width) as held:
+        wishes = communities._wishes(nodes, held, width, len(pairs), downwards=True)
+        assert_same_rows(wishes.select("node", "at_home", "target"), expected)
+
+
 @pytest.mark.parametrize("store, modularity", [("sample", 0.24), ("awkward", -1e-9)])
 def test_artist_communities_cover_all_artists_and_are_denser_than_chance(
     spark, request, store, modularity

@@ -8,16 +8,43 @@ A node's options are all the communities that it shares a basket with, whatever
 and each is weighed exactly. A community's *volume* is the strength of all its nodes.
 """
 
+import sys
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from functools import partial
 from itertools import count
+from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tracktally.operators.joins import block_join, lookup
-from tracktally.operators.network import LINKED_SIZE, Network, PlacedNetwork
+from tracktally.operators.joins import lookup
+from tracktally.operators.network import LINKED_SIZE, Network
+from tracktally.operators.tiles import (
+    Parcel,
+    Tiles,
+    held_in_tiles,
+    run_starts,
+    summed_by,
+    tile_count,
+)
 from tracktally.sources.scratch import keeps_only_its_result, materialize
+from tracktally.sources.sizes import input_bytes
+from tracktally.sources.task_sizes import bounded_tasks
 
-_NODE = ["node", "strength", "inner"]
+# The numpy helpers travel with their tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NODE = ["node", "strength", "inner", "parts"]
+
+# A node's links are cut into ``parts``, for different tiles, until a tile can hold this many such.
+_PARTS_PER_TILE = 8
+
+Values = TypeVar("Values", Column, np.ndarray)
 
 
 @keeps_only_its_result
@@ -38,7 +65,8 @@ def basket_communities(
         items = materialize(moved.select("item", F.coalesce("community", "node").alias("node")))
         if gain <= tolerance:
             break
-        network = network.merged(homes)
+        with bounded_tasks(members.sparkSession, input_bytes(network.links)):
+            network = network.merged(homes)
 
     labels = items.groupBy("node").agg(F.min("item").alias("label"), F.count("*").alias("size"))
     return lookup(items, labels, "node").drop("node")
@@ -49,15 +77,16 @@ def _move_nodes(network: Network, total: float, tolerance: float) -> tuple[DataF
 
     A sweep stores one table, the nodes with their wishes, and is measured while that is written.
     """
-    nodes = materialize(network.nodes())
+    links = network.spelled_out()
+    nodes, width = _in_parts(network.nodes(), links)
     nodes = nodes.withColumns({"community": F.col("node"), "own_volume": F.col("strength")})
     inside = (F.col("inner") + F.col("at_home")) * total - F.col("strength") * F.col("own_volume")
     measures = (F.sum(inside) / total**2).alias("modularity"), F.count("target").alias("wishes")
     history, best, was_still = [], None, True
-    with network.in_place() as placed:
+    with _tiled(links, nodes, width) as tiles:
         for sweep in count():
             seen = Observation()
-            wishes = _wishes(nodes, network, placed, total, _may_move(sweep % 2 == 0))
+            wishes = _wishes(nodes, tiles, width, total, downwards=sweep % 2 == 0)
             wishes = materialize(wishes.observe(seen, *measures))
             modularity, is_still = seen.get["modularity"], not seen.get["wishes"]
             if not history or modularity > history[-1]:
@@ -69,35 +98,61 @@ def _move_nodes(network: Network, total: float, tolerance: float) -> tuple[DataF
             nodes, was_still = _after_moves(wishes), is_still
 
 
-def _may_move(downwards: bool) -> Column:
+def _in_parts(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """The stored nodes with how many ``parts`` their links take, and the number of tiles."""
+    nodes = materialize(nodes.join(links.groupBy("node").count(), "node"))
+    rows = nodes.agg(F.sum("count")).first()[0]
+    width = tile_count(nodes.sparkSession, rows)
+    parts = F.least(F.ceil(F.col("count") / rows * width * _PARTS_PER_TILE), F.lit(width))
+    return nodes.withColumn("parts", parts).select(_NODE), width
+
+
+def _tiled(links: DataFrame, nodes: DataFrame, width: int) -> AbstractContextManager[Tiles]:
+    """Hold each node's links in its first tile, and any further parts in the tiles after that."""
+    # There are fewer than _PARTS_PER_TILE of these for each tile.
+    hubs = F.broadcast(nodes.where(F.col("parts") > 1).select("node", "parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("node2", "basket"), "parts"), F.lit(0))
+    tile = (_first_tile(width) + part) % width
+    return held_in_tiles(links.join(hubs, "node", "left").withColumn("tile", tile), width)
+
+
+def _first_tile(width: int) -> Column:
+    return F.pmod(F.xxhash64("node"), F.lit(width))
+
+
+def _may_move(
+    downwards: bool,
+    strength: Values,
+    own: Values,
+    own_volume: Values,
+    option: Values,
+    volume: Values,
+) -> Values:
     """Which options a node may take, so that no two nodes swap places.
 
     A lone node may only join a larger community. Any other may only move to lower ids in one sweep
     and to higher ones in the next.
     """
-    option, own = F.col("option"), F.col("community")
-    volume, own_volume = F.col("volume"), F.col("own_volume")
     is_larger = (volume > own_volume) | ((volume == own_volume) & (option < own))
     in_direction = option < own if downwards else option > own
-    return F.when(own_volume == F.col("strength"), is_larger).otherwise(in_direction)
+    is_alone = own_volume == strength
+    return (is_alone & is_larger) | (~is_alone & in_direction)
 
 
-def _wishes(
-    nodes: DataFrame, network: Network, placed: PlacedNetwork, total: float, may_move: Column
-) -> DataFrame:
+def _wishes(nodes: DataFrame, tiles: Tiles, width: int, total: float, downwards: bool) -> DataFrame:
     """Add each node's weight ``at_home``, and any ``target`` with its ``advantage`` over staying.
 
     Gains are scaled by the total weight, which keeps them whole and their sums exact.
     """
-    homes = nodes.select("node", "community", "own_volume").toDF("node", "option", "volume")
-    ends = network.links.select("node").union(network.baskets.select("node"))
-    contacts = lookup(_contacts(homes, network, placed), nodes, "node", keys_like=ends)
+    contacts = _contacts(nodes, tiles, width, total, downwards)
     stays, strength = F.col("option") == F.col("community"), F.col("strength")
     loss = strength * F.col("volume") - F.col("weight") * total
+    sides = map(F.col, ["community", "own_volume", "option", "volume"])
     # Ties go to the lowest id, so that equal nodes gather in one place instead of trailing along.
-    offer = F.when(may_move, F.struct(loss.alias("loss"), "option"))
+    offer = F.when(_may_move(downwards, strength, *sides), F.struct(loss.alias("loss"), "option"))
+    at_home = F.sum(F.when(stays, F.col("weight")).otherwise(0.0))
     weighed = contacts.groupBy(nodes.columns).agg(
-        F.min(offer).alias("offer"), F.sum(F.when(stays, F.col("weight"))).alias("at_home")
+        F.min(offer).alias("offer"), at_home.alias("at_home")
     )
     loss_at_home = strength * (F.col("own_volume") - strength) - F.col("at_home") * total
     advantage = loss_at_home - F.col("offer.loss")
@@ -105,24 +160,50 @@ def _wishes(
     return weighed.select(*nodes.columns, "at_home", target, advantage.alias("advantage"))
 
 
-def _contacts(homes: DataFrame, network: Network, placed: PlacedNetwork) -> DataFrame:
-    """The ``weight`` from each ``node`` to the other nodes of each ``option``, its home included.
+def _contacts(
+    nodes: DataFrame, tiles: Tiles, width: int, total: float, downwards: bool
+) -> DataFrame:
+    """The ``weight`` from each node to its home and to any ``option`` that may be its best."""
+    # Where a node is only a neighbour, its community is all that has to travel.
+    has_links = F.pmod(F.col("tile") - _first_tile(width), F.lit(width)) < F.col("parts")
+    own = {name: F.when(has_links, F.col(name)).otherwise(0) for name in _NODE[1:]}
+    contact = {"option": F.col("community"), "volume": F.col("own_volume"), "weight": F.lit(0.0)}
+    contacts = tiles.visit(
+        tiles.deal(nodes).withColumns(own),
+        partial(_contending, total=total, downwards=downwards),
+        nodes.withColumns(contact).schema,
+    )
+    return contacts.groupBy(*nodes.columns, "option", "volume").agg(F.sum("weight").alias("weight"))
+
+
+def _contending(
+    nodes: pa.Table, parcels: Iterator[Parcel], total: float, downwards: bool
+) -> pa.Table:
+    """Weigh all options of a tile's nodes, and keep each node's home and its best option.
 
-    A large basket adds the node's members times those of the community, less its own. That takes
-    a row for each of its nodes and each of its communities, so the join is spread in blocks.
+    A node with parts in other tiles keeps all its options, as their weights are not yet complete.
     """
-    members, contact = F.col("members"), ["node", "option", "volume"]
-    neighbours = placed.links_of(homes).where(F.col("node") != F.col("node2"))
-    housed = placed.baskets_of(homes)
-    tallies = housed.groupBy("basket", "option", "volume").agg(F.sum(members).alias("tally"))
-    visits = block_join(network.baskets, tallies, ["basket"])
+    strength, volume, parts = (nodes[n].to_numpy() for n in ("strength", "own_volume", "parts"))
+    home = pc.rank(nodes["community"], tiebreaker="dense").to_numpy().astype(np.int32)
+    found = []
+    for links in parcels:
+        node, other, weight = summed_by(links, home[links[1]])
+        own, option = home[node], home[other]
+        allowed = _may_move(downwards, strength[node], own, volume[node], option, volume[other])
+        loss = np.where(allowed, strength[node] * volume[other] - weight * total, np.inf)
+        starts = run_starts(node)
+        least = np.repeat(np.minimum.reduceat(loss, starts), np.diff(starts, append=len(node)))
+        best = np.flatnonzero(loss == least)
+        kept = (option == own) | (parts[node] > 1)
+        kept[best[run_starts(node[best])]] = True
+        found.append((node[kept], other[kept], weight[kept]))
+    node, other, weight = map(np.concatenate, zip(*found))
     return (
-        homes.withColumn("weight", F.lit(0.0))
-        .union(neighbours.select("node2", "option", "volume", "weight"))
-        .union(visits.select(*contact, members * F.col("tally")))
-        .union(housed.select(*contact, -members * members))
-        .groupBy(contact)
-        .agg(F.sum("weight").alias("weight"))
+        nodes.drop_columns("tile")
+        .take(node)
+        .append_column("option", nodes["community"].take(other))
+        .append_column("volume", pa.array(volume[other]))
+        .append_column("weight", pa.array(weight))
     )
 
 

@@ -12,13 +12,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracktally.operators.joins import lookup, repeated_lookup
+from tracktally.operators.joins import block_join, lookup, repeated_lookup
 from tracktally.operators.pairs import basket_pairs, both_directions, count_pairs
 from tracktally.sources.scratch import materialize
+from tracktally.sources.sizes import input_bytes
+from tracktally.sources.task_sizes import bounded_tasks
 
 # Up to this size, a basket's links cost less in every pass than going through the basket does.
 LINKED_SIZE = 16
 
+# About how many partners a member has in a small basket, which only sizes the tasks.
+_LINKS_PER_MEMBER = 4
+
 
 class Network(NamedTuple):
     """``links`` has ``(node, node2, weight)`` in both directions, and any further amounts.
@@ -33,15 +38,16 @@ class Network(NamedTuple):
     @staticmethod
     def of(members: DataFrame, linked_size: int = LINKED_SIZE) -> "Network":
         """The network of distinct ``(basket, item)`` rows, with a node for each linked item."""
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        large = materialize(sizes.where(F.col("size") > linked_size))
-        pairs = count_pairs(basket_pairs(lookup(members, large, "basket", "left_anti")))
-        links = both_directions(pairs).toDF("node", "node2", "weight")
-        baskets = lookup(members, large, "basket").withColumnRenamed("item", "node")
-        return Network(
-            materialize(links.withColumn("weight", F.col("weight").cast("double"))),
-            materialize(baskets.withColumn("members", F.lit(1.0))),
-        )
+        with bounded_tasks(members.sparkSession, input_bytes(members), _LINKS_PER_MEMBER):
+            sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+            large = materialize(sizes.where(F.col("size") > linked_size))
+            pairs = count_pairs(basket_pairs(lookup(members, large, "basket", "left_anti")))
+            links = both_directions(pairs).toDF("node", "node2", "weight")
+            baskets = lookup(members, large, "basket").withColumnRenamed("item", "node")
+            return Network(
+                materialize(links.withColumn("weight", F.col("weight").cast("double"))),
+                materialize(baskets.withColumn("members", F.lit(1.0))),
+            )
 
     def nodes(self) -> DataFrame:
         """Each ``node``'s ``strength``, the sum of its weights, and the ``inner`` part of that."""
@@ -53,6 +59,20 @@ class Network(NamedTuple):
         )
         return _summed(by_link.union(by_basket), "strength", "inner")
 
+    def spelled_out(self) -> DataFrame:
+        """The weights between nodes as links alone, which repeat for each large ``basket``.
+
+        Loops weigh nothing here. They stay so that every node has a row.
+        """
+        others = self.baskets.select("basket", "node", "members").toDF("basket", "node2", "others")
+        pairs = block_join(self.baskets.drop("size"), others, ["basket"])
+        weight = (F.col("members") * F.col("others")).alias("weight")
+        links = pairs.select("node", "node2", weight, "basket").unionByName(
+            self.links.select("node", "node2", "weight"), allowMissingColumns=True
+        )
+        is_loop = F.col("node") == F.col("node2")
+        return links.withColumn("weight", F.when(is_loop, 0.0).otherwise(F.col("weight")))
+
     @contextmanager
     def in_place(self) -> Iterator["PlacedNetwork"]:
         """Shuffle the network once, for any number of passes in which only node values move."""
