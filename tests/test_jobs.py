@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import stores
 from tests.stores import CORNER_SHOP
@@ -16,7 +17,7 @@ from tests.support import (
 )
 from tests.test_against_sql import EXPECTED
 from tracktally import Store, StoredTable
-from tracktally.jobs import restatement
+from tracktally.jobs import report_run, restatement
 from tracktally.jobs.cleanup import clean_store_tables, merge_same_name_playlists
 from tracktally.jobs.corrections import merge_invoice_changes, validate_invoice_changes
 from tracktally.jobs.invoice_history import invoice_version_history
@@ -26,6 +27,7 @@ from tracktally.jobs.monthly_refresh import refresh_monthly_sales
 from tracktally.jobs.release_years import album_with_release_year, backfill_release_year
 from tracktally.jobs.report_run import MARKET_REPORTS, STOREWIDE_REPORTS, store_report_run
 from tracktally.jobs.restatement import ReconciliationError, current_release, publish_restated_sales
+from tracktally.reports import affinity, behavior, customers, sales
 from tracktally.reports.revenue import monthly_sales
 from tracktally.sources.schemas import STORE_TABLES
 from tracktally.sources.store import SchemaError
@@ -58,6 +60,31 @@ class TestReportRun:
         with pytest.raises(ValueError, match="holds a run"):
             store_report_run(spark, awkward, tmp_path, market="Fiji")
 
+    def test_reports_share_two_passes_over_the_lines(
+        self, spark, awkward, tmp_path, monkeypatch, as_if_large
+    ):
+        storewide = [
+            monthly_sales,
+            customers.country_customer_value,
+            customers.customer_bottom_track,
+            behavior.regional_behavior,
+            affinity.genre_pairs,
+        ]
+        write, reads_lines = DataFrameWriter.parquet, []
+
+        def recorded(writer, *args, **options):
+            reads_lines.append(any("invoice_line" in path for path in writer._df.inputFiles()))
+            write(writer, *args, **options)
+
+        monkeypatch.setattr(report_run, "STOREWIDE_REPORTS", storewide)
+        monkeypatch.setattr(report_run, "MARKET_REPORTS", [sales.top_genre])
+        monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+        store_report_run(spark, awkward, tmp_path)
+        assert sum(reads_lines) == 2
+        for report in [*storewide, sales.top_genre]:
+            stored = StoredTable(spark, tmp_path / report.__name__).read()
+            assert_matches_sql(stored, awkward, EXPECTED[report])
+
     def test_empty_reports_are_stored_with_their_columns(self, spark, empty, tmp_path):
         counts = dict(rows(store_report_run(spark, empty, tmp_path)))
         assert counts.pop("missing_value_profile") == 34
