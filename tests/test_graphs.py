@@ -246,6 +246,17 @@ def test_a_sweep_takes_far_fewer_rows_than_there_are_links(spark, monkeypatch, r
     assert max(rows_per_pass) < 2 * 200 * 199 / 20
 
 
+def test_spreading_values_takes_far_fewer_rows_than_there_are_links(
+    spark, monkeypatch, rows_per_pass
+):
+    monkeypatch.setattr(tiles, "TILE_LINKS", 10_000)
+    values = spark.range(200).select("id", F.col("id").cast("double")).toDF("node", "value")
+    with Network.of(basket_frame(spark, [range(200)]), linked_size=200).in_place() as placed:
+        expected = [(node, sum(range(200)) - node) for node in range(200)]
+        assert_same_rows(placed.spread(values), expected)
+    assert max(rows_per_pass) < 200 * 199 / 20
+
+
 def test_a_hit_whose_links_fill_several_tiles_is_weighed_exactly(spark, monkeypatch):
     rng = random.Random(14)
     circles = [range(start, start + 10) for start in range(0, 60, 10)]

@@ -5,19 +5,28 @@ between their items. A large one is kept as its list of members, because the wei
 groups of items in it is just the product of their numbers there.
 """
 
+import math
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracktally.operators.joins import block_join, lookup, repeated_lookup
 from tracktally.operators.pairs import basket_pairs, both_directions, count_pairs
+from tracktally.operators.tiles import Parcel, Tiles, held_in_tiles, run_starts, tile_count
 from tracktally.sources.scratch import materialize
 from tracktally.sources.sizes import input_bytes
 from tracktally.sources.task_sizes import bounded_tasks
 
+# The numpy helpers travel with their tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Up to this size, a basket's links cost less in every pass than going through the basket does.
 LINKED_SIZE = 16
 
@@ -75,13 +84,21 @@ class Network(NamedTuple):
 
     @contextmanager
     def in_place(self) -> Iterator["PlacedNetwork"]:
-        """Shuffle the network once, for any number of passes in which only node values move."""
+        """Shuffle the network once, for any number of passes in which only node values move.
+
+        The nodes are cut into bands, and a tile holds the links between two of them. A value
+        therefore goes to no more tiles than there are bands, however many links its node has.
+        """
+        count = tile_count(self.links.sparkSession, self.links.count())
+        bands = math.ceil(math.sqrt(2 * count - 1))
+        ends = [F.pmod(F.xxhash64(end), F.lit(bands)) for end in ("node", "node2")]
+        links = self.links.withColumn("tile", F.least(*ends) * bands + F.greatest(*ends))
         with (
-            repeated_lookup(self.links, "node") as links_of,
+            held_in_tiles(links, bands * (bands + 1) // 2) as tiles,
             repeated_lookup(self.baskets, "node") as baskets_of,
             repeated_lookup(self.baskets, "basket") as members_of,
         ):
-            yield PlacedNetwork(links_of, baskets_of, members_of)
+            yield PlacedNetwork(tiles, baskets_of, members_of)
 
     def merged(self, groups: DataFrame) -> "Network":
         """The network between the groups of ``(node, group)``; links inside one form its loop."""
@@ -96,16 +113,16 @@ class Network(NamedTuple):
 
 
 class PlacedNetwork(NamedTuple):
-    """Joins of a table to the links or baskets by ``node``, and to the baskets by ``basket``."""
+    """The links in tiles, and joins of a table to the baskets by ``node`` and by ``basket``."""
 
-    links_of: Callable[[DataFrame], DataFrame]
+    tiles: Tiles
     baskets_of: Callable[[DataFrame], DataFrame]
     members_of: Callable[[DataFrame], DataFrame]
 
     def spread(self, values: DataFrame) -> DataFrame:
         """Per ``node``, the ``value`` of each of the others times their weight, as ``received``."""
         value, members = F.col("value"), F.col("members")
-        by_link = self.links_of(values).select("node2", value * F.col("weight"))
+        by_link = self.tiles.visit(self.tiles.deal(values), _received, values.schema)
         valued = self.baskets_of(values)
         pools = valued.groupBy("basket").agg(F.sum(value * members).alias("pool"))
         by_basket = self.members_of(pools).select("node", F.col("pool") * members)
@@ -113,6 +130,15 @@ class PlacedNetwork(NamedTuple):
         return _summed(by_link.union(by_basket).union(its_own), "received")
 
 
+def _received(nodes: pa.Table, parcels: Iterator[Parcel]) -> pa.Table:
+    """The ``value`` that each ``node`` of a tile gets over the links in it."""
+    values, sums = nodes["value"].to_numpy(), np.zeros(len(nodes))
+    for ends, ends2, weights in parcels:
+        starts = run_starts(ends)
+        sums[ends[starts]] = np.add.reduceat(values[ends2] * weights, starts)
+    return pa.table({"node": nodes["node"], "value": sums})
+
+
 def _summed(parts: DataFrame, *names: str) -> DataFrame:
     """Add up rows of a node and some amounts, which take the given names."""
     return parts.toDF("node", *names).groupBy("node").agg(*(F.sum(n).alias(n) for n in names))
