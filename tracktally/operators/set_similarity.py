@@ -28,10 +28,13 @@ _PREFIX_MATCHES = 2
 _BANDS_PER_DOUBLING = 4
 _SLICES_PER_BAND = 256
 
+# The items of a set of up to this size are put in order inside one task.
+_RANKED_SIZE = 4096
+
 # More sets than this behind one prefix item suggests a large family of near copies.
 CROWD = 200
 
-# Lengthening a key costs about as much as this many meetings, so it must be able to save more.
+# Making or storing a key costs about as much as this many meetings, so it must save more.
 _MEETINGS_PER_KEY = 16
 
 # The first wave has about this many of the largest crowd's sets, and each is so many times larger.
@@ -101,8 +104,8 @@ def _distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _prefixes(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     """The leading items of each set, with the number of its items in tiers ``before`` theirs.
 
-    Counting by tier keeps the window small for a set of any size. It can only understate an
-    item's position, which lengthens a prefix and loses nothing.
+    Counting by tier can only understate an item's position, which lengthens a prefix and loses
+    nothing. It lets a large set be reduced to its tiers first, which keeps the window small.
 
     A set so small that one more item would make it dissimilar can only match its own copies. It
     gets no prefix, which would hold all its items and so meet every other such set on a hit.
@@ -111,17 +114,22 @@ def _prefixes(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     band = F.floor(F.log2(F.count("*")) * _BANDS_PER_DOUBLING)
     tier = band * _SLICES_PER_BAND + F.pmod(F.xxhash64("item"), F.lit(_SLICES_PER_BAND))
     tiered = materialize(lookup(sets, sets.groupBy("item").agg(tier.alias("tier")), "item"))
-    through = F.sum("count").over(Window.partitionBy("owner").orderBy("tier"))
+    by_tier, is_large = Window.partitionBy("owner").orderBy("tier"), F.col("size") > _RANKED_SIZE
+    rank = {"before": F.rank().over(by_tier) - 1, "matches": F.lit(_PREFIX_MATCHES)}
+    ranked, large = tiered.where(~is_large).withColumns(rank), tiered.where(is_large)
+    through = F.sum("count").over(by_tier)
     places = (
-        tiered.groupBy("owner", "size", "tier")
+        large.groupBy("owner", "size", "tier")
         .count()
         .withColumns({"before": through - F.col("count"), "matches": F.lit(_PREFIX_MATCHES)})
         .drop("count")
     )
-    leading = places.where(_in_prefix("before", "size", _share_of(F.col("size"), threshold)))
+    leading = _in_prefix("before", "size", _share_of(F.col("size"), threshold))
     prefixes, ordered = (
-        join_on(tiered, some.drop("size"), ["owner", "tier"]).drop("tier")
-        for some in (leading, places)
+        join_on(large, places.where(wanted).drop("size"), ["owner", "tier"])
+        .unionByName(ranked.where(wanted))
+        .drop("tier")
+        for wanted in (leading, F.lit(True))
     )
     prefixes = _shortened_before_crowds(materialize(prefixes), threshold, crowd)
     return _with_longer_keys(prefixes, ordered, threshold)
@@ -137,10 +145,13 @@ def _with_longer_keys(prefixes: DataFrame, ordered: DataFrame, threshold: Fracti
     keys = prefixes.withColumns({"last": F.struct("before", "item"), "item": F.xxhash64("item")})
     settled, length = [], 1
     meetings, growth = F.col("meetings"), F.col("growth")
+    # Starting takes the full order of every set, so it must pay even net of the keys that it makes.
+    net = meetings - _MEETINGS_PER_KEY * growth
     while True:
         loads = _loads(keys, threshold)
         is_costly = meetings > 2 * growth
-        avoidable, rows = loads.agg(F.sum(F.when(is_costly, meetings)), F.sum("sets")).first()
+        saving = F.when(net > 2 * growth, net) if length == 1 else F.when(is_costly, meetings)
+        avoidable, rows = loads.agg(F.sum(saving), F.sum("sets")).first()
         if (avoidable or 0) <= _MEETINGS_PER_KEY * (rows or 0):
             return union_all([part.select(prefixes.columns) for part in (*settled, keys)])
         if length == 1:
