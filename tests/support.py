@@ -71,6 +71,18 @@ def _row_counts(table: pa.Table) -> Counter:
     )
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession):
+    """Give a list that, after the block, has Spark's metrics of each stage that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first, context.dagScheduler().nextStageId())
+    attempts = map(context.statusStore().lastStageAttempt, numbers)
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())
+
+
 def files_in(folder) -> dict[Path, bytes]:
     """The content of every file under a folder, to show later that none has changed."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

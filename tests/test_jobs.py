@@ -13,6 +13,7 @@ from tests.support import (
     assert_same_rows,
     files_in,
     frame,
+    recorded_stages,
     rows,
 )
 from tests.test_against_sql import EXPECTED
@@ -140,6 +141,64 @@ class TestLoad:
         assert_same_rows(rejected.select("problem"), [(why,) for why in records.values() if why])
         assert sum("12,50" in record for _, record in rows(rejected)) == 1
 
+    def test_records_are_written_once_even_if_some_are_bad(self, spark, exports):
+        # Two deliberately corrupted records among 1,000 sound ones, all made up for the test.
+        records = [f"{number},1,101,0.99,1" for number in range(1000)] + ["x,,,,", ",,,,"]
+        with open(exports / "invoice_line.csv", "a") as file:
+            file.write("\n".join(records))
+
+        with recorded_stages(spark) as stages:
+            summary = rows(load_store_tables(spark, exports, exports / "out"))
+
+        assert ("invoice_line", 1000, 2, 0, 0) in summary
+        assert sum(stage.outputRecords() for stage in stages) == 1000 + 2 * 2
+        assert sum(stage.inputRecords() for stage in stages) == 3 * 1002
+        assert not any(stage.peakExecutionMemory() for stage in stages if stage.outputRecords())
+        files = (exports / "out/invoice_line").rglob("*.parquet")
+        assert spark.read.parquet(*map(str, files)).count() == 1000
+
+    def test_null_and_repeated_keys_and_tables_left_empty(self, spark, exports, as_if_large):
+        # Deliberately corrupted records, made up for the test.
+        records = {
+            "artist": '1,Ann\n1,Ann\n2,\n3,""\n3,Bo,extra\n,Cy\n,Cy\n4,夜🎵\n',
+            "genre": "1,Folk\n1,\n",
+            "media_type": "x,MP3\n",
+            "playlist_track": "1,2\n1,2\n1,\n",
+        }
+        for name, text in records.items():
+            with open(exports / f"{name}.csv", "a", encoding="utf-8") as file:
+                file.write(text)
+
+        summary = load_store_tables(spark, exports, exports / "out")
+
+        expected = dict.fromkeys(STORE_TABLES, (0, 0, 0, 0)) | {
+            "artist": (3, 5, 1, 2),
+            "genre": (0, 2, 0, 0),
+            "media_type": (0, 1, 0, 0),
+            "playlist_track": (2, 1, 0, 0),
+        }
+        assert_same_rows(summary, [(name, *figures) for name, figures in expected.items()])
+        for name, schema in STORE_TABLES.items():
+            assert StoredTable(spark, exports / "out" / name).read().schema == schema
+            assert len(list((exports / "out" / name / "data").iterdir())) == 1
+        assert_same_rows(Store(spark, exports / "out")["artist"], [(2, None), (3, ""), (4, "夜🎵")])
+        assert_same_rows(
+            StoredTable(spark, exports / "out/rejected/artist").read(),
+            [("duplicate_key", '{"artist_id":1,"name":"Ann"}')] * 2
+            + [("null_key", '{"artist_id":null,"name":"Cy"}')] * 2
+            + [("wrong_field_count", "3,Bo,extra")],
+        )
+
+    def test_a_stop_leaves_the_table_as_it_was(self, spark, exports, stop_before_publishing):
+        (exports / "genre.csv").write_text("genre_id,name\n1,Folk\n")
+        load_store_tables(spark, exports, exports / "out")
+        before = files_in(exports / "out/genre")
+        (exports / "genre.csv").write_text("genre_id,name\n2,Dub\n")
+        stop_before_publishing("genre")
+        with pytest.raises(Interrupted):
+            load_store_tables(spark, exports, exports / "out")
+        assert files_in(exports / "out/genre") == before
+
     def test_columns_in_another_order_are_an_error(self, spark, exports):
         (exports / "playlist_track.csv").write_text("track_id,playlist_id\n1,2\n")
         with pytest.raises(Exception, match="header does not conform"):

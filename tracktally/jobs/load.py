load_store_tables: write each table once and check it in place

Symptom: Loading passed over every record five times and wrote it twice.
Evidence: Parsed records went to a scratch table that was then scanned whole for the key check, for the rejects and for the final copy. On 0.09 GB, export included: 57,900,750 rows read in 80 scans and 121 stages.
Fix: The CSV pass writes an unpublished draft of the table, with bad records in a folder apart. Keys are checked on the draft, which is published in place and rewritten only if ids repeat. The summary is still measured on the stored rows and rejects, in one aggregate. The data files gain an all-null record column that the table's schema hides.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1136 -> 959 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 6.83 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5938 -> 4798 s, shuffle 3.47 -> 3.47 GB, spill 6.20 -> 6.23 GB, read 59.71 -> 42.97 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 1007 -> 705 MB; with hot keys, at 1 GB of input CPU 1312 -> 1239 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 6.73 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tracktally.jobs.parallel import in_parallel
@@ -42,54 +42,63 @@ def load_store_tables(spark: SparkSession, source: str, output_dir: str | None =
 
     def load(name: str) -> DataFrame:
         records = read_csv(spark, (exports / f"{name}.csv").path, STORE_TABLES[name])
-        records = _check_keys(materialize(records), name)
         table = StoredTable(spark, output / name)
         rejects = StoredTable(spark, output / "rejected" / name)
         fits = F.col("problem").isNull()
-        rejects.replace(records.where(~fits).select("problem", "record"))
-        table.replace(records.where(fits).drop("problem", "record"))
+        with table.draft(_fault_null_keys(records, name), fits, STORE_TABLES[name]) as draft:
+            faulty = draft.set_aside.select("problem", "record")
+            unique, duplicates = _check_keys(draft.rows, name)
+            if duplicates is None:
+                rejects.replace(faulty)
+                draft.publish()
+            else:
+                rejects.replace(faulty.unionByName(duplicates))
+                table.replace(unique)
         return _summary(name, table.read(), rejects.read())
 
     with scratch_scope(spark):
         return union_all(in_parallel(spark, load, STORE_TABLES))
 
 
-def _check_keys(records: DataFrame, name: str) -> DataFrame:
-    """Fault the records with a null key, and all that share an id, as none is known to be right.
+def _fault_null_keys(records: DataFrame, name: str) -> DataFrame:
+    schema = STORE_TABLES[name]
+    null_key = F.coalesce(*(F.when(F.col(key).isNull(), "null_key") for key in key_columns(name)))
+    return records.select(
+        *schema.names,
+        F.coalesce("problem", null_key).alias("problem"),
+        F.coalesce("record", F.when(null_key.isNotNull(), as_record(schema))).alias("record"),
+    )
+
+
+def _check_keys(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows to load, and as rejects all that share an id, as none is known to be right.
 
-    Where the key is the whole row, its repeats cannot disagree. They are reported but loaded.
+    The second is None if all rows can be loaded. Where the key is the whole row, its repeats cannot
+    disagree. They are reported but loaded.
     """
-    schema, keys = STORE_TABLES[name], key_columns(name)
-    problems = ["problem", *(F.when(F.col(key).isNull(), "null_key") for key in keys)]
-    uses = records.where(F.col("problem").isNull()).dropna(subset=keys).groupBy(*keys).count()
-    repeated = materialize(uses.where(F.col("count") > 1))
-    if repeats := repeated.count():
+    schema, keys, seen = STORE_TABLES[name], key_columns(name), Observation()
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    repeated = materialize(repeated.observe(seen, F.count("*").alias("repeats")))
+    if repeats := seen.get["repeats"]:
         _log.warning("%s: %d keys occur more than once", name, repeats)
-        if keys != schema.names:
-            records = lookup(records, repeated, keys, "left")
-            problems.append(F.when(F.col("count").isNotNull(), "duplicate_key"))
-    return records.select(
-        *schema.names,
-        F.coalesce(*problems).alias("problem"),
-        F.coalesce("record", as_record(schema)).alias("record"),
+    if not repeats or keys == schema.names:
+        return rows, None
+    duplicates = lookup(rows, repeated, keys, "left_semi").select(
+        F.lit("duplicate_key").alias("problem"), as_record(schema).alias("record")
     )
+    return lookup(rows, repeated, keys, "left_anti"), duplicates
 
 
 def _summary(name: str, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    def grand_total(per_column: list[Column]) -> Column:
-        return sum((F.coalesce(total, F.lit(0)) for total in per_column), F.lit(0).cast("long"))
+    def row_total(per_column: list[Column]) -> Column:
+        return sum((F.zeroifnull(value.cast("long")) for value in per_column), F.lit(0))
 
     texts = [field.name for field in loaded.schema if field.dataType == TEXT]
-    nulls = [F.count_if(F.isnull(column)) for column in loaded.columns]
-    measured = loaded.agg(
-        F.count("*").alias("rows_loaded"),
-        grand_total(nulls).alias("null_cells"),
-        grand_total([F.sum(F.length(column)) for column in texts]).alias("text_chars"),
-    )
-    return measured.select(
-        F.lit(name).alias("table_name"),
-        "rows_loaded",
-        rejected.agg(F.count("*")).scalar().alias("rows_rejected"),
-        "null_cells",
-        "text_chars",
-    )
+    measured = loaded.select(
+        F.lit(1).alias("rows_loaded"),
+        F.lit(0).alias("rows_rejected"),
+        row_total([F.isnull(column) for column in loaded.columns]).alias("null_cells"),
+        row_total([F.length(column) for column in texts]).alias("text_chars"),
+    ).unionByName(rejected.select(F.lit(1).alias("rows_rejected")), allowMissingColumns=True)
+    totals = [F.zeroifnull(F.sum(measure)).alias(measure) for measure in measured.columns]
+    return measured.agg(F.lit(name).alias("table_name"), *totals)

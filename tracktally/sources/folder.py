@@ -77,5 +77,8 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._file_system().delete(self._location(), True)
 
+    def remove_subfolder(self, name: str) -> None:
+        self._file_system().delete((self / name)._location(), True)
+
     def remove_at_exit(self) -> None:
         self._file_system().deleteOnExit(self._location())

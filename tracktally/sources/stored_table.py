@@ -14,7 +14,8 @@ done without them. Anything else that is out of use stays; see `StoredTable.supe
 import json
 import logging
 import os
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tracktally.sources.folder import Folder, OwnFolder
+from tracktally.sources.split_files import write_split
 
 _PARTITION = "part"
 _WHOLE_TABLE = "*"
@@ -40,6 +42,14 @@ class Version(NamedTuple):
     folders: dict[str, str]
 
 
+class Draft(NamedTuple):
+    """Written ``rows`` that ``publish`` makes a table's whole content, and those ``set_aside``."""
+
+    rows: DataFrame
+    set_aside: DataFrame
+    publish: Callable[[], None]
+
+
 class StoredTable:
     """A table that is replaced as a whole or partition by partition."""
 
@@ -96,6 +106,38 @@ class StoredTable:
         number = self.next_number() if number is None else number
         self._publish(number, Version(df.schema, self._write(df, label)))
 
+    @contextmanager
+    def draft(self, df: DataFrame, keep: Column, schema: StructType) -> Iterator[Draft]:
+        """Write ``df`` once, so that the rows to ``keep`` can be checked and published in place.
+
+        Those are read with the columns of ``schema`` only. What the block does not publish is
+        removed when it ends.
+        """
+        target = OwnFolder(self.folder / "data", "write")
+        kept, others = f"{_PARTITION}=true", f"{_PARTITION}=false"
+
+        def read(part: str, columns: StructType) -> DataFrame:
+            if not target.contains(part):
+                return empty_table(self.spark, columns)
+            return self.spark.read.schema(columns).parquet((target / part).path)
+
+        def publish() -> None:
+            if target.contains(kept):
+                folder = (target / kept).path.removeprefix(f"{self.folder.path}/")
+                self._own_folders[target] = {folder}
+                self._publish(self.next_number(), Version(schema, {_WHOLE_TABLE: folder}))
+            else:
+                self.replace(empty_table(self.spark, schema))
+
+        try:
+            write_split(df.withColumn(_PARTITION, keep.eqNullSafe(True)), target.path, _PARTITION)
+            yield Draft(read(kept, schema), read(others, df.schema), publish)
+        finally:
+            if target in self._own_folders:
+                target.remove_subfolder(others)
+            else:
+                target.remove()
+
     def create_if_missing(self, df: DataFrame, label: Column | None = None) -> None:
         """Store ``df`` unless the table exists. Given a ``label``, see that it is partitioned."""
         if not self.exists():
