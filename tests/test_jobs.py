@@ -454,3 +454,48 @@ def test_a_release_that_stops_or_does_not_add_up_is_not_published(
     assert published_rows() == (9, 10) and files_in(shop) == source_files
     orphans = current_release(spark, tmp_path) / "orphan_line.parquet"
     assert spark.read.parquet(orphans.path).count() == 3
+
+
+def test_a_release_reads_no_line_again_for_repeats_or_orphans(spark, tmp_path):
+    lines = [(number, 1, number, "1.00", 1) for number in range(1000)]
+    shop = stores.write(tmp_path, CORNER_SHOP, invoice_line=[*lines, (1000, 99, 1, "1.00", 1)])
+    with recorded_stages(spark) as stages:
+        publish_restated_sales(spark, shop)
+    # One pass each to clean, reconcile, write and verify the lines.
+    assert sum(stage.inputRecords() for stage in stages) // len(lines) == 4
+
+
+def test_a_release_accounts_for_null_keys_and_repeated_line_ids(spark, tmp_path, as_if_large):
+    sold = [(1, 1, None, "2.00", 3), (2, 1, 101, None, 1), (3, 1, 102, "1.00", -1)]
+    orphans = [(4, None, 101, "1.00", 1), (5, 99, 101, "1.00", 1), (5, 2, 101, "4.00", 1)]
+    lines, feed = sold * 3 + orphans * 2, [change(1, "D", 0, 2)]
+    shop = stores.write(tmp_path / "shop", CORNER_SHOP, invoice_line=lines, invoice_change=feed)
+
+    reconciliation = publish_restated_sales(spark, shop, tmp_path)
+
+    assert [month[2:] for month in rows(reconciliation.orderBy("month_start"))] == [
+        ("15.00", "10.00", "0.00", "0.00", "0.00", "5.00"),
+        ("8.00", "4.00", "4.00", "0.00", "0.00", "0.00"),
+    ]
+    for name, expected in [("invoice_line", sold), ("orphan_line", orphans)]:
+        table = spark.read.parquet((current_release(spark, tmp_path) / f"{name}.parquet").path)
+        assert table.schema == STORE_TABLES["invoice_line"]
+        assert_same_rows(table, expected)
+
+
+def test_a_release_may_have_only_orphans_but_no_invoice_twice(spark, tmp_path):
+    shop = stores.write(tmp_path / "bare", CORNER_SHOP, invoice=[])
+    assert publish_restated_sales(spark, shop, tmp_path).isEmpty()
+    orphans = current_release(spark, tmp_path) / "orphan_line.parquet"
+    assert spark.read.parquet(orphans.path).count() == 13
+
+    shop = stores.write(tmp_path / "twice", CORNER_SHOP, invoice=CORNER_SHOP["invoice"][:1] * 2)
+    with pytest.raises(ReconciliationError):
+        publish_restated_sales(spark, shop, tmp_path)
+
+
+def test_a_repeated_invoice_that_nets_to_nothing_is_booked_per_pair_of_copies(spark, tmp_path):
+    lines = [(1, 1, 101, "1.00", 1), (2, 1, 101, "1.00", 1), (3, 1, 101, "1.00", -1)]
+    shop = stores.write(tmp_path, {}, invoice=CORNER_SHOP["invoice"][:1] * 2, invoice_line=lines)
+    (month,) = rows(publish_restated_sales(spark, shop))
+    assert month[2:] == ("4.00", "4.00", "0.00", "0.00", "0.00", "0.00")

@@ -83,6 +83,8 @@ def test_keeping_one_row_per_key(spark):
     assert_same_rows(first, [(None, 1, None), ("x", 3, "z"), ("X", 5, "c")])
     assert_same_rows(keep_first(first, ["name"], ["id"]), rows(first))
     assert_same_rows(keep_last(df, ["name"], ["id"]), [data[0], data[2], data[4]])
+    counted = keep_first(df, ["name"], ["id"], copies=F.count("*"))
+    assert_same_rows(counted, [(None, 1, None, 2), ("x", 3, "z", 2), ("X", 5, "c", 1)])
 
 
 def test_a_cascade_leaves_existing_orphans(spark):

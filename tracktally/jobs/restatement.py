@@ -7,10 +7,10 @@ so readers see the old release or the new one, never a mix::
     restated_sales/published/00000003
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracktally.functions.arithmetic import money_sum_or_zero
+from tracktally.functions.arithmetic import MONEY_TOTAL, money_sum_or_zero
 from tracktally.functions.dates import month_start
 from tracktally.operators.dedup import keep_first
 from tracktally.operators.joins import lookup
@@ -18,7 +18,9 @@ from tracktally.plans import changes
 from tracktally.plans.sales import LINE_IDENTITY, line_revenue
 from tracktally.sources.folder import Folder, OwnFolder
 from tracktally.sources.scratch import materialize, output_folder, reusable
+from tracktally.sources.sizes import input_bytes
 from tracktally.sources.store import Source, Store
+from tracktally.sources.task_sizes import bounded_tasks
 
 _CELL = ["month_start", "billing_country"]
 
@@ -51,14 +53,17 @@ def publish_restated_sales(
     winners = reusable(changes.winning_changes(changes.accepted(checked)))
     invoices = written("invoice", changes.apply_changes(store["invoice"], winners))
 
-    distinct = keep_first(store["invoice_line"], LINE_IDENTITY, ["invoice_line_id"])
+    distinct = keep_first(
+        store["invoice_line"], LINE_IDENTITY, ["invoice_line_id"], repeats=F.count("*") - 1
+    )
     invoiced = invoices.select("invoice_id", F.lit(True).alias("invoiced"))
-    kept = lookup(distinct, invoiced, "invoice_id", "left", keys_like=store["invoice_line"])
-    kept = materialize(kept)
-    written("orphan_line", kept.where(F.col("invoiced").isNull()).drop("invoiced"))
-    lines = written("invoice_line", kept.where("invoiced").drop("invoiced"))
+    with bounded_tasks(spark, input_bytes(distinct)):
+        kept = lookup(distinct, invoiced, "invoice_id", "left", keys_like=store["invoice_line"])
+        kept = materialize(kept, split_by="invoiced")
+        reconciliation = written("reconciliation", _reconcile(store, kept, invoices))
+    written("orphan_line", kept.where(F.col("invoiced").isNull()).drop("invoiced", "repeats"))
+    lines = written("invoice_line", kept.where("invoiced").drop("invoiced", "repeats"))
 
-    reconciliation = written("reconciliation", _reconcile(store, kept, invoices))
     _verify(reconciliation, invoices, lines)
     published = releases / "published"
     number = max(_numbers(published), default=-1) + 1
@@ -79,8 +84,8 @@ def _numbers(published: Folder) -> list[int]:
     return [int(name) for name in published.names() if name.isdigit()]
 
 
-def _revenue(lines: DataFrame, name: str) -> DataFrame:
-    return lines.groupBy("invoice_id").agg(money_sum_or_zero(line_revenue()).alias(name))
+def _revenue(lines: DataFrame, name: str, *others: Column) -> DataFrame:
+    return lines.groupBy("invoice_id").agg(money_sum_or_zero(line_revenue()).alias(name), *others)
 
 
 def _cells(invoices: DataFrame, name: str) -> DataFrame:
@@ -89,13 +94,21 @@ def _cells(invoices: DataFrame, name: str) -> DataFrame:
 
 
 def _reconcile(raw: Store, kept: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Book each invoice's revenue once in the cell that it was in, and once where it is now."""
+    """Book each invoice's revenue once in the cell that it was in, and once where it is now.
+
+    A line's ``repeats`` had its invoice, price and quantity, so the kept lines account for them.
+    """
+    dropped = F.when(F.col("repeats") > 0, line_revenue() * F.col("repeats"))
+    copies = F.count("*").over(Window.partitionBy("invoice_id"))
     fates = (
-        _revenue(raw["invoice_line"], "raw")
-        .join(_revenue(kept, "kept"), "invoice_id")
+        _revenue(kept, "kept", money_sum_or_zero(dropped).alias("repeated"))
         .join(_cells(raw["invoice"], "old"), "invoice_id", "left")
-        .join(_cells(invoices, "new"), "invoice_id", "left")
+        .join(_cells(invoices, "new").withColumn("copies", copies), "invoice_id", "left")
     )
+    # Should an invoice occur twice, so do its kept lines, but not the raw ones.
+    posted = F.col("kept") + F.col("repeated")
+    per_copy = (posted / F.col("copies")).cast(MONEY_TOTAL)
+    fates = fates.withColumn("raw", F.when(F.col("copies") > 1, per_copy).otherwise(posted))
     bookings = fates.select("*", F.posexplode(F.array("old", "new")).alias("side", "cell"))
     was, now, amount = F.col("side") == 0, F.col("side") == 1, F.col("kept")
     deleted, moved = F.col("new").isNull(), ~F.col("old").eqNullSafe(F.col("new"))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tracktally.operators.joins import lookup
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column
+) -> DataFrame:
     """Of the rows that are equal in ``keys``, keep the lowest in ``order_by``. Nulls are equal.
 
     This is an aggregate rather than a window, so a huge group of copies shrinks to one row per
-    task before anything is shuffled.
+    task before anything is shuffled. ``totals`` are aggregates of the whole group, added by name.
     """
-    return _keep_one(df, keys, order_by, F.min)
+    return _keep_one(df, keys, order_by, F.min, **totals)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -23,15 +25,21 @@ def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Da
 
 
 def _keep_one(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[..., Column]
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    pick: Callable[..., Column],
+    **totals: Column,
 ) -> DataFrame:
     carried = [*order_by, *(name for name in df.columns if name not in (*keys, *order_by))]
+    added = [total.alias(name) for name, total in totals.items()]
     if len(carried) == 1:
         # A lone value is aggregated in a hash table; a struct needs a sort.
-        kept = df.groupBy(*keys).agg(pick(carried[0]).alias(carried[0]))
+        kept = df.groupBy(*keys).agg(pick(carried[0]).alias(carried[0]), *added)
     else:
-        kept = df.groupBy(*keys).agg(pick(F.struct(*carried)).alias("_row")).select(*keys, "_row.*")
-    return kept.select(*df.columns)
+        kept = df.groupBy(*keys).agg(pick(F.struct(*carried)).alias("_row"), *added)
+        kept = kept.select(*keys, "_row.*", *totals)
+    return kept.select(*df.columns, *totals)
 
 
 def cascade_delete(child: DataFrame, removed: DataFrame, key: str) -> DataFrame:

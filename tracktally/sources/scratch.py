@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracktally.sources.folder import Folder, OwnFolder
 from tracktally.sources.sizes import is_small
+from tracktally.sources.split_files import write_split
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -100,9 +101,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return scratch_folder(spark) if output_dir is None else Folder(spark, output_dir)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, and return it as read back from scratch space with its lineage cut."""
-    return _write_and_read(df, scratch_folder(df.sparkSession))
+def materialize(df: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute ``df`` now, and return it as read back from scratch space with its lineage cut.
+
+    A filter on the boolean column ``split_by`` then reads only the rows that it keeps.
+    """
+    folder = scratch_folder(df.sparkSession)
+    if split_by is None:
+        return _write_and_read(df, folder)
+    write_split(df, folder.path, split_by, **_WRITE_OPTIONS)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path).select(*df.columns)
 
 
 def reusable(df: DataFrame) -> DataFrame:
