track_pair_counts: count pairs by track, in tasks sized by the pairs

Symptom: Counting pairs spilled to disk once the invoice lines grew.
Evidence: Each task hashed every pair of its invoices, and the number of tasks did not follow the number of pairs. On 0.05 GB that stage held 268 MB in a task and still shuffled 23,116,856 rows for 3,143,612 results.
Fix: Basket sizes now set the task count, at about a million pairs each. Pairs are spelled out in the task of their lower track, so rare ones are dropped there. Hot tracks are spread over all tasks and added up afterwards. With bulk invoices the earlier plan runs in bounded tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 766 s, shuffle 3.09 -> 3.29 GB, spill 2.28 -> 0.00 GB, read 0.62 -> 0.94 GB, longest task 38 -> 6 s, peak JVM execution memory of a task 1107 -> 336 MB; at 6 GB of input CPU 4619 -> 3999 s, shuffle 21.61 -> 23.34 GB, spill 16.97 -> 0.00 GB, read 3.76 -> 5.63 GB, longest task 69 -> 6 s, peak JVM execution memory of a task 1510 -> 638 MB; with hot keys, at 1 GB of input CPU 1477 -> 1483 s, shuffle 6.01 -> 6.95 GB, spill 1.17 -> 0.00 GB, read 3.39 -> 4.44 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 914 -> 219 MB.

@@ -125,9 +125,9 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column:
     """Whether a row's key is so frequent in ``rows`` that one task should not get all of it."""
-    hot = [] if is_small(rows) else _hot_keys(rows, keys, shuffle_partitions(rows))
+    hot = [] if is_small(rows) else _hot_keys(rows, keys, partitions or shuffle_partitions(rows))
     return _key_hash(keys).isin(hot)
 
 
